@@ -1,0 +1,56 @@
+"""The few file operations the library needs, on any file system Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and authority, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def file_size(self, path: str) -> int:
+        """The size in bytes if ``path`` is one file; 0 for a folder or a pattern."""
+        file = self._path(path)
+        return self._files.getFileStatus(file).getLen() if self._files.isFile(file) else 0
+
+    def make_folder(self, path: str) -> None:
+        self._files.mkdirs(self._path(path))
+
+    def read_text(self, path: str) -> str:
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new file; an existing one is never replaced."""
+        stream = self._files.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, source: str, destination: str) -> None:
+        """Give a file or folder a new name in one step; an existing one is never replaced."""
+        if self.exists(destination):
+            raise FileExistsError(destination)
+        if not self._files.rename(self._path(source), self._path(destination)):
+            raise OSError(f"Could not rename {source} to {destination}")
+
+    def remove(self, path: str) -> None:
+        self._files.delete(self._path(path), True)
+
+    def remove_at_exit(self, path: str) -> None:
+        self._files.deleteOnExit(self._path(path))

@@ -1,0 +1,67 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table outlives any executor, and tells Spark its exact size when joins are planned.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedweir.sources.filesystem import FileSystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder every executor can reach. Only a local session may go without naming one."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _local_root()
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A path under the shared root that nothing has used before."""
+    return f"{shared_root(spark)}/feedweir/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now and return it as a table without lineage.
+
+    The table is removed when the enclosing :func:`scratch_scope` ends or, outside of any, when the
+    application does.
+    """
+    spark = frame.sparkSession
+    folder = fresh_folder(spark, "scratch")
+    files = FileSystem(spark, folder)
+    scope = _cleanup.get()
+    if scope:
+        scope.callback(files.remove, folder)
+    frame.write.parquet(folder)
+    if not scope:
+        files.remove_at_exit(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes inside the block when the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_cleanup.reset, _cleanup.set(scope))
+        yield
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="feedweir-")
