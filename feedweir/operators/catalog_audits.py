@@ -1,0 +1,205 @@
+"""Audits over catalog snapshots: drift between databases, dependencies and broken references."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from feedweir.functions.expressions import (
+    all_that_apply,
+    extend,
+    first_that_applies,
+    named,
+    project,
+    quoted,
+    stack,
+)
+from feedweir.operators.joins import lookup
+from feedweir.operators.table_types import TYPE_KEY, user_type_columns
+from feedweir.sources.scratch import materialize
+from feedweir.sources.staging import STAGING_COLUMNS
+from feedweir.sources.tables import Catalog
+
+_NAME = ("schema_name", "type_name")
+_OBJECT = ("db_id", "object_id")
+_LAYOUT = "array_join(declarations, ', ')"
+
+# Types whose scale a declaration leaves out, and the scale the database then assumes.
+_SCALED_TIME_TYPES = ("time", "datetime2", "datetimeoffset")
+_DEFAULT_TIME_SCALE = 7
+
+
+def staging_layout_audit(contracts: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each ``place`` at which a contract's table type departs from the five staging columns."""
+    expected = ", ".join(quoted(column.declaration) for column in STAGING_COLUMNS)
+    pairs = f"zip_with(array({expected}), declarations, (e, a) -> struct(e expected, a actual))"
+    places = layouts.selectExpr(*TYPE_KEY, "type_name", f"posexplode({pairs}) AS (index, pair)")
+    departures = places.where("pair.expected IS DISTINCT FROM pair.actual")
+    return lookup(contracts, departures, ["db_id", "type_name"]).selectExpr(
+        "contract_id", "type_table_object_id", "index + 1 AS place", "pair.*"
+    )
+
+
+def type_drift(layouts: DataFrame) -> DataFrame:
+    """The layouts of each type name that has several, with the databases that use each.
+
+    The standard layout is that of the most databases, on a tie the one that sorts first.
+    """
+    variants = materialize(_variants(layouts))
+    standards = project(_standards(variants), *_NAME, standard="standard.layout")
+    return project(
+        lookup(variants, standards, _NAME),
+        *(*_NAME, "layout", "db_count"),
+        first_db_id="first.db_id",
+        is_standard="layout = standard",
+    )
+
+
+def type_column_diff(layouts: DataFrame) -> DataFrame:
+    """Each column of a drifted type that is ``missing``, ``extra``, ``changed`` or ``moved``.
+
+    Columns are matched by name with those of the first type that has the standard layout.
+    """
+    compared = lookup(layouts, _standards(_variants(layouts)), _NAME)
+    places = (
+        compared.where(f"{_LAYOUT} <> standard.layout")
+        .selectExpr(
+            *TYPE_KEY,
+            """inline(transform(array_union(standard.first.column_names, column_names), name ->
+                struct(name AS column_name,
+                       int(array_position(standard.first.column_names, name)) AS usual_place,
+                       int(array_position(column_names, name)) AS place)))""",
+            "standard.first.declarations AS usual",
+            "declarations",
+        )
+    )
+    columns = extend(
+        places, expected="get(usual, usual_place - 1)", actual="get(declarations, place - 1)"
+    )
+    change = first_that_applies(
+        [
+            ("actual IS NULL", "'missing'"),
+            ("expected IS NULL", "'extra'"),
+            ("expected <> actual", "'changed'"),
+            ("usual_place <> place", "'moved'"),
+        ]
+    )
+    diff = columns.selectExpr(*TYPE_KEY, "column_name", f"{change} AS change", "expected", "actual")
+    return diff.where("change IS NOT NULL")
+
+
+def repair_scripts(contracts: DataFrame, catalog: Catalog, definitions: DataFrame) -> DataFrame:
+    """For each required type that a database lacks, the statement most other databases have for it.
+
+    ``donors`` counts those databases and ``variants`` the different statements on offer.
+    """
+    present = project(catalog.table_types, "db_id", type_name="name").distinct()
+    required = contracts.select("db_id", "type_name").distinct()
+    proposals = (
+        definitions.groupBy("type_name", "ddl")
+        .agg(*named(donors="count(DISTINCT db_id)"))
+        .groupBy("type_name")
+        .agg(*named(ddl="min(struct(-donors, ddl)).ddl", donors="max(donors)", variants="count(*)"))
+    )
+    lacking = required.join(present, ["db_id", "type_name"], "anti")
+    return project(
+        lookup(lacking, proposals, "type_name", "left"),
+        *("db_id", "type_name", "ddl"),
+        donors="coalesce(donors, 0)",
+        variants="coalesce(variants, 0)",
+    )
+
+
+def type_usage(contracts: DataFrame, catalog: Catalog) -> DataFrame:
+    """The procedures and the number of contracts that depend on each user-defined table type."""
+    table_types = catalog.table_types.where("is_user_defined").selectExpr(
+        *TYPE_KEY, "user_type_id", "name AS type_name"
+    )
+    type_id = ["db_id", "user_type_id"]
+    # Parameters of built-in types go first, or the users of `int` would be listed too.
+    uses = lookup(catalog.parameters, table_types.select(type_id), type_id, "semi")
+    users = (
+        lookup(uses.select(*type_id, "object_id").distinct(), catalog.procedures, _OBJECT)
+        .groupBy(type_id)
+        .agg(*named(used_by="sort_array(collect_list(name))"))
+    )
+    required = contracts.groupBy("db_id", "type_name").agg(*named(contract_count="count(*)"))
+    used = lookup(table_types, users, type_id, "left")
+    return project(
+        lookup(used, required, ["db_id", "type_name"], "left"),
+        *(*TYPE_KEY, "type_name"),
+        used_by="coalesce(used_by, array())",
+        contract_count="coalesce(contract_count, 0)",
+        unused="used_by IS NULL AND contract_count IS NULL",
+    )
+
+
+def lossy_columns(catalog: Catalog) -> DataFrame:
+    """Each ``problem`` that keeps a generated statement from recreating a column as it is."""
+    problems = [
+        ("data_type IS NULL", "'dropped'"),
+        (f"data_type IN {_SCALED_TIME_TYPES} AND scale <> {_DEFAULT_TIME_SCALE}", "'scale_lost'"),
+        ("contains(column_name, ']')", "'unescaped_name'"),
+        ("data_type RLIKE '[^A-Za-z0-9_]'", "'unquoted_type'"),
+    ]
+    return user_type_columns(catalog).selectExpr(
+        *TYPE_KEY,
+        "column_id",
+        f"explode({all_that_apply(problems)}) AS problem",
+        "type_name",
+        "column_name",
+    )
+
+
+def dangling_references(catalog: Catalog) -> DataFrame:
+    """Each id that rows of a snapshot refer to and the snapshot lacks, with its ``referrers``.
+
+    All references and all ids are stacked and labelled by the view they belong to, so that one
+    anti join checks the six links together.
+    """
+
+    def references(view: DataFrame, *links: tuple[str, str, str]) -> DataFrame:
+        rows = ", ".join(f"'{link}', '{kind}', {column}" for link, column, kind in links)
+        return view.selectExpr("db_id", f"stack({len(links)}, {rows}) AS (link, kind, missing_id)")
+
+    def ids(view: DataFrame, column: str, kind: str) -> DataFrame:
+        return project(view, "db_id", kind=f"'{kind}'", missing_id=column)
+
+    wanted = stack(
+        references(
+            catalog.table_types,
+            ("type_schema", "schema_id", "schema"),
+            ("type_entry", "user_type_id", "type"),
+            ("type_body", "type_table_object_id", "table"),
+        ),
+        references(catalog.columns, ("column_type", "user_type_id", "type")),
+        references(
+            catalog.parameters,
+            ("parameter_type", "user_type_id", "type"),
+            ("parameter_procedure", "object_id", "procedure"),
+        ),
+    )
+    present = stack(
+        ids(catalog.schemas, "schema_id", "schema"),
+        ids(catalog.types, "user_type_id", "type"),
+        ids(catalog.columns, "object_id", "table"),
+        ids(catalog.procedures, "object_id", "procedure"),
+    )
+    counted = wanted.groupBy(wanted.columns).agg(*named(referrers="count(*)"))
+    dangling = counted.join(present.distinct(), present.columns, "anti")
+    return dangling.select("db_id", "link", "missing_id", "referrers")
+
+
+def _variants(layouts: DataFrame) -> DataFrame:
+    """Per type name and layout, how many databases have it and the ``first`` type that does."""
+    first = f"min(struct({', '.join(TYPE_KEY)}, column_names, declarations))"
+    return (
+        extend(layouts, layout=_LAYOUT)
+        .groupBy(*_NAME, "layout")
+        .agg(*named(db_count="count(DISTINCT db_id)", first=first))
+    )
+
+
+def _standards(variants: DataFrame) -> DataFrame:
+    """The ``standard`` variant of each type name that has more than one."""
+    ranking = named(standard="min(struct(-db_count, layout, first))", variants="count(*)")
+    return variants.groupBy(*_NAME).agg(*ranking).where("variants > 1")

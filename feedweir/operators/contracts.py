@@ -1,0 +1,104 @@
+"""Checking that databases have the objects a sync needs.
+
+A contract names a table type, a procedure, and the procedure's parameter that must have that type.
+Names match exactly, case included, in any schema of the contract's database.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from feedweir.functions.expressions import all_that_apply, extend, named, project
+from feedweir.operators.joins import lookup
+from feedweir.sources.tables import Catalog
+
+# Each problem, when a contract has it, and its wording, in the order in which they are reported.
+_PROBLEMS = {
+    "type_missing": (
+        "NOT table_type_exists",
+        """format_string('User-defined table type "%s" does not exist', type_name)""",
+    ),
+    "procedure_missing": (
+        "NOT stored_proc_exists",
+        """format_string('Stored procedure "%s" does not exist', proc_name)""",
+    ),
+    "parameter_missing": (
+        "stored_proc_exists AND actual_type IS NULL",
+        "format_string('Stored procedure missing %s parameter', param_name)",
+    ),
+    "parameter_type": (
+        "actual_type <> type_name",
+        "format_string('%s parameter type is %s, expected %s', param_name, actual_type, type_name)",
+    ),
+}
+
+
+def contract_report(contracts: DataFrame, catalog: Catalog) -> DataFrame:
+    """One verdict per contract: ``table_type_exists``, ``stored_proc_exists`` and ``issues``."""
+    return project(
+        _resolve(contracts, catalog),
+        "contract_id",
+        "db_id",
+        "table_type_exists",
+        "stored_proc_exists",
+        issues=all_that_apply(_PROBLEMS.values()),
+    )
+
+
+def contract_issues(contracts: DataFrame, catalog: Catalog, *problems: str) -> DataFrame:
+    """One row per contract and ``problem`` with its ``message``, for all or the given problems."""
+    found = all_that_apply(
+        (condition, f"struct('{problem}' AS problem, {message} AS message)")
+        for problem, (condition, message) in _PROBLEMS.items()
+        if problem in problems or not problems
+    )
+    return _resolve(contracts, catalog).selectExpr("contract_id", "db_id", f"inline({found})")
+
+
+def missing_objects(contracts: DataFrame, catalog: Catalog) -> DataFrame:
+    """The table types and procedures that contracts require and their databases lack."""
+    return contract_issues(contracts, catalog, "type_missing", "procedure_missing")
+
+
+def parameter_issues(contracts: DataFrame, catalog: Catalog) -> DataFrame:
+    """The required procedures that exist but lack the parameter or give it another type."""
+    return contract_issues(contracts, catalog, "parameter_missing", "parameter_type")
+
+
+def preflight(fetches: DataFrame, contracts: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add the ``issues`` of each fetch's contract; null if it names none or an unknown one."""
+    issues = contract_report(contracts, catalog).select("contract_id", "issues")
+    return lookup(fetches, issues, "contract_id", "left")
+
+
+def issue_impact(issues: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add to each issue how many fetches and sources its contract blocks, and since when."""
+    blocked = fetches.groupBy("contract_id").agg(
+        *named(
+            blocked_fetches="count(*)",
+            blocked_sources="count(DISTINCT source_id)",
+            first_blocked_at="min(requested_at)",
+        )
+    )
+    impact = issues.join(blocked, "contract_id", "left")
+    return impact.fillna(0, ["blocked_fetches", "blocked_sources"])
+
+
+def _resolve(contracts: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add what the catalog has for each contract. Of namesake procedures the lowest id counts."""
+    table_types = catalog.table_types.selectExpr("db_id", "name AS type_name", "true AS has_type")
+    procedures = (
+        catalog.procedures.withColumnRenamed("name", "proc_name")
+        .groupBy("db_id", "proc_name")
+        .agg(*named(object_id="min(object_id)"))
+    )
+    type_names = catalog.types.selectExpr("db_id", "user_type_id", "name AS actual_type")
+    parameters = lookup(catalog.parameters, type_names, ["db_id", "user_type_id"]).selectExpr(
+        "db_id", "object_id", "name AS param_name", "actual_type"
+    )
+    found = lookup(contracts, table_types.distinct(), ["db_id", "type_name"], "left")
+    found = lookup(found, procedures, ["db_id", "proc_name"], "left")
+    found = lookup(found, parameters, ["db_id", "object_id", "param_name"], "left")
+    return extend(
+        found, table_type_exists="has_type IS NOT NULL", stored_proc_exists="object_id IS NOT NULL"
+    )

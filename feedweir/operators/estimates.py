@@ -1,0 +1,95 @@
+"""Cheap answers about a feed from sketches, bitmaps and samples."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from feedweir.functions.expressions import extend, named, project
+from feedweir.functions.numbers import MAX_RECORD_ID
+from feedweir.functions.times import iso_instant, seconds_between
+from feedweir.operators.cleaning import identified_rows
+from feedweir.operators.joins import lookup
+from feedweir.operators.quality import source_days
+
+# 2^14 registers give a standard error of 0.8% in at most 16 KB per sketch.
+_SKETCH_BITS = 14
+
+# Quantile ranks are off by at most one part in this many.
+_QUANTILE_ACCURACY = 2_000
+
+
+def distinct_ids(feed: DataFrame, batches: DataFrame) -> DataFrame:
+    """About how many ids each source sent per day and, with a null ``day``, altogether.
+
+    The totals merge the daily HyperLogLog sketches, so the feed is sketched only once.
+    """
+    daily = (
+        lookup(identified_rows(feed, "batch_id"), source_days(batches), "batch_id")
+        .groupBy("source_id", "day")
+        .agg(*named(sketch=f"hll_sketch_agg(id, {_SKETCH_BITS})"))
+    )
+    periods = daily.selectExpr("source_id", "explode(array(day, NULL)) AS day", "sketch")
+    estimate = named(distinct_ids="hll_sketch_estimate(hll_union_agg(sketch))")
+    return periods.groupBy("source_id", "day").agg(*estimate)
+
+
+def hot_ids(feed: DataFrame, share: float = 0.002) -> DataFrame:
+    """The ids with at least ``share`` of all identified rows, and how often each was ``sent``.
+
+    A frequent-items sketch names at most ``2 / share`` candidates without a shuffle, and misses no
+    id that is hot. A second pass counts just those, so the result is exact.
+    """
+    ids = identified_rows(feed)
+    candidates = ", ".join(map(str, ids.freqItems(["id"], share / 2).first()[0])) or "NULL"
+    counts = project(ids, id=f"IF(id IN ({candidates}), id, NULL)").groupBy("id").count()
+    tally = counts.agg(*named(ids="collect_list(struct(id, count AS sent))", rows="sum(count)"))
+    hot = f"filter(ids, it -> it.id IS NOT NULL AND it.sent >= {share} * rows)"
+    return tally.selectExpr(f"inline({hot})")
+
+
+def lag_quantiles(feed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per source, quantiles of the seconds between a record's own time and its landing."""
+    lag = seconds_between(iso_instant("last_modified"), "received_at")
+    lags = feed.selectExpr("batch_id", f"explode(array({lag})) AS lag").where("lag IS NOT NULL")
+    quantiles = f"percentile_approx(lag, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
+    return (
+        lookup(lags, batches.select("batch_id", "source_id"), "batch_id")
+        .groupBy("source_id")
+        .agg(*named(measured="count(*)", q=quantiles))
+        .selectExpr("source_id", "measured", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+    )
+
+
+def open_id_bitmap(target: DataFrame) -> DataFrame:
+    """The open ids as ``bits`` of 64 ids per ``word``.
+
+    Record ids are 31-bit numbers that are handed out densely. A bitmap of them takes about two bits
+    per open id and never more than 256 MB, a fifth of a Bloom filter, and has no false positives.
+    """
+    ids = target.where(f"is_open AND id BETWEEN 1 AND {MAX_RECORD_ID}")
+    bits = project(ids, word="int(shiftright(id, 6))", bit="shiftleft(1L, int(id & 63))")
+    return bits.groupBy("word").agg(*named(bits="bit_or(bit)"))
+
+
+def screen_feed_ids(feed: DataFrame, bitmap: DataFrame) -> DataFrame:
+    """The ``batch_id``, ``pos`` and ``id`` of the feed rows whose id is in ``bitmap``."""
+    rows = extend(identified_rows(feed, "batch_id", "pos"), word="int(shiftright(id, 6))")
+    passing = lookup(rows, bitmap, "word").where("getbit(bits, int(id & 63)) = 1")
+    return passing.select("batch_id", "pos", "id").distinct()
+
+
+def sample_rejects(rejects: DataFrame, batches: DataFrame, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` rejects for each source and reason, with the ``stratum_size`` they stand for.
+
+    The rows with the lowest seeded hash are drawn, so each has the same chance and row order plays
+    no part. Every task keeps only its own best ``size`` per stratum before the shuffle.
+    """
+    stratum = ["source_id", "reason"]
+    population = lookup(rejects, batches.select("batch_id", "source_id"), "batch_id")
+    drawn = extend(
+        population,
+        draw=f"""row_number() OVER (PARTITION BY source_id, reason
+                                    ORDER BY xxhash64({seed}L, batch_id, pos), batch_id, pos)""",
+    ).where(f"draw <= {size}")
+    sizes = population.groupBy(stratum).agg(*named(stratum_size="count(*)"))
+    return drawn.join(sizes, stratum).select("batch_id", "pos", *stratum, "message", "stratum_size")

@@ -1,0 +1,94 @@
+"""Families of near-identical table types, by exact Jaccard similarity of their declarations."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from feedweir.functions.expressions import extend, named, project, stack
+from feedweir.operators.graphs import connected_components
+from feedweir.operators.joins import lookup
+from feedweir.operators.table_types import TYPE_KEY
+from feedweir.sources.scratch import materialize
+
+# The sets that share a declaration are compared in tiles of about this many, each in its own task.
+SETS_PER_TILE = 1_000
+
+_BUCKET = ["db_id", "token"]
+
+
+def type_families(layouts: DataFrame, min_percent: int = 70) -> DataFrame:
+    """Give each table type the ``family_id`` and ``family_size`` of the types it is chained to.
+
+    Two types of one database are similar if they share ``min_percent`` of the declarations that
+    either has. Types with equal declarations are compared as one set, so copies cost nothing.
+    """
+    if not 0 < min_percent <= 100:
+        raise ValueError(f"min_percent must be from 1 to 100, not {min_percent}")
+    types = project(layouts, *TYPE_KEY, tokens="sort_array(array_distinct(declarations))")
+    copies = named(first="min(type_table_object_id)", copies="count(*)")
+    # Any unique numbers will do as nodes; writing them down fixes them for the steps that follow.
+    sets = materialize(
+        extend(types.groupBy("db_id", "tokens").agg(*copies), node="monotonically_increasing_id()")
+    )
+    labels = connected_components(_linking_pairs(sets, min_percent))
+    labelled = materialize(
+        extend(sets.join(labels, "node", "left"), component="coalesce(component, node)")
+    )
+    families = labelled.groupBy("component")
+    families = families.agg(*named(family_id="min(first)", family_size="sum(copies)"))
+    members = lookup(types, lookup(labelled, families, "component"), ["db_id", "tokens"])
+    return members.select(*TYPE_KEY, "family_id", "family_size")
+
+
+def _linking_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs, ``a`` and ``b``, that connect the same sets as all similar pairs would.
+
+    Similar sets always meet in a bucket. There each is first compared with the bucket's leader.
+    Those that match are connected through it and need no comparison with one another, which keeps
+    a large family linear. Only the pairs with a set that does not match remain to be checked.
+    """
+    entries = materialize(_bucket_entries(sets, percent))
+    buckets = (
+        entries.groupBy(_BUCKET)
+        .agg(*named(leader="min(struct(size, node, tokens))", members="count(*)"))
+        .where("members > 1")
+    )
+    met = extend(
+        lookup(entries, buckets, _BUCKET),
+        follows=_similar("tokens", "leader.tokens", percent),
+        leader="leader.node",
+        tiles=f"ceil(members / {SETS_PER_TILE})",
+    )
+    met = materialize(met)
+    others = met.selectExpr(
+        *_BUCKET, "pmod(xxhash64(node), tiles) AS tile", "struct(node, tokens, size, rest) AS other"
+    )
+    strays = met.where("NOT follows").selectExpr("*", "explode(sequence(0L, tiles - 1)) AS tile")
+    # Under their rarest common token, two sets share at most the tokens that both have left.
+    may_reach = f"(100 + {percent}) * least(rest, other.rest) >= {percent} * (size + other.size)"
+    pairs = strays.join(others, [*_BUCKET, "tile"]).where(
+        f"node <> other.node AND {may_reach} AND {_similar('tokens', 'other.tokens', percent)}"
+    )
+    followers = project(met.where("follows"), a="node", b="leader")
+    return stack(followers, project(pairs, a="node", b="other.node"))
+
+
+def _bucket_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """Enter each set under its rarest tokens, enough of them that any similar set shares one.
+
+    This is prefix filtering (Xiao, Wang, Lin and Yu, 2008). ``rest`` counts a set's tokens from the
+    entry's own to its most common one.
+    """
+    tokens = sets.selectExpr("db_id", "node", "explode(tokens) AS token")
+    ranked = (
+        lookup(tokens, tokens.groupBy(_BUCKET).count(), _BUCKET)
+        .groupBy("db_id", "node")
+        .agg(*named(tokens="sort_array(collect_list(struct(count, token))).token", size="count(*)"))
+    )
+    entries = ranked.selectExpr("*", "posexplode(tokens) AS (place, token)")
+    return extend(entries, rest="size - place").where(f"100 * rest >= {percent} * size")
+
+
+def _similar(tokens: str, other: str, percent: int) -> str:
+    shared = f"size(array_intersect({tokens}, {other}))"
+    return f"(100 + {percent}) * {shared} >= {percent} * (size({tokens}) + size({other}))"

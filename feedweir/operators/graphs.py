@@ -1,0 +1,123 @@
+"""Connected components and longest chains in graphs whose nodes are integers.
+
+Both work in passes and write each pass to a table, so a lost executor costs at most one pass. No
+task is handed more than about ``edges_per_task`` edges.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from itertools import count
+from math import ceil
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from feedweir.functions.expressions import extend, named, project, stack
+from feedweir.operators.joins import lookup
+from feedweir.operators.sequences import even_cuts, range_number
+from feedweir.sources.scratch import materialize
+
+EDGES_PER_TASK = 500_000
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """A ``component`` label for each ``node`` of the undirected edges between ``a`` and ``b``.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
+    neighbour that ranks first in a fresh random order, which removes a constant share of the nodes
+    per pass however long the chains are. Once the remaining edges fit a task, it finishes them.
+    The label is one of the component's nodes. Edges from a node to itself are ignored.
+    """
+    merges = []
+    for seed in count():
+        ordered = project(edges.where("a <> b"), a="least(a, b)", b="greatest(a, b)")
+        edges = materialize(ordered.distinct())
+        if edges.count() <= edges_per_task:
+            break
+        merged = materialize(_first_neighbours(edges, seed))
+        merges.append(merged)
+        for end in ("a", "b"):
+            moved = lookup(edges, merged.withColumnRenamed("node", end), end)
+            edges = extend(moved, **{end: "merged_into"}).drop("merged_into")
+    labels = edges.coalesce(1).mapInPandas(_label_remainder, "node BIGINT, component BIGINT")
+    for merged in reversed(merges):
+        onward = lookup(merged, labels.withColumnRenamed("node", "merged_into"), "merged_into", "left")
+        labels = materialize(project(onward, "node", component="coalesce(component, merged_into)"))
+    return labels
+
+
+def chain_lengths(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For each ``node`` that an edge leads to, the nodes on the longest chain to it, as ``length``.
+
+    Edges lead from an ``earlier`` to a ``later``, higher-numbered node. Nodes are cut into blocks of
+    consecutive numbers, and one sweep settles the chains inside a block. Each further pass brings in
+    the chains that arrive from other blocks and also prefixes each known chain with the best chain
+    to its own origin, so a chain through many blocks doubles in length per pass.
+    """
+    edges = materialize(edges.select("earlier", "later").distinct())
+    blocks = ceil(edges.count() / edges_per_task)
+    cuts = even_cuts(edges, "later", blocks)
+    block_of = {end: range_number(end, cuts, blocks + 1) for end in ("earlier", "later", "node")}
+    placed = extend(edges, block=block_of["later"])
+    inner = placed.where(f"block = {block_of['earlier']}")
+    crossing = placed.where(f"block <> {block_of['earlier']}")
+
+    def sweep(known: DataFrame) -> DataFrame:
+        return (
+            inner.groupBy("block")
+            .cogroup(extend(known, block=block_of["node"]).groupBy("block"))
+            .applyInPandas(_sweep_block, "node BIGINT, length BIGINT, origin BIGINT")
+        )
+
+    chains = sweep(_longest(project(crossing, node="later", length="2L", origin="earlier")))
+    total = None
+    while blocks > 1:
+        chains = materialize(chains)
+        total, total_before = chains.selectExpr("sum(decimal(length))").first()[0], total
+        if total == total_before:
+            break
+        links = stack(
+            project(crossing, node="earlier", end="later", steps="1L"),
+            project(chains, node="origin", end="node", steps="length - 1"),
+        )
+        extended = project(lookup(links, chains, "node"), "origin", node="end", length="length + steps")
+        chains = sweep(_longest(stack(chains, extended)))
+    return chains.select("node", "length")
+
+
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ends = edges.selectExpr(
+        "explode(array(a, b)) AS node",
+        f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS first",
+    )
+    return ends.groupBy("node").agg(*named(merged_into=f"min_by(first, xxhash64(first, {seed}))"))
+
+
+def _label_remainder(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ends = np.concatenate([np.empty((0, 2), np.int64), *(chunk.to_numpy() for chunk in chunks)])
+    nodes, places = np.unique(ends, return_inverse=True)
+    pairs, root = places.reshape(-1, 2), np.arange(len(nodes))
+    while len(pairs):
+        np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        pairs = root[pairs]
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+
+def _longest(chains: DataFrame) -> DataFrame:
+    best = chains.groupBy("node").agg(*named(best="max(struct(length, origin))"))
+    return best.selectExpr("node", "best.*")
+
+
+def _sweep_block(edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    best = {n: (size, origin) for n, size, origin in known[["node", "length", "origin"]].values.tolist()}
+    for earlier, later in edges.sort_values("later")[["earlier", "later"]].values.tolist():
+        length, origin = best.get(earlier, (1, earlier))
+        if later not in best or best[later][0] <= length:
+            best[later] = (length + 1, origin)
+    rows = [(node, *chain) for node, chain in best.items()]
+    return pd.DataFrame(rows, columns=["node", "length", "origin"], dtype=np.int64)

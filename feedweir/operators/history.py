@@ -1,0 +1,249 @@
+"""What the overwriting update loses: earlier states of a record and who replaced them.
+
+``updates`` are the staged rows of the batches that pass, at most one per id and batch. They act in
+``batch_id`` order, and only on open records.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+
+from feedweir.functions.expressions import all_that_apply, extend, named, project, stack, struct_of
+from feedweir.functions.times import instant, iso_text, utc_day
+from feedweir.operators.cleaning import CONTENT, FIELDS, identified_rows
+from feedweir.operators.joins import lookup
+from feedweir.operators.quality import source_days
+from feedweir.operators.sequences import (
+    Sequences,
+    following,
+    previous,
+    running_total,
+    sum_before,
+)
+from feedweir.operators.updating import latest_updates, open_records, update_outcomes
+from feedweir.sources.scratch import materialize
+
+TOTAL_TYPE = "DECIMAL(28,2)"
+
+
+def record_sequences(feed: DataFrame) -> Sequences:
+    """Each id's rows in batch order, ready for the ids that ``feed`` sends very often."""
+    return Sequences(feed, "id", "batch_id", derive=lambda rows: identified_rows(rows, "batch_id"))
+
+
+def replacements(updates: DataFrame, target: DataFrame, ids: Sequences) -> DataFrame:
+    """Each applied update with ``old``, the state it replaces and the ``batch_id`` that wrote it.
+
+    For an id's first update that is the stored row, with a null ``batch_id``.
+    """
+    fields = ", ".join(field for field in FIELDS if field in updates.columns)
+    stored = project(open_records(target), "id", stored=f"struct(bigint(NULL) batch_id, {fields})")
+    in_order = ids.scan(updates, old=previous(f"struct(batch_id, {fields})"))
+    return extend(lookup(in_order, stored, "id"), old="coalesce(old, stored)").drop("stored")
+
+
+def change_log(replaced: DataFrame) -> DataFrame:
+    """The old and new content of every update, and the fields it ``changed``."""
+    sides = {
+        f"{side}_{field}": f"{prefix}{field}"
+        for field in CONTENT
+        for side, prefix in (("old", "old."), ("new", ""))
+    }
+    changed = all_that_apply((_differs(field), f"'{field}'") for field in FIELDS)
+    return project(replaced, "id", "batch_id", **sides, changed=changed)
+
+
+def stale_overwrites(replaced: DataFrame) -> DataFrame:
+    """The updates that carry an earlier time than the state they replace."""
+    return project(
+        replaced.where("updated_at < old.updated_at"),
+        "id",
+        "batch_id",
+        replaced_batch_id="old.batch_id",
+        replaced_at="old.updated_at",
+        updated_at="updated_at",
+        content_changed=_differs(*CONTENT),
+    )
+
+
+def record_versions(replaced: DataFrame, target: DataFrame, ids: Sequences) -> DataFrame:
+    """Every version of every record: the stored row, then each update that changes its content."""
+    changes = ids.scan(
+        replaced.where(_differs(*CONTENT)).select("id", "batch_id", *CONTENT),
+        earlier=sum_before("1"),
+        to_batch_id=following("batch_id"),
+    )
+    later = materialize(
+        project(changes, "id", *CONTENT, "to_batch_id", from_batch_id="batch_id", n="earlier + 2")
+    )
+    first_change = project(later.where("n = 2"), "id", to_batch_id="from_batch_id")
+    stored = project(target, "id", *CONTENT, n="1L").join(first_change, "id", "left")
+    return stack(stored, later).selectExpr(
+        "id",
+        "int(n) AS version",
+        *CONTENT,
+        "from_batch_id",
+        "to_batch_id",
+        "to_batch_id IS NULL AS is_current",
+    )
+
+
+def status_transitions(replaced: DataFrame) -> DataFrame:
+    """Per old and new status: its ``updates``, their ``records`` and their ``share`` of the old."""
+    # Wrapped in a struct, a null status joins like any other.
+    moves = project(replaced, "id", origin="struct(old.status)", new_status="status")
+    counts = named(updates="count(*)", records="count(DISTINCT id)")
+    pairs = materialize(moves.groupBy("origin", "new_status").agg(*counts))
+    departures = pairs.groupBy("origin").agg(*named(departures="sum(updates)"))
+    return lookup(pairs, departures, "origin").selectExpr(
+        "origin.status AS old_status",
+        "new_status",
+        "updates",
+        "records",
+        "updates / departures AS share",
+    )
+
+
+def value_reconciliation(replaced: DataFrame, target: DataFrame) -> DataFrame:
+    """Per batch, the value it wrote, the value it replaced and the ``open_total`` it left behind."""
+    flows = named(
+        updated="count(*)",
+        value_in=f"sum(CAST(value AS {TOTAL_TYPE}))",
+        value_out=f"sum(CAST(coalesce(old.value, 0) AS {TOTAL_TYPE}))",
+    )
+    per_batch = materialize(replaced.groupBy("batch_id").agg(*flows))
+    moved, _ = running_total(per_batch, "batch_id", "value_in - value_out", "moved")
+    opening = open_records(target).selectExpr(f"coalesce(sum(CAST(value AS {TOTAL_TYPE})), 0)")
+    return project(
+        moved.withColumn("opening", opening.scalar()),
+        "batch_id",
+        "updated",
+        value_in=f"CAST(value_in AS {TOTAL_TYPE})",
+        value_out=f"CAST(value_out AS {TOTAL_TYPE})",
+        open_total=f"CAST(opening + moved AS {TOTAL_TYPE})",
+    )
+
+
+def preview_changes(updates: DataFrame, target: DataFrame) -> DataFrame:
+    """One row per open record and field that the updates would leave different, shown as text."""
+    stored = project(open_records(target), "id", old=struct_of(FIELDS))
+
+    def shown(field: str) -> str:
+        as_text = iso_text if field == "updated_at" else "string({})".format
+        return f"""struct('{field}' AS field,
+            {as_text(f"old.{field}")} AS old_text, {as_text(field)} AS new_text)"""
+
+    changes = all_that_apply((_differs(field), shown(field)) for field in FIELDS)
+    return latest_updates(updates).join(stored, "id").selectExpr(
+        "id", f"inline({changes})", "batch_id"
+    )
+
+
+def skipped_backlog(updates: DataFrame, target: DataFrame) -> DataFrame:
+    """Each closed or unknown id that was sent: how often, by which batches, and its last content."""
+    sent = updates.groupBy("id").agg(
+        *named(
+            times_sent="count(*)",
+            first_batch_id="min(batch_id)",
+            last=f"max(struct(batch_id AS last_batch_id, {', '.join(FIELDS)}))",
+        )
+    )
+    skipped = update_outcomes(sent, target).where("outcome <> 'updated'")
+    return skipped.selectExpr("id", "outcome", "times_sent", "first_batch_id", "last.*")
+
+
+def source_conflicts(
+    updates: DataFrame, batches: DataFrame, target: DataFrame, ids: Sequences
+) -> DataFrame:
+    """Open records that several sources update.
+
+    A handover is an update that follows one from another source, and a conflict is a handover that
+    changes the content. Updates of unlogged batches have no source and are left out.
+    """
+    sourced = lookup(updates, batches.select("batch_id", "source_id"), "batch_id")
+    in_order = ids.scan(sourced, old=previous(struct_of(["source_id", *CONTENT])))
+    per_id = in_order.groupBy("id").agg(
+        *named(
+            sources="count(DISTINCT source_id)",
+            updates="count(*)",
+            handovers="count_if(source_id <> old.source_id)",
+            conflicts=f"count_if(source_id <> old.source_id AND {_differs(*CONTENT)})",
+            last_source_id="max_by(source_id, batch_id)",
+        )
+    )
+    return per_id.where("sources > 1").join(open_records(target).select("id"), "id")
+
+
+def unrefreshed_records(
+    updates: DataFrame, batches: DataFrame, target: DataFrame, run_time: datetime, days: int
+) -> DataFrame:
+    """Open records that no logged batch has updated in the ``days`` before ``run_time``.
+
+    ``idle_days`` counts from the last refresh or, if there never was one, from the stored time.
+    """
+    refreshes = (
+        lookup(updates, batches.select("batch_id", "requested_at"), "batch_id")
+        .groupBy("id")
+        .agg(*named(last_refreshed_at="max(requested_at)"))
+    )
+    is_recent = f"last_refreshed_at >= {instant(run_time - timedelta(days=days))}"
+    idle = open_records(target).join(refreshes, "id", "left").where(f"({is_recent}) IS NOT TRUE")
+    since = utc_day("coalesce(last_refreshed_at, updated_at)")
+    idle_days = f"datediff({utc_day(instant(run_time))}, {since})"
+    return project(idle, "id", "last_refreshed_at", idle_days=idle_days)
+
+
+def daily_open_totals(updates: DataFrame, batches: DataFrame, target: DataFrame) -> DataFrame:
+    """The number and value of open records in each status at the end of each day with calls.
+
+    Records are never multiplied by days. Each change of a record leaves one status and enters
+    another; those moves are summed per day and accumulated on top of the stored totals. Both
+    windows see at most one row per day.
+    """
+    days = source_days(batches)
+    daily = (
+        lookup(updates, days.drop("source_id"), "batch_id")
+        .groupBy("id", "day")
+        .agg(*named(new="max(struct(batch_id, status, value))"))
+    )
+    daily = extend(
+        daily,
+        old="""max(new) OVER (PARTITION BY id ORDER BY day
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""",
+    )
+    stored = project(open_records(target), "id", stored="struct(0L AS batch_id, status, value)")
+    # A lower batch that was requested on a later day never becomes the record's state.
+    changes = daily.where("old IS NULL OR new.batch_id > old.batch_id").join(stored, "id")
+    moves = stack(
+        changes.selectExpr("day", "stack(2, new, 1, coalesce(old, stored), -1) AS (state, sign)"),
+        project(stored, state="stored", sign="1"),
+    )
+    net = (
+        project(moves, "day", "sign", status="state.status", value="coalesce(state.value, 0)")
+        .groupBy("status", "day")
+        .agg(*named(records="sum(sign)", value=f"sum(CAST(sign * value AS {TOTAL_TYPE}))"))
+    )
+    by_day = "OVER (PARTITION BY status ORDER BY day NULLS FIRST)"
+    levels = extend(
+        net,
+        records=f"sum(records) {by_day}",
+        total_value=f"CAST(sum(value) {by_day} AS {TOTAL_TYPE})",
+        until=f"lead(day) {by_day}",
+    )
+    calendar = days.selectExpr("collect_set(day)").scalar()
+    return (
+        levels.where("records > 0")
+        .withColumn("calendar", calendar)
+        .selectExpr(
+            "explode(filter(calendar, d -> (d < day OR d >= until) IS NOT TRUE)) AS day",
+            "status",
+            "records",
+            "total_value",
+        )
+    )
+
+
+def _differs(*fields: str) -> str:
+    return "(" + " OR ".join(f"{field} IS DISTINCT FROM old.{field}" for field in fields) + ")"

@@ -1,0 +1,32 @@
+"""Joins of many rows to a table with one row per key, where any key may be hot."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from feedweir.functions.expressions import extend_once
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to ``table`` in a shape that adaptive execution can rebalance.
+
+    Spark broadcasts ``table`` if it measures as small. Otherwise it shuffles both sides and splits
+    oversized partitions, but only if each side has a shuffle of its own directly below the join.
+    A table that was just aggregated on the key has none, so the key is re-derived to force one.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(extend_once(table, **{key: f"`{key}`" for key in keys}), keys, how)
+
+
+def without_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``batch_id`` does not occur in ``batches``.
+
+    This is an outer join because Spark would push an anti join below the aggregate that made
+    ``rows``, and could then no longer share that aggregate's shuffle with ``batches``.
+    """
+    excluded = batches.selectExpr("batch_id", "true AS excluded").distinct()
+    return lookup(rows, excluded, "batch_id", "left").where("excluded IS NULL").drop("excluded")

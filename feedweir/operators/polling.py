@@ -1,0 +1,165 @@
+"""How endpoints behave from one poll to the next: outages, repeats, changes and schema drift."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from feedweir.functions.expressions import extend, first_that_applies, named, project, struct_of
+from feedweir.functions.json_values import json_type
+from feedweir.operators.cleaning import CONTENT, normalize_records
+from feedweir.operators.joins import lookup
+from feedweir.operators.payloads import (
+    RECORD_KEYS,
+    TIMED_OUT,
+    feed_rows,
+    parse_bodies,
+    response_verdicts,
+    unpack_responses,
+)
+from feedweir.operators.sequences import Sequences, following, previous, sum_before
+from feedweir.operators.validation import valid_records
+from feedweir.sources.scratch import materialize
+
+
+def fetch_results(fetches: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add each fetch's ``failure_status`` and whether it ``succeeded``. No response is a failure."""
+    results = fetches.join(response_verdicts(responses), "batch_id", "left")
+    return extend(results, succeeded="elements IS NOT NULL")
+
+
+def outages(fetches: DataFrame, responses: DataFrame, min_failures: int = 2) -> DataFrame:
+    """Each unbroken run of a source's failed fetches, and when the fetch that ended it was made."""
+    results = fetch_results(fetches, responses).select(
+        "source_id", "batch_id", "requested_at", "failure_status", "succeeded"
+    )
+    # The failures of one run are exactly those that share their next success.
+    recovery = following("IF(succeeded, struct(batch_id, requested_at), NULL)")
+    runs = (
+        Sequences(fetches, "source_id", "batch_id")
+        .scan(results, recovery=recovery)
+        .where("NOT succeeded")
+        .groupBy("source_id", "recovery")
+        .agg(
+            *named(
+                first_batch_id="min(batch_id)",
+                last_batch_id="max(batch_id)",
+                failures="count(*)",
+                timeouts=f"count_if(failure_status = {TIMED_OUT})",
+                started_at="min_by(requested_at, batch_id)",
+                recovered_at="recovery.requested_at",
+            )
+        )
+    )
+    return runs.where(f"failures >= {min_failures}").drop("recovery")
+
+
+def refetch_queue(fetches: DataFrame, responses: DataFrame) -> DataFrame:
+    """The urls whose latest fetch failed, as endpoints, with the ``failures`` since a good one."""
+    polls = fetches.where("url IS NOT NULL")
+    results = materialize(
+        fetch_results(polls, responses).select("url", "batch_id", "failure_status", "succeeded")
+    )
+    last_good = results.where("succeeded").groupBy("url")
+    last_good = last_good.agg(*named(last_good_batch_id="max(batch_id)"))
+    failing = (
+        lookup(results.where("NOT succeeded"), last_good, "url", "left")
+        .where("last_good_batch_id IS NULL OR batch_id > last_good_batch_id")
+        .groupBy("url", "last_good_batch_id")
+        .agg(
+            *named(
+                batch_id="max(batch_id)",
+                failure_status="max_by(failure_status, batch_id)",
+                failures="count(*)",
+            )
+        )
+    )
+    return failing.join(polls.select("batch_id", "source_id", "headers"), "batch_id").select(
+        *("url", "batch_id", "source_id", "failure_status"),
+        *("last_good_batch_id", "failures", "headers"),
+    )
+
+
+def unchanged_payloads(batches: DataFrame, responses: DataFrame) -> DataFrame:
+    """Usable responses that repeat their url's previous usable body, compared by SHA-256."""
+    polls = batches.where("url IS NOT NULL").select("batch_id", "url")
+    bodies = response_verdicts(
+        responses, "unhex(sha2(body, 256)) AS digest", "bigint(octet_length(body)) AS body_bytes"
+    )
+    usable = bodies.where("failure_status IS NULL").select("batch_id", "digest", "body_bytes")
+    urls = Sequences(polls, "url", "batch_id")
+    compared = urls.scan(
+        polls.join(usable, "batch_id"), last_digest=previous("digest"), poll=sum_before("1")
+    )
+    runs = urls.scan(
+        compared, start=previous("IF(digest = last_digest, NULL, struct(batch_id, poll))")
+    )
+    return project(
+        runs.where("digest = last_digest"),
+        "batch_id",
+        "url",
+        since_batch_id="start.batch_id",
+        repeat_number="poll - start.poll",
+        body_bytes="body_bytes",
+    )
+
+
+def payload_deltas(batches: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ids each usable response ``added``, ``removed`` or ``changed`` since its url's last one."""
+    polls = batches.where("url IS NOT NULL").select("batch_id", "url")
+    unpacked = materialize(unpack_responses(responses.dropDuplicates(["batch_id"])))
+    usable = unpacked.where("failure_status IS NULL AND coalesce(pos, 0) = 0").select("batch_id")
+    neighbours = Sequences(polls, "url", "batch_id").scan(
+        polls.join(usable, "batch_id"), earlier=previous("batch_id"), later=following("batch_id")
+    )
+    records = valid_records(normalize_records(feed_rows(unpacked)), *CONTENT)
+    # A record is the new side of its own response's comparison and the old side of the next one's.
+    content = struct_of(CONTENT)
+    sides = lookup(records, neighbours.drop("url"), "batch_id").selectExpr(
+        "id",
+        f"""stack(2, batch_id, earlier, {content}, NULL, later, batch_id, NULL, {content})
+            AS (batch_id, previous_batch_id, new, old)""",
+    )
+    change = first_that_applies(
+        [
+            ("max(old) IS NULL", "'added'"),
+            ("max(new) IS NULL", "'removed'"),
+            ("max(old) <> max(new)", "'changed'"),
+        ]
+    )
+    return (
+        sides.where("batch_id IS NOT NULL AND previous_batch_id IS NOT NULL")
+        .groupBy("batch_id", "id", "previous_batch_id")
+        .agg(*named(change=change))
+        .where("change IS NOT NULL")
+    )
+
+
+def schema_drift(batches: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per source, each key and JSON type its records have, and whether that is ``expected``.
+
+    Bodies are counted where they lie, repeats included; dividing by the number of deliveries then
+    undoes the repeats without a shuffle of the bodies.
+    """
+    members = (
+        parse_bodies(responses)
+        .selectExpr("batch_id", "explode(items) AS item")
+        .selectExpr("batch_id", "explode(try_cast(item AS MAP<STRING, VARIANT>)) AS (field, member)")
+    )
+    counted = project(members, "batch_id", "field", json_type=json_type("member"))
+    deliveries = responses.groupBy("batch_id").agg(*named(deliveries="count(*)"))
+    calls = deliveries.join(batches.select("batch_id", "source_id", "requested_at"), "batch_id")
+    declared = " OR ".join(
+        f"(field = '{key}' AND json_type = '{kind}')" for key, kind in RECORD_KEYS.items()
+    )
+    return (
+        lookup(counted.groupBy("batch_id", "field", "json_type").count(), calls, "batch_id")
+        .groupBy("source_id", "field", "json_type")
+        .agg(
+            *named(
+                elements="sum(count DIV deliveries)",
+                first_seen="min(requested_at)",
+                last_seen="max(requested_at)",
+                expected=f"({declared})",
+            )
+        )
+    )

@@ -1,0 +1,296 @@
+"""What went wrong on the way in: rejects, silent defaults, lost rows and repeated deliveries."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from feedweir.functions.expressions import (
+    extend,
+    extend_once,
+    first_that_applies,
+    named,
+    project,
+    stack,
+    struct_of,
+)
+from feedweir.functions.times import micros_between, seconds_between, utc_day
+from feedweir.operators.cleaning import CONTENT, FIELDS, coerce_records, normalize_records
+from feedweir.operators.joins import lookup
+from feedweir.operators.sequences import Sequences, following, previous
+from feedweir.operators.strict import IS_SOUND
+from feedweir.operators.updating import open_records
+from feedweir.operators.validation import (
+    DUPLICATE,
+    IS_VALID,
+    LENIENT_RULES,
+    valid_records,
+    with_accepted_row,
+)
+
+
+def source_days(batches: DataFrame) -> DataFrame:
+    """The ``source_id`` of each logged batch and the UTC ``day`` it was requested on."""
+    return project(batches, "batch_id", "source_id", day=utc_day("requested_at"))
+
+
+def landed_positions(rows: DataFrame) -> DataFrame:
+    """Which positions of each batch landed, as ``bits`` of 64 positions per ``word``.
+
+    Neighbouring positions lie together in the files, so this shuffles far fewer rows than a
+    distinct would. ``landed`` counts the word's rows with their repeats.
+    """
+    return (
+        project(rows, "batch_id", word="shiftright(pos, 6)", bit="shiftleft(1L, int(pos & 63))")
+        .groupBy("batch_id", "word")
+        .agg(*named(bits="bit_or(bit)", landed="count(*)"))
+    )
+
+
+def batch_sizes(rows: DataFrame) -> DataFrame:
+    """Per batch, its distinct rows as ``fetched`` and its rows with their repeats as ``landed``."""
+    sizes = named(fetched="sum(bit_count(bits))", landed="sum(landed)")
+    return landed_positions(rows).groupBy("batch_id").agg(*sizes)
+
+
+def position_gaps(feed: DataFrame) -> DataFrame:
+    """Each run of positions that never landed, between 0 and a batch's highest position."""
+    expected = feed.where("pos >= 0")
+    words = extend(
+        landed_positions(expected),
+        lowest="64 * word + instr(reverse(bin(bits)), '1') - 1",
+        highest="64 * word + (length(bin(bits)) - 1)",
+    )
+    batches = Sequences(project(expected, "batch_id", word="shiftright(pos, 6)"), "batch_id", "word")
+    words = batches.scan(words, landed_before=previous("highest"))
+
+    def missing_beside_landed(step: int) -> str:
+        return f"""IF(bit_count(bits) > highest - lowest, array(),
+            filter(sequence(lowest + 1, highest - 1), p ->
+                getbit(bits, int(p & 63)) < getbit(bits, int((p + {step}) & 63))))"""
+
+    runs = project(
+        words,
+        "batch_id",
+        first_missing=f"array_prepend({missing_beside_landed(-1)}, coalesce(landed_before + 1, 0))",
+        last_missing=f"array_prepend({missing_beside_landed(1)}, lowest - 1)",
+    ).selectExpr("batch_id", "inline(arrays_zip(first_missing, last_missing))")
+    return extend(runs, missing="last_missing - first_missing + 1").where("missing > 0")
+
+
+def reconcile_landings(batches: DataFrame, landed: Mapping[str, DataFrame]) -> DataFrame:
+    """Compare the call log with what landed in the table of each kind of call.
+
+    ``finding`` is ``unlogged``, ``nothing_landed``, ``wrong_table``, ``redelivered`` or ``ok``. A
+    table without a ``pos`` holds one row per batch.
+    """
+    sizes = (
+        extend(
+            batch_sizes(rows if "pos" in rows.columns else extend(rows, pos="0L")), home=f"'{kind}'"
+        )
+        for kind, rows in landed.items()
+    )
+    totals = (
+        stack(project(batches, "batch_id", "kind", logged="true"), *sizes)
+        .groupBy("batch_id")
+        .agg(
+            *named(
+                kind="max(kind)",
+                landed="coalesce(sum(landed), 0)",
+                repeats="coalesce(sum(landed - fetched), 0)",
+                logged="count(logged) > 0",
+                at_home="min(home) = max(kind) AND max(home) = max(kind)",
+            )
+        )
+    )
+    findings = [
+        ("NOT logged", "'unlogged'"),
+        ("landed = 0", "'nothing_landed'"),
+        ("at_home IS NOT TRUE", "'wrong_table'"),
+        ("repeats > 0", "'redelivered'"),
+    ]
+    return extend(totals, finding=first_that_applies(findings, "'ok'")).drop("logged", "at_home")
+
+
+def reject_reasons(feed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per source, day and reason: rows ``rejected``, ``batches_hit`` and the ``share`` of all rows."""
+    records = normalize_records(feed)
+    rules = (*LENIENT_RULES, DUPLICATE)
+    faults = project(
+        with_accepted_row(records, valid_records(records)),
+        "batch_id",
+        "pos",
+        **{rule.code: rule.broken for rule in rules},
+    ).where(" OR ".join(rule.code for rule in rules))
+    per_batch = faults.distinct().groupBy("batch_id")
+    per_batch = per_batch.agg(*named(**{rule.code: f"count_if({rule.code})" for rule in rules}))
+    tallies = ", ".join(
+        f"struct('{code}' AS reason, sum({code}) AS rejected, count_if({code} > 0) AS batches_hit)"
+        for code, *_ in rules
+    )
+    per_day = (
+        batch_sizes(feed)
+        .join(per_batch, "batch_id", "left")
+        .join(source_days(batches), "batch_id")
+        .groupBy("source_id", "day")
+        .agg(*named(fetched="sum(fetched)", tallies=f"array({tallies})"))
+    )
+    reasons = per_day.selectExpr("source_id", "day", "inline(tallies)", "fetched")
+    return extend(reasons.where("rejected > 0"), share="rejected / fetched").drop("fetched")
+
+
+def silent_defaults(feed: DataFrame, batches: DataFrame, target: DataFrame) -> DataFrame:
+    """Per source, the accepted rows that got a default without any error line.
+
+    ``values_at_risk`` counts default zeros that would replace an open record's real value.
+    """
+    defaults = ("value_defaulted", "status_defaulted", "time_defaulted")
+    accepted = valid_records(normalize_records(feed), *defaults)
+    has_value = open_records(target).where("value <> 0").select("id")
+    at_risk = lookup(accepted.where("value_defaulted"), has_value, "id")
+    counts = {"accepted": "count(*)", **{name: f"count_if({name})" for name in defaults}}
+    per_batch = stack(
+        accepted.groupBy("batch_id").agg(*named(**counts)),
+        at_risk.groupBy("batch_id").agg(*named(values_at_risk="count(*)")),
+    )
+    totals = {name: f"coalesce(sum({name}), 0)" for name in (*counts, "values_at_risk")}
+    return per_batch.join(batches, "batch_id").groupBy("source_id").agg(*named(**totals))
+
+
+def duplicate_conflicts(feed: DataFrame) -> DataFrame:
+    """Ids whose valid duplicates were dropped although they said something else.
+
+    ``newer`` counts the differing duplicates with a later time. A time that is absent or unreadable
+    on either side is never newer.
+    """
+    records = normalize_records(feed)
+    paired = with_accepted_row(
+        records.where(IS_VALID),
+        valid_records(records, *FIELDS),
+        f"{struct_of(CONTENT)} AS accepted_content",
+        "updated_at AS accepted_at",
+    )
+    dropped = project(
+        paired.where(DUPLICATE.broken),
+        "batch_id",
+        "id",
+        "accepted_pos",
+        "pos",
+        differs=f"{struct_of(CONTENT)} <> accepted_content",
+        is_later="updated_at > accepted_at",
+    )
+    counts = named(
+        dropped="count(*)", differing="count_if(differs)", newer="count_if(differs AND is_later)"
+    )
+    conflicts = dropped.distinct().groupBy("batch_id", "id", "accepted_pos").agg(*counts)
+    return conflicts.where("differing > 0")
+
+
+def reject_recovery(feed: DataFrame, ids: Sequences) -> DataFrame:
+    """For each id a batch lost to validation, the next batch that delivered it, and the wait."""
+    records = normalize_records(feed).where("id IS NOT NULL")
+    # An id is lost only if all its rows are invalid, so only those need to be told apart.
+    invalid = records.where(f"NOT ({IS_VALID})").select("id", "batch_id", "pos", "received_at")
+    valid = project(records.where(IS_VALID), "id", "batch_id", "received_at", valid_pos="pos")
+    deliveries = (
+        stack(invalid.distinct(), valid)
+        .groupBy("id", "batch_id")
+        .agg(
+            *named(
+                rejected="count(pos)",
+                first_received_at="min(received_at)",
+                accepted_at="min_by(received_at, valid_pos)",
+                is_lost="min(valid_pos) IS NULL",
+            )
+        )
+    )
+    recoveries = ids.scan(
+        deliveries, recovery=following("IF(is_lost, NULL, struct(batch_id, accepted_at))")
+    )
+    return project(
+        recoveries.where("is_lost"),
+        "batch_id",
+        "id",
+        "rejected",
+        recovered_batch_id="recovery.batch_id",
+        wait_seconds=seconds_between("first_received_at", "recovery.accepted_at"),
+    )
+
+
+def path_disagreements(feed: DataFrame) -> DataFrame:
+    """Feed rows that pass only leniently or only strictly, or pass both with different values."""
+    lenient = project(
+        normalize_records(feed),
+        "batch_id",
+        "pos",
+        lenient_ok=IS_VALID,
+        lenient_value="value",
+        **{field: f"raw_{field}" for field in ("id", *CONTENT)},
+    )
+    both = extend_once(
+        coerce_records(lenient),
+        strict_ok=IS_SOUND,
+        lenient_value="lenient_value",
+        strict_value="value",
+    )
+    return (
+        both.where("lenient_ok <> strict_ok OR (strict_ok AND lenient_value <> strict_value)")
+        .select("batch_id", "pos", "lenient_ok", "strict_ok", "lenient_value", "strict_value")
+        .distinct()
+    )
+
+
+def scorecard(calls: DataFrame, sizes: DataFrame, counts: DataFrame) -> DataFrame:
+    """Roll batch ``sizes`` and update ``counts`` up by source and day, by source, and overall.
+
+    A failed call counts as a call and as ``failed``, and adds to nothing else.
+    """
+    per_call = source_days(calls).join(sizes, "batch_id", "left").join(counts, "batch_id", "left")
+    rows = {
+        "fetched": "fetched",
+        "rejected": "fetched - coalesce(updated + skipped, 0)",
+        "updated": "updated",
+        "closed": "closed",
+        "missing": "missing",
+    }
+    # A blank row keeps the overall line in the report when there are no calls at all.
+    padded = stack(per_call, calls.sparkSession.sql("SELECT bigint(NULL) AS batch_id"))
+    levels = padded.rollup("source_id", "day").agg(
+        *named(
+            level="CASE grouping_id() WHEN 0 THEN 'day' WHEN 1 THEN 'source' ELSE 'all' END",
+            calls="count(batch_id)",
+            failed="count_if(unfit > 0)",
+            **{name: f"coalesce(sum(IF(unfit > 0, 0, {count})), 0)" for name, count in rows.items()},
+        )
+    )
+    return project(
+        levels.where("calls > 0 OR level = 'all'"),
+        *("level", "source_id", "day", "calls", "failed", *rows),
+        update_rate="try_divide(updated, fetched)",
+    )
+
+
+def record_bursts(rows: DataFrame, gap: timedelta, min_batches: int) -> DataFrame:
+    """Stretches in which one id arrives from ``min_batches`` batches, never more than ``gap`` apart.
+
+    Rows in the same ``gap``-long slot of the clock always share a burst. Slots are therefore
+    aggregated first, and the window sees one row per slot however often an id is sent.
+    """
+    micros = gap // timedelta(microseconds=1)
+    slotted = extend(rows, slot=f"floor(unix_micros(received_at) / {micros})")
+    slots = slotted.groupBy("id", "slot").agg(
+        *named(first="min(received_at)", last="max(received_at)", landed="count(*)")
+    )
+    in_time_order = "OVER (PARTITION BY id ORDER BY slot)"
+    pause = micros_between(f"lag(last) {in_time_order}", "first")
+    slots = extend(slots, started_at=f"IF({pause} <= {micros}, NULL, first)")
+    slots = extend(slots, started_at=f"max(started_at) {in_time_order}")
+    busy = extend(slots, landed="sum(landed) OVER (PARTITION BY id, started_at)")
+    busy = busy.where(f"landed >= {min_batches}").select("id", "slot", "started_at")
+    sizes = named(
+        ended_at="max(received_at)", sent="count(*)", batch_count="count(DISTINCT batch_id)"
+    )
+    bursts = lookup(slotted, busy, ["id", "slot"]).distinct().groupBy("id", "started_at")
+    return bursts.agg(*sizes).where(f"batch_count >= {min_batches}")

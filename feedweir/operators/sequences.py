@@ -1,0 +1,192 @@
+"""Ordered windows that stay parallel when one key holds a large share of the rows.
+
+A plain window sends all rows of a key to one task. Here a hot key's rows are cut into ranges of the
+order column. Each range is windowed by itself, and what it needs from the other ranges is carried
+in through a table with one row per range. The cuts only balance the work: any choice of them gives
+the same result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from decimal import Decimal
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedweir.functions.expressions import extend, named, project
+from feedweir.session import shuffle_partitions
+from feedweir.sources.scratch import materialize
+
+# A key is hot if it has this many rows and more than one task's share of all rows.
+HOT_KEY_ROWS = 100_000
+
+# Bound the table of cuts to 8 MB. Keys beyond the largest 1,000 hold under 0.1% of the rows each.
+_MAX_HOT_KEYS = 1_000
+_MAX_RANGES = 1_024
+
+# How many rows of a barely hot key the size estimate is based on.
+_PROBES_PER_HOT_KEY = 500
+
+
+@dataclass(frozen=True)
+class Scan:
+    """A value gathered from the other rows of a key, on one side of the current row."""
+
+    value: str
+    backwards: bool = True
+    additive: bool = False
+
+    def over(self, value: str, partition: str, order: str) -> str:
+        """The window expression that gathers ``value`` for every row."""
+        window = f"""(PARTITION BY {partition} ORDER BY {order} {"" if self.backwards else "DESC"}
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        if self.additive:
+            return f"coalesce(sum({value}) OVER {window}, 0)"
+        return f"last({value}, true) OVER {window}"
+
+    def handed_on(self, order: str) -> str:
+        """The aggregate that one range hands on to the ranges beyond it."""
+        if self.additive:
+            return f"sum({self.value})"
+        edge = "max_by" if self.backwards else "min_by"
+        return f"{edge}({self.value}, IF(({self.value}) IS NULL, NULL, {order}))"
+
+    def combined(self, local: str, carried: str) -> str:
+        """The final value, from the row's own range and what was carried into that range."""
+        if self.additive:
+            return f"{local} + coalesce({carried}, 0)"
+        return f"coalesce({local}, {carried})"
+
+
+def previous(value: str) -> Scan:
+    """``value`` on the nearest earlier row where it is not null."""
+    return Scan(value)
+
+
+def following(value: str) -> Scan:
+    """``value`` on the nearest later row where it is not null."""
+    return Scan(value, backwards=False)
+
+
+def sum_before(value: str) -> Scan:
+    """The sum of ``value`` over all earlier rows, 0 on the first."""
+    return Scan(value, additive=True)
+
+
+class Sequences:
+    """Rows grouped by ``key`` and ordered by the integer ``order``, which is unique within a key.
+
+    ``outline`` is any frame with these two columns whose keys are about as frequent as in the
+    frames to be scanned. It is read right away to find hot keys, so pass a cheap one, such as two
+    columns of the raw input. If the key has yet to be parsed, ``derive`` does that for just the few
+    rows that are looked at.
+    """
+
+    def __init__(
+        self,
+        outline: DataFrame,
+        key: str,
+        order: str,
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._key = key
+        self._order = order
+        fraction = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
+        probes = derive(outline.sample(fraction, seed=0)).selectExpr(key, order)
+        self._cuts = _hot_key_cuts(probes, key, order, HOT_KEY_ROWS * fraction)
+
+    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+        """Add one column per scan to ``rows``."""
+        if self._cuts is not None:
+            return self._scan_in_ranges(rows, scans)
+        windows = {name: s.over(s.value, self._key, self._order) for name, s in scans.items()}
+        return extend(rows, **windows)
+
+    def _scan_in_ranges(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        key, order = self._key, self._order
+        ranged = extend(
+            rows.join(F.broadcast(self._cuts), key, "left"),
+            _range=f"IF(_cuts IS NULL, -1, {range_number(order, '_cuts', _MAX_RANGES)})",
+        )
+        ranged = materialize(ranged.drop("_cuts"))
+        carries = {f"_carried_{name}": scan for name, scan in scans.items()}
+        handed_on = (
+            ranged.where("_range >= 0")
+            .groupBy(key, "_range")
+            .agg(*named(**{name: scan.handed_on(order) for name, scan in carries.items()}))
+        )
+        carried = extend(
+            handed_on, **{name: scan.over(name, key, "_range") for name, scan in carries.items()}
+        )
+        local = extend(
+            ranged, **{name: s.over(s.value, f"{key}, _range", order) for name, s in scans.items()}
+        )
+        combined = {name: scan.combined(name, f"_carried_{name}") for name, scan in scans.items()}
+        return project(local.join(carried, [key, "_range"], "left"), *rows.columns, **combined)
+
+
+def running_total(
+    rows: DataFrame, order: str, value: str, name: str
+) -> tuple[DataFrame, int | Decimal]:
+    """Add ``name``: the sum of ``value`` over all rows up to this one. Also return the full sum.
+
+    ``order`` is a unique integer column, and ``value`` an integer or decimal that is never null.
+    ``rows`` is read three times, so it should be a stored table.
+    """
+    count = _range_count(rows)
+    ranged = extend(rows, _range=range_number(order, even_cuts(rows, order, count), count))
+    sums = ranged.groupBy("_range").agg(*named(total=f"sum({value})"))
+    totals = dict(sums.collect())
+    offsets = [0, *accumulate(totals.get(number, 0) for number in range(count))]
+    sum_type = sums.schema["total"].dataType.simpleString()
+    offset = f"CAST(array({', '.join(map(str, offsets))}) AS ARRAY<{sum_type}>)[_range]"
+    within = f"sum({value}) OVER (PARTITION BY _range ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    return extend(ranged, **{name: f"{offset} + {within}"}).drop("_range"), offsets[-1]
+
+
+def even_cuts(rows: DataFrame, order: str, count: int) -> str:
+    """An array literal of the values that cut the integer ``order`` into ``count`` even ranges."""
+    cuts: Sequence[int] = ()
+    if count > 1:
+        cuts = rows.selectExpr(_quantiles(order, count)).first()[0] or ()
+    return f"CAST(array({', '.join(map(str, cuts))}) AS ARRAY<BIGINT>)"
+
+
+def range_number(value: str, cuts: str, count: int) -> str:
+    """How many of the fewer than ``count`` ascending ``cuts`` lie below ``value``, by bisection."""
+    steps = ", ".join(str(2**power) for power in reversed(range(count.bit_length())))
+    return f"""aggregate(array({steps}), 0, (passed, step) ->
+        IF(get({cuts}, passed + step - 1) < {value}, passed + step, passed))"""
+
+
+def _range_count(rows: DataFrame) -> int:
+    return min(_MAX_RANGES, 4 * shuffle_partitions(rows.sparkSession))
+
+
+def _quantiles(order: str, count: int) -> str:
+    shares = ", ".join(f"{step / count}D" for step in range(1, count))
+    return f"percentile_approx({order}, array({shares}), {10 * count})"
+
+
+def _hot_key_cuts(probes: DataFrame, key: str, order: str, min_probes: float) -> DataFrame | None:
+    """One row per hot key with the ``_cuts`` that even out its rows, or None if no key is hot."""
+    large = (
+        probes.groupBy(key)
+        .count()
+        .where(f"count >= {min_probes} AND {key} IS NOT NULL")
+        .orderBy("count", ascending=False)
+        .take(_MAX_HOT_KEYS)
+    )
+    task_share = probes.count() / shuffle_partitions(probes.sparkSession) if large else 0
+    hot = [row[key] for row in large if row["count"] >= task_share]
+    if not hot:
+        return None
+    return (
+        probes.where(F.col(key).isin(hot))
+        .distinct()
+        .groupBy(key)
+        .agg(*named(_cuts=_quantiles(order, _range_count(probes))))
+    )

@@ -1,0 +1,87 @@
+"""From catalog snapshots to the statements that recreate their user-defined table types."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from feedweir.functions.expressions import named, project
+from feedweir.operators.joins import lookup
+from feedweir.sources.tables import Catalog
+
+TYPE_KEY = ("db_id", "type_table_object_id")
+SCRIPT_ORDER = ("schema_name", "type_name", "type_table_object_id")
+
+# The types that are declared with a size, by what that size counts.
+_SIZED_IN_BYTES = ("char", "varchar", "binary", "varbinary")
+_SIZED_IN_BYTE_PAIRS = ("nchar", "nvarchar")
+_SIZED_IN_DIGITS = ("decimal", "numeric")
+_UNLIMITED = -1
+
+# The layout of one statement, given its schema, its name and its columns.
+_STATEMENT = r"\nCREATE TYPE [%s].[%s] AS TABLE\n(\n    %s\n);\nGO\n\n"
+_BETWEEN_COLUMNS = r",\n    "
+
+
+def user_type_columns(catalog: Catalog) -> DataFrame:
+    """The columns of user-defined table types with their ``data_type``, null if it is unknown."""
+    table_types = catalog.table_types.where("is_user_defined").selectExpr(
+        *TYPE_KEY, "schema_id", "name AS type_name"
+    )
+    columns = catalog.columns.withColumnsRenamed(
+        {"object_id": "type_table_object_id", "name": "column_name"}
+    )
+    data_types = catalog.types.selectExpr("db_id", "user_type_id", "name AS data_type")
+    owned = lookup(columns, table_types, TYPE_KEY)
+    return lookup(owned, data_types, ["db_id", "user_type_id"], "left")
+
+
+def type_columns(catalog: Catalog) -> DataFrame:
+    """Each such column with its ``declaration``, if its type and its table type's schema are known.
+
+    Names are not escaped, and only character, binary and decimal types get a size.
+    """
+    schemas = catalog.schemas.selectExpr("db_id", "schema_id", "name AS schema_name")
+    typed = user_type_columns(catalog).where("data_type IS NOT NULL")
+    size = f"""CASE
+        WHEN data_type IN {_SIZED_IN_DIGITS} THEN concat_ws(',', string(precision), string(scale))
+        WHEN data_type NOT IN {_SIZED_IN_BYTES + _SIZED_IN_BYTE_PAIRS} THEN NULL
+        WHEN max_length = {_UNLIMITED} THEN 'MAX'
+        ELSE string(max_length DIV IF(data_type IN {_SIZED_IN_BYTE_PAIRS}, 2, 1))
+    END"""
+    return project(
+        lookup(typed, schemas, ["db_id", "schema_id"]),
+        *(*TYPE_KEY, "column_id", "schema_name", "type_name", "column_name"),
+        declaration=f"""concat('[', column_name, '] ', data_type, coalesce('(' || {size} || ')', ''),
+                               IF(is_nullable, ' NULL', ' NOT NULL'))""",
+    )
+
+
+def type_layouts(catalog: Catalog) -> DataFrame:
+    """One row per table type that has columns, with ``column_names`` and ``declarations`` in order.
+
+    The arrays are as long as one table is wide, which the database itself limits.
+    """
+    in_order = "sort_array(collect_list(struct(column_id, column_name, declaration)))"
+    return (
+        type_columns(catalog)
+        .groupBy(*TYPE_KEY, "schema_name", "type_name")
+        .agg(*named(column_names=f"{in_order}.column_name", declarations=f"{in_order}.declaration"))
+    )
+
+
+def type_definitions(catalog: Catalog) -> DataFrame:
+    """One ``CREATE TYPE`` statement per table type, as ``ddl``, without keys or defaults."""
+    columns = f"array_join(declarations, '{_BETWEEN_COLUMNS}')"
+    return project(
+        type_layouts(catalog),
+        *(*TYPE_KEY, "schema_name", "type_name"),
+        column_count="size(declarations)",
+        ddl=f"format_string('{_STATEMENT}', schema_name, type_name, {columns})",
+    )
+
+
+def database_scripts(definitions: DataFrame) -> DataFrame:
+    """Each database's statements as one ``script`` value, ordered by schema and type name."""
+    statements = f"sort_array(collect_list(struct({', '.join(SCRIPT_ORDER)}, ddl))).ddl"
+    script = named(types="count(*)", script=f"array_join({statements}, '')")
+    return definitions.groupBy("db_id").agg(*script)
