@@ -42,36 +42,39 @@ def json_type(value: str) -> str:
     return f"{names}[substr(schema_of_variant({value}), 1, 3)]"
 
 
-def field_text(value: str) -> str:
-    """``value`` as text: strings unescaped, numbers in shortest form, the rest as compact JSON."""
-    needs_reprinting = f"""CASE
-        WHEN length(text) > {_EXACT_DIGITS} OR contains(text, '0.000000')
-            THEN {json_type(value)} = 'number'
-        ELSE schema_of_variant({value}) = 'DOUBLE'
-    END"""
-    return _let(
-        "text",
-        f"CAST({value} AS STRING)",
-        f"IF({needs_reprinting}, {number_text('double(text)')}, text)",
-    )
+def field_text(value: str, text: str) -> str:
+    """``value`` as text: strings unescaped, numbers in shortest form, the rest as compact JSON.
+
+    ``text`` is Spark's own cast of ``value``, which is right except for some numbers.
+    """
+    looks_unusual = f"""length({text}) > {_EXACT_DIGITS} OR endswith({text}, '.0')
+        OR contains({text}, 'E') OR contains({text}, '0.000000')"""
+    reprinted = _let("number", f"double({text})", number_text("number"))
+    return f"IF(({looks_unusual}) AND {json_type(value)} = 'number', {reprinted}, {text})"
+
+
+def amount_text(value: str, text: str) -> str:
+    """Like :func:`field_text`, but a boolean is the number it counts as."""
+    is_boolean = f"{text} IN ('true', 'false') AND {json_type(value)} = 'boolean'"
+    return f"IF({is_boolean}, IF({text} = 'true', '1', '0'), {field_text(value, text)})"
 
 
-def time_text(value: str) -> str:
-    """A JSON modification time as text.
+def time_text(value: str, text: str) -> str:
+    """A JSON modification time as text, given Spark's own cast of it as ``text``.
 
     ``false``, ``0`` and ``""`` mean that there is none. Other numbers are epoch milliseconds; one
     outside the calendar stays a number and so counts as unreadable later on.
     """
-    millis = f"CAST({value} AS DOUBLE)"
+    printed = _let("moment", f"timestamp_millis(bigint(double({text})))", iso_text("moment"))
     return f"""CASE {json_type(value)}
-        WHEN 'string' THEN nullif(CAST({value} AS STRING), '')
+        WHEN 'string' THEN IF({text} = '', NULL, {text})
         WHEN 'number' THEN CASE
-            WHEN {millis} = 0 THEN NULL
-            WHEN {millis} BETWEEN {_FIRST_MILLISECOND} AND {_LAST_MILLISECOND}
-                THEN {_let("moment", f"timestamp_millis(bigint({millis}))", iso_text("moment"))}
-            ELSE {number_text(millis)}
+            WHEN double({text}) = 0 THEN NULL
+            WHEN double({text}) < {_FIRST_MILLISECOND} THEN {text}
+            WHEN double({text}) > {_LAST_MILLISECOND} THEN {text}
+            ELSE {printed}
         END
-        ELSE nullif(CAST({value} AS STRING), 'false')
+        ELSE IF({text} = 'false', NULL, {text})
     END"""
 
 

@@ -22,8 +22,12 @@ _TWO_UNIT_CHARACTER = r"[\x{10000}-\x{10FFFF}]"
 
 
 def trimmed(text: str) -> str:
-    """``text`` without white space at either end; null gives the empty string."""
-    return f"coalesce(btrim({text}, '{_WHITE_SPACE}'), '')"
+    """``text`` without white space at either end; null gives the empty string.
+
+    Most texts begin and end in visible ASCII, and seeing that is much cheaper than a trim.
+    """
+    is_bare = f"{text} >= '!' AND {text} <= '~' AND substr({text}, -1) BETWEEN '!' AND '~'"
+    return f"IF({is_bare}, {text}, coalesce(btrim({text}, '{_WHITE_SPACE}'), ''))"
 
 
 def longer_than(text: str, units: int) -> str:

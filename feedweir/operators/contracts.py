@@ -93,12 +93,11 @@ def _resolve(contracts: DataFrame, catalog: Catalog) -> DataFrame:
         .agg(*named(object_id="min(object_id)"))
     )
     type_names = catalog.types.selectExpr("db_id", "user_type_id", "name AS actual_type")
-    parameters = lookup(catalog.parameters, type_names, ["db_id", "user_type_id"]).selectExpr(
-        "db_id", "object_id", "name AS param_name", "actual_type"
-    )
+    parameters = catalog.parameters.withColumnRenamed("name", "param_name")
     found = lookup(contracts, table_types.distinct(), ["db_id", "type_name"], "left")
     found = lookup(found, procedures, ["db_id", "proc_name"], "left")
     found = lookup(found, parameters, ["db_id", "object_id", "param_name"], "left")
+    found = lookup(found, type_names, ["db_id", "user_type_id"], "left")
     return extend(
         found, table_type_exists="has_type IS NOT NULL", stored_proc_exists="object_id IS NOT NULL"
     )

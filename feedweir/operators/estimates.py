@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedweir.functions.expressions import extend, named, project
-from feedweir.functions.numbers import MAX_RECORD_ID
 from feedweir.functions.times import iso_instant, seconds_between
 from feedweir.operators.cleaning import identified_rows
 from feedweir.operators.joins import lookup
 from feedweir.operators.quality import source_days
+from feedweir.operators.updating import outcomes_by_bitmap
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
@@ -60,22 +60,13 @@ def lag_quantiles(feed: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def open_id_bitmap(target: DataFrame) -> DataFrame:
-    """The open ids as ``bits`` of 64 ids per ``word``.
+def screen_feed_ids(feed: DataFrame, bitmap: DataFrame) -> DataFrame:
+    """The ``batch_id``, ``pos`` and ``id`` of the feed rows whose id is open in an ``id_bitmap``.
 
-    Record ids are 31-bit numbers that are handed out densely. A bitmap of them takes about two bits
-    per open id and never more than 256 MB, a fifth of a Bloom filter, and has no false positives.
+    For densely assigned ids a bitmap is smaller than a Bloom filter, and it has no false positives.
     """
-    ids = target.where(f"is_open AND id BETWEEN 1 AND {MAX_RECORD_ID}")
-    bits = project(ids, word="int(shiftright(id, 6))", bit="shiftleft(1L, int(id & 63))")
-    return bits.groupBy("word").agg(*named(bits="bit_or(bit)"))
-
-
-def screen_feed_ids(feed: DataFrame, bitmap: DataFrame) -> DataFrame:
-    """The ``batch_id``, ``pos`` and ``id`` of the feed rows whose id is in ``bitmap``."""
-    rows = extend(identified_rows(feed, "batch_id", "pos"), word="int(shiftright(id, 6))")
-    passing = lookup(rows, bitmap, "word").where("getbit(bits, int(id & 63)) = 1")
-    return passing.select("batch_id", "pos", "id").distinct()
+    outcomes = outcomes_by_bitmap(identified_rows(feed, "batch_id", "pos"), bitmap)
+    return outcomes.where("outcome = 'updated'").drop("outcome").distinct()
 
 
 def sample_rejects(rejects: DataFrame, batches: DataFrame, size: int, seed: int) -> DataFrame:

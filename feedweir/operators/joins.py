@@ -23,10 +23,5 @@ def lookup(
 
 
 def without_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``batch_id`` does not occur in ``batches``.
-
-    This is an outer join because Spark would push an anti join below the aggregate that made
-    ``rows``, and could then no longer share that aggregate's shuffle with ``batches``.
-    """
-    excluded = batches.selectExpr("batch_id", "true AS excluded").distinct()
-    return lookup(rows, excluded, "batch_id", "left").where("excluded IS NULL").drop("excluded")
+    """The ``rows`` whose ``batch_id`` does not occur in ``batches``."""
+    return lookup(rows, batches.select("batch_id").distinct(), "batch_id", "anti")

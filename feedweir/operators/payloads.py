@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedweir.functions.expressions import extend, extend_once, first_that_applies, project
-from feedweir.functions.json_values import array_elements, field_text, json_type, member, time_text
+from feedweir.functions.json_values import (
+    amount_text,
+    array_elements,
+    field_text,
+    json_type,
+    member,
+    time_text,
+)
 
 # The client's code for a timeout, and the status and wording of each way a fetch can fail.
 TIMEOUT_CODE = "ECONNABORTED"
@@ -70,35 +77,31 @@ def response_verdicts(responses: DataFrame, *columns: str) -> DataFrame:
     return classify_responses(responses).selectExpr(*verdict, *columns).distinct()
 
 
-def unpack_responses(responses: DataFrame) -> DataFrame:
-    """Feed rows and failures from one pass over the bodies.
+def unpack_responses(responses: DataFrame, *columns: str) -> DataFrame:
+    """Feed rows and failures from one pass over the bodies, with the given columns of each response.
 
     Each element of a usable response gives a row of text fields at its ``pos``. A failed or empty
     response gives a single row with a null ``pos``, so that its batch does not vanish.
     """
-    place = ("batch_id", "failure_status", "failure_message")
+    call = ("batch_id", "failure_status", "failure_message", *columns)
     elements = classify_responses(responses).selectExpr(
-        *place, "posexplode_outer(IF(failure_status IS NULL, items, NULL)) AS (pos, item)"
+        *call, "posexplode_outer(IF(failure_status IS NULL, items, NULL)) AS (pos, item)"
     )
-    members = project(elements, *place, "pos", **{key: member("item", key) for key in RECORD_KEYS})
+    members = extend(elements, **{f"{key}_json": member("item", key) for key in RECORD_KEYS})
+    texts = extend(members, **{key: f"string({key}_json)" for key in RECORD_KEYS})
     return project(
-        members,
-        *place,
+        texts,
+        *call,
         pos="bigint(pos)",
-        id=f"IF(is_variant_null(id), 'null', {field_text('id')})",
-        name="string(name)",
-        value=f"""IF({json_type("value")} = 'boolean',
-                     IF(boolean(value), '1', '0'), {field_text("value")})""",
-        status="string(status)",
-        last_modified=time_text("lastModified"),
+        id=f"IF(is_variant_null(id_json), 'null', {field_text('id_json', 'id')})",
+        name="name",
+        value=amount_text("value_json", "value"),
+        status="status",
+        last_modified=time_text("lastModified_json", "lastModified"),
     )
 
 
 def explode_payloads(responses: DataFrame) -> DataFrame:
-    """The elements of usable responses as feed rows, each with its 0-based ``pos``."""
-    return feed_rows(unpack_responses(responses))
-
-
-def feed_rows(unpacked: DataFrame) -> DataFrame:
-    """The records among the rows of :func:`unpack_responses`."""
+    """The elements of usable responses as feed rows, once each and partitioned by batch."""
+    unpacked = unpack_responses(responses.dropDuplicates(["batch_id"]))
     return unpacked.where("pos IS NOT NULL").drop("failure_status", "failure_message")

@@ -11,7 +11,6 @@ from feedweir.operators.joins import lookup
 from feedweir.operators.payloads import (
     RECORD_KEYS,
     TIMED_OUT,
-    feed_rows,
     parse_bodies,
     response_verdicts,
     unpack_responses,
@@ -111,7 +110,7 @@ def payload_deltas(batches: DataFrame, responses: DataFrame) -> DataFrame:
     neighbours = Sequences(polls, "url", "batch_id").scan(
         polls.join(usable, "batch_id"), earlier=previous("batch_id"), later=following("batch_id")
     )
-    records = valid_records(normalize_records(feed_rows(unpacked)), *CONTENT)
+    records = valid_records(normalize_records(unpacked.repartition("batch_id")), *CONTENT)
     # A record is the new side of its own response's comparison and the old side of the next one's.
     content = struct_of(CONTENT)
     sides = lookup(records, neighbours.drop("url"), "batch_id").selectExpr(

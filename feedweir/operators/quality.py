@@ -14,14 +14,14 @@ from feedweir.functions.expressions import (
     named,
     project,
     stack,
-    struct_of,
 )
 from feedweir.functions.times import micros_between, seconds_between, utc_day
 from feedweir.operators.cleaning import CONTENT, FIELDS, coerce_records, normalize_records
 from feedweir.operators.joins import lookup
 from feedweir.operators.sequences import Sequences, following, previous
+from feedweir.operators.skew import by_batch
 from feedweir.operators.strict import IS_SOUND
-from feedweir.operators.updating import open_records
+from feedweir.operators.updating import update_outcomes
 from feedweir.operators.validation import (
     DUPLICATE,
     IS_VALID,
@@ -116,23 +116,20 @@ def reconcile_landings(batches: DataFrame, landed: Mapping[str, DataFrame]) -> D
 
 def reject_reasons(feed: DataFrame, batches: DataFrame) -> DataFrame:
     """Per source, day and reason: rows ``rejected``, ``batches_hit`` and the ``share`` of all rows."""
-    records = normalize_records(feed)
     rules = (*LENIENT_RULES, DUPLICATE)
-    faults = project(
-        with_accepted_row(records, valid_records(records)),
-        "batch_id",
-        "pos",
-        **{rule.code: rule.broken for rule in rules},
-    ).where(" OR ".join(rule.code for rule in rules))
-    per_batch = faults.distinct().groupBy("batch_id")
-    per_batch = per_batch.agg(*named(**{rule.code: f"count_if({rule.code})" for rule in rules}))
+
+    def count_faults(rows: DataFrame, whole_batches: bool) -> DataFrame:
+        records = project(normalize_records(rows), "batch_id", "pos", "id", "name")
+        faults = {rule.code: f"count_if({rule.broken})" for rule in rules}
+        paired = with_accepted_row(records, whole_batches=whole_batches)
+        return paired.groupBy("batch_id").agg(*named(fetched="count(*)", **faults))
+
     tallies = ", ".join(
         f"struct('{code}' AS reason, sum({code}) AS rejected, count_if({code} > 0) AS batches_hit)"
         for code, *_ in rules
     )
     per_day = (
-        batch_sizes(feed)
-        .join(per_batch, "batch_id", "left")
+        by_batch(feed, count_faults)
         .join(source_days(batches), "batch_id")
         .groupBy("source_id", "day")
         .agg(*named(fetched="sum(fetched)", tallies=f"array({tallies})"))
@@ -147,16 +144,16 @@ def silent_defaults(feed: DataFrame, batches: DataFrame, target: DataFrame) -> D
     ``values_at_risk`` counts default zeros that would replace an open record's real value.
     """
     defaults = ("value_defaulted", "status_defaulted", "time_defaulted")
-    accepted = valid_records(normalize_records(feed), *defaults)
-    has_value = open_records(target).where("value <> 0").select("id")
-    at_risk = lookup(accepted.where("value_defaulted"), has_value, "id")
-    counts = {"accepted": "count(*)", **{name: f"count_if({name})" for name in defaults}}
-    per_batch = stack(
-        accepted.groupBy("batch_id").agg(*named(**counts)),
-        at_risk.groupBy("batch_id").agg(*named(values_at_risk="count(*)")),
-    )
-    totals = {name: f"coalesce(sum({name}), 0)" for name in (*counts, "values_at_risk")}
-    return per_batch.join(batches, "batch_id").groupBy("source_id").agg(*named(**totals))
+    accepted = by_batch(feed, lambda rows, _: valid_records(normalize_records(rows), *defaults))
+    counts = {
+        "accepted": "count(*)",
+        **{name: f"count_if({name})" for name in defaults},
+        "values_at_risk": "count_if(value_defaulted AND outcome = 'updated')",
+    }
+    outcomes = update_outcomes(accepted, target.where("value <> 0"))
+    per_batch = outcomes.groupBy("batch_id").agg(*named(**counts))
+    totals = named(**{name: f"sum({name})" for name in counts})
+    return per_batch.join(batches, "batch_id").groupBy("source_id").agg(*totals)
 
 
 def duplicate_conflicts(feed: DataFrame) -> DataFrame:
@@ -165,27 +162,19 @@ def duplicate_conflicts(feed: DataFrame) -> DataFrame:
     ``newer`` counts the differing duplicates with a later time. A time that is absent or unreadable
     on either side is never newer.
     """
-    records = normalize_records(feed)
-    paired = with_accepted_row(
-        records.where(IS_VALID),
-        valid_records(records, *FIELDS),
-        f"{struct_of(CONTENT)} AS accepted_content",
-        "updated_at AS accepted_at",
-    )
-    dropped = project(
-        paired.where(DUPLICATE.broken),
-        "batch_id",
-        "id",
-        "accepted_pos",
-        "pos",
-        differs=f"{struct_of(CONTENT)} <> accepted_content",
-        is_later="updated_at > accepted_at",
-    )
+
+    def valid_duplicates(rows: DataFrame, whole_batches: bool) -> DataFrame:
+        valid = project(normalize_records(rows).where(IS_VALID), "batch_id", "pos", "id", *FIELDS)
+        return with_accepted_row(valid, FIELDS, whole_batches).where(DUPLICATE.broken)
+
+    differs = " OR ".join(f"{field} <> accepted_{field}" for field in CONTENT)
     counts = named(
-        dropped="count(*)", differing="count_if(differs)", newer="count_if(differs AND is_later)"
+        dropped="count(*)",
+        differing=f"count_if({differs})",
+        newer=f"count_if(({differs}) AND updated_at > accepted_updated_at)",
     )
-    conflicts = dropped.distinct().groupBy("batch_id", "id", "accepted_pos").agg(*counts)
-    return conflicts.where("differing > 0")
+    dropped = by_batch(feed, valid_duplicates)
+    return dropped.groupBy("batch_id", "id", "accepted_pos").agg(*counts).where("differing > 0")
 
 
 def reject_recovery(feed: DataFrame, ids: Sequences) -> DataFrame:

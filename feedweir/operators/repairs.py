@@ -6,9 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import named, project, struct_of
+from feedweir.functions.expressions import extend, named, project, struct_of
 from feedweir.operators.cleaning import FIELDS
-from feedweir.operators.joins import lookup
 from feedweir.operators.summaries import update_counts
 from feedweir.operators.updating import open_records, update_open_records, update_outcomes
 from feedweir.sources.scratch import materialize
@@ -46,29 +45,24 @@ def salvage_batches(staged: DataFrame, sizes: DataFrame, target: DataFrame) -> R
     higher batch has a fitting row for its id, and ``applied`` otherwise.
     """
     fitting = staged.where("stage_error IS NULL")
-    failed = staged.where("stage_error IS NOT NULL").groupBy("batch_id").agg(*named(bad="count(*)"))
-    rescued = update_counts(update_outcomes(lookup(fitting, failed, "batch_id"), target))
-    applied = (
-        fitting.groupBy("id")
-        .agg(*named(batch_id="max(batch_id)"))
-        .join(open_records(target), "id", "semi")
-        .groupBy("batch_id")
-        .agg(*named(applied="count(*)"))
+    failed = extend(staged.where("batch_fails"), id="IF(stage_error IS NULL, id, NULL)")
+    last_writes = fitting.groupBy("id").agg(
+        *named(batch_id="max(batch_id)", batch_fails="max_by(batch_fails, batch_id)")
     )
+    applied = update_counts(update_outcomes(last_writes.where("batch_fails"), target))
     counts = (
-        failed.join(sizes, "batch_id")
-        .join(rescued, "batch_id", "left")
-        .join(applied, "batch_id", "left")
-        .fillna(0)
+        update_counts(update_outcomes(failed, target))
+        .join(sizes, "batch_id")
+        .join(project(applied, "batch_id", applied="updated"), "batch_id", "left")
     )
     report = project(
         counts,
         "batch_id",
         "fetched",
-        rejected="fetched - bad - updated - skipped",
-        unfit="bad",
-        not_open="skipped",
-        superseded="updated - applied",
-        applied="applied",
+        rejected="fetched - updated - skipped",
+        unfit="unfit",
+        not_open="skipped - unfit",
+        superseded="updated - coalesce(applied, 0)",
+        applied="coalesce(applied, 0)",
     )
     return Repair(update_open_records(target, fitting), report)

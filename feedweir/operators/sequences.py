@@ -17,19 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.expressions import extend, named, project
+from feedweir.operators.skew import hot_keys, probe
 from feedweir.session import shuffle_partitions
 from feedweir.sources.scratch import materialize
 
-# A key is hot if it has this many rows and more than one task's share of all rows.
-HOT_KEY_ROWS = 100_000
-
-# Bound the table of cuts to 8 MB. Keys beyond the largest 1,000 hold under 0.1% of the rows each.
-_MAX_HOT_KEYS = 1_000
+# With at most a thousand hot keys, this bounds the broadcast table of cuts to 8 MB.
 _MAX_RANGES = 1_024
 
-# How many rows of a barely hot key the size estimate is based on.
-_PROBES_PER_HOT_KEY = 500
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -94,9 +88,7 @@ class Sequences:
     ):
         self._key = key
         self._order = order
-        fraction = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
-        probes = derive(outline.sample(fraction, seed=0)).selectExpr(key, order)
-        self._cuts = _hot_key_cuts(probes, key, order, HOT_KEY_ROWS * fraction)
+        self._cuts = _hot_key_cuts(derive(probe(outline)).selectExpr(key, order), key, order)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to ``rows``."""
@@ -171,17 +163,9 @@ def _quantiles(order: str, count: int) -> str:
     return f"percentile_approx({order}, array({shares}), {10 * count})"
 
 
-def _hot_key_cuts(probes: DataFrame, key: str, order: str, min_probes: float) -> DataFrame | None:
+def _hot_key_cuts(probes: DataFrame, key: str, order: str) -> DataFrame | None:
     """One row per hot key with the ``_cuts`` that even out its rows, or None if no key is hot."""
-    large = (
-        probes.groupBy(key)
-        .count()
-        .where(f"count >= {min_probes} AND {key} IS NOT NULL")
-        .orderBy("count", ascending=False)
-        .take(_MAX_HOT_KEYS)
-    )
-    task_share = probes.count() / shuffle_partitions(probes.sparkSession) if large else 0
-    hot = [row[key] for row in large if row["count"] >= task_share]
+    hot = hot_keys(probes, key)
     if not hot:
         return None
     return (

@@ -1,0 +1,57 @@
+"""Finding hot keys, and giving huge batches a path of their own.
+
+Which keys count as hot decides only how the work is spread. Every row is processed either way, and
+the result is the same.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from feedweir.functions.expressions import stack
+from feedweir.session import shuffle_partitions
+
+# A key is hot if it has this many rows and at least half of one task's share of all rows.
+HOT_KEY_ROWS = 50_000
+
+# Keys beyond the largest thousand hold under 0.1% of the rows each.
+MAX_HOT_KEYS = 1_000
+
+# How many rows of a barely hot key its estimated size rests on.
+_PROBES_PER_HOT_KEY = 250
+
+
+def probe(rows: DataFrame) -> DataFrame:
+    """Just enough of ``rows`` to tell which keys are hot and how their rows are distributed."""
+    return rows.sample(_probed_share(), seed=0)
+
+
+def hot_keys(probes: DataFrame, key: str) -> list:
+    """The hot values of ``key``, judging by the result of :func:`probe`."""
+    largest = f"approx_top_k({key}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
+    large = f"filter({largest}, it -> it.count >= {HOT_KEY_ROWS * _probed_share()})"
+    total, found = probes.selectExpr("count(*)", large).first()
+    floor = total / (2 * shuffle_partitions(probes.sparkSession))
+    return [value for value, count in found if value is not None and count >= floor]
+
+
+def by_batch(rows: DataFrame, step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Apply ``step(rows, whole_batches)``, which judges each batch by itself, to all batches.
+
+    Ordinary batches are shuffled once, each to one task, and ``whole_batches`` is true: whatever the
+    step groups, numbers or joins within a batch then needs no further shuffle. Batches too large for
+    that go through the step separately, with ``whole_batches`` false, and it has to spread them.
+    """
+    huge = ", ".join(map(str, hot_keys(probe(rows), "batch_id")))
+    if not huge:
+        return step(rows.repartition("batch_id"), True)
+    return stack(
+        step(rows.where(f"batch_id NOT IN ({huge})").repartition("batch_id"), True),
+        step(rows.where(f"batch_id IN ({huge})"), False),
+    )
+
+
+def _probed_share() -> float:
+    return min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)

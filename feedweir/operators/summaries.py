@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, named, project, stack
+from feedweir.functions.expressions import named, project, stack
 
 # A summary row quotes this many reject lines. The reject table always holds all of them.
 MAX_ERRORS = 1000
 
 
 def update_counts(outcomes: DataFrame, batches: DataFrame | None = None) -> DataFrame:
-    """Per batch, the staged rows ``updated`` and ``skipped``, the latter ``closed`` or ``missing``.
+    """Per batch, the rows ``updated`` and ``skipped``, and how many were ``closed`` or ``missing``.
 
     ``unfit`` counts rows with a ``stage_error``. Each of ``batches`` gets a row even if it is empty.
     """
     unfit = "stage_error IS NOT NULL" if "stage_error" in outcomes.columns else "false"
-    rows = outcomes.selectExpr("batch_id", "outcome", f"{unfit} AS unfit")
+    rows = project(outcomes, "batch_id", "outcome", unfit=unfit)
     if batches is not None:
         rows = stack(rows, batches.select("batch_id"))
     return rows.groupBy("batch_id").agg(
@@ -31,40 +31,33 @@ def update_counts(outcomes: DataFrame, batches: DataFrame | None = None) -> Data
 
 
 def sync_summary(
-    verdicts: DataFrame, rejects: DataFrame, counts: DataFrame, max_errors: int = MAX_ERRORS
+    verdicts: DataFrame, rejects: DataFrame, outcomes: DataFrame, max_errors: int = MAX_ERRORS
 ) -> DataFrame:
     """One row per batch: ``fetched``, ``updated``, ``skipped``, ``errors`` and any failure.
 
     ``verdicts`` says what is known about batches apart from their rows: that they exist, that they
     failed, or the ``issues`` that blocked them. A blocked batch reports zeros and its issues. A
-    failed one reports only its failure. ``counts`` are those of the accepted rows; closed and
-    unknown ids count as skipped there but give no error line.
+    failed one reports only its failure. Closed and unknown ids count as skipped, like rejects, but
+    give no error line.
     """
-    quoted_lines = extend(
-        rejects.select("batch_id", "pos", "message"),
+    rejected = project(rejects, "batch_id", outcome="'rejected'")
+    counts = update_counts(stack(outcomes, rejected), verdicts)
+    quoted_lines = project(
+        rejects,
+        *("batch_id", "pos", "message"),
         line="row_number() OVER (PARTITION BY batch_id ORDER BY pos)",
     ).where(f"line <= {max_errors}")
-    errors = quoted_lines.groupBy("batch_id").agg(
+    lines = quoted_lines.groupBy("batch_id").agg(
         *named(lines="sort_array(collect_list(struct(pos, message))).message")
     )
-    rejected = rejects.groupBy("batch_id").agg(*named(rejected="count(*)"))
-    facts = stack(counts, rejected, errors, verdicts)
-    batches = facts.groupBy("batch_id").agg(
-        *named(
-            updated="coalesce(max(updated), 0)",
-            skipped="coalesce(max(skipped), 0) + coalesce(max(rejected), 0)",
-            errors="coalesce(max(issues), max(lines), array())",
-            failure_status="max(failure_status)",
-            failure_message="max(failure_message)",
-        )
-    )
+    stopped = verdicts.where("failure_status IS NOT NULL OR size(issues) > 0").distinct()
     return project(
-        batches,
+        counts.join(lines, "batch_id", "left").join(stopped, "batch_id", "left"),
         "batch_id",
         fetched="IF(failure_status IS NULL, updated + skipped, NULL)",
         updated="IF(failure_status IS NULL, updated, NULL)",
         skipped="IF(failure_status IS NULL, skipped, NULL)",
-        errors="IF(failure_status IS NULL, errors, NULL)",
+        errors="IF(failure_status IS NULL, coalesce(issues, lines, array()), NULL)",
         failure_status="failure_status",
         failure_message="failure_message",
     )

@@ -13,19 +13,32 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import stack
-from feedweir.operators.cleaning import FIELDS, coerce_records, normalize_records
-from feedweir.operators.joins import lookup, without_batches
-from feedweir.operators.payloads import FAILED, FAILED_MESSAGE, feed_rows, unpack_responses
+from feedweir.functions.expressions import extend, project, stack
+from feedweir.operators.cleaning import FIELDS, coerce_records, normalize_records, stage_records
+from feedweir.operators.joins import without_batches
+from feedweir.operators.payloads import FAILED, FAILED_MESSAGE, unpack_responses
+from feedweir.operators.skew import by_batch
 from feedweir.operators.strict import call_failures, judge_rows
-from feedweir.operators.summaries import MAX_ERRORS, sync_summary, update_counts
-from feedweir.operators.updating import stage_feed, update_open_records, update_outcomes
-from feedweir.operators.validation import accepted_index, reject_report
+from feedweir.operators.summaries import MAX_ERRORS, sync_summary
+from feedweir.operators.updating import (
+    mark_failing_batches,
+    stage_batches,
+    update_open_records,
+    update_outcomes,
+)
+from feedweir.operators.validation import (
+    LENIENT_RULES,
+    RAW_FIELDS,
+    check_rules,
+    flag_duplicates,
+    flag_feed,
+    reject_report,
+)
 from feedweir.sources.http import Transport, fetch_payloads
 from feedweir.sources.scratch import materialize
 
-_STAGED = ("batch_id", "pos", "id", *FIELDS)
-_VERDICT_TYPES = {"failure_status": "INT", "failure_message": "STRING", "issues": "ARRAY<STRING>"}
+_UPDATE = ("batch_id", "pos", "id", *FIELDS)
+_VERDICT = {"failure_status": "INT", "failure_message": "STRING", "issues": "ARRAY<STRING>"}
 
 
 @dataclass(frozen=True)
@@ -41,42 +54,39 @@ class SyncResult:
 class Screened:
     """Batches that have been validated but not yet applied.
 
-    ``staged`` holds the accepted rows and ``rejects`` the others. ``verdicts`` holds what is known
-    about a batch apart from its rows: that it exists, its failure, or the ``issues`` blocking it.
-    A verdict may be stated more than once.
+    ``updates`` holds the staged rows of the batches that pass, and ``rejects`` the rejected rows of
+    all batches. ``verdicts`` holds what is known about a batch apart from its rows: that it exists,
+    its failure, or the ``issues`` that block it. A verdict may be stated more than once.
     """
 
-    staged: DataFrame
+    updates: DataFrame
     rejects: DataFrame
     verdicts: DataFrame
 
     def __add__(self, other: Screened) -> Screened:
         return Screened(
-            stack(self.staged, other.staged),
+            stack(self.updates, other.updates),
             stack(self.rejects, other.rejects),
             stack(self.verdicts, other.verdicts),
         )
 
     def noting(self, *verdicts: DataFrame) -> Screened:
         """The same batches with further verdicts, such as a list of batches that may be empty."""
-        return Screened(self.staged, self.rejects, stack(self.verdicts, *map(_verdicts, verdicts)))
+        noted = (project(_with_verdict(frame), "batch_id", *_VERDICT) for frame in verdicts)
+        return Screened(self.updates, self.rejects, stack(self.verdicts, *noted))
 
     def failures(self) -> DataFrame:
         """The ``failure_status`` and ``failure_message`` of each batch that fails."""
         return self.verdicts.where("failure_status IS NOT NULL").drop("issues").distinct()
 
-    def updates(self) -> DataFrame:
-        """The staged rows of the batches that do not fail."""
-        return without_batches(self.staged, self.verdicts.where("failure_status IS NOT NULL"))
-
     def summary(self, target: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
         """What each batch does to ``target``."""
-        counts = update_counts(update_outcomes(self.staged, target))
-        return sync_summary(self.verdicts, self.rejects, counts, max_errors)
+        outcomes = update_outcomes(project(self.updates, "batch_id", "id"), target)
+        return sync_summary(self.verdicts, self.rejects, outcomes, max_errors)
 
     def apply_to(self, target: DataFrame, max_errors: int = MAX_ERRORS) -> SyncResult:
         """Update the open rows of ``target``, the batches acting in ``batch_id`` order."""
-        updated = update_open_records(target, self.updates())
+        updated = update_open_records(target, self.updates)
         return SyncResult(updated, self.rejects, self.summary(target, max_errors))
 
 
@@ -85,36 +95,35 @@ def screen_feed(feed: DataFrame, run_time: datetime) -> Screened:
 
     A batch fails only if one of its accepted rows does not fit the staging types.
     """
-    staged = materialize(stage_feed(feed, run_time))
-    numbered = accepted_index(staged.select("batch_id", "id", "pos", "contested"))
-    rejects = materialize(reject_report(normalize_records(feed), numbered))
-    failures = _failed(staged.where("stage_error IS NOT NULL"))
-    return Screened(staged.select(*_STAGED), rejects, failures)
+    return _sort_out(by_batch(feed, lambda rows, whole: _judge_leniently(rows, run_time, whole)))
 
 
 def screen_responses(responses: DataFrame, run_time: datetime) -> Screened:
     """Screen fetched responses: an unusable one fails its batch, the others are read as a feed."""
-    unpacked = materialize(unpack_responses(responses.dropDuplicates(["batch_id"])))
-    return screen_feed(feed_rows(unpacked), run_time).noting(unpacked.where("pos IS NULL"))
+    return _screen_bodies(responses.dropDuplicates(["batch_id"]), run_time)
 
 
 def screen_fetches(fetches: DataFrame, responses: DataFrame, run_time: datetime) -> Screened:
     """Screen the responses to logged ``fetches``, which carry the ``issues`` of their database.
 
-    A fetch with issues is blocked and its response is not read. One without a response fails.
+    A fetch with issues is blocked: its response is not read, and it counts as an empty batch. A
+    fetch without a response fails like one whose response is unusable.
     """
-    blocked = fetches.where("size(issues) > 0")
-    cleared = fetches.where("(size(issues) > 0) IS NOT TRUE").select("batch_id")
-    unanswered = cleared.join(responses.select("batch_id").distinct(), "batch_id", "anti")
-    answers = lookup(responses, cleared, "batch_id", "semi")
-    return screen_responses(answers, run_time).noting(blocked, _failed(unanswered))
+    answered = project(fetches, "batch_id", issues="IF(size(issues) > 0, issues, NULL)").join(
+        responses.dropDuplicates(["batch_id"]).hint("merge"), "batch_id", "left"
+    )
+    empty_answer = {"body": "'[]'", "http_status": "200", "error_code": "NULL"}
+    unless_blocked = {n: f"IF(issues IS NULL, {n}, {value})" for n, value in empty_answer.items()}
+    return _screen_bodies(extend(answered, **unless_blocked), run_time, "issues")
 
 
 def screen_direct(records: DataFrame, run_time: datetime) -> Screened:
     """Screen callers' records strictly: the first bad row fails its call and is the one reject."""
     judged = materialize(judge_rows(coerce_records(records, run_time)))
-    failures = call_failures(judged)
-    return Screened(judged.select(*_STAGED), failures, _failed(failures, "message"))
+    failures = materialize(call_failures(judged))
+    verdicts = project(failures, "batch_id", failure_status=f"{FAILED}", failure_message="message")
+    updates = without_batches(project(judged, *_UPDATE), failures)
+    return Screened(updates, failures, _with_verdict(verdicts))
 
 
 def sync_records(
@@ -150,14 +159,43 @@ def sync_records(
     return screened.noting(*blocked).apply_to(target)
 
 
-def _failed(batches: DataFrame, message: str = f"'{FAILED_MESSAGE}'") -> DataFrame:
-    failure = (f"{FAILED} AS failure_status", f"{message} AS failure_message")
-    return _verdicts(batches.selectExpr("batch_id", *failure))
+def _screen_bodies(responses: DataFrame, run_time: datetime, *columns: str) -> Screened:
+    """A body is a whole batch in one row, so its records always fit a task and stay in it."""
+    rows = unpack_responses(responses, *columns)
+    return _sort_out(_judge_leniently(rows, run_time, whole_batches=True))
+
+
+def _judge_leniently(feed: DataFrame, run_time: datetime, whole_batches: bool) -> DataFrame:
+    """Each row once, with its ``errors`` if it is rejected and its staged fields if it is not."""
+    if whole_batches:
+        checked = check_rules(normalize_records(feed, run_time), LENIENT_RULES)
+        staged = stage_records(flag_duplicates(checked, whole_batches))
+        is_unfit = "size(errors) = 0 AND stage_error IS NOT NULL"
+        return mark_failing_batches(staged, is_unfit, whole_batches)
+    accepted = extend(stage_batches(feed, run_time), errors="array()")
+    return stack(flag_feed(feed).where("size(errors) > 0"), accepted)
+
+
+def _sort_out(judged: DataFrame) -> Screened:
+    """Store judged rows, each with only the fields it will need, and read them back by their fate."""
+    stored = project(
+        _with_verdict(judged),
+        *("batch_id", "pos", "id", "errors", "issues"),
+        accepted="IF(pos IS NULL, NULL, size(errors) = 0)",
+        **{field: f"IF(size(errors) = 0, {field}, NULL)" for field in FIELDS},
+        **{field: f"IF(size(errors) = 0, NULL, {field})" for field in RAW_FIELDS},
+        failure_status=f"IF(batch_fails, {FAILED}, failure_status)",
+        failure_message=f"IF(batch_fails, '{FAILED_MESSAGE}', failure_message)",
+    )
+    stored = materialize(stored)
+    return Screened(
+        project(stored.where("accepted AND failure_status IS NULL"), *_UPDATE),
+        reject_report(stored.where("NOT accepted")),
+        project(stored.where("pos IS NULL OR failure_status IS NOT NULL"), "batch_id", *_VERDICT),
+    )
 
 
-def _verdicts(batches: DataFrame) -> DataFrame:
-    present = batches.columns
-    return batches.selectExpr(
-        "batch_id",
-        *(n if n in present else f"CAST(NULL AS {t}) AS {n}" for n, t in _VERDICT_TYPES.items()),
-    )
+def _with_verdict(rows: DataFrame) -> DataFrame:
+    """``rows`` with nulls for the verdict columns it lacks."""
+    absent = {n: f"CAST(NULL AS {kind})" for n, kind in _VERDICT.items() if n not in rows.columns}
+    return extend(rows, **absent)

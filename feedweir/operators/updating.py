@@ -7,9 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, named, project, struct_of
+from feedweir.functions.expressions import extend, first_that_applies, named, project, struct_of
 from feedweir.operators.cleaning import FIELDS, normalize_records, stage_records
-from feedweir.operators.joins import lookup, without_batches
+from feedweir.operators.joins import lookup
+from feedweir.operators.skew import by_batch
 from feedweir.operators.validation import valid_records
 
 
@@ -19,27 +20,55 @@ def open_records(target: DataFrame) -> DataFrame:
 
 
 def stage_feed(feed: DataFrame, run_time: datetime, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The accepted rows of a feed with their ``stage_error`` and the staged ``fields``."""
-    return valid_records(stage_records(normalize_records(feed, run_time)), *fields, "stage_error")
+    """The accepted rows of a feed with the staged ``fields``, ``stage_error`` and ``batch_fails``."""
+    return by_batch(feed, lambda rows, whole: stage_batches(rows, run_time, fields, whole))
 
 
-def passing_batches(staged: DataFrame) -> DataFrame:
-    """The rows of batches in which every row fits. One unfit row fails its whole batch."""
-    return without_batches(staged, staged.where("stage_error IS NOT NULL")).drop("stage_error")
+def stage_batches(
+    feed: DataFrame, run_time: datetime, fields: Sequence[str] = FIELDS, whole_batches: bool = False
+) -> DataFrame:
+    """:func:`stage_feed` for batches that are all of ordinary size, or all huge."""
+    staged = valid_records(stage_records(normalize_records(feed, run_time)), *fields, "stage_error")
+    return mark_failing_batches(staged.drop("contested"), "stage_error IS NOT NULL", whole_batches)
+
+
+def mark_failing_batches(rows: DataFrame, is_unfit: str, whole_batches: bool = False) -> DataFrame:
+    """Add ``batch_fails``: one row that ``is_unfit`` fails its whole batch."""
+    if whole_batches:
+        return extend(rows, batch_fails=f"bool_or({is_unfit}) OVER (PARTITION BY batch_id)")
+    failing = project(rows.where(is_unfit), "batch_id", batch_fails="true").distinct()
+    return extend(lookup(rows, failing, "batch_id", "left"), batch_fails="batch_fails IS NOT NULL")
 
 
 def feed_updates(feed: DataFrame, run_time: datetime, fields: Sequence[str] = FIELDS) -> DataFrame:
     """What a feed asks the stored table to take: ``id``, ``batch_id`` and the staged ``fields``."""
-    return passing_batches(stage_feed(feed, run_time, fields)).select("id", "batch_id", *fields)
+    passing = stage_feed(feed, run_time, fields).where("NOT batch_fails")
+    return project(passing, "id", "batch_id", *fields)
+
+
+def id_bitmap(target: DataFrame) -> DataFrame:
+    """Which ids are ``known`` and which are ``open``, as bits of 64 consecutive ids per ``word``.
+
+    Ids are handed out densely, so this is a small fraction of the table, and it can be broadcast
+    long after the ids themselves no longer could.
+    """
+    bits = project(target, "is_open", word="shiftright(id, 6)", bit="shiftleft(1L, int(id & 63))")
+    return bits.groupBy("word").agg(*named(known="bit_or(bit)", open="bit_or(IF(is_open, bit, 0))"))
 
 
 def update_outcomes(staged: DataFrame, target: DataFrame) -> DataFrame:
     """Add ``outcome``: ``updated`` for an open id, else ``closed`` or, if unknown, ``missing``."""
-    known = target.selectExpr("id", "is_open IS TRUE AS is_open")
-    return extend(
-        lookup(staged, known, "id", "left"),
-        outcome="CASE is_open WHEN true THEN 'updated' WHEN false THEN 'closed' ELSE 'missing' END",
-    ).drop("is_open")
+    return outcomes_by_bitmap(staged, id_bitmap(target))
+
+
+def outcomes_by_bitmap(staged: DataFrame, bitmap: DataFrame) -> DataFrame:
+    """:func:`update_outcomes` from a stored :func:`id_bitmap`, without the target."""
+    outcomes = [
+        ("getbit(open, int(id & 63)) = 1", "'updated'"),
+        ("getbit(known, int(id & 63)) = 1", "'closed'"),
+    ]
+    found = lookup(extend(staged, word="shiftright(id, 6)"), bitmap, "word", "left")
+    return project(found, *staged.columns, outcome=first_that_applies(outcomes, "'missing'"))
 
 
 def latest_updates(updates: DataFrame, newest_wins: bool = False) -> DataFrame:

@@ -3,6 +3,9 @@
 Within a batch the first valid row for an id is accepted. An invalid row never claims its id, and
 every row after the accepted one is a duplicate, valid or not. Rows that were delivered more than
 once count once throughout, so inputs need not be deduplicated first.
+
+By default the operators cope with batches of any size. ``whole_batches`` promises that each batch fits
+a task, which lets them use windows in place of joins; see :func:`feedweir.operators.skew.by_batch`.
 """
 
 from __future__ import annotations
@@ -17,13 +20,15 @@ from feedweir.functions.expressions import (
     extend,
     first_that_applies,
     named,
+    project,
     quoted,
     struct_of,
 )
 from feedweir.functions.text import longer_than
-from feedweir.operators.cleaning import MAX_NAME_LENGTH
+from feedweir.operators.cleaning import MAX_NAME_LENGTH, normalize_records
 from feedweir.operators.joins import lookup
-from feedweir.operators.sequences import Sequences, sum_before
+from feedweir.operators.skew import by_batch
+from feedweir.sources.scratch import materialize
 
 
 class Rule(NamedTuple):
@@ -46,7 +51,7 @@ FIELD_RULES = (
     Rule("invalid_value", "value IS NULL OR isnan(value)", "Invalid value format"),
     Rule("status_missing", "status = ''", "Status is required"),
 )
-DUPLICATE = Rule("duplicate", "pos > accepted_pos", "Duplicate ID found at index %d")
+DUPLICATE = Rule("duplicate", "accepted_pos IS NOT NULL", "Duplicate ID found at index %d")
 REJECT_LINE = "Record %d (ID: %s): %s"
 ABSENT_ID = "undefined"
 
@@ -56,6 +61,8 @@ IS_VALID = " AND ".join(f"NOT ({rule.broken})" for rule in LENIENT_RULES)
 
 RAW_FIELDS = ("raw_id", "raw_name", "raw_value", "raw_status", "raw_last_modified")
 
+_BLOCK_BITS = 15
+
 
 def check_rules(records: DataFrame, rules: Sequence[Rule] = FIELD_RULES) -> DataFrame:
     """Add ``errors``: the message of every rule a record breaks, in rule order."""
@@ -71,56 +78,90 @@ def valid_records(records: DataFrame, *columns: str) -> DataFrame:
     row = struct_of(["pos", *columns])
     return (
         records.where("id IS NOT NULL AND batch_id IS NOT NULL")
-        .groupBy("id", "batch_id")
+        .groupBy("batch_id", "id")
         .agg(*named(first=f"min(IF({IS_VALID}, {row}, NULL))", last_pos="max(pos)"))
         .where("first IS NOT NULL")
         .selectExpr("batch_id", "id", "first.*", "last_pos > first.pos AS contested")
     )
 
 
-def accepted_index(accepted: DataFrame, outline: DataFrame | None = None) -> DataFrame:
-    """Add ``accepted_index``, which numbers each batch's accepted rows from 0 in input order.
-
-    ``outline`` is a cheaper frame of ``batch_id`` and ``pos`` in which to look for huge batches.
-    """
-    batches = Sequences(accepted if outline is None else outline, "batch_id", "pos")
-    return batches.scan(accepted, accepted_index=sum_before("1"))
-
-
-def with_accepted_row(records: DataFrame, accepted: DataFrame, *columns: str) -> DataFrame:
-    """Add ``accepted_pos`` and further columns of the accepted row to rows of a contested id."""
-    claims = accepted.where("contested").selectExpr(
-        "batch_id", "id", "pos AS accepted_pos", *columns
+def accepted_index(accepted: DataFrame, whole_batches: bool = False) -> DataFrame:
+    """Add ``accepted_index``, which numbers each batch's accepted rows from 0 in input order."""
+    if whole_batches:
+        number = "row_number() OVER (PARTITION BY batch_id ORDER BY pos)"
+        return extend(accepted, accepted_index=f"bigint({number} - 1)")
+    # Positions are consecutive, so blocks of them are even and there are few per batch.
+    blocks = materialize(extend(accepted, block=f"shiftright(pos, {_BLOCK_BITS})"))
+    starts = extend(
+        blocks.groupBy("batch_id", "block").count(),
+        count="sum(count) OVER (PARTITION BY batch_id ORDER BY block) - count",
     )
-    return lookup(records, claims, ["batch_id", "id"], "left")
+    number = "row_number() OVER (PARTITION BY batch_id, block ORDER BY pos)"
+    numbered = extend(blocks, place=number).join(starts, ["batch_id", "block"])
+    return project(numbered, *accepted.columns, accepted_index="count + place - 1")
 
 
-def flag_duplicates(checked: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
-    """Add the duplicate message to the ``errors`` of rows that follow their id's accepted row.
+def with_accepted_row(
+    records: DataFrame, columns: Sequence[str] = (), whole_batches: bool = False
+) -> DataFrame:
+    """Each record once, with ``accepted_pos`` and ``accepted_<column>`` of its id's accepted row.
 
-    Pass the ``accepted`` rows with their :func:`accepted_index` if they are at hand already.
+    ``index`` among the ``columns`` stands for that row's :func:`accepted_index`. The added columns
+    are null unless the record is a duplicate, that is, unless it comes after the accepted row.
     """
-    if accepted is None:
-        accepted = accepted_index(valid_records(checked), outline=checked)
+    carried = [column for column in columns if column != "index"]
+    if whole_batches:
+        same_id = "PARTITION BY batch_id, id ORDER BY pos"
+        paired = extend(
+            records,
+            is_repeat=f"pos = lag(pos) OVER ({same_id})",
+            first=f"""first(IF({IS_VALID}, {struct_of(["pos", *carried])}, NULL), true)
+                OVER ({same_id} ROWS UNBOUNDED PRECEDING)""",
+        ).where("is_repeat IS NOT TRUE")
+        rank = "dense_rank() OVER (PARTITION BY batch_id ORDER BY first.pos NULLS LAST)"
+        paired = extend(paired, accepted_index=f"bigint({rank} - 1)")
+    else:
+        accepted = valid_records(records, *carried)
+        numbered = accepted_index(accepted) if "index" in columns else accepted
+        firsts = extend(numbered.where("contested"), first=struct_of(["pos", *carried]))
+        paired = lookup(records, firsts.drop("pos", *carried), ["batch_id", "id"], "left")
+    sources = {name: f"first.{name}" for name in ("pos", *carried)} | {"index": "accepted_index"}
+    added = {f"accepted_{c}": f"IF(pos > first.pos, {sources[c]}, NULL)" for c in ("pos", *columns)}
+    result = project(paired, *records.columns, **added)
+    return result if whole_batches else result.distinct()
+
+
+def flag_duplicates(checked: DataFrame, whole_batches: bool = False) -> DataFrame:
+    """Each record once, with the duplicate message added to its ``errors`` where that applies."""
     message = f"format_string('{DUPLICATE.message}', accepted_index)"
     return extend(
-        with_accepted_row(checked, accepted, "accepted_index"),
+        with_accepted_row(checked, ["index"], whole_batches),
         errors=f"concat(errors, {all_that_apply([(DUPLICATE.broken, message)])})",
-    ).drop("accepted_index")
+    ).drop("accepted_pos", "accepted_index")
 
 
-def reject_report(records: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
-    """One row per rejected lenient record: its raw fields, ``reasons`` and ``message`` line.
+def reject_report(flagged: DataFrame) -> DataFrame:
+    """One row per record with ``errors``: its raw fields, its ``reasons`` and its ``message`` line.
 
     ``reason`` is the short code of the first of its reasons.
     """
-    flagged = flag_duplicates(check_rules(records, LENIENT_RULES), accepted)
-    reason = first_that_applies((r.broken, quoted(r.code)) for r in (*LENIENT_RULES, DUPLICATE))
-    rejected = flagged.where("size(errors) > 0").selectExpr(
-        "batch_id", "pos", *RAW_FIELDS, f"{reason} AS reason", "errors AS reasons"
-    )
-    return extend(
-        rejected.distinct(),
+    codes = [(f"errors[0] = {quoted(rule.message)}", quoted(rule.code)) for rule in FIELD_RULES]
+    return project(
+        flagged.where("size(errors) > 0"),
+        *("batch_id", "pos", *RAW_FIELDS),
+        reason=first_that_applies(codes, otherwise=quoted(DUPLICATE.code)),
+        reasons="errors",
         message=f"""format_string('{REJECT_LINE}',
-            pos + 1, coalesce(raw_id, '{ABSENT_ID}'), array_join(reasons, ', '))""",
+            pos + 1, coalesce(raw_id, '{ABSENT_ID}'), array_join(errors, ', '))""",
     )
+
+
+def flag_feed(feed: DataFrame, whole_batches: bool = False) -> DataFrame:
+    """Each feed row once, with its raw fields and all its ``errors``."""
+    records = project(normalize_records(feed), "batch_id", "pos", "id", "name", *RAW_FIELDS)
+    return flag_duplicates(check_rules(records, LENIENT_RULES), whole_batches)
+
+
+def feed_rejects(feed: DataFrame) -> DataFrame:
+    """The :func:`reject_report` of a feed."""
+    return reject_report(by_batch(feed, flag_feed))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.operators import catalog_audits, contracts, families, table_types
 from feedweir.operators.table_types import SCRIPT_ORDER, type_layouts
-from feedweir.sources.exports import script_files
+from feedweir.sources.exports import write_scripts
 from feedweir.sources.scratch import materialize
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs, Tables
@@ -51,7 +53,8 @@ def type_definitions(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def script_table_types(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Each database's script for recreating its table types, also published as text ``scripts``."""
     definitions = materialize(table_types.type_definitions(Tables(spark, inputs)))
-    OutputStore(spark, output).publish({"scripts": script_files(definitions, *SCRIPT_ORDER)})
+    write = partial(write_scripts, definitions, SCRIPT_ORDER)
+    OutputStore(spark, output).save_files("scripts", write)
     return table_types.database_scripts(definitions)
 
 
@@ -60,8 +63,8 @@ def type_repair_scripts(spark: SparkSession, inputs: Inputs, output: str | None
     tables = Tables(spark, inputs)
     definitions = table_types.type_definitions(tables)
     proposals = materialize(catalog_audits.repair_scripts(tables.contracts, tables, definitions))
-    scripts = script_files(proposals.where("ddl IS NOT NULL"), "type_name")
-    OutputStore(spark, output).publish({"scripts": scripts})
+    write = partial(write_scripts, proposals.where("ddl IS NOT NULL"), ["type_name"])
+    OutputStore(spark, output).save_files("scripts", write)
     return proposals
 
 

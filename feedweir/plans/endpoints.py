@@ -26,7 +26,7 @@ def fetch_payloads(
     tables = Tables(spark, inputs)
     endpoints = tables.calls("fetch").select("batch_id", "url", "headers")
     if transport is http.replay:
-        endpoints = http.with_recorded_answers(endpoints, tables.read("responses"))
+        endpoints = http.with_recorded_answers(endpoints, tables.responses)
     return project(
         OutputStore(spark, output).save("responses", http.fetch_payloads(endpoints, transport)),
         *("batch_id", "url", "headers_sent", "http_status", "status_text", "error_code"),

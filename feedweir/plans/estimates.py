@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.operators import estimates
-from feedweir.operators.cleaning import normalize_records
-from feedweir.operators.validation import accepted_index, reject_report, valid_records
+from feedweir.operators.updating import id_bitmap
+from feedweir.operators.validation import feed_rejects
 from feedweir.sources.scratch import materialize
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs, Tables
@@ -15,7 +15,7 @@ from feedweir.sources.tables import Inputs, Tables
 def approx_distinct_ids(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """About how many different records each source sends, per day and over the whole period."""
     tables = Tables(spark, inputs)
-    return estimates.distinct_ids(tables.read("feed"), tables.batches)
+    return estimates.distinct_ids(tables.feed, tables.batches)
 
 
 def approx_hot_ids(spark: SparkSession, inputs: Inputs, share: float = 0.002) -> DataFrame:
@@ -26,7 +26,7 @@ def approx_hot_ids(spark: SparkSession, inputs: Inputs, share: float = 0.002) ->
 def approx_feed_lag_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """About how old each source's records are by the time they land."""
     tables = Tables(spark, inputs)
-    return estimates.lag_quantiles(tables.read("feed"), tables.batches)
+    return estimates.lag_quantiles(tables.feed, tables.batches)
 
 
 def screen_open_ids(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -35,14 +35,12 @@ def screen_open_ids(spark: SparkSession, inputs: Inputs, output: str | None = No
     The published ``open_ids`` bitmap screens later feeds without the target.
     """
     tables = Tables(spark, inputs)
-    bitmap = OutputStore(spark, output).save("open_ids", estimates.open_id_bitmap(tables.target))
-    return estimates.screen_feed_ids(tables.read("feed"), bitmap)
+    bitmap = OutputStore(spark, output).save("open_ids", id_bitmap(tables.target))
+    return estimates.screen_feed_ids(tables.feed, bitmap)
 
 
 def sample_rejects(spark: SparkSession, inputs: Inputs, size: int = 20, seed: int = 0) -> DataFrame:
     """A fair, repeatable sample of rejected rows for each source and reason, for people to read."""
     tables = Tables(spark, inputs)
-    records = normalize_records(tables.feed)
-    rejects = reject_report(records, accepted_index(valid_records(records), tables.read("feed")))
-    lines = materialize(rejects.select("batch_id", "pos", "reason", "message"))
+    lines = materialize(feed_rejects(tables.feed).select("batch_id", "pos", "reason", "message"))
     return estimates.sample_rejects(lines, tables.batches, size, seed)

@@ -8,10 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.operators import history, repairs
-from feedweir.operators.cleaning import CONTENT, FIELDS, normalize_records, stage_records
+from feedweir.operators.cleaning import CONTENT, FIELDS
 from feedweir.operators.quality import batch_sizes
-from feedweir.operators.updating import feed_updates
-from feedweir.operators.validation import valid_records
+from feedweir.operators.updating import feed_updates, stage_feed
 from feedweir.plans import DEFAULT_RUN_TIME
 from feedweir.sources.scratch import materialize, scratch_scope
 from feedweir.sources.store import OutputStore
@@ -32,7 +31,7 @@ def update_change_log(
 def record_versions(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Publish the ``versions`` of every stored record, each with the batches that bound it."""
     tables = Tables(spark, inputs)
-    ids = history.record_sequences(tables.read("feed"))
+    ids = history.record_sequences(tables.feed)
     with scratch_scope():
         updates = feed_updates(tables.feed, DEFAULT_RUN_TIME, CONTENT)
         replaced = history.replacements(updates, tables.target, ids)
@@ -82,7 +81,7 @@ def cross_source_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The open records that several sources overwrite in turn."""
     tables = Tables(spark, inputs)
     updates = feed_updates(tables.feed, DEFAULT_RUN_TIME, CONTENT)
-    ids = history.record_sequences(tables.read("feed"))
+    ids = history.record_sequences(tables.feed)
     return history.source_conflicts(updates, tables.batches, tables.target, ids)
 
 
@@ -116,7 +115,7 @@ def undo_batch(
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     if batch_id is None:
         largest = "coalesce(min(struct(-fetched, batch_id)).batch_id, 0)"
-        batch_id = batch_sizes(tables.read("feed")).selectExpr(largest).first()[0]
+        batch_id = batch_sizes(tables.feed).selectExpr(largest).first()[0]
     with scratch_scope():
         repair = repairs.undo_batch(feed_updates(tables.feed, run_time), tables.target, batch_id)
         store.publish(repair._asdict())
@@ -135,17 +134,17 @@ def salvage_failed_batches(
     would have failed, which is returned.
     """
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
-    kept = (*FIELDS, "stage_error", "raw_value", "raw_last_modified")
+    kept = (*FIELDS, "raw_value", "raw_last_modified")
     with scratch_scope():
-        records = stage_records(normalize_records(tables.feed, run_time))
-        staged = materialize(valid_records(records, *kept).drop("contested"))
-        repair = repairs.salvage_batches(staged, batch_sizes(tables.read("feed")), tables.target)
-        store.publish({**repair._asdict(), "quarantine": staged.where("stage_error IS NOT NULL")})
+        staged = materialize(stage_feed(tables.feed, run_time, kept))
+        repair = repairs.salvage_batches(staged, batch_sizes(tables.feed), tables.target)
+        unfit = staged.where("stage_error IS NOT NULL").drop("batch_fails")
+        store.publish({**repair._asdict(), "quarantine": unfit})
     return store.read("report")
 
 
 def _replacements(
     tables: Tables, fields: Sequence[str], run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    ids = history.record_sequences(tables.read("feed"))
+    ids = history.record_sequences(tables.feed)
     return history.replacements(feed_updates(tables.feed, run_time, fields), tables.target, ids)

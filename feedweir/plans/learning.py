@@ -32,7 +32,7 @@ def predict_fetch_failure(
     returned, so that each risk can be held against what happened.
     """
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
-    features = fetch_failure.fetch_features(tables.calls("fetch"), tables.read("responses"))
+    features = fetch_failure.fetch_features(tables.calls("fetch"), tables.responses)
     features = materialize(features.where("failed IS NOT NULL"))
     is_past = f"requested_at < {instant(cutoff)}"
     location = store.save_files("model", fetch_failure.train(features.where(is_past)).save)
@@ -43,7 +43,7 @@ def predict_fetch_failure(
 def fit_fetch_latency(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each source's response time by payload size, and the size at which it would time out."""
     tables = Tables(spark, inputs)
-    return fit_latency(tables.batches, tables.read("responses"))
+    return fit_latency(tables.batches, tables.responses)
 
 
 def detect_anomalous_batches(
@@ -55,7 +55,7 @@ def detect_anomalous_batches(
     """
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     staged = stage_feed(tables.feed, DEFAULT_RUN_TIME, anomalies.STAGED_FIELDS)
-    symptoms = anomalies.batch_symptoms(staged, batch_sizes(tables.read("feed")), tables.target)
+    symptoms = anomalies.batch_symptoms(staged, batch_sizes(tables.feed), tables.target)
     sources = tables.batches.select("batch_id", "source_id")
     with scratch_scope():
         symptoms = materialize(symptoms.join(sources, "batch_id"))

@@ -39,7 +39,7 @@ def duplicate_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def reject_recovery(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each record lost to validation, whether and when a later batch delivered it."""
     tables = Tables(spark, inputs)
-    return quality.reject_recovery(tables.feed, record_sequences(tables.read("feed")))
+    return quality.reject_recovery(tables.feed, record_sequences(tables.feed))
 
 
 def feed_position_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -59,4 +59,4 @@ def source_scorecard(spark: SparkSession, inputs: Inputs) -> DataFrame:
     tables = Tables(spark, inputs)
     staged = stage_feed(tables.feed, DEFAULT_RUN_TIME, fields=())
     counts = update_counts(update_outcomes(staged, tables.target))
-    return quality.scorecard(tables.calls("feed"), quality.batch_sizes(tables.read("feed")), counts)
+    return quality.scorecard(tables.calls("feed"), quality.batch_sizes(tables.feed), counts)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedweir.functions.expressions import project
 from feedweir.operators import cleaning, strict, summaries, updating, validation
 from feedweir.operators.cleaning import FIELDS
+from feedweir.operators.skew import by_batch
 from feedweir.plans import DEFAULT_RUN_TIME
 from feedweir.sources.staging import control_totals, write_records
 from feedweir.sources.store import OutputStore
@@ -27,19 +28,20 @@ def normalize_records(
 
 def accepted_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The first valid feed row for each id in each batch, numbered in input order."""
-    tables = Tables(spark, inputs)
-    accepted = validation.valid_records(cleaning.normalize_records(tables.feed), "name")
-    numbered = validation.accepted_index(accepted, outline=tables.read("feed"))
+
+    def accept(rows: DataFrame, whole_batches: bool) -> DataFrame:
+        accepted = validation.valid_records(cleaning.normalize_records(rows), "name")
+        return validation.accepted_index(accepted, whole_batches)
+
+    numbered = by_batch(Tables(spark, inputs).feed, accept)
     return project(numbered, *_ROW, "id", "name", "accepted_index")
 
 
 def reject_report(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Every rejected feed row with all its reasons; ``quarantine`` also keeps its raw fields."""
-    tables = Tables(spark, inputs)
-    records = cleaning.normalize_records(tables.feed)
-    accepted = validation.accepted_index(validation.valid_records(records), tables.read("feed"))
-    rejects = validation.reject_report(records, accepted)
-    return project(OutputStore(spark, output).save("quarantine", rejects), *_ROW, "reasons", "message")
+    rejects = validation.feed_rejects(Tables(spark, inputs).feed)
+    quarantine = OutputStore(spark, output).save("quarantine", rejects)
+    return project(quarantine, *_ROW, "reasons", "message")
 
 
 def stage_records(
@@ -64,7 +66,7 @@ def write_staging_table(
 def update_outcomes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether each staged row of a passing feed batch is updated, or skipped as closed or missing."""
     tables = Tables(spark, inputs)
-    staged = updating.passing_batches(updating.stage_feed(tables.feed, DEFAULT_RUN_TIME, fields=()))
+    staged = updating.stage_feed(tables.feed, DEFAULT_RUN_TIME, fields=()).where("NOT batch_fails")
     return project(updating.update_outcomes(staged, tables.target), *_ROW, "id", "outcome")
 
 

@@ -35,7 +35,7 @@ def stream_sync_responses(
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     sync = LedgeredSync(store, tables.target, REWRITE_EVERY)
     job = partial(responses.sync_responses, sync=sync, run_time=run_time)
-    replay({"responses": tables.read("responses")}, store, job, increments)
+    replay({"responses": tables.responses}, store, job, increments)
     return sync.target()
 
 
@@ -48,7 +48,7 @@ def stream_fetch_health(
     """Count each source's usable responses, timeouts and other failures hour by hour."""
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     job = partial(responses.monitor_fetch_health, batches=tables.batches, store=store)
-    replay({"responses": tables.read("responses")}, store, job, increments)
+    replay({"responses": tables.responses}, store, job, increments)
     return store.read("fetch_health")
 
 
@@ -75,7 +75,7 @@ def stream_feed_progress(
     """Keep each bulk batch's sync counts current while its rows are still landing."""
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     job = partial(feed.track_progress, target=tables.target, store=store, run_time=run_time)
-    replay({"feed": tables.read("feed")}, store, job, increments)
+    replay({"feed": tables.feed}, store, job, increments)
     return store.read("progress")
 
 
@@ -89,7 +89,7 @@ def stream_quarantine_rows(
     """Route each landing feed row once to a clean table or a quarantine; return both together."""
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     job = partial(feed.route_rows, store=store, run_time=run_time)
-    replay({"feed": tables.read("feed")}, store, job, increments)
+    replay({"feed": tables.feed}, store, job, increments)
     row = ("batch_id", "pos", "id")
     return stack(
         project(store.read("quarantine"), *row, route="'quarantine'", reasons="reasons"),
@@ -105,5 +105,5 @@ def stream_record_bursts(
 ) -> DataFrame:
     """Spot records that three or more batches send with at most an hour between them."""
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
-    replay({"feed": tables.read("feed")}, store, partial(feed.spot_bursts, store=store), increments)
+    replay({"feed": tables.feed}, store, partial(feed.spot_bursts, store=store), increments)
     return store.read("bursts")

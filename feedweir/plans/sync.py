@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.functions.expressions import stack
+from feedweir.functions.expressions import extend, stack
 from feedweir.functions.times import instant
 from feedweir.operators import updating
 from feedweir.operators.cleaning import FIELDS
@@ -26,8 +27,9 @@ from feedweir.operators.sync import (
     screen_responses,
 )
 from feedweir.plans import DEFAULT_RUN_TIME
-from feedweir.sources.landing import land_bodies, read_landing_folder
-from feedweir.sources.scratch import materialize, scratch_scope
+from feedweir.session import side_by_side
+from feedweir.sources.landing import FILE_NAME, land_bodies, read_landing_folder
+from feedweir.sources.scratch import scratch_scope
 from feedweir.sources.store import Commit, OutputStore
 from feedweir.sources.tables import Inputs, Tables
 from feedweir.streaming.ledger import LedgeredSync
@@ -87,12 +89,14 @@ def sync_all_batches(
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     bulk, direct = (tables.calls(kind).select("batch_id") for kind in ("feed", "direct"))
     with scratch_scope():
-        screened = (
-            _screen_logged_fetches(tables, run_time)
-            + screen_feed(lookup(tables.feed, bulk, "batch_id", "semi"), run_time)
-            + screen_direct(lookup(tables.direct_records, direct, "batch_id", "semi"), run_time)
+        fetched, loaded, handed_in = side_by_side(
+            spark,
+            partial(_screen_logged_fetches, tables, run_time),
+            partial(screen_feed, lookup(tables.feed, bulk, "batch_id"), run_time),
+            partial(screen_direct, lookup(tables.direct_records, direct, "batch_id"), run_time),
         )
-        store.publish(vars(screened.noting(bulk, direct).apply_to(tables.target)))
+        screened = (fetched + loaded + handed_in).noting(bulk, direct)
+        store.publish(vars(screened.apply_to(tables.target)))
     return store.read("target")
 
 
@@ -135,12 +139,12 @@ def sync_landing_folder(
     """
     store = OutputStore(spark, output)
     with scratch_scope():
-        files = materialize(read_landing_folder(spark, folder).hint("rebalance"))
+        files = read_landing_folder(spark, folder)
         screened = screen_responses(files.where("batch_id IS NOT NULL"), run_time)
         misnamed = files.where("batch_id IS NULL").selectExpr(
             "file", f"{FAILED} AS failure_status", "'Not named for a batch' AS failure_message"
         )
-        failed = files.select("file", "batch_id").join(screened.failures(), "batch_id")
+        failed = extend(screened.failures(), file=FILE_NAME)
         result = screened.apply_to(Tables(spark, inputs).target)
         store.publish({**vars(result), "failed_files": stack(failed, misnamed)})
     updated = store.read("target").where("last_batch_id IS NOT NULL")
@@ -228,8 +232,7 @@ def _sync_unfinished(
 
 
 def _screen_logged_fetches(tables: Tables, run_time: datetime) -> Screened:
-    checked = preflight(tables.calls("fetch"), tables.contracts, tables)
-    fetches = materialize(checked.select("batch_id", "issues"))
+    fetches = preflight(tables.calls("fetch"), tables.contracts, tables)
     return screen_fetches(fetches, tables.responses, run_time)
 
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Applied to every session the library reads tables with, unless its owner chose another value.
 _RUNTIME_DEFAULTS = {
     # Split a hot join key even if an aggregate on that key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Raw text compresses well and is costly to parse, so small shuffles are still worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # The legacy INT96 encoding has no statistics, so files could not be skipped by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -46,3 +51,12 @@ def configure(spark: SparkSession) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at the same time, so that one's small stages do not idle the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
+    return [step.result() for step in running]

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from feedweir.functions.expressions import extend, project
-from feedweir.session import shuffle_partitions
 from feedweir.sources.store import Change, OutputStore
+from feedweir.sources.text_files import write_text_files
 
 PAGES_PER_VOLUME = 10_000
 
 
-def script_files(statements: DataFrame, *order: str) -> Change:
-    """The ``ddl`` of ``statements`` as UTF-8 text in one ``db_id=<id>`` folder per database.
+def write_scripts(statements: DataFrame, order: Sequence[str], folder: str) -> None:
+    """Write the ``ddl`` of ``statements`` as UTF-8 text in one ``db_id=<id>`` folder per database.
 
     A large database is spread over several files, which read in name order give its script.
     """
-    in_order = statements.repartitionByRange(
-        shuffle_partitions(statements.sparkSession), "db_id", *order
-    ).sortWithinPartitions("db_id", *order)
-    # The text writer ends each row with the line feed that is taken off here.
-    lines = project(in_order, "db_id", value="left(ddl, length(ddl) - 1)")
-    return Change(lines, partition_by=["db_id"], format="text")
+    in_order = statements.repartitionByRange("db_id", *order).sortWithinPartitions("db_id", *order)
+    file = "format_string('db_id=%d/part-%06d.sql', db_id, spark_partition_id())"
+    write_text_files(project(in_order, file=file, text="ddl"), folder)
 
 
 def page_files(pages: DataFrame) -> Change:

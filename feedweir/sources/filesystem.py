@@ -19,11 +19,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def file_size(self, path: str) -> int:
-        """The size in bytes if ``path`` is one file; 0 for a folder or a pattern."""
-        file = self._path(path)
-        return self._files.getFileStatus(file).getLen() if self._files.isFile(file) else 0
-
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 

@@ -2,35 +2,23 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.functions.expressions import extend, project, quoted, stack
-from feedweir.session import shuffle_partitions
 from feedweir.sources.filesystem import FileSystem
+from feedweir.sources.text_files import open_folder, write_text_files
 
+FILE_NAME = "concat(string(batch_id), '.json')"
 
-def land_bodies(responses: DataFrame, folder: str) -> int:
-    """Write each batch's ``body`` to its file, byte for byte, and return the number of files.
 
-    Executors write a file under a hidden name and then rename it, so a reader never sees half of
-    one and a repeated task does no harm. A file that has landed is never replaced.
-    """
-    spark = responses.sparkSession
-    files = FileSystem(spark, folder)
-    files.make_folder(folder)
-    bodies = responses.where("body IS NOT NULL").select("batch_id", "body")
-    landed = (
-        bodies.dropDuplicates(["batch_id"])
-        .repartition(shuffle_partitions(spark), "batch_id")
-        .mapInArrow(partial(_write_files, files.qualified(folder)), "batch_id BIGINT")
-    )
-    return landed.count()
+def land_bodies(responses: DataFrame, folder: str) -> None:
+    """Write each batch's ``body`` to its file, byte for byte, unless that file has landed before."""
+    bodies = responses.where("body IS NOT NULL").dropDuplicates(["batch_id"])
+    write_text_files(project(bodies, file=FILE_NAME, text="body"), folder)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,21 +44,9 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _write_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = fs.FileSystem.from_uri(folder)
-    for batch in batches:
-        for batch_id, body in zip(batch["batch_id"].to_pylist(), batch["body"], strict=True):
-            path, draft = f"{root}/{batch_id}.json", f"{root}/.{uuid.uuid4().hex}"
-            if files.get_file_info(path).type == fs.FileType.NotFound:
-                with files.open_output_stream(draft) as stream:
-                    stream.write(body.as_buffer())
-                files.move(draft, path)
-        yield batch.select(["batch_id"])
-
-
 def _list_empty_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-        files, root = fs.FileSystem.from_uri(folder)
+        files, root = open_folder(folder)
         names = [
             entry.base_name
             for entry in files.get_file_info(fs.FileSelector(root))

@@ -12,15 +12,15 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedweir.functions.expressions import extend, named
 from feedweir.operators.joins import lookup
+from feedweir.session import side_by_side
 from feedweir.sources.filesystem import FileSystem
 from feedweir.sources.scratch import fresh_folder
 
@@ -120,16 +120,13 @@ class OutputStore:
         """
         base = self.latest()
         run = _new_run(base)
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(
-                    inheritable_thread_target(self.spark)(self._write), base, run, name, change
-                )
-                for name, change in changes.items()
-                if change is not None
-            }
+        writes = {
+            name: partial(self._write, base, run, name, change)
+            for name, change in changes.items()
+            if change is not None
+        }
         tables = {name: table for name, table in base.tables.items() if name not in changes}
-        tables.update({name: write.result() for name, write in writes.items()})
+        tables.update(zip(writes, side_by_side(self.spark, *writes.values()), strict=True))
         self._commit(Commit(base.number + 1, tables))
 
     def save(self, name: str, change: DataFrame | Change) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.functions.expressions import quoted
 from feedweir.session import configure
-from feedweir.sources.filesystem import FileSystem
 
 SCHEMAS = {
     "batches": """
@@ -47,10 +46,6 @@ SCHEMAS = {
 # A folder that holds `<table>.parquet` for each table, or the location of each table by name.
 Inputs = str | Mapping[str, str]
 
-# Spark gives a task at least 4 MB of a file. Below half a megabyte, one task is quick enough.
-_MIN_SPLIT_BYTES = 4 << 20
-_MIN_SPREAD_BYTES = 1 << 19
-
 
 class Catalog(Protocol):
     """Snapshots of six system views. Every id means something only within its ``db_id``."""
@@ -67,17 +62,13 @@ def _table(name: str) -> cached_property[DataFrame]:
     return cached_property(lambda tables: tables.read(name))
 
 
-def _raw_table(name: str, *key: str) -> cached_property[DataFrame]:
-    return cached_property(lambda tables: tables.read_for_parsing(name, *key))
-
-
 class Tables:
     """The input tables at ``inputs``, each opened when it is first used. Also a :class:`Catalog`."""
 
     batches = _table("batches")
-    responses = _raw_table("responses", "batch_id")
-    feed = _raw_table("feed", "batch_id", "pos")
-    direct_records = _raw_table("direct_records", "batch_id", "pos")
+    responses = _table("responses")
+    feed = _table("feed")
+    direct_records = _table("direct_records")
     target = _table("target_records")
     contracts = _table("db_contracts")
     schemas = _table("cat_schemas")
@@ -93,24 +84,10 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The table ``name`` with its declared schema."""
-        return self._spark.read.schema(SCHEMAS[name]).parquet(self._location(name))
-
-    def read_for_parsing(self, name: str, *key: str) -> DataFrame:
-        """Like :meth:`read`, but a lone file too small to be split is spread over all cores.
-
-        Parsing raw text costs several times more than moving it. Larger tables are read in
-        parallel anyway and are not shuffled.
-        """
-        location, cores = self._location(name), self._spark.sparkContext.defaultParallelism
-        size = FileSystem(self._spark, location).file_size(location)
-        if _MIN_SPREAD_BYTES <= size < cores * _MIN_SPLIT_BYTES:
-            return self.read(name).repartition(cores, *key)
-        return self.read(name)
+        inputs = self._inputs
+        location = inputs[name] if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
+        return self._spark.read.schema(SCHEMAS[name]).parquet(location)
 
     def calls(self, kind: str) -> DataFrame:
         """The logged calls of one kind: ``fetch``, ``feed`` or ``direct``."""
         return self.batches.where(f"kind = {quoted(kind)}")
-
-    def _location(self, name: str) -> str:
-        inputs = self._inputs
-        return inputs[name] if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"

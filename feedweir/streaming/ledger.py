@@ -42,9 +42,9 @@ class LedgeredSync:
         }
         runs = len(self.store.locations("pending_updates")) + 1
         if runs < self._rewrite_every and self.store.locations("target"):
-            changes["pending_updates"] = Change(latest_updates(screened.updates()), append=True)
+            changes["pending_updates"] = Change(latest_updates(screened.updates), append=True)
         else:
-            updates = stack(screened.updates(), *self._pending())
+            updates = stack(screened.updates, *self._pending())
             changes["target"] = update_open_records(self._snapshot(), updates)
             changes["pending_updates"] = None
         self.store.publish(changes)
