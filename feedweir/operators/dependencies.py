@@ -14,7 +14,7 @@ from feedweir.sources.scratch import materialize
 
 def open_touches(records: DataFrame, target: DataFrame) -> DataFrame:
     """Each batch with each open id it names, once. Any other row leaves a null id for its batch."""
-    outcomes = update_outcomes(records.select("batch_id", "id"), target)
+    outcomes = update_outcomes(project(records, "batch_id", "id"), target)
     touches = project(outcomes, "batch_id", id="IF(outcome = 'updated', id, NULL)")
     return materialize(touches.distinct())
 

@@ -43,14 +43,14 @@ def type_families(layouts: DataFrame, min_percent: int = 70) -> DataFrame:
 def _linking_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Similar pairs, ``a`` and ``b``, that connect the same sets as all similar pairs would.
 
-    Similar sets always meet in a bucket. There each is first compared with the bucket's leader.
-    Those that match are connected through it and need no comparison with one another, which keeps
-    a large family linear. Only the pairs with a set that does not match remain to be checked.
+    Similar sets always meet in a bucket. There each is first compared with the bucket's leader, its
+    most copied set. Those that match are connected through the leader and need no comparison with
+    one another, which keeps a large family linear.
     """
     entries = materialize(_bucket_entries(sets, percent))
     buckets = (
         entries.groupBy(_BUCKET)
-        .agg(*named(leader="min(struct(size, node, tokens))", members="count(*)"))
+        .agg(*named(leader="min(struct(-copies, size, node, tokens))", members="count(*)"))
         .where("members > 1")
     )
     met = extend(
@@ -60,17 +60,33 @@ def _linking_pairs(sets: DataFrame, percent: int) -> DataFrame:
         tiles=f"ceil(members / {SETS_PER_TILE})",
     )
     met = materialize(met)
-    others = met.selectExpr(
-        *_BUCKET, "pmod(xxhash64(node), tiles) AS tile", "struct(node, tokens, size, rest) AS other"
+    return stack(project(met.where("follows"), a="node", b="leader"), _stray_pairs(met, percent))
+
+
+def _stray_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """The similar pairs in which one set does not follow its bucket's leader.
+
+    Under their rarest common token two sets share at most the ``rest`` that both have left, so that
+    token lies ``early`` in the smaller set. Two late entries are therefore never even joined.
+    """
+
+    def could_share(tokens: str, sizes: str) -> str:
+        return f"(100 + {percent}) * {tokens} >= {percent} * ({sizes})"
+
+    entries = extend(entries, early=could_share("rest", "size + size"))
+    strays = entries.where("NOT follows").selectExpr("*", "explode(sequence(1L, tiles)) AS tile")
+    partners = project(
+        entries,
+        *_BUCKET,
+        tile="pmod(xxhash64(node), tiles) + 1",
+        early="explode(IF(early, array(true, false), array(true)))",
+        other="struct(node, tokens, size, rest)",
     )
-    strays = met.where("NOT follows").selectExpr("*", "explode(sequence(0L, tiles - 1)) AS tile")
-    # Under their rarest common token, two sets share at most the tokens that both have left.
-    may_reach = f"(100 + {percent}) * least(rest, other.rest) >= {percent} * (size + other.size)"
-    pairs = strays.join(others, [*_BUCKET, "tile"]).where(
-        f"node <> other.node AND {may_reach} AND {_similar('tokens', 'other.tokens', percent)}"
+    candidates = strays.join(partners, [*_BUCKET, "tile", "early"]).where(
+        f"node <> other.node AND {could_share('least(rest, other.rest)', 'size + other.size')}"
     )
-    followers = project(met.where("follows"), a="node", b="leader")
-    return stack(followers, project(pairs, a="node", b="other.node"))
+    similar = candidates.where(_similar("tokens", "other.tokens", percent))
+    return project(similar, a="node", b="other.node")
 
 
 def _bucket_entries(sets: DataFrame, percent: int) -> DataFrame:
@@ -79,10 +95,10 @@ def _bucket_entries(sets: DataFrame, percent: int) -> DataFrame:
     This is prefix filtering (Xiao, Wang, Lin and Yu, 2008). ``rest`` counts a set's tokens from the
     entry's own to its most common one.
     """
-    tokens = sets.selectExpr("db_id", "node", "explode(tokens) AS token")
+    tokens = sets.selectExpr("db_id", "node", "copies", "explode(tokens) AS token")
     ranked = (
         lookup(tokens, tokens.groupBy(_BUCKET).count(), _BUCKET)
-        .groupBy("db_id", "node")
+        .groupBy("db_id", "node", "copies")
         .agg(*named(tokens="sort_array(collect_list(struct(count, token))).token", size="count(*)"))
     )
     entries = ranked.selectExpr("*", "posexplode(tokens) AS (place, token)")

@@ -14,7 +14,6 @@ from feedweir.functions.expressions import all_that_apply, extend, named, projec
 from feedweir.functions.times import instant, iso_text, utc_day
 from feedweir.operators.cleaning import CONTENT, FIELDS, identified_rows
 from feedweir.operators.joins import lookup
-from feedweir.operators.quality import source_days
 from feedweir.operators.sequences import (
     Sequences,
     following,
@@ -154,16 +153,13 @@ def skipped_backlog(updates: DataFrame, target: DataFrame) -> DataFrame:
     return skipped.selectExpr("id", "outcome", "times_sent", "first_batch_id", "last.*")
 
 
-def source_conflicts(
-    updates: DataFrame, batches: DataFrame, target: DataFrame, ids: Sequences
-) -> DataFrame:
-    """Open records that several sources update.
+def source_conflicts(updates: DataFrame, target: DataFrame, ids: Sequences) -> DataFrame:
+    """Open records that several sources update, from updates that carry their ``source_id``.
 
     A handover is an update that follows one from another source, and a conflict is a handover that
-    changes the content. Updates of unlogged batches have no source and are left out.
+    changes the content.
     """
-    sourced = lookup(updates, batches.select("batch_id", "source_id"), "batch_id")
-    in_order = ids.scan(sourced, old=previous(struct_of(["source_id", *CONTENT])))
+    in_order = ids.scan(updates, old=previous(struct_of(["source_id", *CONTENT])))
     per_id = in_order.groupBy("id").agg(
         *named(
             sources="count(DISTINCT source_id)",
@@ -177,17 +173,13 @@ def source_conflicts(
 
 
 def unrefreshed_records(
-    updates: DataFrame, batches: DataFrame, target: DataFrame, run_time: datetime, days: int
+    updates: DataFrame, target: DataFrame, run_time: datetime, days: int
 ) -> DataFrame:
-    """Open records that no logged batch has updated in the ``days`` before ``run_time``.
+    """Open records with no update ``requested_at`` a time in the ``days`` before ``run_time``.
 
     ``idle_days`` counts from the last refresh or, if there never was one, from the stored time.
     """
-    refreshes = (
-        lookup(updates, batches.select("batch_id", "requested_at"), "batch_id")
-        .groupBy("id")
-        .agg(*named(last_refreshed_at="max(requested_at)"))
-    )
+    refreshes = updates.groupBy("id").agg(*named(last_refreshed_at="max(requested_at)"))
     is_recent = f"last_refreshed_at >= {instant(run_time - timedelta(days=days))}"
     idle = open_records(target).join(refreshes, "id", "left").where(f"({is_recent}) IS NOT TRUE")
     since = utc_day("coalesce(last_refreshed_at, updated_at)")
@@ -195,19 +187,14 @@ def unrefreshed_records(
     return project(idle, "id", "last_refreshed_at", idle_days=idle_days)
 
 
-def daily_open_totals(updates: DataFrame, batches: DataFrame, target: DataFrame) -> DataFrame:
-    """The number and value of open records in each status at the end of each day with calls.
+def daily_open_totals(updates: DataFrame, days: DataFrame, target: DataFrame) -> DataFrame:
+    """The number and value of open records in each status at the end of each ``day`` in ``days``.
 
-    Records are never multiplied by days. Each change of a record leaves one status and enters
-    another; those moves are summed per day and accumulated on top of the stored totals. Both
-    windows see at most one row per day.
+    Each update carries the ``day`` it counts from. Records are never multiplied by days: a change
+    leaves one status and enters another, and those moves are summed per day and accumulated on top
+    of the stored totals. Both windows see at most one row per day.
     """
-    days = source_days(batches)
-    daily = (
-        lookup(updates, days.drop("source_id"), "batch_id")
-        .groupBy("id", "day")
-        .agg(*named(new="max(struct(batch_id, status, value))"))
-    )
+    daily = updates.groupBy("id", "day").agg(*named(new="max(struct(batch_id, status, value))"))
     daily = extend(
         daily,
         old="""max(new) OVER (PARTITION BY id ORDER BY day

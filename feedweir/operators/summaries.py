@@ -31,17 +31,20 @@ def update_counts(outcomes: DataFrame, batches: DataFrame | None = None) -> Data
 
 
 def sync_summary(
-    verdicts: DataFrame, rejects: DataFrame, outcomes: DataFrame, max_errors: int = MAX_ERRORS
+    verdicts: DataFrame, rejects: DataFrame, counts: DataFrame, max_errors: int = MAX_ERRORS
 ) -> DataFrame:
     """One row per batch: ``fetched``, ``updated``, ``skipped``, ``errors`` and any failure.
 
     ``verdicts`` says what is known about batches apart from their rows: that they exist, that they
     failed, or the ``issues`` that blocked them. A blocked batch reports zeros and its issues. A
-    failed one reports only its failure. Closed and unknown ids count as skipped, like rejects, but
-    give no error line.
+    failed one reports only its failure. ``counts`` adds up to each batch's ``updated`` and
+    ``skipped`` accepted rows. Rejects are skipped too, and only they give an error line.
     """
-    rejected = project(rejects, "batch_id", outcome="'rejected'")
-    counts = update_counts(stack(outcomes, rejected), verdicts)
+    totals = (
+        stack(counts, project(rejects, "batch_id", skipped="1"), verdicts.select("batch_id"))
+        .groupBy("batch_id")
+        .agg(*named(updated="coalesce(sum(updated), 0)", skipped="coalesce(sum(skipped), 0)"))
+    )
     quoted_lines = project(
         rejects,
         *("batch_id", "pos", "message"),
@@ -52,7 +55,7 @@ def sync_summary(
     )
     stopped = verdicts.where("failure_status IS NOT NULL OR size(issues) > 0").distinct()
     return project(
-        counts.join(lines, "batch_id", "left").join(stopped, "batch_id", "left"),
+        totals.join(lines, "batch_id", "left").join(stopped, "batch_id", "left"),
         "batch_id",
         fetched="IF(failure_status IS NULL, updated + skipped, NULL)",
         updated="IF(failure_status IS NULL, updated, NULL)",

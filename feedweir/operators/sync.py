@@ -75,14 +75,23 @@ class Screened:
         noted = (project(_with_verdict(frame), "batch_id", *_VERDICT) for frame in verdicts)
         return Screened(self.updates, self.rejects, stack(self.verdicts, *noted))
 
+    def is_empty(self) -> bool:
+        """Whether there are no batches at all."""
+        return all(part.isEmpty() for part in (self.updates, self.rejects, self.verdicts))
+
     def failures(self) -> DataFrame:
         """The ``failure_status`` and ``failure_message`` of each batch that fails."""
         return self.verdicts.where("failure_status IS NOT NULL").drop("issues").distinct()
 
     def summary(self, target: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
         """What each batch does to ``target``."""
-        outcomes = update_outcomes(project(self.updates, "batch_id", "id"), target)
-        return sync_summary(self.verdicts, self.rejects, outcomes, max_errors)
+        counts = project(
+            update_outcomes(project(self.updates, "batch_id", "id"), target),
+            "batch_id",
+            updated="int(outcome = 'updated')",
+            skipped="int(outcome <> 'updated')",
+        )
+        return sync_summary(self.verdicts, self.rejects, counts, max_errors)
 
     def apply_to(self, target: DataFrame, max_errors: int = MAX_ERRORS) -> SyncResult:
         """Update the open rows of ``target``, the batches acting in ``batch_id`` order."""
@@ -171,8 +180,8 @@ def _judge_leniently(feed: DataFrame, run_time: datetime, whole_batches: bool) -
         checked = check_rules(normalize_records(feed, run_time), LENIENT_RULES)
         staged = stage_records(flag_duplicates(checked, whole_batches))
         is_unfit = "size(errors) = 0 AND stage_error IS NOT NULL"
-        return mark_failing_batches(staged, is_unfit, whole_batches)
-    accepted = extend(stage_batches(feed, run_time), errors="array()")
+        return mark_failing_batches(staged, whole_batches, is_unfit)
+    accepted = extend(stage_batches(feed, whole_batches, run_time), errors="array()")
     return stack(flag_feed(feed).where("size(errors) > 0"), accepted)
 
 

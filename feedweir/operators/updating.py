@@ -19,31 +19,55 @@ def open_records(target: DataFrame) -> DataFrame:
     return target.where("is_open")
 
 
-def stage_feed(feed: DataFrame, run_time: datetime, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The accepted rows of a feed with the staged ``fields``, ``stage_error`` and ``batch_fails``."""
-    return by_batch(feed, lambda rows, whole: stage_batches(rows, run_time, fields, whole))
+def stage_feed(
+    feed: DataFrame,
+    run_time: datetime,
+    fields: Sequence[str] = FIELDS,
+    calls: DataFrame | None = None,
+) -> DataFrame:
+    """The accepted rows of a feed with the staged ``fields``, ``stage_error`` and ``batch_fails``.
+
+    Given ``calls``, a table with one row per batch, only its batches are kept, with its columns.
+    Joining them here, where rows still lie together by batch, saves a shuffle.
+    """
+
+    def stage(rows: DataFrame, whole_batches: bool) -> DataFrame:
+        staged = stage_batches(rows, whole_batches, run_time, fields)
+        return staged if calls is None else lookup(staged, calls, "batch_id")
+
+    return by_batch(feed, stage)
 
 
 def stage_batches(
-    feed: DataFrame, run_time: datetime, fields: Sequence[str] = FIELDS, whole_batches: bool = False
+    feed: DataFrame, whole_batches: bool, run_time: datetime, fields: Sequence[str] = FIELDS
 ) -> DataFrame:
-    """:func:`stage_feed` for batches that are all of ordinary size, or all huge."""
+    """:func:`stage_feed` as a step of :func:`feedweir.operators.skew.by_batch`."""
     staged = valid_records(stage_records(normalize_records(feed, run_time)), *fields, "stage_error")
-    return mark_failing_batches(staged.drop("contested"), "stage_error IS NOT NULL", whole_batches)
+    return mark_failing_batches(staged.drop("contested"), whole_batches, "stage_error IS NOT NULL")
+
 
+def mark_failing_batches(rows: DataFrame, whole_batches: bool, is_unfit: str) -> DataFrame:
+    """Add ``batch_fails``: one row that ``is_unfit`` fails its whole batch.
 
-def mark_failing_batches(rows: DataFrame, is_unfit: str, whole_batches: bool = False) -> DataFrame:
-    """Add ``batch_fails``: one row that ``is_unfit`` fails its whole batch."""
+    This is for steps of :func:`feedweir.operators.skew.by_batch`, which treats at most a thousand
+    batches as huge. That bounds the broadcast.
+    """
     if whole_batches:
         return extend(rows, batch_fails=f"bool_or({is_unfit}) OVER (PARTITION BY batch_id)")
     failing = project(rows.where(is_unfit), "batch_id", batch_fails="true").distinct()
-    return extend(lookup(rows, failing, "batch_id", "left"), batch_fails="batch_fails IS NOT NULL")
+    marked = rows.join(failing.hint("broadcast"), "batch_id", "left")
+    return extend(marked, batch_fails="batch_fails IS NOT NULL")
 
 
-def feed_updates(feed: DataFrame, run_time: datetime, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """What a feed asks the stored table to take: ``id``, ``batch_id`` and the staged ``fields``."""
-    passing = stage_feed(feed, run_time, fields).where("NOT batch_fails")
-    return project(passing, "id", "batch_id", *fields)
+def feed_updates(
+    feed: DataFrame,
+    run_time: datetime,
+    fields: Sequence[str] = FIELDS,
+    calls: DataFrame | None = None,
+) -> DataFrame:
+    """What a feed asks the stored table to take: :func:`stage_feed` for the batches that pass."""
+    passing = stage_feed(feed, run_time, fields, calls).where("NOT batch_fails")
+    return passing.drop("stage_error", "batch_fails")
 
 
 def id_bitmap(target: DataFrame) -> DataFrame:

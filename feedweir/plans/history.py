@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.operators import history, repairs
 from feedweir.operators.cleaning import CONTENT, FIELDS
-from feedweir.operators.quality import batch_sizes
+from feedweir.operators.quality import batch_sizes, source_days
 from feedweir.operators.updating import feed_updates, stage_feed
 from feedweir.plans import DEFAULT_RUN_TIME
 from feedweir.sources.scratch import materialize, scratch_scope
@@ -80,9 +80,9 @@ def skipped_id_backlog(
 def cross_source_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The open records that several sources overwrite in turn."""
     tables = Tables(spark, inputs)
-    updates = feed_updates(tables.feed, DEFAULT_RUN_TIME, CONTENT)
-    ids = history.record_sequences(tables.feed)
-    return history.source_conflicts(updates, tables.batches, tables.target, ids)
+    sources = tables.batches.select("batch_id", "source_id")
+    updates = feed_updates(tables.feed, DEFAULT_RUN_TIME, CONTENT, sources)
+    return history.source_conflicts(updates, tables.target, history.record_sequences(tables.feed))
 
 
 def unrefreshed_open_records(
@@ -90,15 +90,17 @@ def unrefreshed_open_records(
 ) -> DataFrame:
     """The open records that the feed has not refreshed lately, to close or to chase."""
     tables = Tables(spark, inputs)
-    updates = feed_updates(tables.feed, run_time, fields=())
-    return history.unrefreshed_records(updates, tables.batches, tables.target, run_time, days)
+    times = tables.batches.select("batch_id", "requested_at")
+    updates = feed_updates(tables.feed, run_time, fields=(), calls=times)
+    return history.unrefreshed_records(updates, tables.target, run_time, days)
 
 
 def daily_open_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many open records had each status at the end of each day, and what they were worth."""
     tables = Tables(spark, inputs)
-    updates = feed_updates(tables.feed, DEFAULT_RUN_TIME, ["value", "status"])
-    return history.daily_open_totals(updates, tables.batches, tables.target)
+    days = source_days(tables.batches).drop("source_id")
+    updates = feed_updates(tables.feed, DEFAULT_RUN_TIME, ["value", "status"], days)
+    return history.daily_open_totals(updates, days, tables.target)
 
 
 def undo_batch(

@@ -66,7 +66,7 @@ def write_staging_table(
 def update_outcomes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether each staged row of a passing feed batch is updated, or skipped as closed or missing."""
     tables = Tables(spark, inputs)
-    staged = updating.stage_feed(tables.feed, DEFAULT_RUN_TIME, fields=()).where("NOT batch_fails")
+    staged = updating.feed_updates(tables.feed, DEFAULT_RUN_TIME, fields=())
     return project(updating.update_outcomes(staged, tables.target), *_ROW, "id", "outcome")
 
 

@@ -195,18 +195,16 @@ def resume_sync_after_stop(
     feed, target = tables.feed, tables.target
     early = without_batches(feed, feed.where(f"received_at >= {instant(cutoff)}"))
     _sync_unfinished(store, early, target, run_time)
-    first_run = store.read("ledger").selectExpr("batch_id", "true AS in_first_run")
     with suppress(InterruptedError):
         _sync_unfinished(_StoppingStore(spark, store.root), feed, target, run_time)
     _sync_unfinished(OutputStore(spark, store.root), feed, target, run_time)
     written = store.read("target").selectExpr("last_batch_id AS batch_id")
     return (
         store.read("ledger")
-        .join(first_run, "batch_id", "left")
         .join(written.groupBy("batch_id").count(), "batch_id", "left")
         .selectExpr(
             "batch_id",
-            "in_first_run IS TRUE AS in_first_run",
+            "run = 1 AS in_first_run",
             "fetched",
             "updated",
             "skipped",

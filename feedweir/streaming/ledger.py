@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import stack
+from feedweir.functions.expressions import extend, stack
 from feedweir.operators.joins import lookup
 from feedweir.operators.sync import Screened
 from feedweir.operators.updating import latest_updates, update_open_records
@@ -35,9 +35,12 @@ class LedgeredSync:
         return lookup(rows, self.store.read("ledger").select("batch_id"), "batch_id", "anti")
 
     def finish(self, screened: Screened) -> None:
-        """Apply the screened batches and enter them in the ledger."""
+        """Apply the screened batches and enter them in the ledger under the next ``run``."""
+        if self.store.locations("ledger") and screened.is_empty():
+            return
+        entries = extend(screened.summary(self._snapshot()), run=f"{self.store.latest().number + 1}")
         changes = {
-            "ledger": Change(screened.summary(self._snapshot()), append=True),
+            "ledger": Change(entries, append=True),
             "rejects": Change(screened.rejects, append=True),
         }
         runs = len(self.store.locations("pending_updates")) + 1
