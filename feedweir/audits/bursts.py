@@ -1,0 +1,35 @@
+"""Records that are sent again and again within a short time."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from feedweir.distributed.joins import lookup
+from feedweir.frames import extend, named
+from feedweir.functions.times import micros_between
+
+
+def record_bursts(rows: DataFrame, gap: timedelta, min_batches: int) -> DataFrame:
+    """Stretches in which one id arrives from ``min_batches`` batches, never more than ``gap`` apart.
+
+    Rows in the same ``gap``-long slot of the clock always share a burst. Slots are therefore
+    aggregated first, and the window sees one row per slot however often an id is sent.
+    """
+    micros = gap // timedelta(microseconds=1)
+    slotted = extend(rows, slot=f"floor(unix_micros(received_at) / {micros})")
+    slots = slotted.groupBy("id", "slot").agg(
+        *named(first="min(received_at)", last="max(received_at)", landed="count(*)")
+    )
+    in_time_order = "OVER (PARTITION BY id ORDER BY slot)"
+    pause = micros_between(f"lag(last) {in_time_order}", "first")
+    slots = extend(slots, started_at=f"IF({pause} <= {micros}, NULL, first)")
+    slots = extend(slots, started_at=f"max(started_at) {in_time_order}")
+    busy = extend(slots, landed="sum(landed) OVER (PARTITION BY id, started_at)")
+    busy = busy.where(f"landed >= {min_batches}").select("id", "slot", "started_at")
+    sizes = named(
+        ended_at="max(received_at)", sent="count(*)", batch_count="count(DISTINCT batch_id)"
+    )
+    bursts = lookup(slotted, busy, ["id", "slot"]).distinct().groupBy("id", "started_at")
+    return bursts.agg(*sizes).where(f"batch_count >= {min_batches}")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, named, project
+from feedweir.audits.quality import source_days
+from feedweir.distributed.joins import lookup
+from feedweir.frames import extend, named, project
 from feedweir.functions.times import iso_instant, seconds_between
 from feedweir.operators.cleaning import identified_rows
-from feedweir.operators.joins import lookup
-from feedweir.operators.quality import source_days
 from feedweir.operators.updating import outcomes_by_bitmap
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per sketch.

@@ -10,19 +10,15 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import all_that_apply, extend, named, project, stack, struct_of
+from feedweir.distributed.joins import lookup
+from feedweir.distributed.scratch import materialize
+from feedweir.distributed.sequences import Sequences, following, previous, running_total, sum_before
+from feedweir.frames import extend, named, project, stack
+from feedweir.functions.expressions import all_that_apply, struct_of
 from feedweir.functions.times import instant, iso_text, utc_day
-from feedweir.operators.cleaning import CONTENT, FIELDS, identified_rows
-from feedweir.operators.joins import lookup
-from feedweir.operators.sequences import (
-    Sequences,
-    following,
-    previous,
-    running_total,
-    sum_before,
-)
+from feedweir.operators.cleaning import identified_rows
 from feedweir.operators.updating import latest_updates, open_records, update_outcomes
-from feedweir.sources.scratch import materialize
+from feedweir.schema import CONTENT, FIELDS
 
 TOTAL_TYPE = "DECIMAL(28,2)"
 

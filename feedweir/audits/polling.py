@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, first_that_applies, named, project, struct_of
+from feedweir.distributed.joins import lookup
+from feedweir.distributed.scratch import materialize
+from feedweir.distributed.sequences import Sequences, following, previous, sum_before
+from feedweir.frames import extend, named, project
+from feedweir.functions.expressions import first_that_applies, struct_of
 from feedweir.functions.json_values import json_type
-from feedweir.operators.cleaning import CONTENT, normalize_records
-from feedweir.operators.joins import lookup
+from feedweir.operators.cleaning import normalize_records
 from feedweir.operators.payloads import (
     RECORD_KEYS,
     TIMED_OUT,
@@ -15,9 +18,8 @@ from feedweir.operators.payloads import (
     response_verdicts,
     unpack_responses,
 )
-from feedweir.operators.sequences import Sequences, following, previous, sum_before
 from feedweir.operators.validation import valid_records
-from feedweir.sources.scratch import materialize
+from feedweir.schema import CONTENT
 
 
 def fetch_results(fetches: DataFrame, responses: DataFrame) -> DataFrame:

@@ -1,25 +1,14 @@
-"""What went wrong on the way in: rejects, silent defaults, lost rows and repeated deliveries."""
+"""The quality of what the sources send: rejects, silent defaults and conflicting duplicates."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import (
-    extend,
-    extend_once,
-    first_that_applies,
-    named,
-    project,
-    stack,
-)
-from feedweir.functions.times import micros_between, seconds_between, utc_day
-from feedweir.operators.cleaning import CONTENT, FIELDS, coerce_records, normalize_records
-from feedweir.operators.joins import lookup
-from feedweir.operators.sequences import Sequences, following, previous
-from feedweir.operators.skew import by_batch
+from feedweir.distributed.sequences import Sequences, following
+from feedweir.distributed.skew import by_batch
+from feedweir.frames import extend, extend_once, named, project, stack
+from feedweir.functions.times import seconds_between, utc_day
+from feedweir.operators.cleaning import coerce_records, normalize_records
 from feedweir.operators.strict import IS_SOUND
 from feedweir.operators.updating import update_outcomes
 from feedweir.operators.validation import (
@@ -29,6 +18,7 @@ from feedweir.operators.validation import (
     valid_records,
     with_accepted_row,
 )
+from feedweir.schema import CONTENT, FIELDS
 
 
 def source_days(batches: DataFrame) -> DataFrame:
@@ -36,84 +26,6 @@ def source_days(batches: DataFrame) -> DataFrame:
     return project(batches, "batch_id", "source_id", day=utc_day("requested_at"))
 
 
-def landed_positions(rows: DataFrame) -> DataFrame:
-    """Which positions of each batch landed, as ``bits`` of 64 positions per ``word``.
-
-    Neighbouring positions lie together in the files, so this shuffles far fewer rows than a
-    distinct would. ``landed`` counts the word's rows with their repeats.
-    """
-    return (
-        project(rows, "batch_id", word="shiftright(pos, 6)", bit="shiftleft(1L, int(pos & 63))")
-        .groupBy("batch_id", "word")
-        .agg(*named(bits="bit_or(bit)", landed="count(*)"))
-    )
-
-
-def batch_sizes(rows: DataFrame) -> DataFrame:
-    """Per batch, its distinct rows as ``fetched`` and its rows with their repeats as ``landed``."""
-    sizes = named(fetched="sum(bit_count(bits))", landed="sum(landed)")
-    return landed_positions(rows).groupBy("batch_id").agg(*sizes)
-
-
-def position_gaps(feed: DataFrame) -> DataFrame:
-    """Each run of positions that never landed, between 0 and a batch's highest position."""
-    expected = feed.where("pos >= 0")
-    words = extend(
-        landed_positions(expected),
-        lowest="64 * word + instr(reverse(bin(bits)), '1') - 1",
-        highest="64 * word + (length(bin(bits)) - 1)",
-    )
-    batches = Sequences(project(expected, "batch_id", word="shiftright(pos, 6)"), "batch_id", "word")
-    words = batches.scan(words, landed_before=previous("highest"))
-
-    def missing_beside_landed(step: int) -> str:
-        return f"""IF(bit_count(bits) > highest - lowest, array(),
-            filter(sequence(lowest + 1, highest - 1), p ->
-                getbit(bits, int(p & 63)) < getbit(bits, int((p + {step}) & 63))))"""
-
-    runs = project(
-        words,
-        "batch_id",
-        first_missing=f"array_prepend({missing_beside_landed(-1)}, coalesce(landed_before + 1, 0))",
-        last_missing=f"array_prepend({missing_beside_landed(1)}, lowest - 1)",
-    ).selectExpr("batch_id", "inline(arrays_zip(first_missing, last_missing))")
-    return extend(runs, missing="last_missing - first_missing + 1").where("missing > 0")
-
-
-def reconcile_landings(batches: DataFrame, landed: Mapping[str, DataFrame]) -> DataFrame:
-    """Compare the call log with what landed in the table of each kind of call.
-
-    ``finding`` is ``unlogged``, ``nothing_landed``, ``wrong_table``, ``redelivered`` or ``ok``. A
-    table without a ``pos`` holds one row per batch.
-    """
-    sizes = (
-        extend(
-            batch_sizes(rows if "pos" in rows.columns else extend(rows, pos="0L")), home=f"'{kind}'"
-        )
-        for kind, rows in landed.items()
-    )
-    totals = (
-        stack(project(batches, "batch_id", "kind", logged="true"), *sizes)
-        .groupBy("batch_id")
-        .agg(
-            *named(
-                kind="max(kind)",
-                landed="coalesce(sum(landed), 0)",
-                repeats="coalesce(sum(landed - fetched), 0)",
-                logged="count(logged) > 0",
-                at_home="min(home) = max(kind) AND max(home) = max(kind)",
-            )
-        )
-    )
-    findings = [
-        ("NOT logged", "'unlogged'"),
-        ("landed = 0", "'nothing_landed'"),
-        ("at_home IS NOT TRUE", "'wrong_table'"),
-        ("repeats > 0", "'redelivered'"),
-    ]
-    return extend(totals, finding=first_that_applies(findings, "'ok'")).drop("logged", "at_home")
-
-
 def reject_reasons(feed: DataFrame, batches: DataFrame) -> DataFrame:
     """Per source, day and reason: rows ``rejected``, ``batches_hit`` and the ``share`` of all rows."""
     rules = (*LENIENT_RULES, DUPLICATE)
@@ -259,27 +171,3 @@ def scorecard(calls: DataFrame, sizes: DataFrame, counts: DataFrame) -> DataFram
         *("level", "source_id", "day", "calls", "failed", *rows),
         update_rate="try_divide(updated, fetched)",
     )
-
-
-def record_bursts(rows: DataFrame, gap: timedelta, min_batches: int) -> DataFrame:
-    """Stretches in which one id arrives from ``min_batches`` batches, never more than ``gap`` apart.
-
-    Rows in the same ``gap``-long slot of the clock always share a burst. Slots are therefore
-    aggregated first, and the window sees one row per slot however often an id is sent.
-    """
-    micros = gap // timedelta(microseconds=1)
-    slotted = extend(rows, slot=f"floor(unix_micros(received_at) / {micros})")
-    slots = slotted.groupBy("id", "slot").agg(
-        *named(first="min(received_at)", last="max(received_at)", landed="count(*)")
-    )
-    in_time_order = "OVER (PARTITION BY id ORDER BY slot)"
-    pause = micros_between(f"lag(last) {in_time_order}", "first")
-    slots = extend(slots, started_at=f"IF({pause} <= {micros}, NULL, first)")
-    slots = extend(slots, started_at=f"max(started_at) {in_time_order}")
-    busy = extend(slots, landed="sum(landed) OVER (PARTITION BY id, started_at)")
-    busy = busy.where(f"landed >= {min_batches}").select("id", "slot", "started_at")
-    sizes = named(
-        ended_at="max(received_at)", sent="count(*)", batch_count="count(DISTINCT batch_id)"
-    )
-    bursts = lookup(slotted, busy, ["id", "slot"]).distinct().groupBy("id", "started_at")
-    return bursts.agg(*sizes).where(f"batch_count >= {min_batches}")

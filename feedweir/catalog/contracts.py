@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import all_that_apply, extend, named, project
-from feedweir.operators.joins import lookup
-from feedweir.sources.tables import Catalog
+from feedweir.distributed.joins import lookup
+from feedweir.frames import extend, named, project
+from feedweir.functions.expressions import all_that_apply
+from feedweir.schema import Catalog
 
 # Each problem, when a contract has it, and its wording, in the order in which they are reported.
 _PROBLEMS = {

@@ -1,32 +1,19 @@
-"""Audits over catalog snapshots: drift between databases, dependencies and broken references."""
+"""Table types that differ from the staging layout or between databases, and how to repair them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import (
-    all_that_apply,
-    extend,
-    first_that_applies,
-    named,
-    project,
-    quoted,
-    stack,
-)
-from feedweir.operators.joins import lookup
-from feedweir.operators.table_types import TYPE_KEY, user_type_columns
-from feedweir.sources.scratch import materialize
-from feedweir.sources.staging import STAGING_COLUMNS
-from feedweir.sources.tables import Catalog
+from feedweir.catalog.table_types import TYPE_KEY
+from feedweir.distributed.joins import lookup
+from feedweir.distributed.scratch import materialize
+from feedweir.frames import extend, named, project
+from feedweir.functions.expressions import first_that_applies, quoted
+from feedweir.schema import STAGING_COLUMNS, Catalog
 
 _NAME = ("schema_name", "type_name")
-_OBJECT = ("db_id", "object_id")
 _LAYOUT = "array_join(declarations, ', ')"
 
-# Types whose scale a declaration leaves out, and the scale the database then assumes.
-_SCALED_TIME_TYPES = ("time", "datetime2", "datetimeoffset")
-_DEFAULT_TIME_SCALE = 7
-
 
 def staging_layout_audit(contracts: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each ``place`` at which a contract's table type departs from the five staging columns."""
@@ -109,86 +96,6 @@ def repair_scripts(contracts: DataFrame, catalog: Catalog, definitions: DataFram
     )
 
 
-def type_usage(contracts: DataFrame, catalog: Catalog) -> DataFrame:
-    """The procedures and the number of contracts that depend on each user-defined table type."""
-    table_types = catalog.table_types.where("is_user_defined").selectExpr(
-        *TYPE_KEY, "user_type_id", "name AS type_name"
-    )
-    type_id = ["db_id", "user_type_id"]
-    # Parameters of built-in types go first, or the users of `int` would be listed too.
-    uses = lookup(catalog.parameters, table_types.select(type_id), type_id, "semi")
-    users = (
-        lookup(uses.select(*type_id, "object_id").distinct(), catalog.procedures, _OBJECT)
-        .groupBy(type_id)
-        .agg(*named(used_by="sort_array(collect_list(name))"))
-    )
-    required = contracts.groupBy("db_id", "type_name").agg(*named(contract_count="count(*)"))
-    used = lookup(table_types, users, type_id, "left")
-    return project(
-        lookup(used, required, ["db_id", "type_name"], "left"),
-        *(*TYPE_KEY, "type_name"),
-        used_by="coalesce(used_by, array())",
-        contract_count="coalesce(contract_count, 0)",
-        unused="used_by IS NULL AND contract_count IS NULL",
-    )
-
-
-def lossy_columns(catalog: Catalog) -> DataFrame:
-    """Each ``problem`` that keeps a generated statement from recreating a column as it is."""
-    problems = [
-        ("data_type IS NULL", "'dropped'"),
-        (f"data_type IN {_SCALED_TIME_TYPES} AND scale <> {_DEFAULT_TIME_SCALE}", "'scale_lost'"),
-        ("contains(column_name, ']')", "'unescaped_name'"),
-        ("data_type RLIKE '[^A-Za-z0-9_]'", "'unquoted_type'"),
-    ]
-    return user_type_columns(catalog).selectExpr(
-        *TYPE_KEY,
-        "column_id",
-        f"explode({all_that_apply(problems)}) AS problem",
-        "type_name",
-        "column_name",
-    )
-
-
-def dangling_references(catalog: Catalog) -> DataFrame:
-    """Each id that rows of a snapshot refer to and the snapshot lacks, with its ``referrers``.
-
-    All references and all ids are stacked and labelled by the view they belong to, so that one
-    anti join checks the six links together.
-    """
-
-    def references(view: DataFrame, *links: tuple[str, str, str]) -> DataFrame:
-        rows = ", ".join(f"'{link}', '{kind}', {column}" for link, column, kind in links)
-        return view.selectExpr("db_id", f"stack({len(links)}, {rows}) AS (link, kind, missing_id)")
-
-    def ids(view: DataFrame, column: str, kind: str) -> DataFrame:
-        return project(view, "db_id", kind=f"'{kind}'", missing_id=column)
-
-    wanted = stack(
-        references(
-            catalog.table_types,
-            ("type_schema", "schema_id", "schema"),
-            ("type_entry", "user_type_id", "type"),
-            ("type_body", "type_table_object_id", "table"),
-        ),
-        references(catalog.columns, ("column_type", "user_type_id", "type")),
-        references(
-            catalog.parameters,
-            ("parameter_type", "user_type_id", "type"),
-            ("parameter_procedure", "object_id", "procedure"),
-        ),
-    )
-    present = stack(
-        ids(catalog.schemas, "schema_id", "schema"),
-        ids(catalog.types, "user_type_id", "type"),
-        ids(catalog.columns, "object_id", "table"),
-        ids(catalog.procedures, "object_id", "procedure"),
-    )
-    counted = wanted.groupBy(wanted.columns).agg(*named(referrers="count(*)"))
-    dangling = counted.join(present.distinct(), present.columns, "anti")
-    return dangling.select("db_id", "link", "missing_id", "referrers")
-
-
 def _variants(layouts: DataFrame) -> DataFrame:
     """Per type name and layout, how many databases have it and the ``first`` type that does."""
     first = f"min(struct({', '.join(TYPE_KEY)}, column_names, declarations))"

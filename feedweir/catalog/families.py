@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, named, project, stack
-from feedweir.operators.graphs import connected_components
-from feedweir.operators.joins import lookup
-from feedweir.operators.table_types import TYPE_KEY
-from feedweir.sources.scratch import materialize
+from feedweir.catalog.table_types import TYPE_KEY
+from feedweir.distributed.graphs import connected_components
+from feedweir.distributed.joins import lookup
+from feedweir.distributed.scratch import materialize
+from feedweir.frames import extend, named, project, stack
 
 # The sets that share a declaration are compared in tiles of about this many, each in its own task.
 SETS_PER_TILE = 1_000

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import named, project
-from feedweir.operators.joins import lookup
-from feedweir.sources.tables import Catalog
+from feedweir.distributed.joins import lookup
+from feedweir.frames import named, project
+from feedweir.schema import Catalog
 
 TYPE_KEY = ("db_id", "type_table_object_id")
 SCRIPT_ORDER = ("schema_name", "type_name", "type_table_object_id")

@@ -22,10 +22,10 @@ from feedweir.plans import (
     streams,
     sync,
 )
+from feedweir.schema import SCHEMAS
 from feedweir.session import build_session
 from feedweir.sources import http
 from feedweir.sources.store import OutputStore
-from feedweir.sources.tables import SCHEMAS
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -14,10 +14,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, named, project, stack
-from feedweir.operators.joins import lookup
-from feedweir.operators.sequences import even_cuts, range_number
-from feedweir.sources.scratch import materialize
+from feedweir.distributed.joins import lookup
+from feedweir.distributed.scratch import materialize
+from feedweir.distributed.sequences import even_cuts, range_number
+from feedweir.frames import extend, named, project, stack
 
 EDGES_PER_TASK = 500_000
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend_once
+from feedweir.frames import extend_once
 
 
 def lookup(

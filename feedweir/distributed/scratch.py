@@ -14,7 +14,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.sources.filesystem import FileSystem
+from feedweir.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -16,10 +16,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.expressions import extend, named, project
-from feedweir.operators.skew import hot_keys, probe
+from feedweir.distributed.scratch import materialize
+from feedweir.distributed.skew import hot_keys, probe
+from feedweir.frames import extend, named, project
 from feedweir.session import shuffle_partitions
-from feedweir.sources.scratch import materialize
 
 # With at most a thousand hot keys, this bounds the broadcast table of cuts to 8 MB.
 _MAX_RANGES = 1_024

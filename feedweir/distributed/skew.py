@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import stack
+from feedweir.frames import stack
 from feedweir.session import shuffle_partitions
 
 # A key is hot if it has this many rows and at least half of one task's share of all rows.

@@ -1,42 +1,8 @@
-"""Helpers for putting SQL expression text to work on a DataFrame."""
+"""Literals, structs and lists of rules."""
 
 from __future__ import annotations
 
-from collections.abc import Container, Iterable, Mapping
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def named(**aggregates: str) -> list[Column]:
-    """Columns for ``agg``, each named after its keyword."""
-    return [F.expr(text) for text in _aliased(aggregates)]
-
-
-def project(frame: DataFrame, *columns: str, **expressions: str) -> DataFrame:
-    """Select ``columns`` and then ``expressions``, each named after its keyword."""
-    return frame.selectExpr(*columns, *_aliased(expressions))
-
-
-def extend(frame: DataFrame, **expressions: str) -> DataFrame:
-    """Append columns, dropping any of the same name. Each expression sees the old columns."""
-    return project(frame, _all_but(frame, expressions), **expressions)
-
-
-def extend_once(frame: DataFrame, **expressions: str) -> DataFrame:
-    """Like :func:`extend`, for costly expressions that are filtered on later.
-
-    Spark pushes a filter below a projection by copying the projected expression into it, which
-    would parse a field once per mention. A one-row generator keeps filters above the parse.
-    """
-    row = f"inline(array(struct({', '.join(_aliased(expressions))})))"
-    return frame.selectExpr(_all_but(frame, expressions), row)
-
-
-def stack(*frames: DataFrame) -> DataFrame:
-    """The rows of all ``frames``, matched by column name; columns that a frame lacks are null."""
-    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
+from collections.abc import Iterable
 
 
 def quoted(text: str) -> str:
@@ -60,12 +26,3 @@ def all_that_apply(cases: Iterable[tuple[str, str]]) -> str:
     """An array with the value of every ``(condition, value)`` pair that holds, in order."""
     parts = ", ".join(f"IF({condition}, array({value}), array())" for condition, value in cases)
     return f"concat({parts})"
-
-
-def _aliased(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{text} AS `{name}`" for name, text in expressions.items()]
-
-
-def _all_but(frame: DataFrame, names: Container[str]) -> str:
-    dropped = ", ".join(f"`{name}`" for name in frame.columns if name in names)
-    return f"* EXCEPT ({dropped})" if dropped else "*"

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import all_that_apply, extend, named, project
-from feedweir.operators.joins import lookup
+from feedweir.distributed.joins import lookup
+from feedweir.frames import extend, named, project
+from feedweir.functions.expressions import all_that_apply
 
 SIGNALS = ("rejects", "stale", "value_jumps", "defaults")
 STAGED_FIELDS = ("value", "updated_at", "value_defaulted", "status_defaulted", "time_defaulted")

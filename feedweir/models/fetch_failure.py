@@ -8,8 +8,8 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, named, project, stack
-from feedweir.operators.joins import lookup
+from feedweir.distributed.joins import lookup
+from feedweir.frames import extend, named, project, stack
 from feedweir.operators.payloads import WAS_DELIVERED
 from feedweir.sources.http import CREDENTIAL_HEADERS
 

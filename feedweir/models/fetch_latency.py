@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, named, project
+from feedweir.frames import extend, named, project
 from feedweir.functions.times import micros_between
 from feedweir.operators.payloads import WAS_DELIVERED
 from feedweir.sources.http import TIMEOUT_SECONDS

@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames. They know no input or output location."""
+"""The steps of the sync, each a function from DataFrames to DataFrames."""

@@ -11,22 +11,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, extend_once, first_that_applies
+from feedweir.frames import extend, extend_once
+from feedweir.functions.expressions import first_that_applies
 from feedweir.functions.numbers import leading_id, leading_number, whole_id, whole_number
 from feedweir.functions.text import longer_than, trimmed
 from feedweir.functions.times import cut_to_millis, instant, iso_instant
-
-# What an update overwrites; a record's content leaves out the time.
-CONTENT = ("name", "value", "status")
-FIELDS = (*CONTENT, "updated_at")
+from feedweir.schema import CONTENT, MAX_NAME_LENGTH, MAX_STATUS_LENGTH, VALUE_TYPE
 
 DEFAULT_STATUS = "Unknown"
 
-# The limits of the staging columns. Lengths count UTF-16 units.
-MAX_NAME_LENGTH = 255
-MAX_STATUS_LENGTH = 50
-VALUE_TYPE = "DECIMAL(10,2)"
-
 _TEXT_FIELDS = ("id", *CONTENT)
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import named, project
-from feedweir.operators.graphs import chain_lengths, connected_components
-from feedweir.operators.joins import lookup
-from feedweir.operators.sequences import Sequences, previous
+from feedweir.distributed.graphs import chain_lengths, connected_components
+from feedweir.distributed.joins import lookup
+from feedweir.distributed.scratch import materialize
+from feedweir.distributed.sequences import Sequences, previous
+from feedweir.frames import named, project
 from feedweir.operators.updating import update_outcomes
-from feedweir.sources.scratch import materialize
 
 
 def open_touches(records: DataFrame, target: DataFrame) -> DataFrame:

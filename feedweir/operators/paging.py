@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from feedweir.operators.cleaning import FIELDS
-from feedweir.operators.sequences import running_total
+from feedweir.distributed.sequences import running_total
 from feedweir.operators.updating import open_records
+from feedweir.schema import FIELDS
 
 DEFAULT_PAGE_SIZE = 100
 

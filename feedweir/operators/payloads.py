@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, extend_once, first_that_applies, project
+from feedweir.frames import extend, extend_once, project
+from feedweir.functions.expressions import first_that_applies
 from feedweir.functions.json_values import (
     amount_text,
     array_elements,
@@ -13,9 +14,9 @@ from feedweir.functions.json_values import (
     member,
     time_text,
 )
+from feedweir.sources.http import TIMEOUT_CODE
 
-# The client's code for a timeout, and the status and wording of each way a fetch can fail.
-TIMEOUT_CODE = "ECONNABORTED"
+# The status and wording of each way a fetch can fail.
 TIMED_OUT, TIMED_OUT_MESSAGE = 408, "API request timeout"
 UPSTREAM_ERROR, UPSTREAM_ERROR_MESSAGE = 502, "External API error: %d - %s"
 FAILED, FAILED_MESSAGE = 500, "Failed to fetch and update records"

@@ -6,11 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, named, project, struct_of
-from feedweir.operators.cleaning import FIELDS
+from feedweir.distributed.scratch import materialize
+from feedweir.frames import extend, named, project
+from feedweir.functions.expressions import struct_of
 from feedweir.operators.summaries import update_counts
 from feedweir.operators.updating import open_records, update_open_records, update_outcomes
-from feedweir.sources.scratch import materialize
+from feedweir.schema import FIELDS
 
 
 class Repair(NamedTuple):

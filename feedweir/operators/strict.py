@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, first_that_applies, named, quoted, struct_of
+from feedweir.frames import extend, named
+from feedweir.functions.expressions import first_that_applies, quoted, struct_of
 from feedweir.operators.cleaning import stage_records
 from feedweir.operators.validation import ABSENT_ID, Rule
 

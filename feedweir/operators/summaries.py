@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import named, project, stack
+from feedweir.frames import named, project, stack
 
 # A summary row quotes this many reject lines. The reject table always holds all of them.
 MAX_ERRORS = 1000

@@ -13,11 +13,12 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, project, stack
-from feedweir.operators.cleaning import FIELDS, coerce_records, normalize_records, stage_records
-from feedweir.operators.joins import without_batches
+from feedweir.distributed.joins import without_batches
+from feedweir.distributed.scratch import materialize
+from feedweir.distributed.skew import by_batch
+from feedweir.frames import extend, project, stack
+from feedweir.operators.cleaning import coerce_records, normalize_records, stage_records
 from feedweir.operators.payloads import FAILED, FAILED_MESSAGE, unpack_responses
-from feedweir.operators.skew import by_batch
 from feedweir.operators.strict import call_failures, judge_rows
 from feedweir.operators.summaries import MAX_ERRORS, sync_summary
 from feedweir.operators.updating import (
@@ -28,14 +29,13 @@ from feedweir.operators.updating import (
 )
 from feedweir.operators.validation import (
     LENIENT_RULES,
-    RAW_FIELDS,
     check_rules,
     flag_duplicates,
     flag_feed,
     reject_report,
 )
+from feedweir.schema import FIELDS, RAW_FIELDS
 from feedweir.sources.http import Transport, fetch_payloads
-from feedweir.sources.scratch import materialize
 
 _UPDATE = ("batch_id", "pos", "id", *FIELDS)
 _VERDICT = {"failure_status": "INT", "failure_message": "STRING", "issues": "ARRAY<STRING>"}
@@ -148,7 +148,7 @@ def sync_records(
     In lenient mode ``source`` is a table of feed rows, of responses (it has a ``body``) or of
     endpoints to request through ``transport`` (it has a ``url``). In strict mode it holds callers'
     records. ``preflight`` gives batches the ``issues`` of their database, as
-    :func:`feedweir.operators.contracts.preflight` does; a batch with any is not read or requested.
+    :func:`feedweir.catalog.contracts.preflight` does; a batch with any is not read or requested.
     """
     if mode not in ("lenient", "strict"):
         raise ValueError(f"mode must be 'lenient' or 'strict', not {mode!r}")

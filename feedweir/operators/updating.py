@@ -7,11 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, first_that_applies, named, project, struct_of
-from feedweir.operators.cleaning import FIELDS, normalize_records, stage_records
-from feedweir.operators.joins import lookup
-from feedweir.operators.skew import by_batch
+from feedweir.distributed.joins import lookup
+from feedweir.distributed.skew import by_batch
+from feedweir.frames import extend, named, project
+from feedweir.functions.expressions import first_that_applies, struct_of
+from feedweir.operators.cleaning import normalize_records, stage_records
 from feedweir.operators.validation import valid_records
+from feedweir.schema import FIELDS
 
 
 def open_records(target: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def stage_feed(
 def stage_batches(
     feed: DataFrame, whole_batches: bool, run_time: datetime, fields: Sequence[str] = FIELDS
 ) -> DataFrame:
-    """:func:`stage_feed` as a step of :func:`feedweir.operators.skew.by_batch`."""
+    """:func:`stage_feed` as a step of :func:`feedweir.distributed.skew.by_batch`."""
     staged = valid_records(stage_records(normalize_records(feed, run_time)), *fields, "stage_error")
     return mark_failing_batches(staged.drop("contested"), whole_batches, "stage_error IS NOT NULL")
 
@@ -49,7 +51,7 @@ def stage_batches(
 def mark_failing_batches(rows: DataFrame, whole_batches: bool, is_unfit: str) -> DataFrame:
     """Add ``batch_fails``: one row that ``is_unfit`` fails its whole batch.
 
-    This is for steps of :func:`feedweir.operators.skew.by_batch`, which treats at most a thousand
+    This is for steps of :func:`feedweir.distributed.skew.by_batch`, which treats at most a thousand
     batches as huge. That bounds the broadcast.
     """
     if whole_batches:

@@ -5,7 +5,7 @@ every row after the accepted one is a duplicate, valid or not. Rows that were de
 once count once throughout, so inputs need not be deduplicated first.
 
 By default the operators cope with batches of any size. ``whole_batches`` promises that each batch fits
-a task, which lets them use windows in place of joins; see :func:`feedweir.operators.skew.by_batch`.
+a task, which lets them use windows in place of joins; see :func:`feedweir.distributed.skew.by_batch`.
 """
 
 from __future__ import annotations
@@ -15,20 +15,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import (
-    all_that_apply,
-    extend,
-    first_that_applies,
-    named,
-    project,
-    quoted,
-    struct_of,
-)
+from feedweir.distributed.joins import lookup
+from feedweir.distributed.scratch import materialize
+from feedweir.distributed.skew import by_batch
+from feedweir.frames import extend, named, project
+from feedweir.functions.expressions import all_that_apply, first_that_applies, quoted, struct_of
 from feedweir.functions.text import longer_than
-from feedweir.operators.cleaning import MAX_NAME_LENGTH, normalize_records
-from feedweir.operators.joins import lookup
-from feedweir.operators.skew import by_batch
-from feedweir.sources.scratch import materialize
+from feedweir.operators.cleaning import normalize_records
+from feedweir.schema import MAX_NAME_LENGTH, RAW_FIELDS
 
 
 class Rule(NamedTuple):
@@ -59,8 +53,6 @@ ABSENT_ID = "undefined"
 LENIENT_RULES = FIELD_RULES[:3]
 IS_VALID = " AND ".join(f"NOT ({rule.broken})" for rule in LENIENT_RULES)
 
-RAW_FIELDS = ("raw_id", "raw_name", "raw_value", "raw_status", "raw_last_modified")
-
 _BLOCK_BITS = 15
 
 

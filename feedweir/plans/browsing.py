@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.functions.expressions import extend
+from feedweir.frames import extend
 from feedweir.operators import paging
 from feedweir.operators.paging import DEFAULT_PAGE_SIZE
 from feedweir.sources.exports import page_files

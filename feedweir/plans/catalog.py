@@ -6,10 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.operators import catalog_audits, contracts, families, table_types
-from feedweir.operators.table_types import SCRIPT_ORDER, type_layouts
+from feedweir.catalog import contracts, drift, families, integrity, table_types
+from feedweir.catalog.table_types import SCRIPT_ORDER, type_layouts
+from feedweir.distributed.scratch import materialize
 from feedweir.sources.exports import write_scripts
-from feedweir.sources.scratch import materialize
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs, Tables
 
@@ -62,7 +62,7 @@ def type_repair_scripts(spark: SparkSession, inputs: Inputs, output: str | None
     """A statement for each required type a database lacks, also published as text ``scripts``."""
     tables = Tables(spark, inputs)
     definitions = table_types.type_definitions(tables)
-    proposals = materialize(catalog_audits.repair_scripts(tables.contracts, tables, definitions))
+    proposals = materialize(drift.repair_scripts(tables.contracts, tables, definitions))
     write = partial(write_scripts, proposals.where("ddl IS NOT NULL"), ["type_name"])
     OutputStore(spark, output).save_files("scripts", write)
     return proposals
@@ -71,33 +71,33 @@ def type_repair_scripts(spark: SparkSession, inputs: Inputs, output: str | None
 def staging_layout_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where a required table type has the right name but not the five staging columns."""
     tables = Tables(spark, inputs)
-    return catalog_audits.staging_layout_audit(tables.contracts, type_layouts(tables))
+    return drift.staging_layout_audit(tables.contracts, type_layouts(tables))
 
 
 def type_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The table types that share a name across databases but not a definition."""
-    return catalog_audits.type_drift(type_layouts(Tables(spark, inputs)))
+    return drift.type_drift(type_layouts(Tables(spark, inputs)))
 
 
 def type_column_diff(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How each drifted table type departs from the usual definition, column by column."""
-    return catalog_audits.type_column_diff(materialize(type_layouts(Tables(spark, inputs))))
+    return drift.type_column_diff(materialize(type_layouts(Tables(spark, inputs))))
 
 
 def table_type_usage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What depends on each table type, to be checked before it is dropped or recreated."""
     tables = Tables(spark, inputs)
-    return catalog_audits.type_usage(tables.contracts, tables)
+    return integrity.type_usage(tables.contracts, tables)
 
 
 def lossy_type_columns(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The columns that the generated scripts would not recreate faithfully, or at all."""
-    return catalog_audits.lossy_columns(Tables(spark, inputs))
+    return integrity.lossy_columns(Tables(spark, inputs))
 
 
 def catalog_dangling_references(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The broken references in the snapshots, which scripts and checks would silently drop."""
-    return catalog_audits.dangling_references(Tables(spark, inputs))
+    return integrity.dangling_references(Tables(spark, inputs))
 
 
 def type_families(spark: SparkSession, inputs: Inputs, min_percent: int = 70) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.functions.expressions import project
-from feedweir.operators import payloads, polling
+from feedweir.audits import polling
+from feedweir.distributed.scratch import scratch_scope
+from feedweir.frames import project
+from feedweir.operators import payloads
 from feedweir.sources import http
-from feedweir.sources.scratch import scratch_scope
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs, Tables
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.operators import estimates
+from feedweir.audits import estimates
+from feedweir.distributed.scratch import materialize
 from feedweir.operators.updating import id_bitmap
 from feedweir.operators.validation import feed_rejects
-from feedweir.sources.scratch import materialize
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs, Tables
 

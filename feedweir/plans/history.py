@@ -7,12 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.operators import history, repairs
-from feedweir.operators.cleaning import CONTENT, FIELDS
-from feedweir.operators.quality import batch_sizes, source_days
+from feedweir.audits import history
+from feedweir.audits.landings import batch_sizes
+from feedweir.audits.quality import source_days
+from feedweir.distributed.scratch import materialize, scratch_scope
+from feedweir.operators import repairs
 from feedweir.operators.updating import feed_updates, stage_feed
 from feedweir.plans import DEFAULT_RUN_TIME
-from feedweir.sources.scratch import materialize, scratch_scope
+from feedweir.schema import CONTENT, FIELDS
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs, Tables
 

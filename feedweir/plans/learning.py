@@ -7,13 +7,13 @@ from datetime import UTC, datetime
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from feedweir.audits.landings import batch_sizes
+from feedweir.distributed.scratch import materialize, scratch_scope
 from feedweir.functions.times import instant
 from feedweir.models import anomalies, fetch_failure
 from feedweir.models.fetch_latency import fit_latency
-from feedweir.operators.quality import batch_sizes
 from feedweir.operators.updating import stage_feed
 from feedweir.plans import DEFAULT_RUN_TIME
-from feedweir.sources.scratch import materialize, scratch_scope
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs, Tables
 

@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.functions.expressions import project
-from feedweir.operators.contracts import preflight
+from feedweir.catalog.contracts import preflight
+from feedweir.distributed.scratch import materialize, scratch_scope
+from feedweir.frames import project
 from feedweir.operators.dependencies import replay_waves
 from feedweir.operators.payloads import FAILED, FAILED_MESSAGE
 from feedweir.operators.summaries import sync_summary
@@ -15,7 +16,6 @@ from feedweir.operators.sync import screen_fetches
 from feedweir.plans import DEFAULT_RUN_TIME
 from feedweir.sources.database import Database
 from feedweir.sources.http import Transport, fetch_payloads
-from feedweir.sources.scratch import materialize, scratch_scope
 from feedweir.sources.store import Change, OutputStore
 from feedweir.sources.tables import Inputs, Tables
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.operators import quality
-from feedweir.operators.history import record_sequences
+from feedweir.audits import quality
+from feedweir.audits.history import record_sequences
 from feedweir.operators.summaries import update_counts
 from feedweir.operators.updating import stage_feed, update_outcomes
 from feedweir.plans import DEFAULT_RUN_TIME

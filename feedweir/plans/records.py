@@ -6,24 +6,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.functions.expressions import project
+from feedweir.distributed.skew import by_batch
+from feedweir.frames import project
 from feedweir.operators import cleaning, strict, summaries, updating, validation
-from feedweir.operators.cleaning import FIELDS
-from feedweir.operators.skew import by_batch
 from feedweir.plans import DEFAULT_RUN_TIME
+from feedweir.schema import FIELDS, ROW_KEY
 from feedweir.sources.staging import control_totals, write_records
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs, Tables
 
-_ROW = ["batch_id", "pos"]
-
 
 def normalize_records(
     spark: SparkSession, inputs: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Each distinct feed row as a typed record, with text trimmed and defaults filled in."""
-    rows = Tables(spark, inputs).feed.dropDuplicates(_ROW)
-    return project(cleaning.normalize_records(rows, run_time), *_ROW, "id", *FIELDS)
+    rows = Tables(spark, inputs).feed.dropDuplicates(ROW_KEY)
+    return project(cleaning.normalize_records(rows, run_time), *ROW_KEY, "id", *FIELDS)
 
 
 def accepted_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -34,14 +32,14 @@ def accepted_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
         return validation.accepted_index(accepted, whole_batches)
 
     numbered = by_batch(Tables(spark, inputs).feed, accept)
-    return project(numbered, *_ROW, "id", "name", "accepted_index")
+    return project(numbered, *ROW_KEY, "id", "name", "accepted_index")
 
 
 def reject_report(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Every rejected feed row with all its reasons; ``quarantine`` also keeps its raw fields."""
     rejects = validation.feed_rejects(Tables(spark, inputs).feed)
     quarantine = OutputStore(spark, output).save("quarantine", rejects)
-    return project(quarantine, *_ROW, "reasons", "message")
+    return project(quarantine, *ROW_KEY, "reasons", "message")
 
 
 def stage_records(
@@ -49,7 +47,7 @@ def stage_records(
 ) -> DataFrame:
     """The accepted feed rows in the staging types, each with the field that does not fit, if any."""
     staged = updating.stage_feed(Tables(spark, inputs).feed, run_time)
-    return staged.selectExpr(*_ROW, "int(id) AS id", *FIELDS, "stage_error")
+    return staged.selectExpr(*ROW_KEY, "int(id) AS id", *FIELDS, "stage_error")
 
 
 def write_staging_table(
@@ -67,7 +65,7 @@ def update_outcomes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether each staged row of a passing feed batch is updated, or skipped as closed or missing."""
     tables = Tables(spark, inputs)
     staged = updating.feed_updates(tables.feed, DEFAULT_RUN_TIME, fields=())
-    return project(updating.update_outcomes(staged, tables.target), *_ROW, "id", "outcome")
+    return project(updating.update_outcomes(staged, tables.target), *ROW_KEY, "id", "outcome")
 
 
 def update_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -82,8 +80,8 @@ def coerce_records(
     spark: SparkSession, inputs: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Each distinct direct record as the strict update reads it."""
-    rows = Tables(spark, inputs).direct_records.dropDuplicates(_ROW)
-    return project(cleaning.coerce_records(rows, run_time), *_ROW, "id", *FIELDS)
+    rows = Tables(spark, inputs).direct_records.dropDuplicates(ROW_KEY)
+    return project(cleaning.coerce_records(rows, run_time), *ROW_KEY, "id", *FIELDS)
 
 
 def first_violation(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -93,5 +91,5 @@ def first_violation(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def check_rules(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every field rule that each direct record breaks, so a caller can fix them all at once."""
-    rows = Tables(spark, inputs).direct_records.dropDuplicates(_ROW)
-    return project(validation.check_rules(cleaning.coerce_records(rows)), *_ROW, "errors")
+    rows = Tables(spark, inputs).direct_records.dropDuplicates(ROW_KEY)
+    return project(validation.check_rules(cleaning.coerce_records(rows)), *ROW_KEY, "errors")

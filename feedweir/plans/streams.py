@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.functions.expressions import project, stack
+from feedweir.frames import project, stack
 from feedweir.plans import DEFAULT_RUN_TIME
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs, Tables

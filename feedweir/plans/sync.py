@@ -12,12 +12,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.functions.expressions import extend, stack
+from feedweir.catalog.contracts import preflight
+from feedweir.distributed.joins import lookup, without_batches
+from feedweir.distributed.scratch import scratch_scope
+from feedweir.frames import extend, stack
 from feedweir.functions.times import instant
 from feedweir.operators import updating
-from feedweir.operators.cleaning import FIELDS
-from feedweir.operators.contracts import preflight
-from feedweir.operators.joins import lookup, without_batches
 from feedweir.operators.payloads import FAILED, WAS_DELIVERED
 from feedweir.operators.sync import (
     Screened,
@@ -27,9 +27,9 @@ from feedweir.operators.sync import (
     screen_responses,
 )
 from feedweir.plans import DEFAULT_RUN_TIME
+from feedweir.schema import FIELDS
 from feedweir.session import side_by_side
 from feedweir.sources.landing import FILE_NAME, land_bodies, read_landing_folder
-from feedweir.sources.scratch import scratch_scope
 from feedweir.sources.store import Commit, OutputStore
 from feedweir.sources.tables import Inputs, Tables
 from feedweir.streaming.ledger import LedgeredSync

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, project
+from feedweir.frames import extend, project
 from feedweir.sources.store import Change, OutputStore
 from feedweir.sources.text_files import write_text_files
 

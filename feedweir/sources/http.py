@@ -15,11 +15,13 @@ from typing import Any, NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend
-from feedweir.operators.payloads import TIMEOUT_CODE
+from feedweir.frames import extend
 from feedweir.session import shuffle_partitions
 
+# How long a request may take, and the error code that is landed if it takes longer.
 TIMEOUT_SECONDS = 30
+TIMEOUT_CODE = "ECONNABORTED"
+
 REQUESTS_PER_TASK = 16
 CREDENTIAL_HEADERS = ("authorization", "proxy-authorization", "cookie", "x-api-key")
 

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.functions.expressions import extend, project, quoted, stack
-from feedweir.sources.filesystem import FileSystem
+from feedweir.filesystem import FileSystem
+from feedweir.frames import extend, project, stack
+from feedweir.functions.expressions import quoted
 from feedweir.sources.text_files import open_folder, write_text_files
 
 FILE_NAME = "concat(string(batch_id), '.json')"

@@ -2,40 +2,13 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import named, project
-from feedweir.operators.cleaning import MAX_NAME_LENGTH, MAX_STATUS_LENGTH, VALUE_TYPE
+from feedweir.frames import named, project
+from feedweir.schema import STAGING_COLUMNS
 from feedweir.sources.store import Change, OutputStore
 
 
-class StagingColumn(NamedTuple):
-    """A staging column: the record field it holds and its type in Spark and in the database."""
-
-    name: str
-    field: str
-    spark_type: str
-    database_type: str
-
-    @property
-    def declaration(self) -> str:
-        return f"[{self.name}] {self.database_type} NOT NULL"
-
-
-# The five columns that the database's update procedure expects, in order. None may be null.
-STAGING_COLUMNS = (
-    StagingColumn("Id", "id", "INT", "int"),
-    StagingColumn("Name", "name", f"VARCHAR({MAX_NAME_LENGTH})", f"nvarchar({MAX_NAME_LENGTH})"),
-    StagingColumn("Value", "value", VALUE_TYPE, VALUE_TYPE.lower()),
-    StagingColumn(
-        "Status", "status", f"VARCHAR({MAX_STATUS_LENGTH})", f"nvarchar({MAX_STATUS_LENGTH})"
-    ),
-    StagingColumn("UpdatedAt", "updated_at", "TIMESTAMP", "datetime2"),
-)
-
-
 def staging_rows(staged: DataFrame) -> DataFrame:
     """The staged rows of passing batches as ``batch_id`` and the five staging columns."""
     columns = {c.name: f"CAST({c.field} AS {c.spark_type})" for c in STAGING_COLUMNS}

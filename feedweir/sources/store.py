@@ -18,11 +18,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedweir.functions.expressions import extend, named
-from feedweir.operators.joins import lookup
+from feedweir.distributed.joins import lookup
+from feedweir.distributed.scratch import fresh_folder
+from feedweir.filesystem import FileSystem
+from feedweir.frames import extend, named
 from feedweir.session import side_by_side
-from feedweir.sources.filesystem import FileSystem
-from feedweir.sources.scratch import fresh_folder
 
 # A keyed table is rewritten as one part rather than grow beyond this many.
 MAX_KEYED_PARTS = 16

@@ -1,63 +1,20 @@
-"""The input tables and their declared schemas. Nothing is ever inferred."""
+"""Opening the input tables with their declared schemas. Nothing is ever inferred."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import cached_property
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.functions.expressions import quoted
+from feedweir.schema import SCHEMAS
 from feedweir.session import configure
 
-SCHEMAS = {
-    "batches": """
-        batch_id BIGINT, kind STRING, source_id BIGINT, requested_at TIMESTAMP,
-        contract_id BIGINT, url STRING, headers ARRAY<STRUCT<name: STRING, value: STRING>>""",
-    "responses": """
-        batch_id BIGINT, body STRING, error_code STRING, http_status INT, status_text STRING,
-        received_at TIMESTAMP""",
-    "feed": """
-        batch_id BIGINT, pos BIGINT, id STRING, name STRING, value STRING, status STRING,
-        last_modified STRING, received_at TIMESTAMP""",
-    "direct_records": """
-        batch_id BIGINT, pos BIGINT, id STRING, name STRING, value STRING, status STRING,
-        updated_at TIMESTAMP""",
-    "target_records": """
-        id BIGINT, name STRING, value DECIMAL(10,2), status STRING, updated_at TIMESTAMP,
-        is_open BOOLEAN""",
-    "db_contracts": """
-        contract_id BIGINT, db_id BIGINT, type_name STRING, proc_name STRING, param_name STRING""",
-    "cat_schemas": "db_id BIGINT, schema_id BIGINT, name STRING",
-    "cat_table_types": """
-        db_id BIGINT, type_table_object_id BIGINT, schema_id BIGINT, name STRING,
-        is_user_defined BOOLEAN, user_type_id BIGINT""",
-    "cat_types": "db_id BIGINT, user_type_id BIGINT, name STRING",
-    "cat_columns": """
-        db_id BIGINT, object_id BIGINT, column_id BIGINT, name STRING, user_type_id BIGINT,
-        max_length INT, precision INT, scale INT, is_nullable BOOLEAN""",
-    "cat_procedures": "db_id BIGINT, object_id BIGINT, name STRING, schema_id BIGINT",
-    "cat_parameters": """
-        db_id BIGINT, object_id BIGINT, name STRING, user_type_id BIGINT, max_length INT,
-        is_readonly BOOLEAN""",
-}
-
 # A folder that holds `<table>.parquet` for each table, or the location of each table by name.
 Inputs = str | Mapping[str, str]
 
 
-class Catalog(Protocol):
-    """Snapshots of six system views. Every id means something only within its ``db_id``."""
-
-    schemas: DataFrame
-    table_types: DataFrame
-    types: DataFrame
-    columns: DataFrame
-    procedures: DataFrame
-    parameters: DataFrame
-
-
 def _table(name: str) -> cached_property[DataFrame]:
     return cached_property(lambda tables: tables.read(name))
 

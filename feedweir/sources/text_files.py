@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from feedweir.sources.filesystem import FileSystem
+from feedweir.filesystem import FileSystem
 
 
 def write_text_files(pieces: DataFrame, folder: str) -> None:

@@ -7,21 +7,21 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.functions.expressions import named, project, stack
-from feedweir.operators.cleaning import FIELDS, identified_rows, normalize_records, stage_records
-from feedweir.operators.joins import lookup
-from feedweir.operators.quality import batch_sizes, record_bursts
+from feedweir.audits.bursts import record_bursts
+from feedweir.audits.landings import batch_sizes
+from feedweir.distributed.joins import lookup
+from feedweir.distributed.scratch import materialize
+from feedweir.frames import named, project, stack
+from feedweir.operators.cleaning import identified_rows, normalize_records, stage_records
 from feedweir.operators.updating import update_outcomes
-from feedweir.operators.validation import IS_VALID, LENIENT_RULES, RAW_FIELDS, check_rules
-from feedweir.sources.scratch import materialize
+from feedweir.operators.validation import IS_VALID, LENIENT_RULES, check_rules
+from feedweir.schema import FIELDS, RAW_FIELDS, ROW_KEY
 from feedweir.sources.store import Change, OutputStore
 from feedweir.streaming.running import start, stored_near
 
 BURST_GAP = timedelta(hours=1)
 BURST_BATCHES = 3
 
-_ROW = ["batch_id", "pos"]
-
 
 def route_rows(
     feed: DataFrame, store: OutputStore, run_time: datetime, every: str | None = None
@@ -33,12 +33,12 @@ def route_rows(
     """
 
     def store_increment(increment: DataFrame) -> None:
-        fresh = increment.dropDuplicates(_ROW)
+        fresh = increment.dropDuplicates(ROW_KEY)
         if store.locations("clean"):
             routes = (stored_near(store, t, increment, "received_at") for t in ("clean", "quarantine"))
-            fresh = fresh.join(stack(*routes).select(_ROW), _ROW, "anti")
+            fresh = fresh.join(stack(*routes).select(*ROW_KEY), list(ROW_KEY), "anti")
         checked = materialize(check_rules(normalize_records(fresh, run_time), LENIENT_RULES))
-        place = (*_ROW, "received_at", "id")
+        place = (*ROW_KEY, "received_at", "id")
         clean = project(checked.where("size(errors) = 0"), *place, *FIELDS)
         bad = project(checked.where("size(errors) > 0"), *place, *RAW_FIELDS, reasons="errors")
         store.publish({"clean": Change(clean, append=True), "quarantine": Change(bad, append=True)})
@@ -62,7 +62,7 @@ def track_progress(
     def store_increment(increment: DataFrame) -> None:
         claims = project(
             stage_records(normalize_records(increment, run_time)),
-            *(*_ROW, "received_at"),
+            *(*ROW_KEY, "received_at"),
             id=f"IF({IS_VALID}, id, NULL)",
             unfit="stage_error IS NOT NULL",
         )
@@ -89,7 +89,7 @@ def spot_bursts(
     """
 
     def store_increment(increment: DataFrame) -> None:
-        seen = materialize(identified_rows(increment, *_ROW, "received_at"))
+        seen = materialize(identified_rows(increment, *ROW_KEY, "received_at"))
         bursts = record_bursts(_with_history(store, "sightings", seen, "id"), gap, min_batches)
         store.publish(
             {"sightings": Change(seen, append=True), "bursts": Change(bursts, keys=["id"])}

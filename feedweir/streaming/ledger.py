@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.functions.expressions import extend, stack
-from feedweir.operators.joins import lookup
+from feedweir.distributed.joins import lookup
+from feedweir.frames import extend, stack
 from feedweir.operators.sync import Screened
 from feedweir.operators.updating import latest_updates, update_open_records
 from feedweir.sources.store import Change, OutputStore

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.functions.expressions import extend, first_that_applies, named, project, stack
+from feedweir.frames import extend, named, project, stack
+from feedweir.functions.expressions import first_that_applies
 from feedweir.functions.times import seconds_between, utc_hour
 from feedweir.operators.payloads import FAILED, TIMED_OUT, UPSTREAM_ERROR, classify_responses
 from feedweir.operators.sync import screen_responses

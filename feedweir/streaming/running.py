@@ -8,13 +8,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.functions.expressions import extend
-from feedweir.operators.sequences import even_cuts, range_number
+from feedweir.distributed.scratch import scratch_scope
+from feedweir.distributed.sequences import even_cuts, range_number
+from feedweir.filesystem import FileSystem
+from feedweir.frames import extend
+from feedweir.schema import SCHEMAS
 from feedweir.session import configure
-from feedweir.sources.filesystem import FileSystem
-from feedweir.sources.scratch import scratch_scope
 from feedweir.sources.store import OutputStore
-from feedweir.sources.tables import SCHEMAS
 
 DEFAULT_INCREMENTS = 3
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from feedweir.operators import skew
+from feedweir.distributed import skew
 from feedweir.session import build_session
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedweir.plans.sql import statement
-from feedweir.sources.tables import SCHEMAS
+from feedweir.schema import SCHEMAS
 
 RUN_TIME = datetime(2025, 1, 1)
 

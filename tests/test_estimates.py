@@ -7,7 +7,7 @@ from math import ceil, floor
 
 import pytest
 
-from feedweir.operators.estimates import sample_rejects, screen_feed_ids
+from feedweir.audits.estimates import sample_rejects, screen_feed_ids
 from feedweir.plans import estimates
 from feedweir.plans.sql import statement
 from feedweir.sources.store import OutputStore

@@ -8,8 +8,8 @@ from random import Random
 
 import pytest
 
-from feedweir.operators import families
-from feedweir.operators.graphs import chain_lengths, connected_components
+from feedweir.catalog import families
+from feedweir.distributed.graphs import chain_lengths, connected_components
 from feedweir.plans import replays
 from feedweir.plans.sql import statement
 from tests.odd_inputs import odd_tables

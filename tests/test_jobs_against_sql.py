@@ -9,7 +9,7 @@ from importlib.resources import files
 import pytest
 
 from feedweir.cli import JOBS
-from feedweir.operators import skew
+from feedweir.distributed import skew
 from tests.odd_inputs import odd_tables
 from tests.support import assert_same, expected, write_tables
 

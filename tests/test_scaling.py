@@ -9,9 +9,9 @@ from random import Random
 import pytest
 
 from feedweir.cli import JOBS
-from feedweir.operators.joins import lookup
-from feedweir.operators.sequences import Sequences, following, previous, running_total, sum_before
-from feedweir.operators.skew import hot_keys, probe
+from feedweir.distributed.joins import lookup
+from feedweir.distributed.sequences import Sequences, following, previous, running_total, sum_before
+from feedweir.distributed.skew import hot_keys, probe
 from feedweir.operators.updating import stage_feed
 from tests.support import RUN_TIME, frame, rows
 

@@ -10,8 +10,8 @@ from urllib.parse import urlparse
 
 import pytest
 
+from feedweir.distributed.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_root
 from feedweir.sources import store as store_module
-from feedweir.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_root
 from feedweir.sources.staging import write_records
 from feedweir.sources.store import Change, OutputStore
 from tests.support import frame, rows

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedweir.functions.expressions import extend, stack
+from feedweir.frames import extend, stack
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Tables
 from feedweir.streaming import feed, responses
