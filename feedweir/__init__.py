@@ -4,6 +4,11 @@ import sys
 
 from pyspark import cloudpickle
 
+from feedweir.operators.sync import SyncResult, sync_records
+from feedweir.session import build_session
+from feedweir.sources.store import OutputStore
+
+__all__ = ["OutputStore", "SyncResult", "build_session", "sync_records"]
 __version__ = "0.1.0"
 
 # The few functions that run in Python workers travel with their tasks, so executors need no copy

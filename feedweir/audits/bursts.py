@@ -12,7 +12,7 @@ from feedweir.functions.times import micros_between
 
 
 def record_bursts(rows: DataFrame, gap: timedelta, min_batches: int) -> DataFrame:
-    """Stretches in which one id arrives from ``min_batches`` batches, never more than ``gap`` apart.
+    """Stretches in which one id arrives from ``min_batches`` batches, at most ``gap`` apart.
 
     Rows in the same ``gap``-long slot of the clock always share a burst. Slots are therefore
     aggregated first, and the window sees one row per slot however often an id is sent.

@@ -102,7 +102,7 @@ def status_transitions(replaced: DataFrame) -> DataFrame:
 
 
 def value_reconciliation(replaced: DataFrame, target: DataFrame) -> DataFrame:
-    """Per batch, the value it wrote, the value it replaced and the ``open_total`` it left behind."""
+    """Per batch, the value it wrote, the value it replaced and the ``open_total`` after it."""
     flows = named(
         updated="count(*)",
         value_in=f"sum(CAST(value AS {TOTAL_TYPE}))",
@@ -137,7 +137,7 @@ def preview_changes(updates: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def skipped_backlog(updates: DataFrame, target: DataFrame) -> DataFrame:
-    """Each closed or unknown id that was sent: how often, by which batches, and its last content."""
+    """Each closed or unknown id: how often it was sent, by which batches, and its last content."""
     sent = updates.groupBy("id").agg(
         *named(
             times_sent="count(*)",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from feedweir.distributed.sequences import Sequences, previous
 from feedweir.frames import extend, named, project, stack
+from feedweir.functions.bitmaps import bit_of, holds, word_of
 from feedweir.functions.expressions import first_that_applies
 
 
@@ -18,7 +19,7 @@ def landed_positions(rows: DataFrame) -> DataFrame:
     distinct would. ``landed`` counts the word's rows with their repeats.
     """
     return (
-        project(rows, "batch_id", word="shiftright(pos, 6)", bit="shiftleft(1L, int(pos & 63))")
+        project(rows, "batch_id", word=word_of("pos"), bit=bit_of("pos"))
         .groupBy("batch_id", "word")
         .agg(*named(bits="bit_or(bit)", landed="count(*)"))
     )
@@ -31,26 +32,29 @@ def batch_sizes(rows: DataFrame) -> DataFrame:
 
 
 def position_gaps(feed: DataFrame) -> DataFrame:
-    """Each run of positions that never landed, between 0 and a batch's highest position."""
+    """Each run of positions that never landed, between 0 and a batch's highest position.
+
+    Each word reports the run that ends at its lowest position and the runs that lie inside it.
+    """
     expected = feed.where("pos >= 0")
     words = extend(
         landed_positions(expected),
         lowest="64 * word + instr(reverse(bin(bits)), '1') - 1",
         highest="64 * word + (length(bin(bits)) - 1)",
     )
-    batches = Sequences(project(expected, "batch_id", word="shiftright(pos, 6)"), "batch_id", "word")
+    batches = Sequences(project(expected, "batch_id", word=word_of("pos")), "batch_id", "word")
     words = batches.scan(words, landed_before=previous("highest"))
 
-    def missing_beside_landed(step: int) -> str:
+    def missing_beside(neighbour: str) -> str:
         return f"""IF(bit_count(bits) > highest - lowest, array(),
-            filter(sequence(lowest + 1, highest - 1), p ->
-                getbit(bits, int(p & 63)) < getbit(bits, int((p + {step}) & 63))))"""
+            filter(sequence(lowest + 1, highest - 1),
+                   p -> NOT {holds("bits", "p")} AND {holds("bits", neighbour)}))"""
 
     runs = project(
         words,
         "batch_id",
-        first_missing=f"array_prepend({missing_beside_landed(-1)}, coalesce(landed_before + 1, 0))",
-        last_missing=f"array_prepend({missing_beside_landed(1)}, lowest - 1)",
+        first_missing=f"array_prepend({missing_beside('p - 1')}, coalesce(landed_before + 1, 0))",
+        last_missing=f"array_prepend({missing_beside('p + 1')}, lowest - 1)",
     ).selectExpr("batch_id", "inline(arrays_zip(first_missing, last_missing))")
     return extend(runs, missing="last_missing - first_missing + 1").where("missing > 0")
 

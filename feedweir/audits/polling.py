@@ -9,7 +9,7 @@ from feedweir.distributed.scratch import materialize
 from feedweir.distributed.sequences import Sequences, following, previous, sum_before
 from feedweir.frames import extend, named, project
 from feedweir.functions.expressions import first_that_applies, struct_of
-from feedweir.functions.json_values import json_type
+from feedweir.functions.json_values import array_elements, json_type
 from feedweir.operators.cleaning import normalize_records
 from feedweir.operators.payloads import (
     RECORD_KEYS,
@@ -18,12 +18,12 @@ from feedweir.operators.payloads import (
     response_verdicts,
     unpack_responses,
 )
-from feedweir.operators.validation import valid_records
+from feedweir.operators.validation import first_per_id, valid_records
 from feedweir.schema import CONTENT
 
 
 def fetch_results(fetches: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add each fetch's ``failure_status`` and whether it ``succeeded``. No response is a failure."""
+    """Add each fetch's ``failure_status`` and whether it ``succeeded``. Unanswered ones fail."""
     results = fetches.join(response_verdicts(responses), "batch_id", "left")
     return extend(results, succeeded="elements IS NOT NULL")
 
@@ -105,14 +105,15 @@ def unchanged_payloads(batches: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def payload_deltas(batches: DataFrame, responses: DataFrame) -> DataFrame:
-    """The ids each usable response ``added``, ``removed`` or ``changed`` since its url's last one."""
+    """The ids each usable response ``added``, ``removed`` or ``changed`` since its url's last."""
     polls = batches.where("url IS NOT NULL").select("batch_id", "url")
     unpacked = materialize(unpack_responses(responses.dropDuplicates(["batch_id"])))
     usable = unpacked.where("failure_status IS NULL AND coalesce(pos, 0) = 0").select("batch_id")
     neighbours = Sequences(polls, "url", "batch_id").scan(
         polls.join(usable, "batch_id"), earlier=previous("batch_id"), later=following("batch_id")
     )
-    records = valid_records(normalize_records(unpacked.repartition("batch_id")), *CONTENT)
+    valid = valid_records(normalize_records(unpacked), *CONTENT)
+    records = first_per_id(valid.repartition("batch_id"))
     # A record is the new side of its own response's comparison and the old side of the next one's.
     content = struct_of(CONTENT)
     sides = lookup(records, neighbours.drop("url"), "batch_id").selectExpr(
@@ -141,10 +142,11 @@ def schema_drift(batches: DataFrame, responses: DataFrame) -> DataFrame:
     Bodies are counted where they lie, repeats included; dividing by the number of deliveries then
     undoes the repeats without a shuffle of the bodies.
     """
+    objects = array_elements("document", "MAP<STRING, VARIANT>")
     members = (
         parse_bodies(responses)
-        .selectExpr("batch_id", "explode(items) AS item")
-        .selectExpr("batch_id", "explode(try_cast(item AS MAP<STRING, VARIANT>)) AS (field, member)")
+        .selectExpr("batch_id", f"explode({objects}) AS members")
+        .selectExpr("batch_id", "explode(members) AS (field, member)")
     )
     counted = project(members, "batch_id", "field", json_type=json_type("member"))
     deliveries = responses.groupBy("batch_id").agg(*named(deliveries="count(*)"))

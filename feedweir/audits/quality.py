@@ -8,7 +8,7 @@ from feedweir.distributed.sequences import Sequences, following
 from feedweir.distributed.skew import by_batch
 from feedweir.frames import extend, extend_once, named, project, stack
 from feedweir.functions.times import seconds_between, utc_day
-from feedweir.operators.cleaning import coerce_records, normalize_records
+from feedweir.operators.cleaning import coerce_records, identify_records, normalize_records
 from feedweir.operators.strict import IS_SOUND
 from feedweir.operators.updating import update_outcomes
 from feedweir.operators.validation import (
@@ -18,7 +18,7 @@ from feedweir.operators.validation import (
     valid_records,
     with_accepted_row,
 )
-from feedweir.schema import CONTENT, FIELDS
+from feedweir.schema import CONTENT, FIELDS, ROW_KEY
 
 
 def source_days(batches: DataFrame) -> DataFrame:
@@ -27,21 +27,24 @@ def source_days(batches: DataFrame) -> DataFrame:
 
 
 def reject_reasons(feed: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per source, day and reason: rows ``rejected``, ``batches_hit`` and the ``share`` of all rows."""
-    rules = (*LENIENT_RULES, DUPLICATE)
+    """Per source, day and reason: rows ``rejected``, ``batches_hit`` and the ``share`` of rows."""
+    codes = [rule.code for rule in (*LENIENT_RULES, DUPLICATE)]
+
+    def check(raw: DataFrame) -> DataFrame:
+        broken = {rule.code: rule.broken for rule in LENIENT_RULES}
+        return project(identify_records(raw), *ROW_KEY, "id", is_valid=IS_VALID, **broken)
 
     def count_faults(rows: DataFrame, whole_batches: bool) -> DataFrame:
-        records = project(normalize_records(rows), "batch_id", "pos", "id", "name")
-        faults = {rule.code: f"count_if({rule.broken})" for rule in rules}
-        paired = with_accepted_row(records, whole_batches=whole_batches)
-        return paired.groupBy("batch_id").agg(*named(fetched="count(*)", **faults))
+        paired = with_accepted_row(rows, whole_batches=whole_batches)
+        counts = named(fetched="count(*)", **{code: f"count_if({code})" for code in codes})
+        return extend(paired, **{DUPLICATE.code: DUPLICATE.broken}).groupBy("batch_id").agg(*counts)
 
     tallies = ", ".join(
         f"struct('{code}' AS reason, sum({code}) AS rejected, count_if({code} > 0) AS batches_hit)"
-        for code, *_ in rules
+        for code in codes
     )
     per_day = (
-        by_batch(feed, count_faults)
+        by_batch(feed, count_faults, prepare=check)
         .join(source_days(batches), "batch_id")
         .groupBy("source_id", "day")
         .agg(*named(fetched="sum(fetched)", tallies=f"array({tallies})"))
@@ -56,7 +59,11 @@ def silent_defaults(feed: DataFrame, batches: DataFrame, target: DataFrame) -> D
     ``values_at_risk`` counts default zeros that would replace an open record's real value.
     """
     defaults = ("value_defaulted", "status_defaulted", "time_defaulted")
-    accepted = by_batch(feed, lambda rows, _: valid_records(normalize_records(rows), *defaults))
+    accepted = (
+        valid_records(normalize_records(feed), *defaults)
+        .groupBy("batch_id", "id")
+        .agg(*named(**{name: f"min_by({name}, pos)" for name in defaults}))
+    )
     counts = {
         "accepted": "count(*)",
         **{name: f"count_if({name})" for name in defaults},
@@ -75,9 +82,11 @@ def duplicate_conflicts(feed: DataFrame) -> DataFrame:
     on either side is never newer.
     """
 
-    def valid_duplicates(rows: DataFrame, whole_batches: bool) -> DataFrame:
-        valid = project(normalize_records(rows).where(IS_VALID), "batch_id", "pos", "id", *FIELDS)
-        return with_accepted_row(valid, FIELDS, whole_batches).where(DUPLICATE.broken)
+    def valid(raw: DataFrame) -> DataFrame:
+        return extend(valid_records(normalize_records(raw), *FIELDS), is_valid="true")
+
+    def duplicates(rows: DataFrame, whole_batches: bool) -> DataFrame:
+        return with_accepted_row(rows, FIELDS, whole_batches).where(DUPLICATE.broken)
 
     differs = " OR ".join(f"{field} <> accepted_{field}" for field in CONTENT)
     counts = named(
@@ -85,13 +94,13 @@ def duplicate_conflicts(feed: DataFrame) -> DataFrame:
         differing=f"count_if({differs})",
         newer=f"count_if(({differs}) AND updated_at > accepted_updated_at)",
     )
-    dropped = by_batch(feed, valid_duplicates)
+    dropped = by_batch(feed, duplicates, prepare=valid)
     return dropped.groupBy("batch_id", "id", "accepted_pos").agg(*counts).where("differing > 0")
 
 
 def reject_recovery(feed: DataFrame, ids: Sequences) -> DataFrame:
     """For each id a batch lost to validation, the next batch that delivered it, and the wait."""
-    records = normalize_records(feed).where("id IS NOT NULL")
+    records = identify_records(feed).where("id IS NOT NULL")
     # An id is lost only if all its rows are invalid, so only those need to be told apart.
     invalid = records.where(f"NOT ({IS_VALID})").select("id", "batch_id", "pos", "received_at")
     valid = project(records.where(IS_VALID), "id", "batch_id", "received_at", valid_pos="pos")
@@ -163,7 +172,7 @@ def scorecard(calls: DataFrame, sizes: DataFrame, counts: DataFrame) -> DataFram
             level="CASE grouping_id() WHEN 0 THEN 'day' WHEN 1 THEN 'source' ELSE 'all' END",
             calls="count(batch_id)",
             failed="count_if(unfit > 0)",
-            **{name: f"coalesce(sum(IF(unfit > 0, 0, {count})), 0)" for name, count in rows.items()},
+            **{name: f"coalesce(sum(IF(unfit > 0, 0, {n})), 0)" for name, n in rows.items()},
         )
     )
     return project(

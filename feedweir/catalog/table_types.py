@@ -48,11 +48,12 @@ def type_columns(catalog: Catalog) -> DataFrame:
         WHEN max_length = {_UNLIMITED} THEN 'MAX'
         ELSE string(max_length DIV IF(data_type IN {_SIZED_IN_BYTE_PAIRS}, 2, 1))
     END"""
+    suffix = f"coalesce('(' || {size} || ')', '')"
+    nullability = "IF(is_nullable, ' NULL', ' NOT NULL')"
     return project(
         lookup(typed, schemas, ["db_id", "schema_id"]),
         *(*TYPE_KEY, "column_id", "schema_name", "type_name", "column_name"),
-        declaration=f"""concat('[', column_name, '] ', data_type, coalesce('(' || {size} || ')', ''),
-                               IF(is_nullable, ' NULL', ' NOT NULL'))""",
+        declaration=f"concat('[', column_name, '] ', data_type, {suffix}, {nullability})",
     )
 
 

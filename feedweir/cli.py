@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.plans import (
     browsing,
@@ -26,6 +26,7 @@ from feedweir.schema import SCHEMAS
 from feedweir.session import build_session
 from feedweir.sources import http
 from feedweir.sources.store import OutputStore
+from feedweir.sources.tables import Inputs
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -57,40 +58,56 @@ _READERS: dict[str, Callable[[str], object]] = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show its result. A report is stored under its name if there is an output."""
-    arguments = vars(_parser().parse_args(argv))
-    name, folder, output = arguments.pop("job"), arguments.pop("inputs"), arguments.pop("output")
-    inputs = {table: f"{folder}/{table}.parquet" for table in SCHEMAS} | dict(arguments.pop("table"))
+    options = vars(_parser().parse_args(argv))
+    name, output = options.pop("job"), options.pop("output")
     job, spark = JOBS[name], build_session()
+    inputs = _inputs(spark, options.pop("inputs"), options.pop("table"), options.pop("target_from"))
     if "output" in inspect.signature(job).parameters:
-        result = job(spark, inputs, output=output, **arguments)
+        result = job(spark, inputs, output=output, **options)
     else:
-        result = job(spark, inputs, **arguments)
+        result = job(spark, inputs, **options)
         result = OutputStore(spark, output).save(name, result) if output else result
     result.show(truncate=60)
 
 
+def _inputs(
+    spark: SparkSession, folder: str, elsewhere: Sequence[tuple[str, str]], target_from: str | None
+) -> Inputs:
+    inputs = {table: f"{folder}/{table}.parquet" for table in SCHEMAS} | dict(elsewhere)
+    if target_from:
+        return inputs | {"target_records": OutputStore(spark, target_from).read("target")}
+    return inputs
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedweir", description="Sync and audit record feeds.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--inputs", required=True, help="folder with <table>.parquet")
-        command.add_argument(
-            "--table",
-            action="append",
-            default=[],
-            type=_table_location,
-            metavar="NAME=PATH",
-            help="read one table from elsewhere",
-        )
-        command.add_argument("--output", required="output" in parameters, help="folder to publish in")
+        _add_locations(command, writes="output" in parameters)
         for parameter in parameters.values():
             if parameter.name not in ("spark", "inputs", "output"):
                 _add_option(command, parameter)
     return parser
 
 
+def _add_locations(command: argparse.ArgumentParser, writes: bool) -> None:
+    command.add_argument("--inputs", required=True, metavar="FOLDER", help="holds <table>.parquet")
+    command.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        type=_table_location,
+        metavar="NAME=PATH",
+        help="read one table from elsewhere",
+    )
+    command.add_argument(
+        "--target-from", metavar="FOLDER", help="start from the target an earlier run published"
+    )
+    command.add_argument("--output", required=writes, metavar="FOLDER", help="where to publish")
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "transport":
         command.add_argument(

@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             edges = extend(moved, **{end: "merged_into"}).drop("merged_into")
     labels = edges.coalesce(1).mapInPandas(_label_remainder, "node BIGINT, component BIGINT")
     for merged in reversed(merges):
-        onward = lookup(merged, labels.withColumnRenamed("node", "merged_into"), "merged_into", "left")
+        onward = lookup(merged, labels.toDF("merged_into", "component"), "merged_into", "left")
         labels = materialize(project(onward, "node", component="coalesce(component, merged_into)"))
     return labels
 
@@ -51,15 +51,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 def chain_lengths(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each ``node`` that an edge leads to, the nodes on the longest chain to it, as ``length``.
 
-    Edges lead from an ``earlier`` to a ``later``, higher-numbered node. Nodes are cut into blocks of
-    consecutive numbers, and one sweep settles the chains inside a block. Each further pass brings in
-    the chains that arrive from other blocks and also prefixes each known chain with the best chain
-    to its own origin, so a chain through many blocks doubles in length per pass.
+    Edges lead from an ``earlier`` to a ``later``, higher-numbered node. Nodes are cut into blocks
+    of consecutive numbers, and one sweep settles the chains inside a block. Each further pass
+    brings in the chains that arrive from other blocks and also prefixes each known chain with the
+    best chain to its own origin, so a chain through many blocks doubles in length per pass.
     """
     edges = materialize(edges.select("earlier", "later").distinct())
     blocks = ceil(edges.count() / edges_per_task)
     cuts = even_cuts(edges, "later", blocks)
-    block_of = {end: range_number(end, cuts, blocks + 1) for end in ("earlier", "later", "node")}
+    block_of = {end: range_number(end, cuts) for end in ("earlier", "later", "node")}
     placed = extend(edges, block=block_of["later"])
     inner = placed.where(f"block = {block_of['earlier']}")
     crossing = placed.where(f"block <> {block_of['earlier']}")
@@ -82,12 +82,14 @@ def chain_lengths(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Dat
             project(crossing, node="earlier", end="later", steps="1L"),
             project(chains, node="origin", end="node", steps="length - 1"),
         )
-        extended = project(lookup(links, chains, "node"), "origin", node="end", length="length + steps")
+        joined = lookup(links, chains, "node")
+        extended = project(joined, "origin", node="end", length="length + steps")
         chains = sweep(_longest(stack(chains, extended)))
     return chains.select("node", "length")
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node with the one it is ``merged_into``: the first among itself and its neighbours."""
     ends = edges.selectExpr(
         "explode(array(a, b)) AS node",
         f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS first",
@@ -96,6 +98,7 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_remainder(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hook each root onto a lower one and shorten the paths, until no edge joins two roots."""
     ends = np.concatenate([np.empty((0, 2), np.int64), *(chunk.to_numpy() for chunk in chunks)])
     nodes, places = np.unique(ends, return_inverse=True)
     pairs, root = places.reshape(-1, 2), np.arange(len(nodes))
@@ -114,7 +117,8 @@ def _longest(chains: DataFrame) -> DataFrame:
 
 
 def _sweep_block(edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    best = {n: (size, origin) for n, size, origin in known[["node", "length", "origin"]].values.tolist()}
+    """Extend the ``known`` chains of one block along its edges, in node order."""
+    best = {chain.node: (chain.length, chain.origin) for chain in known.itertuples()}
     for earlier, later in edges.sort_values("later")[["earlier", "later"]].values.tolist():
         length, origin = best.get(earlier, (1, earlier))
         if later not in best or best[later][0] <= length:

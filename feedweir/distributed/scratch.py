@@ -15,6 +15,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.filesystem import FileSystem
+from feedweir.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _local_root()
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.distributed.scratch import materialize
-from feedweir.distributed.skew import hot_keys, probe
+from feedweir.distributed.skew import distribution, probe
 from feedweir.frames import extend, named, project
 from feedweir.session import shuffle_partitions
 
@@ -101,7 +101,7 @@ class Sequences:
         key, order = self._key, self._order
         ranged = extend(
             rows.join(F.broadcast(self._cuts), key, "left"),
-            _range=f"IF(_cuts IS NULL, -1, {range_number(order, '_cuts', _MAX_RANGES)})",
+            _range=f"IF(_cuts IS NULL, -1, {_bisect(order, '_cuts', _MAX_RANGES)})",
         )
         ranged = materialize(ranged.drop("_cuts"))
         carries = {f"_carried_{name}": scan for name, scan in scans.items()}
@@ -129,7 +129,7 @@ def running_total(
     ``rows`` is read three times, so it should be a stored table.
     """
     count = _range_count(rows)
-    ranged = extend(rows, _range=range_number(order, even_cuts(rows, order, count), count))
+    ranged = extend(rows, _range=range_number(order, even_cuts(rows, order, count)))
     sums = ranged.groupBy("_range").agg(*named(total=f"sum({value})"))
     totals = dict(sums.collect())
     offsets = [0, *accumulate(totals.get(number, 0) for number in range(count))]
@@ -139,17 +139,20 @@ def running_total(
     return extend(ranged, **{name: f"{offset} + {within}"}).drop("_range"), offsets[-1]
 
 
-def even_cuts(rows: DataFrame, order: str, count: int) -> str:
-    """An array literal of the values that cut the integer ``order`` into ``count`` even ranges."""
-    cuts: Sequence[int] = ()
-    if count > 1:
-        cuts = rows.selectExpr(_quantiles(order, count)).first()[0] or ()
-    return f"CAST(array({', '.join(map(str, cuts))}) AS ARRAY<BIGINT>)"
+def even_cuts(rows: DataFrame, order: str, count: int) -> list[int]:
+    """The values that cut the integer ``order`` into ``count`` even ranges; none without rows."""
+    if count <= 1:
+        return []
+    return rows.selectExpr(_quantiles(order, count)).first()[0] or []
 
 
-def range_number(value: str, cuts: str, count: int) -> str:
-    """How many of the fewer than ``count`` ascending ``cuts`` lie below ``value``, by bisection."""
-    steps = ", ".join(str(2**power) for power in reversed(range(count.bit_length())))
+def range_number(value: str, cuts: Sequence[int]) -> str:
+    """How many of the ascending ``cuts`` lie below ``value``."""
+    return _bisect(value, f"CAST(array({', '.join(map(str, cuts))}) AS ARRAY<BIGINT>)", len(cuts))
+
+
+def _bisect(value: str, cuts: str, max_cuts: int) -> str:
+    steps = ", ".join(str(2**power) for power in reversed(range(max(1, max_cuts.bit_length()))))
     return f"""aggregate(array({steps}), 0, (passed, step) ->
         IF(get({cuts}, passed + step - 1) < {value}, passed + step, passed))"""
 
@@ -165,7 +168,7 @@ def _quantiles(order: str, count: int) -> str:
 
 def _hot_key_cuts(probes: DataFrame, key: str, order: str) -> DataFrame | None:
     """One row per hot key with the ``_cuts`` that even out its rows, or None if no key is hot."""
-    hot = hot_keys(probes, key)
+    hot = distribution(probes, key).hot
     if not hot:
         return None
     return (

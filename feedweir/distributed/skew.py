@@ -7,49 +7,77 @@ the result is the same.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from feedweir.frames import stack
-from feedweir.session import shuffle_partitions
+from feedweir.frames import named, stack
+from feedweir.session import cores, shuffle_partitions
 
 # A key is hot if it has this many rows and at least half of one task's share of all rows.
 HOT_KEY_ROWS = 50_000
 
-# Keys beyond the largest thousand hold under 0.1% of the rows each.
+# Keys beyond the largest thousand hold under 0.1% of the rows each, and take the ordinary path.
 MAX_HOT_KEYS = 1_000
 
+# Files are not split much finer than this, so a smaller share per core leaves cores without one.
+MIN_ROWS_PER_READER = 100_000
+
 # How many rows of a barely hot key its estimated size rests on.
 _PROBES_PER_HOT_KEY = 250
 
 
+class Distribution(NamedTuple):
+    """About how many ``rows`` a table has, and which values of a key are ``hot``."""
+
+    rows: int
+    hot: list
+
+
 def probe(rows: DataFrame) -> DataFrame:
     """Just enough of ``rows`` to tell which keys are hot and how their rows are distributed."""
     return rows.sample(_probed_share(), seed=0)
 
 
-def hot_keys(probes: DataFrame, key: str) -> list:
-    """The hot values of ``key``, judging by the result of :func:`probe`."""
-    largest = f"approx_top_k({key}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
-    large = f"filter({largest}, it -> it.count >= {HOT_KEY_ROWS * _probed_share()})"
-    total, found = probes.selectExpr("count(*)", large).first()
+def distribution(probes: DataFrame, key: str) -> Distribution:
+    """The distribution of a table by ``key``, judging by the result of :func:`probe`."""
+    sizes = probes.rollup(key).agg(*named(rows=f"bigint(count(*) / {_probed_share()}D)"))
+    large = sizes.where(f"rows >= {HOT_KEY_ROWS}").orderBy("rows", ascending=False)
+    # The rollup's own row, which counts all keys, comes first.
+    largest = large.limit(1 + MAX_HOT_KEYS).collect()
+    total = largest[0].rows if largest else 0
     floor = total / (2 * shuffle_partitions(probes.sparkSession))
-    return [value for value, count in found if value is not None and count >= floor]
+    hot = [value for value, rows in largest if value is not None and rows >= floor]
+    return Distribution(total, hot)
 
 
-def by_batch(rows: DataFrame, step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+def by_batch(
+    rows: DataFrame,
+    step: Callable[[DataFrame, bool], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Apply ``step(rows, whole_batches)``, which judges each batch by itself, to all batches.
 
-    Ordinary batches are shuffled once, each to one task, and ``whole_batches`` is true: whatever the
-    step groups, numbers or joins within a batch then needs no further shuffle. Batches too large for
-    that go through the step separately, with ``whole_batches`` false, and it has to spread them.
+    Ordinary batches are shuffled once, each to one task, and ``whole_batches`` is true: whatever
+    the step groups, numbers or joins within a batch then needs no further shuffle. Batches too
+    large for that go through the step separately, with ``whole_batches`` false, and it has to
+    spread them. ``rows`` is probed right away to find those.
+
+    ``prepare`` is row-by-row work that precedes the step, such as parsing. It runs before the
+    shuffle, so that only its result travels, unless the input is too small for all cores to read.
     """
-    huge = ", ".join(map(str, hot_keys(probe(rows), "batch_id")))
-    if not huge:
-        return step(rows.repartition("batch_id"), True)
+    found = distribution(probe(rows), "batch_id")
+
+    def gather(ordinary: DataFrame) -> DataFrame:
+        if found.rows < MIN_ROWS_PER_READER * cores(rows.sparkSession):
+            return prepare(ordinary.repartition("batch_id"))
+        return prepare(ordinary).repartition("batch_id")
+
+    if not found.hot:
+        return step(gather(rows), True)
+    is_huge = f"batch_id IN ({', '.join(map(str, found.hot))})"
     return stack(
-        step(rows.where(f"batch_id NOT IN ({huge})").repartition("batch_id"), True),
-        step(rows.where(f"batch_id IN ({huge})"), False),
+        step(gather(rows.where(f"NOT {is_huge}")), True), step(prepare(rows.where(is_huge)), False)
     )
 
 

@@ -15,8 +15,8 @@ _LAST_MILLISECOND = 253_402_300_799_999
 _EXACT_DIGITS = 15
 
 
-def array_elements(body: str) -> str:
-    """The elements of ``body`` as variants; null unless it is exactly one well-formed JSON array.
+def parsed(body: str) -> str:
+    """``body`` made ready for :func:`array_elements`; null unless it is exactly one JSON value.
 
     Spark stops parsing after the first value and would overlook trailing text. The body is
     therefore parsed as the first of two values, and its checksum must come out as the second.
@@ -25,14 +25,18 @@ def array_elements(body: str) -> str:
     return _let(
         "pair",
         f"try_parse_json(concat('[', {body}, ',', string({checksum}), ']'))",
-        f"""IF(try_variant_get(pair, '$[1]', 'BIGINT') = {checksum},
-               try_variant_get(pair, '$[0]', 'ARRAY<VARIANT>'), NULL)""",
+        f"IF(try_variant_get(pair, '$[1]', 'BIGINT') = {checksum}, pair, NULL)",
     )
 
 
-def member(element: str, key: str) -> str:
-    """The variant under ``key``; SQL null if it is absent or ``element`` is no object."""
-    return f"variant_get({element}, '$.{key}')"
+def array_elements(document: str, element_type: str = "VARIANT") -> str:
+    """The elements of a :func:`parsed` array, each null if it cannot be an ``element_type``."""
+    return f"try_variant_get({document}, '$[0]', 'ARRAY<{element_type}>')"
+
+
+def is_text_or_null(value: str) -> str:
+    """Whether ``value`` is a JSON string, a JSON null or absent."""
+    return f"(schema_of_variant({value}) IN ('STRING', 'VOID')) IS NOT FALSE"
 
 
 def json_type(value: str) -> str:
@@ -63,18 +67,17 @@ def time_text(value: str, text: str) -> str:
     """A JSON modification time as text, given Spark's own cast of it as ``text``.
 
     ``false``, ``0`` and ``""`` mean that there is none. Other numbers are epoch milliseconds; one
-    outside the calendar stays a number and so counts as unreadable later on.
+    outside the calendar stays a number and so counts as unreadable later on. Text with a colon is
+    none of these, which spares most times the look at their type.
     """
-    printed = _let("moment", f"timestamp_millis(bigint(double({text})))", iso_text("moment"))
-    return f"""CASE {json_type(value)}
-        WHEN 'string' THEN IF({text} = '', NULL, {text})
-        WHEN 'number' THEN CASE
-            WHEN double({text}) = 0 THEN NULL
-            WHEN double({text}) < {_FIRST_MILLISECOND} THEN {text}
-            WHEN double({text}) > {_LAST_MILLISECOND} THEN {text}
-            ELSE {printed}
-        END
-        ELSE IF({text} = 'false', NULL, {text})
+    millis = f"double({text})"
+    printed = _let("moment", f"timestamp_millis(bigint({millis}))", iso_text("moment"))
+    return f"""CASE
+        WHEN contains({text}, ':') THEN {text}
+        WHEN {text} = '' OR ({text} = 'false' AND {json_type(value)} = 'boolean') THEN NULL
+        WHEN {json_type(value)} <> 'number' THEN {text}
+        WHEN {millis} NOT BETWEEN {_FIRST_MILLISECOND} AND {_LAST_MILLISECOND} THEN {text}
+        WHEN {millis} <> 0 THEN {printed}
     END"""
 
 

@@ -53,7 +53,7 @@ def _radix_value(text: str) -> str:
     The first 60 bits fit a BIGINT and exceed a double's precision. Later digits only scale the
     result and, if any is set, break a rounding tie upwards.
     """
-    bits = f"map('b', 1, 'o', 3, 'x', 4)[lower(substr({text}, 2, 1))]"
+    bits = f"map('b', 1, 'B', 1, 'o', 3, 'O', 3, 'x', 4, 'X', 4)[substr({text}, 2, 1)]"
     digits = f"trim(LEADING '0' FROM substr({text}, 3))"
     head = f"conv('0' || substr({digits}, 1, int(60 / {bits})), shiftleft(1, {bits}), 10)"
     tail = f"substr({digits}, int(60 / {bits}) + 1)"

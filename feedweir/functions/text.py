@@ -26,8 +26,10 @@ def trimmed(text: str) -> str:
 
     Most texts begin and end in visible ASCII, and seeing that is much cheaper than a trim.
     """
-    is_bare = f"{text} >= '!' AND {text} <= '~' AND substr({text}, -1) BETWEEN '!' AND '~'"
-    return f"IF({is_bare}, {text}, coalesce(btrim({text}, '{_WHITE_SPACE}'), ''))"
+    begins_bare = f"{text} >= '!' AND {text} <= '~'"
+    ends_bare = f"substr(binary({text}), -1) BETWEEN binary('!') AND binary('~')"
+    stripped = f"coalesce(btrim({text}, '{_WHITE_SPACE}'), '')"
+    return f"IF({begins_bare} AND {ends_bare}, {text}, {stripped})"
 
 
 def longer_than(text: str, units: int) -> str:

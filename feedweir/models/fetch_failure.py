@@ -19,13 +19,15 @@ FEATURES = ("source", "hour", "anonymous", "recent_trouble")
 _SLOT_SECONDS = 900
 _RECENT_SLOTS = 12
 
+_CREDENTIAL_NAME = f"(?i)^({'|'.join(CREDENTIAL_HEADERS)})$"
+
 
 def fetch_features(fetches: DataFrame, responses: DataFrame) -> DataFrame:
     """Each fetch with the model's features and whether it ``failed``, null if it is unanswered.
 
     ``recent_trouble`` is the damped share of failures among the source's latest answers to requests
-    with credentials, a sign of an outage. An answer counts only from the slot after both its request
-    and its arrival, so a fetch never sees its own or a later one.
+    with credentials, a sign of an outage. An answer counts only from the slot after both its
+    request and its arrival, so a fetch never sees its own or a later one.
     """
     answers = project(responses, "batch_id", "received_at", failed=f"NOT {WAS_DELIVERED}")
     requests = project(
@@ -33,7 +35,7 @@ def fetch_features(fetches: DataFrame, responses: DataFrame) -> DataFrame:
         *("batch_id", "source_id", "requested_at", "failed"),
         source="string(source_id)",
         hour="string(pmod(unix_seconds(requested_at) DIV 3600, 24))",
-        anonymous=f"exists(headers, h -> lower(h.name) IN {CREDENTIAL_HEADERS}) IS NOT TRUE",
+        anonymous=f"exists(headers, h -> h.name RLIKE '{_CREDENTIAL_NAME}') IS NOT TRUE",
         slot=f"unix_seconds(requested_at) DIV {_SLOT_SECONDS}",
         known_slot=f"unix_seconds(greatest(requested_at, received_at)) DIV {_SLOT_SECONDS}",
     )
@@ -46,8 +48,8 @@ def fetch_features(fetches: DataFrame, responses: DataFrame) -> DataFrame:
         .groupBy("source_id", "slot")
         .agg(*named(recent_trouble="sum(failures) / (sum(answers) + 2)"))
     )
-    featured = lookup(requests, recent, ["source_id", "slot"], "left")
-    return extend(featured, recent_trouble="coalesce(recent_trouble, 0D)").drop("slot", "known_slot")
+    featured = lookup(requests, recent, ["source_id", "slot"], "left").drop("slot", "known_slot")
+    return extend(featured, recent_trouble="coalesce(recent_trouble, 0D)")
 
 
 def train(features: DataFrame) -> PipelineModel:

@@ -15,8 +15,8 @@ def fit_latency(
 ) -> DataFrame:
     """Per source, the least-squares line of milliseconds on bytes, and where it meets the timeout.
 
-    There is no line for a source whose bodies all have one size, and no ``timeout_bytes`` for a line
-    that does not rise.
+    There is no line for a source whose bodies all have one size, and no ``timeout_bytes`` for a
+    line that does not rise.
     """
     delivered = responses.where(f"{WAS_DELIVERED} AND body IS NOT NULL")
     sizes = project(delivered, "batch_id", "received_at", bytes="octet_length(body)").distinct()

@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from feedweir.frames import extend, extend_once
+from feedweir.frames import extend, extend_once, project
 from feedweir.functions.expressions import first_that_applies
 from feedweir.functions.numbers import leading_id, leading_number, whole_id, whole_number
 from feedweir.functions.text import longer_than, trimmed
@@ -20,8 +20,6 @@ from feedweir.schema import CONTENT, MAX_NAME_LENGTH, MAX_STATUS_LENGTH, VALUE_T
 
 DEFAULT_STATUS = "Unknown"
 
-_TEXT_FIELDS = ("id", *CONTENT)
-
 
 def normalize_records(feed: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Clean feed rows leniently into ``id``, ``name``, ``value``, ``status`` and ``updated_at``.
@@ -30,19 +28,27 @@ def normalize_records(feed: DataFrame, run_time: datetime | None = None) -> Data
     time ``run_time``; ``value_defaulted``, ``status_defaulted`` and ``time_defaulted`` say when. An
     unusable id and an unreadable time become null, as does an absent time without a ``run_time``.
     """
-    identified = extend_once(_trim_fields(feed), id=whole_id("id"), name="name")
-    parsed = extend(
-        identified.withColumnRenamed("last_modified", "raw_last_modified"),
-        value=whole_number("value"),
-        time_defaulted="coalesce(raw_last_modified, '') = ''",
+    return complete_records(identify_records(feed), run_time)
+
+
+def identify_records(feed: DataFrame) -> DataFrame:
+    """The first half of :func:`normalize_records`: the ``id`` and ``name`` that get validated."""
+    texts = extend(_keep_raw(feed, "id", *CONTENT, "last_modified"), id=trimmed("raw_id"))
+    return extend_once(texts, id=whole_id("id"), name=trimmed("raw_name"))
+
+
+def complete_records(identified: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """The second half of :func:`normalize_records`: the fields that have a default."""
+    texts = extend(identified, value=trimmed("raw_value"), status=trimmed("raw_status"))
+    numbers = extend(
+        texts, value=whole_number("value"), time_defaulted="coalesce(raw_last_modified, '') = ''"
     )
-    default_time = instant(run_time) if run_time else "NULL"
     return extend(
-        parsed,
+        numbers,
         # Adding zero turns a negative zero into a plain one.
         value="coalesce(value, 0D) + 0D",
         status=f"IF(status = '', '{DEFAULT_STATUS}', status)",
-        updated_at=f"IF(time_defaulted, {default_time}, {iso_instant('raw_last_modified')})",
+        updated_at=f"IF(time_defaulted, {_stamp(run_time)}, {iso_instant('raw_last_modified')})",
         value_defaulted="value IS NULL",
         status_defaulted="status = ''",
     )
@@ -50,7 +56,7 @@ def normalize_records(feed: DataFrame, run_time: datetime | None = None) -> Data
 
 def identified_rows(feed: DataFrame, *columns: str) -> DataFrame:
     """The cleaned ``id`` and the given columns of the feed rows that have a usable id."""
-    texts = feed.selectExpr(*columns, f"{trimmed('id')} AS id")
+    texts = project(feed, *columns, id=trimmed("id"))
     return extend_once(texts, id=whole_id("id")).where("id IS NOT NULL")
 
 
@@ -63,10 +69,12 @@ def coerce_records(records: DataFrame, run_time: datetime | None = None) -> Data
     """
     is_timestamp = dict(records.dtypes).get("updated_at") == "timestamp"
     given_time = cut_to_millis("updated_at") if is_timestamp else "timestamp(NULL)"
+    fields = ("id", *CONTENT)
+    texts = extend(_keep_raw(records, *fields), **{f: trimmed(f"raw_{f}") for f in fields})
     return extend(
-        extend_once(_trim_fields(records), id=leading_id("id")),
+        extend_once(texts, id=leading_id("id")),
         value=f"IF(coalesce(raw_value, '') = '', 0D, {leading_number('value')})",
-        updated_at=f"coalesce({given_time}, {instant(run_time) if run_time else 'NULL'})",
+        updated_at=f"coalesce({given_time}, {_stamp(run_time)})",
     )
 
 
@@ -89,6 +97,10 @@ def stage_records(records: DataFrame) -> DataFrame:
     return extend(rounded, stage_error=first_that_applies(faults))
 
 
-def _trim_fields(rows: DataFrame) -> DataFrame:
-    raw = {f"raw_{field}": f"string({field})" for field in _TEXT_FIELDS}
-    return extend(rows, **raw, **{field: trimmed(f"string({field})") for field in _TEXT_FIELDS})
+def _keep_raw(rows: DataFrame, *fields: str) -> DataFrame:
+    others = (f"`{name}`" for name in rows.columns if name not in fields)
+    return project(rows, *others, **{f"raw_{field}": f"string({field})" for field in fields})
+
+
+def _stamp(run_time: datetime | None) -> str:
+    return instant(run_time) if run_time else "NULL"

@@ -24,7 +24,9 @@ def independent_groups(touches: DataFrame) -> DataFrame:
     labels = connected_components(_successions(touches).toDF("a", "b"))
     batches = project(touches, node="batch_id").distinct().join(labels, "node", "left")
     members = materialize(project(batches, batch_id="node", component="coalesce(component, node)"))
-    groups = members.groupBy("component").agg(*named(group_id="min(batch_id)", group_size="count(*)"))
+    groups = members.groupBy("component").agg(
+        *named(group_id="min(batch_id)", group_size="count(*)")
+    )
     return lookup(members, groups, "component").drop("component")
 
 

@@ -10,8 +10,8 @@ from feedweir.functions.json_values import (
     amount_text,
     array_elements,
     field_text,
-    json_type,
-    member,
+    is_text_or_null,
+    parsed,
     time_text,
 )
 from feedweir.sources.http import TIMEOUT_CODE
@@ -32,14 +32,16 @@ RECORD_KEYS = {
 
 WAS_DELIVERED = "coalesce(error_code IS NULL AND http_status BETWEEN 200 AND 299, false)"
 
+_RECORD = f"STRUCT<{', '.join(f'{key}: VARIANT' for key in RECORD_KEYS)}>"
+
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``items``: the elements of a delivered body that is one JSON array, else null.
+    """Add ``document``: the parsed body if it was delivered and is well-formed JSON, else null.
 
     Of a repeated key the last counts. Spark offers that only as a session setting, so it is set.
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return extend_once(responses, items=f"IF({WAS_DELIVERED}, {array_elements('body')}, NULL)")
+    return extend_once(responses, document=f"IF({WAS_DELIVERED}, {parsed('body')}, NULL)")
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -49,19 +51,20 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     an array, has a null element, or has a name or status that is neither text nor null. Each row is
     judged by itself, so a redelivered response is judged, and returned, again.
     """
-    not_text = " OR ".join(
-        f"{json_type(member('item', key))} NOT IN ('string', 'null')" for key in ("name", "status")
-    )
-    unusable = f"exists(items, item -> is_variant_null(item) OR coalesce({not_text}, false))"
+    documents = extend_once(parse_bodies(responses), items=array_elements("document", _RECORD))
+    has_texts = f"{is_text_or_null('item.name')} AND {is_text_or_null('item.status')}"
+    # An item is null for any element that is no object, so only then are elements read again.
+    has_null = f"""exists(items, item -> item IS NULL)
+        AND exists({array_elements("document")}, element -> is_variant_null(element))"""
     status = first_that_applies(
         [
             (f"error_code = '{TIMEOUT_CODE}'", f"{TIMED_OUT}"),
             ("http_status <> 0 AND http_status NOT BETWEEN 200 AND 299", f"{UPSTREAM_ERROR}"),
-            (f"items IS NULL OR {unusable}", f"{FAILED}"),
+            (f"items IS NULL OR NOT forall(items, item -> {has_texts}) OR {has_null}", f"{FAILED}"),
         ]
     )
     return extend(
-        extend_once(parse_bodies(responses), failure_status=status),
+        extend_once(documents, failure_status=status).drop("document"),
         failure_message=f"""CASE failure_status
             WHEN {TIMED_OUT} THEN '{TIMED_OUT_MESSAGE}'
             WHEN {UPSTREAM_ERROR}
@@ -79,7 +82,7 @@ def response_verdicts(responses: DataFrame, *columns: str) -> DataFrame:
 
 
 def unpack_responses(responses: DataFrame, *columns: str) -> DataFrame:
-    """Feed rows and failures from one pass over the bodies, with the given columns of each response.
+    """Feed rows and failures from one pass over the bodies, each with its response's ``columns``.
 
     Each element of a usable response gives a row of text fields at its ``pos``. A failed or empty
     response gives a single row with a null ``pos``, so that its batch does not vanish.
@@ -88,17 +91,15 @@ def unpack_responses(responses: DataFrame, *columns: str) -> DataFrame:
     elements = classify_responses(responses).selectExpr(
         *call, "posexplode_outer(IF(failure_status IS NULL, items, NULL)) AS (pos, item)"
     )
-    members = extend(elements, **{f"{key}_json": member("item", key) for key in RECORD_KEYS})
-    texts = extend(members, **{key: f"string({key}_json)" for key in RECORD_KEYS})
     return project(
-        texts,
+        extend(elements, **{key: f"string(item.{key})" for key in RECORD_KEYS}),
         *call,
         pos="bigint(pos)",
-        id=f"IF(is_variant_null(id_json), 'null', {field_text('id_json', 'id')})",
+        id=f"IF(is_variant_null(item.id), 'null', {field_text('item.id', 'id')})",
         name="name",
-        value=amount_text("value_json", "value"),
+        value=amount_text("item.value", "value"),
         status="status",
-        last_modified=time_text("lastModified_json", "lastModified"),
+        last_modified=time_text("item.lastModified", "lastModified"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Putting a synced table right: backing out a bad batch and rescuing the good rows of failed ones."""
+"""Repairing a synced table: backing out a bad batch and rescuing the good rows of failed ones."""
 
 from __future__ import annotations
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from feedweir.frames import extend, named
+from feedweir.distributed.skew import by_batch
+from feedweir.frames import extend, named, project
 from feedweir.functions.expressions import first_that_applies, quoted, struct_of
-from feedweir.operators.cleaning import stage_records
+from feedweir.operators.cleaning import coerce_records, stage_records
+from feedweir.operators.updating import mark_failing_batches
 from feedweir.operators.validation import ABSENT_ID, Rule
+from feedweir.schema import ROW_KEY
 
 # The rules in the order they are tried, and the wording of a failed call. Messages quote the id.
 STRICT_RULES = (
@@ -21,56 +26,80 @@ CALL_FAILED = "Failed to update records"
 VIOLATION_LINE = f"{CALL_FAILED}: Invalid data in record %d: %s"
 
 IS_SOUND = " AND ".join(f"NOT ({rule.broken})" for rule in STRICT_RULES)
+FAILS_ITS_CALL = "violation IS NOT NULL OR stage_error IS NOT NULL"
 
 _RAW_FIELDS = ("raw_id", "raw_name", "raw_value", "raw_status")
 
+# A broken field rule anywhere in a call comes first, then a repeated id, then a row that does not
+# fit the staging types.
+_PRECEDENCE = f"IF(reason IS NULL, 3, IF(reason = '{REPEATED_ID.code}', 2, 1))"
+_VIOLATION_MESSAGE = f"format_string('{VIOLATION_LINE}', pos + 1, violation)"
+
 
-def judge_rows(records: DataFrame) -> DataFrame:
-    """The coerced rows that decide their call, once each, staged and with their first fault.
+def check_strictly(records: DataFrame) -> DataFrame:
+    """Add the first field rule each coerced row breaks: its ``reason`` code and its ``violation``.
 
-    ``reason`` is the fault's code and ``violation`` its message; both are null for a sound row. Of
-    the rows that share an id only the first two sound and the first two unsound ones are kept, as
-    no later one can be a call's first fault. A call without faults therefore keeps all its rows.
+    Both are null for a sound row.
     """
-    rows = extend(records, sound=IS_SOUND).select(
-        "batch_id", "pos", "id", "name", "value", "status", "updated_at", "sound", *_RAW_FIELDS
-    )
-    decisive = extend(
-        rows.distinct(),
-        occurrence="row_number() OVER (PARTITION BY id, batch_id, sound ORDER BY pos)",
-    ).where("occurrence <= 2")
-    rules = (*STRICT_RULES, REPEATED_ID)
     shown_id = f"coalesce(string(id), raw_id, '{ABSENT_ID}')"
-    judged = extend(
-        decisive,
-        reason=first_that_applies((rule.broken, quoted(rule.code)) for rule in rules),
+    return extend(
+        records,
+        reason=first_that_applies((rule.broken, quoted(rule.code)) for rule in STRICT_RULES),
         violation=first_that_applies(
-            (rule.broken, f"format_string('{rule.message}', {shown_id})") for rule in rules
+            (rule.broken, f"format_string('{rule.message}', {shown_id})") for rule in STRICT_RULES
         ),
     )
-    return stage_records(judged).drop("occurrence")
 
 
-def call_failures(judged: DataFrame) -> DataFrame:
-    """For each failing call, the row that fails it, in the layout of the reject table.
+def flag_repeated_ids(checked: DataFrame) -> DataFrame:
+    """Give the second sound row for an id its ``violation``. ``checked`` must hold no copies.
 
-    A broken field rule anywhere in the call comes first, then a repeated id, then a row that does
-    not fit the staging types. Among equals the lowest position is reported.
+    Of the rows of a call that share an id and a ``reason`` only the first two are kept, before the
+    shuffle too, as no later one can be the call's first fault. A sound call keeps all its rows.
     """
-    faults = extend(
-        judged.where("violation IS NOT NULL OR stage_error IS NOT NULL"),
-        precedence="CASE WHEN NOT sound THEN 1 WHEN violation IS NOT NULL THEN 2 ELSE 3 END",
+    occurrence = "row_number() OVER (PARTITION BY batch_id, id, reason ORDER BY pos)"
+    is_repeat = f"reason IS NULL AND {REPEATED_ID.broken}"
+    return extend(
+        extend(checked, occurrence=occurrence).where("occurrence <= 2"),
+        reason=f"IF({is_repeat}, '{REPEATED_ID.code}', reason)",
+        violation=f"IF({is_repeat}, format_string('{REPEATED_ID.message}', id), violation)",
+    ).drop("occurrence")
+
+
+def judge_calls(records: DataFrame, run_time: datetime) -> DataFrame:
+    """Callers' records once each, staged, with their faults and whether their ``batch_fails``."""
+
+    def judge(rows: DataFrame, whole_batches: bool) -> DataFrame:
+        flagged = flag_repeated_ids(check_strictly(coerce_records(rows.distinct(), run_time)))
+        return mark_failing_batches(stage_records(flagged), whole_batches, FAILS_ITS_CALL)
+
+    return by_batch(records, judge)
+
+
+def call_failures(judged: DataFrame) -> DataFrame:
+    """For each failing call, the row that fails it, in the layout of the reject table."""
+    return project(
+        _first_faults(judged.where(FAILS_ITS_CALL), *_RAW_FIELDS, "reason", "stage_error"),
+        *ROW_KEY,
+        *_RAW_FIELDS,
         reason="coalesce(reason, 'unfit')",
         reasons="array(coalesce(violation, 'Does not fit the staging type: ' || stage_error))",
-        message=f"""IF(violation IS NULL, '{CALL_FAILED}',
-                       format_string('{VIOLATION_LINE}', pos + 1, violation))""",
+        message=f"IF(violation IS NULL, '{CALL_FAILED}', {_VIOLATION_MESSAGE})",
     )
-    fault = struct_of(["precedence", "pos", *_RAW_FIELDS, "reason", "reasons", "message"])
-    first = faults.groupBy("batch_id").agg(*named(first=f"min({fault})"))
-    return first.select("batch_id", "first.*").drop("precedence")
 
 
 def first_violation(records: DataFrame) -> DataFrame:
     """The ``pos`` and ``failure_message`` of each call that breaks a rule or repeats an id."""
-    failures = call_failures(judge_rows(records).where("violation IS NOT NULL"))
-    return failures.selectExpr("batch_id", "pos", "message AS failure_message")
+
+    def check(raw: DataFrame) -> DataFrame:
+        return project(check_strictly(coerce_records(raw)), *ROW_KEY, "id", "reason", "violation")
+
+    flagged = by_batch(records, lambda rows, _: flag_repeated_ids(rows.distinct()), prepare=check)
+    faults = _first_faults(flagged.where("violation IS NOT NULL"))
+    return project(faults, *ROW_KEY, failure_message=_VIOLATION_MESSAGE)
+
+
+def _first_faults(faults: DataFrame, *columns: str) -> DataFrame:
+    fault = struct_of(["precedence", "pos", "violation", *columns])
+    ranked = extend(faults, precedence=_PRECEDENCE).groupBy("batch_id")
+    return ranked.agg(*named(first=f"min({fault})")).select("batch_id", "first.*")

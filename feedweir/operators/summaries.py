@@ -13,7 +13,8 @@ MAX_ERRORS = 1000
 def update_counts(outcomes: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """Per batch, the rows ``updated`` and ``skipped``, and how many were ``closed`` or ``missing``.
 
-    ``unfit`` counts rows with a ``stage_error``. Each of ``batches`` gets a row even if it is empty.
+    ``unfit`` counts rows with a ``stage_error``. Each of ``batches`` gets a row even if it is
+    empty.
     """
     unfit = "stage_error IS NOT NULL" if "stage_error" in outcomes.columns else "false"
     rows = project(outcomes, "batch_id", "outcome", unfit=unfit)

@@ -17,27 +17,22 @@ from feedweir.distributed.joins import without_batches
 from feedweir.distributed.scratch import materialize
 from feedweir.distributed.skew import by_batch
 from feedweir.frames import extend, project, stack
-from feedweir.operators.cleaning import coerce_records, normalize_records, stage_records
+from feedweir.operators.cleaning import complete_records, stage_records
 from feedweir.operators.payloads import FAILED, FAILED_MESSAGE, unpack_responses
-from feedweir.operators.strict import call_failures, judge_rows
+from feedweir.operators.strict import call_failures, judge_calls
 from feedweir.operators.summaries import MAX_ERRORS, sync_summary
 from feedweir.operators.updating import (
+    id_bitmap,
     mark_failing_batches,
-    stage_batches,
+    outcomes_by_bitmap,
+    staged_candidates,
     update_open_records,
-    update_outcomes,
 )
-from feedweir.operators.validation import (
-    LENIENT_RULES,
-    check_rules,
-    flag_duplicates,
-    flag_feed,
-    reject_report,
-)
-from feedweir.schema import FIELDS, RAW_FIELDS
+from feedweir.operators.validation import first_per_id, flag_feed, reject_report
+from feedweir.schema import FIELDS, RAW_FIELDS, ROW_KEY
 from feedweir.sources.http import Transport, fetch_payloads
 
-_UPDATE = ("batch_id", "pos", "id", *FIELDS)
+_UPDATE = (*ROW_KEY, "id", *FIELDS)
 _VERDICT = {"failure_status": "INT", "failure_message": "STRING", "issues": "ARRAY<STRING>"}
 
 
@@ -85,8 +80,12 @@ class Screened:
 
     def summary(self, target: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
         """What each batch does to ``target``."""
+        return self.summary_by_bitmap(id_bitmap(target), max_errors)
+
+    def summary_by_bitmap(self, bitmap: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+        """:meth:`summary` from a stored ``id_bitmap``, without the target."""
         counts = project(
-            update_outcomes(project(self.updates, "batch_id", "id"), target),
+            outcomes_by_bitmap(project(self.updates, "batch_id", "id"), bitmap),
             "batch_id",
             updated="int(outcome = 'updated')",
             skipped="int(outcome <> 'updated')",
@@ -128,10 +127,10 @@ def screen_fetches(fetches: DataFrame, responses: DataFrame, run_time: datetime)
 
 def screen_direct(records: DataFrame, run_time: datetime) -> Screened:
     """Screen callers' records strictly: the first bad row fails its call and is the one reject."""
-    judged = materialize(judge_rows(coerce_records(records, run_time)))
+    judged = materialize(judge_calls(records, run_time))
     failures = materialize(call_failures(judged))
     verdicts = project(failures, "batch_id", failure_status=f"{FAILED}", failure_message="message")
-    updates = without_batches(project(judged, *_UPDATE), failures)
+    updates = project(judged.where("NOT batch_fails"), *_UPDATE)
     return Screened(updates, failures, _with_verdict(verdicts))
 
 
@@ -175,28 +174,32 @@ def _screen_bodies(responses: DataFrame, run_time: datetime, *columns: str) -> S
 
 
 def _judge_leniently(feed: DataFrame, run_time: datetime, whole_batches: bool) -> DataFrame:
-    """Each row once, with its ``errors`` if it is rejected and its staged fields if it is not."""
-    if whole_batches:
-        checked = check_rules(normalize_records(feed, run_time), LENIENT_RULES)
-        staged = stage_records(flag_duplicates(checked, whole_batches))
-        is_unfit = "size(errors) = 0 AND stage_error IS NOT NULL"
-        return mark_failing_batches(staged, whole_batches, is_unfit)
-    accepted = extend(stage_batches(feed, whole_batches, run_time), errors="array()")
-    return stack(flag_feed(feed).where("size(errors) > 0"), accepted)
+    """Each row once: staged if it is accepted, and with its raw fields and ``errors`` if not."""
+    flagged = flag_feed(feed, whole_batches)
+    if not whole_batches:
+        accepted = mark_failing_batches(first_per_id(staged_candidates(feed, run_time)), False)
+        return stack(flagged.where("size(errors) > 0"), extend(accepted, errors="array()"))
+    slimmed = extend(
+        stage_records(complete_records(flagged, run_time)),
+        **{field: f"IF(size(errors) = 0, {field}, NULL)" for field in (*FIELDS, "stage_error")},
+        **{field: f"IF(size(errors) = 0, NULL, {field})" for field in RAW_FIELDS},
+    )
+    return mark_failing_batches(slimmed, whole_batches)
 
 
 def _sort_out(judged: DataFrame) -> Screened:
-    """Store judged rows, each with only the fields it will need, and read them back by their fate."""
-    stored = project(
+    """Store judged rows, which three outputs draw on, and read them back by their fate."""
+    fates = project(
         _with_verdict(judged),
-        *("batch_id", "pos", "id", "errors", "issues"),
+        *_UPDATE,
+        *RAW_FIELDS,
+        "errors",
+        "issues",
         accepted="IF(pos IS NULL, NULL, size(errors) = 0)",
-        **{field: f"IF(size(errors) = 0, {field}, NULL)" for field in FIELDS},
-        **{field: f"IF(size(errors) = 0, NULL, {field})" for field in RAW_FIELDS},
         failure_status=f"IF(batch_fails, {FAILED}, failure_status)",
         failure_message=f"IF(batch_fails, '{FAILED_MESSAGE}', failure_message)",
     )
-    stored = materialize(stored)
+    stored = materialize(fates)
     return Screened(
         project(stored.where("accepted AND failure_status IS NULL"), *_UPDATE),
         reject_report(stored.where("NOT accepted")),

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from feedweir.distributed.joins import lookup
 from feedweir.distributed.skew import by_batch
 from feedweir.frames import extend, named, project
+from feedweir.functions.bitmaps import bit_of, holds, word_of
 from feedweir.functions.expressions import first_that_applies, struct_of
 from feedweir.operators.cleaning import normalize_records, stage_records
-from feedweir.operators.validation import valid_records
+from feedweir.operators.validation import first_per_id, valid_records
 from feedweir.schema import FIELDS
 
 
@@ -33,22 +34,23 @@ def stage_feed(
     Joining them here, where rows still lie together by batch, saves a shuffle.
     """
 
-    def stage(rows: DataFrame, whole_batches: bool) -> DataFrame:
-        staged = stage_batches(rows, whole_batches, run_time, fields)
+    def accept(candidates: DataFrame, whole_batches: bool) -> DataFrame:
+        staged = mark_failing_batches(first_per_id(candidates), whole_batches)
         return staged if calls is None else lookup(staged, calls, "batch_id")
 
-    return by_batch(feed, stage)
+    return by_batch(feed, accept, prepare=lambda raw: staged_candidates(raw, run_time, fields))
 
 
-def stage_batches(
-    feed: DataFrame, whole_batches: bool, run_time: datetime, fields: Sequence[str] = FIELDS
+def staged_candidates(
+    feed: DataFrame, run_time: datetime, fields: Sequence[str] = FIELDS
 ) -> DataFrame:
-    """:func:`stage_feed` as a step of :func:`feedweir.distributed.skew.by_batch`."""
-    staged = valid_records(stage_records(normalize_records(feed, run_time)), *fields, "stage_error")
-    return mark_failing_batches(staged.drop("contested"), whole_batches, "stage_error IS NOT NULL")
+    """The valid rows of a feed, duplicates included, with staged ``fields`` and ``stage_error``."""
+    return valid_records(stage_records(normalize_records(feed, run_time)), *fields, "stage_error")
 
 
-def mark_failing_batches(rows: DataFrame, whole_batches: bool, is_unfit: str) -> DataFrame:
+def mark_failing_batches(
+    rows: DataFrame, whole_batches: bool, is_unfit: str = "stage_error IS NOT NULL"
+) -> DataFrame:
     """Add ``batch_fails``: one row that ``is_unfit`` fails its whole batch.
 
     This is for steps of :func:`feedweir.distributed.skew.by_batch`, which treats at most a thousand
@@ -78,7 +80,7 @@ def id_bitmap(target: DataFrame) -> DataFrame:
     Ids are handed out densely, so this is a small fraction of the table, and it can be broadcast
     long after the ids themselves no longer could.
     """
-    bits = project(target, "is_open", word="shiftright(id, 6)", bit="shiftleft(1L, int(id & 63))")
+    bits = project(target, "is_open", word=word_of("id"), bit=bit_of("id"))
     return bits.groupBy("word").agg(*named(known="bit_or(bit)", open="bit_or(IF(is_open, bit, 0))"))
 
 
@@ -89,11 +91,8 @@ def update_outcomes(staged: DataFrame, target: DataFrame) -> DataFrame:
 
 def outcomes_by_bitmap(staged: DataFrame, bitmap: DataFrame) -> DataFrame:
     """:func:`update_outcomes` from a stored :func:`id_bitmap`, without the target."""
-    outcomes = [
-        ("getbit(open, int(id & 63)) = 1", "'updated'"),
-        ("getbit(known, int(id & 63)) = 1", "'closed'"),
-    ]
-    found = lookup(extend(staged, word="shiftright(id, 6)"), bitmap, "word", "left")
+    outcomes = [(holds("open", "id"), "'updated'"), (holds("known", "id"), "'closed'")]
+    found = lookup(extend(staged, word=word_of("id")), bitmap, "word", "left")
     return project(found, *staged.columns, outcome=first_that_applies(outcomes, "'missing'"))
 
 

@@ -4,8 +4,9 @@ Within a batch the first valid row for an id is accepted. An invalid row never c
 every row after the accepted one is a duplicate, valid or not. Rows that were delivered more than
 once count once throughout, so inputs need not be deduplicated first.
 
-By default the operators cope with batches of any size. ``whole_batches`` promises that each batch fits
-a task, which lets them use windows in place of joins; see :func:`feedweir.distributed.skew.by_batch`.
+By default the operators cope with batches of any size. ``whole_batches`` promises that each batch
+fits a task, which lets them use windows in place of joins. The functions that take a raw feed
+choose for each batch, through :func:`feedweir.distributed.skew.by_batch`.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from feedweir.distributed.skew import by_batch
 from feedweir.frames import extend, named, project
 from feedweir.functions.expressions import all_that_apply, first_that_applies, quoted, struct_of
 from feedweir.functions.text import longer_than
-from feedweir.operators.cleaning import normalize_records
-from feedweir.schema import MAX_NAME_LENGTH, RAW_FIELDS
+from feedweir.operators.cleaning import identify_records
+from feedweir.schema import MAX_NAME_LENGTH, RAW_FIELDS, ROW_KEY
 
 
 class Rule(NamedTuple):
@@ -53,6 +54,7 @@ ABSENT_ID = "undefined"
 LENIENT_RULES = FIELD_RULES[:3]
 IS_VALID = " AND ".join(f"NOT ({rule.broken})" for rule in LENIENT_RULES)
 
+# A huge batch is numbered in blocks of 2^15 positions.
 _BLOCK_BITS = 15
 
 
@@ -62,19 +64,20 @@ def check_rules(records: DataFrame, rules: Sequence[Rule] = FIELD_RULES) -> Data
 
 
 def valid_records(records: DataFrame, *columns: str) -> DataFrame:
-    """The accepted rows: ``batch_id``, ``id``, ``pos`` and the given columns of each.
+    """The ``batch_id``, ``pos``, ``id`` and given columns of the records that break no rule."""
+    return project(records.where(IS_VALID), *ROW_KEY, "id", *columns)
 
-    ``contested`` says whether a later row of the batch has the same id. This is a single aggregate,
-    so an id that is repeated or redelivered any number of times is reduced before the shuffle.
+
+def first_per_id(valid: DataFrame) -> DataFrame:
+    """The accepted rows: of the ``valid`` rows that share a batch and an id, the first.
+
+    This is a single aggregate, so an id that is repeated or redelivered any number of times is
+    reduced before the shuffle.
     """
-    row = struct_of(["pos", *columns])
-    return (
-        records.where("id IS NOT NULL AND batch_id IS NOT NULL")
-        .groupBy("batch_id", "id")
-        .agg(*named(first=f"min(IF({IS_VALID}, {row}, NULL))", last_pos="max(pos)"))
-        .where("first IS NOT NULL")
-        .selectExpr("batch_id", "id", "first.*", "last_pos > first.pos AS contested")
-    )
+    row = struct_of(["pos", *(name for name in valid.columns if name not in (*ROW_KEY, "id"))])
+    # A later join would add this filter to one use of the result and keep Spark from sharing it.
+    keyed = valid.where("batch_id IS NOT NULL").groupBy("batch_id", "id")
+    return keyed.agg(*named(first=f"min({row})")).select("batch_id", "id", "first.*")
 
 
 def accepted_index(accepted: DataFrame, whole_batches: bool = False) -> DataFrame:
@@ -98,38 +101,27 @@ def with_accepted_row(
 ) -> DataFrame:
     """Each record once, with ``accepted_pos`` and ``accepted_<column>`` of its id's accepted row.
 
-    ``index`` among the ``columns`` stands for that row's :func:`accepted_index`. The added columns
-    are null unless the record is a duplicate, that is, unless it comes after the accepted row.
+    ``records`` say in ``is_valid`` whether they can be accepted. ``index`` among the ``columns``
+    stands for the accepted row's :func:`accepted_index`. The added columns are null unless the
+    record is a duplicate, that is, unless it comes after the accepted row.
     """
-    carried = [column for column in columns if column != "index"]
-    if whole_batches:
-        same_id = "PARTITION BY batch_id, id ORDER BY pos"
-        paired = extend(
-            records,
-            is_repeat=f"pos = lag(pos) OVER ({same_id})",
-            first=f"""first(IF({IS_VALID}, {struct_of(["pos", *carried])}, NULL), true)
-                OVER ({same_id} ROWS UNBOUNDED PRECEDING)""",
-        ).where("is_repeat IS NOT TRUE")
-        rank = "dense_rank() OVER (PARTITION BY batch_id ORDER BY first.pos NULLS LAST)"
-        paired = extend(paired, accepted_index=f"bigint({rank} - 1)")
-    else:
-        accepted = valid_records(records, *carried)
-        numbered = accepted_index(accepted) if "index" in columns else accepted
-        firsts = extend(numbered.where("contested"), first=struct_of(["pos", *carried]))
-        paired = lookup(records, firsts.drop("pos", *carried), ["batch_id", "id"], "left")
-    sources = {name: f"first.{name}" for name in ("pos", *carried)} | {"index": "accepted_index"}
+    carried = ["pos", *(column for column in columns if column != "index")]
+    claim = f"IF(is_valid, {struct_of(carried)}, NULL)"
+    sources = {name: f"first.{name}" for name in carried} | {"index": "accepted_index"}
     added = {f"accepted_{c}": f"IF(pos > first.pos, {sources[c]}, NULL)" for c in ("pos", *columns)}
-    result = project(paired, *records.columns, **added)
-    return result if whole_batches else result.distinct()
+    if whole_batches:
+        return project(_pair_by_window(records, claim), *records.columns, **added)
+    paired = _pair_by_join(records, claim, numbered="index" in columns)
+    return project(paired, *records.columns, **added).distinct()
 
 
 def flag_duplicates(checked: DataFrame, whole_batches: bool = False) -> DataFrame:
     """Each record once, with the duplicate message added to its ``errors`` where that applies."""
     message = f"format_string('{DUPLICATE.message}', accepted_index)"
     return extend(
-        with_accepted_row(checked, ["index"], whole_batches),
-        errors=f"concat(errors, {all_that_apply([(DUPLICATE.broken, message)])})",
-    ).drop("accepted_pos", "accepted_index")
+        with_accepted_row(extend(checked, is_valid="size(errors) = 0"), ["index"], whole_batches),
+        errors=f"IF({DUPLICATE.broken}, concat(errors, array({message})), errors)",
+    ).drop("is_valid", "accepted_pos", "accepted_index")
 
 
 def reject_report(flagged: DataFrame) -> DataFrame:
@@ -149,11 +141,44 @@ def reject_report(flagged: DataFrame) -> DataFrame:
 
 
 def flag_feed(feed: DataFrame, whole_batches: bool = False) -> DataFrame:
-    """Each feed row once, with its raw fields and all its ``errors``."""
-    records = project(normalize_records(feed), "batch_id", "pos", "id", "name", *RAW_FIELDS)
-    return flag_duplicates(check_rules(records, LENIENT_RULES), whole_batches)
+    """Each feed row once, with its raw fields, its ``id`` and ``name`` and all its ``errors``."""
+    return flag_duplicates(check_rules(identify_records(feed), LENIENT_RULES), whole_batches)
+
+
+def accepted_records(feed: DataFrame) -> DataFrame:
+    """The ``id`` and ``name`` of the accepted rows of a feed, with their ``accepted_index``."""
+
+    def accept(valid: DataFrame, whole_batches: bool) -> DataFrame:
+        return accepted_index(first_per_id(valid), whole_batches)
+
+    return by_batch(feed, accept, prepare=lambda raw: valid_records(identify_records(raw), "name"))
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:
     """The :func:`reject_report` of a feed."""
     return reject_report(by_batch(feed, flag_feed))
+
+
+def _pair_by_window(records: DataFrame, claim: str) -> DataFrame:
+    """Drop copies, and add the ``first`` claim on each row's id with its ``accepted_index``."""
+    same_id = "PARTITION BY batch_id, id ORDER BY pos"
+    paired = extend(
+        records,
+        is_copy=f"pos = lag(pos) OVER ({same_id})",
+        first=f"first({claim}, true) OVER ({same_id} ROWS UNBOUNDED PRECEDING)",
+    ).where("is_copy IS NOT TRUE")
+    rank = "dense_rank() OVER (PARTITION BY batch_id ORDER BY first.pos NULLS LAST)"
+    return extend(paired, accepted_index=f"bigint({rank} - 1)")
+
+
+def _pair_by_join(records: DataFrame, claim: str, numbered: bool) -> DataFrame:
+    """Add the ``first`` claim on each row's id. Only the few ids that come again are joined."""
+    accepted = (
+        records.where("id IS NOT NULL")
+        .groupBy("batch_id", "id")
+        .agg(*named(first=f"min({claim})", last_pos="max(pos)"))
+        .where("first IS NOT NULL")
+    )
+    if numbered:
+        accepted = accepted_index(extend(accepted, pos="first.pos")).drop("pos")
+    return lookup(records, accepted.where("last_pos > first.pos"), ["batch_id", "id"], "left")

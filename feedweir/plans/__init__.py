@@ -1,8 +1,9 @@
 """Ready-made jobs over the input tables.
 
-Each job takes a session and the location of its inputs, and returns its result as a DataFrame. A job
-that writes tables also takes an ``output`` folder, where they are published together; without one it
-uses a new folder under ``spark.checkpoint.dir``. A job that stamps records takes a ``run_time``.
+Each job takes a session and the location of its inputs, and returns its result as a DataFrame. A
+job that writes tables also takes an ``output`` folder, where they are published together; without
+one it uses a new folder under ``spark.checkpoint.dir``. A job that stamps records takes a
+``run_time``.
 """
 
 from datetime import UTC, datetime

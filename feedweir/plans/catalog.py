@@ -58,7 +58,9 @@ def script_table_types(spark: SparkSession, inputs: Inputs, output: str | None =
     return table_types.database_scripts(definitions)
 
 
-def type_repair_scripts(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def type_repair_scripts(
+    spark: SparkSession, inputs: Inputs, output: str | None = None
+) -> DataFrame:
     """A statement for each required type a database lacks, also published as text ``scripts``."""
     tables = Tables(spark, inputs)
     definitions = table_types.type_definitions(tables)

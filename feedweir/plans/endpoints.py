@@ -38,38 +38,38 @@ def fetch_payloads(
 
 def classify_responses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each landed response as usable, timed out, an upstream error or otherwise failed."""
-    return payloads.response_verdicts(Tables(spark, inputs).responses)
+    return payloads.response_verdicts(Tables(spark, inputs).responses_to_parse())
 
 
 def explode_payloads(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The elements of every usable response as feed rows."""
-    return payloads.explode_payloads(Tables(spark, inputs).responses.dropDuplicates(["batch_id"]))
+    return payloads.explode_payloads(Tables(spark, inputs).responses)
 
 
 def payload_schema_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The keys and JSON types each source really sends, to catch what the fixed schema drops."""
     tables = Tables(spark, inputs)
-    return polling.schema_drift(tables.batches, tables.responses)
+    return polling.schema_drift(tables.batches, tables.responses_to_parse())
 
 
 def source_outages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stretches in which a source's fetches kept failing, and when it recovered."""
     tables = Tables(spark, inputs)
-    return polling.outages(tables.calls("fetch"), tables.responses)
+    return polling.outages(tables.calls("fetch"), tables.responses_to_parse())
 
 
 def refetch_queue(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """The urls whose latest fetch failed, published with their headers as ``endpoints``."""
     tables = Tables(spark, inputs)
     with scratch_scope():
-        queue = polling.refetch_queue(tables.calls("fetch"), tables.responses)
+        queue = polling.refetch_queue(tables.calls("fetch"), tables.responses_to_parse())
         return OutputStore(spark, output).save("endpoints", queue).drop("headers")
 
 
 def unchanged_payloads(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The polls that returned exactly the previous body and so brought nothing new."""
     tables = Tables(spark, inputs)
-    return polling.unchanged_payloads(tables.batches, tables.responses)
+    return polling.unchanged_payloads(tables.batches, tables.responses_to_parse())
 
 
 def payload_deltas(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

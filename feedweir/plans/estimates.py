@@ -20,7 +20,7 @@ def approx_distinct_ids(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def approx_hot_ids(spark: SparkSession, inputs: Inputs, share: float = 0.002) -> DataFrame:
     """The record ids that take at least ``share`` of all feed traffic."""
-    return estimates.hot_ids(Tables(spark, inputs).read("feed"), share)
+    return estimates.hot_ids(Tables(spark, inputs).feed, share)
 
 
 def approx_feed_lag_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -134,8 +134,8 @@ def salvage_failed_batches(
 ) -> DataFrame:
     """Sync the feed with its unfit rows set aside instead of failing their batches.
 
-    Publishes the ``target``, a ``quarantine`` of the unfit rows, and a ``report`` on each batch that
-    would have failed, which is returned.
+    Publishes the ``target``, a ``quarantine`` of the unfit rows, and a ``report`` on each batch
+    that would have failed, which is returned.
     """
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     kept = (*FIELDS, "raw_value", "raw_last_modified")

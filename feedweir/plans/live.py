@@ -31,7 +31,8 @@ def sync_live_endpoints(
     """Request the logged fetches, hand each passing batch to ``database`` and report its counts.
 
     A fetch whose database lacks a required object is not requested. Publishes the landed
-    ``responses``, the ``procedure_results``, the ``rejects`` and the ``summary``, which is returned.
+    ``responses``, the ``procedure_results``, the ``rejects`` and the ``summary``, which is
+    returned.
     """
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     with scratch_scope():
@@ -53,7 +54,7 @@ def sync_live_endpoints(
 
 
 def _update_in_waves(database: Database, updates: DataFrame, store: OutputStore) -> DataFrame:
-    """Batches that share no id run at once; the others wait for each other in ``batch_id`` order."""
+    """Batches that share no id run at once; the others take turns in ``batch_id`` order."""
     waves = materialize(replay_waves(updates.select("batch_id", "id")))
     for wave in range(1, waves.selectExpr("coalesce(max(wave), 1)").first()[0] + 1):
         results = database.update(waves.where(f"wave = {wave}"))

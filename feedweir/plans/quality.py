@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.audits import quality
+from feedweir.audits import landings, quality
 from feedweir.audits.history import record_sequences
 from feedweir.operators.summaries import update_counts
 from feedweir.operators.updating import stage_feed, update_outcomes
@@ -44,14 +44,14 @@ def reject_recovery(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def feed_position_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The positions of each batch that never landed; a lost row can change which duplicate wins."""
-    return quality.position_gaps(Tables(spark, inputs).read("feed"))
+    return landings.position_gaps(Tables(spark, inputs).feed)
 
 
 def landing_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The call log against what landed: unlogged batches, empty calls and redeliveries."""
     tables = Tables(spark, inputs)
     landed = {kind: tables.read(table) for kind, table in _TABLE_OF_KIND.items()}
-    return quality.reconcile_landings(tables.batches, landed)
+    return landings.reconcile_landings(tables.batches, landed)
 
 
 def source_scorecard(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -59,4 +59,4 @@ def source_scorecard(spark: SparkSession, inputs: Inputs) -> DataFrame:
     tables = Tables(spark, inputs)
     staged = stage_feed(tables.feed, DEFAULT_RUN_TIME, fields=())
     counts = update_counts(update_outcomes(staged, tables.target))
-    return quality.scorecard(tables.calls("feed"), quality.batch_sizes(tables.feed), counts)
+    return quality.scorecard(tables.calls("feed"), landings.batch_sizes(tables.feed), counts)

@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.distributed.skew import by_batch
 from feedweir.frames import project
 from feedweir.operators import cleaning, strict, summaries, updating, validation
 from feedweir.plans import DEFAULT_RUN_TIME
@@ -26,13 +25,8 @@ def normalize_records(
 
 def accepted_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The first valid feed row for each id in each batch, numbered in input order."""
-
-    def accept(rows: DataFrame, whole_batches: bool) -> DataFrame:
-        accepted = validation.valid_records(cleaning.normalize_records(rows), "name")
-        return validation.accepted_index(accepted, whole_batches)
-
-    numbered = by_batch(Tables(spark, inputs).feed, accept)
-    return project(numbered, *ROW_KEY, "id", "name", "accepted_index")
+    accepted = validation.accepted_records(Tables(spark, inputs).feed)
+    return project(accepted, *ROW_KEY, "id", "name", "accepted_index")
 
 
 def reject_report(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -45,7 +39,7 @@ def reject_report(spark: SparkSession, inputs: Inputs, output: str | None = None
 def stage_records(
     spark: SparkSession, inputs: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """The accepted feed rows in the staging types, each with the field that does not fit, if any."""
+    """The accepted feed rows in the staging types, each with any field that does not fit."""
     staged = updating.stage_feed(Tables(spark, inputs).feed, run_time)
     return staged.selectExpr(*ROW_KEY, "int(id) AS id", *FIELDS, "stage_error")
 
@@ -56,13 +50,13 @@ def write_staging_table(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load the passing feed batches into ``staging`` and return control totals read back from it."""
+    """Load the passing feed batches into ``staging`` and return control totals as read back."""
     staged = updating.feed_updates(Tables(spark, inputs).feed, run_time)
     return control_totals(write_records(staged, output))
 
 
 def update_outcomes(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Whether each staged row of a passing feed batch is updated, or skipped as closed or missing."""
+    """Whether each staged row of a passing batch is updated, or skipped as closed or missing."""
     tables = Tables(spark, inputs)
     staged = updating.feed_updates(tables.feed, DEFAULT_RUN_TIME, fields=())
     return project(updating.update_outcomes(staged, tables.target), *ROW_KEY, "id", "outcome")
@@ -86,7 +80,7 @@ def coerce_records(
 
 def first_violation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each direct call that would be refused, its first bad row and what the caller is told."""
-    return strict.first_violation(cleaning.coerce_records(Tables(spark, inputs).direct_records))
+    return strict.first_violation(Tables(spark, inputs).direct_records)
 
 
 def check_rules(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.frames import project, stack
 from feedweir.plans import DEFAULT_RUN_TIME
+from feedweir.schema import ROW_KEY
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs, Tables
 from feedweir.streaming import feed, responses
@@ -61,7 +62,9 @@ def stream_overdue_requests(
     """Match requests with responses and list the fetches not answered within the timeout."""
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     job = partial(responses.monitor_overdue_requests, store=store)
-    replay({name: tables.read(name) for name in ("batches", "responses")}, store, job, increments)
+    requests = tables.batches.select("batch_id", "kind", "source_id", "requested_at")
+    answers = tables.responses.select("batch_id", "received_at")
+    replay({"batches": requests, "responses": answers}, store, job, increments)
     return store.read("overdue")
 
 
@@ -105,5 +108,6 @@ def stream_record_bursts(
 ) -> DataFrame:
     """Spot records that three or more batches send with at most an hour between them."""
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
-    replay({"feed": tables.feed}, store, partial(feed.spot_bursts, store=store), increments)
+    sent = tables.feed.select(*ROW_KEY, "id", "received_at")
+    replay({"feed": sent}, store, partial(feed.spot_bursts, store=store), increments)
     return store.read("bursts")

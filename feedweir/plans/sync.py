@@ -119,7 +119,7 @@ def merge_newest_wins(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Merge a backfill without moving any record back in time; publish and return the ``target``."""
+    """Merge a backfill that moves no record back in time; publish and return the ``target``."""
     tables = Tables(spark, inputs)
     updates = updating.feed_updates(tables.feed, run_time)
     merged = updating.update_open_records(tables.target, updates, newest_wins=True)
@@ -157,7 +157,7 @@ def sync_landed_files(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Land each delivered response body as a file in ``<output>/landing``, then sync that folder."""
+    """Land each delivered body as a file in ``<output>/landing``, then sync that folder."""
     root = OutputStore(spark, output).root
     land_bodies(Tables(spark, inputs).responses.where(WAS_DELIVERED), f"{root}/landing")
     return sync_landing_folder(spark, inputs, f"{root}/landing", root, run_time)

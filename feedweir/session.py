@@ -19,6 +19,14 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Streams remember every call, which on a cluster is more than the executors' heaps should hold.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -42,21 +50,32 @@ def build_session(
 
 def configure(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings the jobs are tuned for, keeping any that are already set."""
-    for key, value in _RUNTIME_DEFAULTS.items():
+    local_defaults = {"spark.sql.shuffle.partitions": str(cores(spark))}
+    defaults = _RUNTIME_DEFAULTS | (local_defaults if is_local(spark) else CLUSTER_DEFAULTS)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Run independent steps at the same time, so that one's small stages do not idle the cluster."""
+    """Run independent steps at the same time, so that small stages do not idle the cluster."""
+    in_job_group = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor() as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        running = [pool.submit(copy_context().run, step) for step in in_job_group]
     return [step.result() for step in running]

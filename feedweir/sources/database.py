@@ -28,10 +28,10 @@ _RESULT_ARROW = pa.schema(
 class Database:
     """How executors reach a database, through any DB-API module.
 
-    ``connect`` opens a connection. ``stage_statement`` stores one row given its batch id and the five
-    staging columns; Spark may repeat a task, so it should be an upsert. ``update_statement`` applies
-    the staged batch whose id it is given and returns one row: the updated and the skipped count. At
-    most ``connections`` tasks talk to the database at a time.
+    ``connect`` opens a connection. ``stage_statement`` stores one row given its batch id and the
+    five staging columns; Spark may repeat a task, so it should be an upsert. ``update_statement``
+    applies the staged batch whose id it is given and returns one row: the updated and the skipped
+    count. At most ``connections`` tasks talk to the database at a time.
     """
 
     connect: Callable[[], Any]

@@ -1,4 +1,4 @@
-"""A landing folder: one UTF-8 file per batch, named ``<batch_id>.json`` and holding a JSON array."""
+"""A landing folder: each batch's JSON array in a UTF-8 file named ``<batch_id>.json``."""
 
 from __future__ import annotations
 
@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from feedweir.filesystem import FileSystem
 from feedweir.frames import extend, project, stack
 from feedweir.functions.expressions import quoted
+from feedweir.session import shuffle_partitions
 from feedweir.sources.text_files import open_folder, write_text_files
 
 FILE_NAME = "concat(string(batch_id), '.json')"
 
 
 def land_bodies(responses: DataFrame, folder: str) -> None:
-    """Write each batch's ``body`` to its file, byte for byte, unless that file has landed before."""
+    """Write each batch's ``body`` to its file, byte for byte, unless it has landed before."""
     bodies = responses.where("body IS NOT NULL").dropDuplicates(["batch_id"])
     write_text_files(project(bodies, file=FILE_NAME, text="body"), folder)
 
@@ -29,7 +30,8 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     or not UTF-8.
     """
     contents = project(
-        spark.read.load(folder, format="binaryFile"),
+        # Left alone, Spark starts a task for every few dozen files, however small they are.
+        spark.read.load(folder, format="binaryFile").coalesce(shuffle_partitions(spark)),
         file="substring_index(path, '/', -1)",
         body="try_validate_utf8(CAST(content AS STRING))",
     )

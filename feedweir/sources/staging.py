@@ -24,8 +24,9 @@ def write_records(
     that is loaded again replaces its earlier copy.
 
     For ``jdbc`` it is a table name and ``options`` are Spark's JDBC options, such as ``url``. The
-    table is created with the staging types if it is absent, and rows are appended. Each task commits
-    by itself, so a table that must survive repeated tasks needs a key on ``batch_id`` and ``Id``.
+    table is created with the staging types if it is absent, and rows are appended. Each task
+    commits by itself, so a table that must survive repeated tasks needs a key on ``batch_id`` and
+    ``Id``.
     """
     spark, rows = staged.sparkSession, staging_rows(staged)
     if format != "jdbc":

@@ -91,6 +91,10 @@ class OutputStore:
             self._known = Commit(newest, tables)
         return self._known
 
+    def has(self, name: str) -> bool:
+        """Whether table ``name`` has been published."""
+        return name in self.latest().tables
+
     def locations(self, name: str) -> list[str]:
         """The folders that make up table ``name``; none if it was never written."""
         table = self.latest().tables.get(name)

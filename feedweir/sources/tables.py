@@ -6,13 +6,15 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedweir.functions.expressions import quoted
 from feedweir.schema import SCHEMAS
-from feedweir.session import configure
+from feedweir.session import configure, cores
 
-# A folder that holds `<table>.parquet` for each table, or the location of each table by name.
-Inputs = str | Mapping[str, str]
+# A folder that holds `<table>.parquet` for each table, or each table by name: a Parquet location,
+# or a DataFrame from any other source.
+Inputs = str | Mapping[str, str | DataFrame]
 
 
 def _table(name: str) -> cached_property[DataFrame]:
@@ -20,7 +22,7 @@ def _table(name: str) -> cached_property[DataFrame]:
 
 
 class Tables:
-    """The input tables at ``inputs``, each opened when it is first used. Also a :class:`Catalog`."""
+    """The input tables at ``inputs``, each opened on first use. Also a :class:`Catalog`."""
 
     batches = _table("batches")
     responses = _table("responses")
@@ -42,9 +44,21 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """The table ``name`` with its declared schema."""
         inputs = self._inputs
-        location = inputs[name] if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
-        return self._spark.read.schema(SCHEMAS[name]).parquet(location)
+        source = inputs[name] if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
+        if isinstance(source, DataFrame):
+            return source.to(StructType.fromDDL(SCHEMAS[name]))
+        return self._spark.read.schema(SCHEMAS[name]).parquet(source)
 
     def calls(self, kind: str) -> DataFrame:
         """The logged calls of one kind: ``fetch``, ``feed`` or ``direct``."""
         return self.batches.where(f"kind = {quoted(kind)}")
+
+    def responses_to_parse(self) -> DataFrame:
+        """The responses, spread over all cores.
+
+        A large table is parsed where it lies, copies included. One that a single wave of tasks
+        reads may have fewer row groups than there are cores. It is shuffled first, since parsing
+        a body costs far more than moving it.
+        """
+        is_small = self.responses.rdd.getNumPartitions() <= cores(self._spark)
+        return self.responses.dropDuplicates(["batch_id"]) if is_small else self.responses

@@ -1,7 +1,7 @@
 """Writing many small text files with chosen names and exact bytes, from the executors.
 
-Spark's own text writer can neither name a file nor leave out its line ends, and it commits one folder
-per key from a single thread.
+Spark's own text writer can neither name a file nor leave out its line ends, and it commits one
+folder per key from a single thread.
 """
 
 from __future__ import annotations

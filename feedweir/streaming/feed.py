@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.audits.bursts import record_bursts
-from feedweir.audits.landings import batch_sizes
 from feedweir.distributed.joins import lookup
 from feedweir.distributed.scratch import materialize
-from feedweir.frames import named, project, stack
-from feedweir.operators.cleaning import identified_rows, normalize_records, stage_records
-from feedweir.operators.updating import update_outcomes
+from feedweir.frames import extend, named, project, stack
+from feedweir.functions.bitmaps import bit_of, word_of
+from feedweir.operators.cleaning import (
+    complete_records,
+    identified_rows,
+    identify_records,
+    normalize_records,
+    stage_records,
+)
+from feedweir.operators.updating import outcomes_by_bitmap
 from feedweir.operators.validation import IS_VALID, LENIENT_RULES, check_rules
 from feedweir.schema import FIELDS, RAW_FIELDS, ROW_KEY
 from feedweir.sources.store import Change, OutputStore
-from feedweir.streaming.running import start, stored_near
+from feedweir.streaming.running import start
+from feedweir.streaming.state import kept_bitmap, stored_near
 
 BURST_GAP = timedelta(hours=1)
 BURST_BATCHES = 3
@@ -29,19 +36,26 @@ def route_rows(
     """Put each row once in ``clean`` or, with its raw fields and reasons, in ``quarantine``.
 
     Rows are judged alone, so duplicate ids are not found here. A redelivery is an exact copy, so it
-    is looked for only among stored rows with the increment's landing times.
+    is looked for only on its own route and among stored rows with the increment's landing times.
     """
 
     def store_increment(increment: DataFrame) -> None:
-        fresh = increment.dropDuplicates(ROW_KEY)
-        if store.locations("clean"):
-            routes = (stored_near(store, t, increment, "received_at") for t in ("clean", "quarantine"))
-            fresh = fresh.join(stack(*routes).select(*ROW_KEY), list(ROW_KEY), "anti")
-        checked = materialize(check_rules(normalize_records(fresh, run_time), LENIENT_RULES))
-        place = (*ROW_KEY, "received_at", "id")
-        clean = project(checked.where("size(errors) = 0"), *place, *FIELDS)
-        bad = project(checked.where("size(errors) > 0"), *place, *RAW_FIELDS, reasons="errors")
-        store.publish({"clean": Change(clean, append=True), "quarantine": Change(bad, append=True)})
+        def additions(route: str, rows: DataFrame, *columns: str) -> Change:
+            fresh = project(rows, *ROW_KEY, "received_at", "id", *columns).distinct()
+            if store.has(route):
+                stored = stored_near(store, route, increment, "received_at")
+                fresh = fresh.join(stored, list(ROW_KEY), "anti")
+            return Change(fresh, append=True)
+
+        checked = check_rules(identify_records(increment), LENIENT_RULES)
+        clean = complete_records(checked.where(IS_VALID), run_time)
+        faulty = checked.where(f"NOT ({IS_VALID})")
+        store.publish(
+            {
+                "clean": additions("clean", clean, *FIELDS),
+                "quarantine": additions("quarantine", faulty, *RAW_FIELDS, "errors AS reasons"),
+            }
+        )
 
     return start(feed, store, store_increment, every)
 
@@ -66,10 +80,15 @@ def track_progress(
             id=f"IF({IS_VALID}, id, NULL)",
             unfit="stage_error IS NOT NULL",
         )
-        claims = materialize(update_outcomes(claims, target))
+        ids, unsaved = kept_bitmap(store, target)
+        claims = materialize(outcomes_by_bitmap(claims, ids))
         progress = _count_progress(_with_history(store, "claims", claims, "batch_id"))
         store.publish(
-            {"claims": Change(claims, append=True), "progress": Change(progress, keys=["batch_id"])}
+            {
+                **unsaved,
+                "claims": Change(claims, append=True),
+                "progress": Change(progress, keys=["batch_id"]),
+            }
         )
 
     return start(feed, store, store_increment, every)
@@ -100,26 +119,30 @@ def spot_bursts(
 
 def _with_history(store: OutputStore, table: str, rows: DataFrame, key: str) -> DataFrame:
     """``rows`` together with the stored rows of ``table`` that share a ``key`` with them."""
-    if not store.locations(table):
+    if not store.has(table):
         return rows
     touched = rows.select(key).distinct()
     return stack(rows, lookup(stored_near(store, table, rows, key), touched, key, "semi"))
 
 
 def _count_progress(claims: DataFrame) -> DataFrame:
-    first_rows = claims.groupBy("batch_id", "id").agg(
+    """One aggregate reduces the claims both to each id's first and to the positions that landed."""
+    placed = extend(claims, word=word_of("pos"))
+    by_id, by_word = ("batch_id", "id"), ("batch_id", "word")
+    reduced = placed.groupingSets([by_id, by_word], "batch_id", "id", "word").agg(
         *named(
+            positions=f"bit_count(bit_or({bit_of('pos')}))",
             unfit="min_by(unfit, pos) AND id IS NOT NULL",
-            is_open="bool_or(outcome = 'updated')",
+            is_open="bool_or(outcome = 'updated') AND id IS NOT NULL",
             received_at="max(received_at)",
         )
     )
-    counts = first_rows.groupBy("batch_id").agg(
+    return reduced.groupBy("batch_id").agg(
         *named(
+            fetched="sum(IF(word IS NULL, 0, positions))",
             accepted="count(id)",
             unfit="count_if(unfit)",
             updated="IF(bool_or(unfit), 0, count_if(is_open))",
             last_received_at="max(received_at)",
         )
     )
-    return batch_sizes(claims).drop("landed").join(counts, "batch_id")

@@ -9,6 +9,7 @@ from feedweir.frames import extend, stack
 from feedweir.operators.sync import Screened
 from feedweir.operators.updating import latest_updates, update_open_records
 from feedweir.sources.store import Change, OutputStore
+from feedweir.streaming.state import kept_bitmap, stored_near
 
 
 class LedgeredSync:
@@ -30,21 +31,24 @@ class LedgeredSync:
 
     def unfinished(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` of batches that are not in the ledger."""
-        if not self.store.locations("ledger"):
+        if not self.store.has("ledger"):
             return rows
-        return lookup(rows, self.store.read("ledger").select("batch_id"), "batch_id", "anti")
+        finished = stored_near(self.store, "ledger", rows, "batch_id").select("batch_id")
+        return lookup(rows, finished, "batch_id", "anti")
 
     def finish(self, screened: Screened) -> None:
         """Apply the screened batches and enter them in the ledger under the next ``run``."""
-        if self.store.locations("ledger") and screened.is_empty():
+        if self.store.has("ledger") and screened.is_empty():
             return
-        entries = extend(screened.summary(self._snapshot()), run=f"{self.store.latest().number + 1}")
+        ids, unsaved = kept_bitmap(self.store, self._snapshot())
+        run = len(self.store.locations("ledger")) + 1
         changes = {
-            "ledger": Change(entries, append=True),
+            **unsaved,
+            "ledger": Change(extend(screened.summary_by_bitmap(ids), run=f"{run}"), append=True),
             "rejects": Change(screened.rejects, append=True),
         }
         runs = len(self.store.locations("pending_updates")) + 1
-        if runs < self._rewrite_every and self.store.locations("target"):
+        if runs < self._rewrite_every and self.store.has("target"):
             changes["pending_updates"] = Change(latest_updates(screened.updates), append=True)
         else:
             updates = stack(screened.updates, *self._pending())
@@ -58,8 +62,7 @@ class LedgeredSync:
         return update_open_records(self._snapshot(), *pending) if pending else self._snapshot()
 
     def _snapshot(self) -> DataFrame:
-        return self.store.read("target") if self.store.locations("target") else self._initial_target
+        return self.store.read("target") if self.store.has("target") else self._initial_target
 
     def _pending(self) -> list[DataFrame]:
-        waiting = self.store.locations("pending_updates")
-        return [self.store.read("pending_updates")] if waiting else []
+        return [self.store.read("pending_updates")] if self.store.has("pending_updates") else []

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.distributed.scratch import scratch_scope
-from feedweir.distributed.sequences import even_cuts, range_number
+from feedweir.distributed.sequences import even_cuts
 from feedweir.filesystem import FileSystem
-from feedweir.frames import extend
 from feedweir.schema import SCHEMAS
-from feedweir.session import configure
+from feedweir.session import configure, cores, side_by_side
 from feedweir.sources.store import OutputStore
 
 DEFAULT_INCREMENTS = 3
 
+_MIN_FILE_ROWS = 10_000
 _ARRIVAL_TIME = {"batches": "requested_at", "responses": "received_at", "feed": "received_at"}
 
 
@@ -57,13 +59,6 @@ def start(
     return writer.start(outputMode="update", checkpointLocation=f"{store.root}/_checkpoint")
 
 
-def stored_near(store: OutputStore, table: str, increment: DataFrame, column: str) -> DataFrame:
-    """The rows of ``table`` within the increment's range of ``column``; other files are skipped."""
-    low, high = (increment.selectExpr(f"{edge}({column})").scalar() for edge in ("min", "max"))
-    stored = store.read(table)
-    return stored.where(stored[column].between(low, high))
-
-
 def replay(
     tables: Mapping[str, DataFrame],
     store: OutputStore,
@@ -82,18 +77,27 @@ def replay(
         files.make_folder(f"{root}/{name}/arrived")
         if not files.exists(f"{root}/{name}/waiting"):
             draft = f"{root}/{name}/{uuid.uuid4().hex}"
-            _by_arrival(rows, name, increments).write.parquet(draft, partitionBy="increment")
+            _write_by_arrival(rows, _ARRIVAL_TIME[name], increments, draft)
             files.rename(draft, f"{root}/{name}/waiting")
     streams = [read_stream(spark, name, f"{root}/{name}/arrived") for name in tables]
     for increment in range(increments):
         for name in tables:
-            waiting = f"{root}/{name}/waiting/increment={increment}"
+            waiting = f"{root}/{name}/waiting/{increment}"
             if files.exists(waiting):
                 files.rename(waiting, f"{root}/{name}/arrived/{increment}")
         job(*streams).awaitTermination()
 
 
-def _by_arrival(rows: DataFrame, table: str, increments: int) -> DataFrame:
-    timed = extend(rows, increment=f"unix_micros({_ARRIVAL_TIME[table]})")
-    cuts = even_cuts(timed, "increment", increments)
-    return extend(timed, increment=range_number("increment", cuts, increments))
+def _write_by_arrival(rows: DataFrame, time: str, increments: int, folder: str) -> None:
+    """Write one subfolder per increment, with enough files in each to occupy every core."""
+    spark = rows.sparkSession
+    cuts = even_cuts(rows, f"unix_micros({time})", increments)
+    starts = ["true", *(f"{time} > timestamp_micros({cut})" for cut in cuts)]
+    ends = [*(f"{time} <= timestamp_micros({cut})" for cut in cuts), "true"]
+    file_rows = max(_MIN_FILE_ROWS, ceil(rows.count() / (increments * cores(spark))))
+
+    def write(increment: int) -> None:
+        due = rows.where(f"{starts[increment]} AND {ends[increment]}")
+        due.write.option("maxRecordsPerFile", file_rows).parquet(f"{folder}/{increment}")
+
+    side_by_side(spark, *(partial(write, increment) for increment in range(len(starts))))

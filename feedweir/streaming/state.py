@@ -1,0 +1,26 @@
+"""Reading back only as much of what a job has stored as its next increment needs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from feedweir.operators.updating import id_bitmap
+from feedweir.sources.store import OutputStore
+
+
+def stored_near(store: OutputStore, table: str, increment: DataFrame, column: str) -> DataFrame:
+    """The rows of ``table`` within the increment's range of ``column``; other files are skipped."""
+    low, high = (increment.selectExpr(f"{edge}({column})").scalar() for edge in ("min", "max"))
+    stored = store.read(table)
+    return stored.where(stored[column].between(low, high))
+
+
+def kept_bitmap(store: OutputStore, target: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The ``id_bitmap`` of ``target``, and what to publish so that it need not be built again.
+
+    A sync never adds, opens or closes a record, so later increments need not scan the target.
+    """
+    if store.has("target_ids"):
+        return store.read("target_ids"), {}
+    bitmap = id_bitmap(target)
+    return bitmap, {"target_ids": bitmap}

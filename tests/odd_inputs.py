@@ -115,7 +115,8 @@ def _catalog(random: Random) -> dict[str, list]:
         types += [(db, type_id, name) for type_id, name in enumerate(TYPES)]
         for table in range(100, 108):
             name = random.choice(["Rows", "Rows", "rows", "Other"])
-            table_types.append((db, table, random.choice([1, 1, 1, 2, 9]), name, table != 107, table))
+            schema_id = random.choice([1, 1, 1, 2, 9])
+            table_types.append((db, table, schema_id, name, table != 107, table))
             types += [(db, table, name)] * (random.random() < 0.9)
             for place in range(random.choice([0, 4, 5, 5, 5, 6, 8])):
                 kind = place if random.random() < 0.9 else random.randrange(len(COLUMNS))
@@ -123,9 +124,11 @@ def _catalog(random: Random) -> dict[str, list]:
                 size = random.choice([*[510 if place == 1 else 100] * 9, -1, 3])
                 columns.append((db, table, 3 * place, COLUMNS[kind], type_id, size, 10, 2, False))
             procedures += [(db, table, random.choice(["apply", "load"]), 1)] * (table != 106)
-            parameters.append((db, table, "@Rows", random.choice([100, 100, table, 0, 77]), -1, True))
+            parameter_type = random.choice([100, 100, table, 0, 77])
+            parameters.append((db, table, "@Rows", parameter_type, -1, True))
+    type_names, procedure_names = ["Rows", "Other", "Gone"], ["apply", "Apply"]
     contracts = [
-        (n, n % 6, random.choice(["Rows", "Other", "Gone"]), random.choice(["apply", "Apply"]), param)
+        (n, n % 6, random.choice(type_names), random.choice(procedure_names), param)
         for n, param in enumerate([*["@Rows"] * 24, *["@rows"] * 6])
     ]
     return {"db_contracts": contracts, **{f"cat_{n}": rows for n, rows in zip(names, views)}}

@@ -21,7 +21,7 @@ RUN_TIME = datetime(2025, 1, 1)
 
 
 def arrow_table(schema: str, records: Iterable[Mapping | tuple]) -> pa.Table:
-    """Rows, as tuples or as mappings that may leave columns out, in a named or spelled-out schema."""
+    """Tuples or mappings, which may leave columns out, in a named or spelled-out schema."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     mappings = [r if isinstance(r, Mapping) else dict(zip(fields.names, r)) for r in records]
     return pa.Table.from_pylist(mappings, fields)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -38,6 +39,18 @@ def test_the_run_time_is_now_unless_it_is_given(run):
 
 def test_one_table_can_come_from_elsewhere(run, tmp_path):
     empty = f"{write_tables(tmp_path / 'empty')}/target_records.parquet"
-    assert rows(run("open_total", "--table", f"target_records={empty}").read("open_total")) == [(0,)]
+    store = run("open_total", "--table", f"target_records={empty}")
+    assert rows(store.read("open_total")) == [(0,)]
     with pytest.raises(SystemExit):
         run("open_total", "--table", "unknown=path")
+
+
+def test_a_run_can_start_from_the_target_of_an_earlier_one(run):
+    earlier = run("merge_feed_into_target").root
+    page = run("get_open_records", "--target-from", earlier).read("get_open_records")
+    assert rows(page, "id", "name") == [(1, "New"), (2, None), (3, None)]
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in cli.JOBS if f"`{name}`" not in readme] == []

@@ -27,15 +27,17 @@ def folder(request, data_dir, tmp_path_factory) -> str:
 def test_distinct_ids(spark, folder):
     sql = f"""SELECT source_id, day, count(DISTINCT id) FROM {CLEANED} WHERE id IS NOT NULL
               GROUP BY source_id, ROLLUP (day)"""
-    exact, estimated = rows(run_sql(folder, sql)), rows(estimates.approx_distinct_ids(spark, folder))
+    exact = rows(run_sql(folder, sql))
+    estimated = rows(estimates.approx_distinct_ids(spark, folder))
     for (*period, count), (*estimated_period, estimate) in zip(exact, estimated, strict=True):
         assert period == estimated_period
         assert abs(estimate - count) <= max(2, 0.03 * count)
 
 
 def test_lag_quantiles(spark, folder):
-    sql = f"""SELECT source_id, list_sort(list((epoch_us(c.received_at) - epoch_us(own_time)) / 1e6))
-              FROM {CLEANED} JOIN feed USING (batch_id, pos) WHERE own_time IS NOT NULL GROUP BY 1"""
+    lag = "(epoch_us(c.received_at) - epoch_us(own_time)) / 1e6"
+    sql = f"""SELECT source_id, list_sort(list({lag})) FROM {CLEANED}
+              JOIN feed USING (batch_id, pos) WHERE own_time IS NOT NULL GROUP BY 1"""
     lags = dict(rows(run_sql(folder, sql)))
     estimated = rows(estimates.approx_feed_lag_quantiles(spark, folder))
     assert [row[:2] for row in estimated] == [(source, len(lags[source])) for source in lags]

@@ -1,4 +1,4 @@
-"""Requests and the live sync, without a network. Hosts and credentials are made up for the tests."""
+"""Requests and the live sync, offline. Hosts and credentials are made up for the tests."""
 
 from __future__ import annotations
 
@@ -101,7 +101,8 @@ def file_database(path: str) -> Database:
 
     with closing(sqlite3.connect(path)) as setup:
         setup.executescript("""
-            CREATE TABLE staging (batch_id, id, name, value, status, at, PRIMARY KEY (batch_id, id));
+            CREATE TABLE staging (
+                batch_id, id, name, value, status, at, PRIMARY KEY (batch_id, id));
             CREATE TABLE target (id, name CHECK (name <> 'Refused'), is_open);
             INSERT INTO target VALUES (1, 'Stored', 1), (2, 'Stored', 1), (3, 'Stored', 0);""")
     return Database(connect, "REPLACE INTO staging VALUES (?, ?, ?, ?, ?, ?)", "CALL apply(?)", 2)

@@ -17,7 +17,11 @@ STATED = [name for name in JOBS if (files("feedweir.plans.sql") / f"{name}.sql")
 
 WITH_A_PATH_FOR_HOT_KEYS = [
     "sync_feed_records",
+    "update_open_records",
+    "first_violation",
     "accepted_records",
+    "daily_open_totals",
+    "feed_position_gaps",
     "reject_reasons_by_source",
     "duplicate_conflicts",
     "reject_recovery",
@@ -67,12 +71,26 @@ class TestOnOddTables(Comparison):
         assert_same(results[name].result(), expected(folder, name))
 
 
+class TestOnEmptyTables(Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, tmp_path_factory) -> str:
+        return write_tables(tmp_path_factory.mktemp("empty"))
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_result(self, name, results, folder):
+        assert_same(results[name].result(), expected(folder, name))
+
+
 class TestWithHotKeys(Comparison):
+    """Small tables get the plans of large ones: hot keys are spread and rows parsed in place."""
+
     @pytest.fixture(scope="class")
     @classmethod
     def folder(cls, tmp_path_factory) -> Iterator[str]:
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(skew, "HOT_KEY_ROWS", 12)
+            patch.setattr(skew, "MIN_ROWS_PER_READER", 0)
             yield write_tables(tmp_path_factory.mktemp("hot"), **odd_tables(seed=2))
 
     @pytest.mark.parametrize("name", WITH_A_PATH_FOR_HOT_KEYS)

@@ -40,7 +40,8 @@ def test_a_fetch_sees_earlier_answers_but_neither_its_own_nor_later_ones(spark):
 
 
 def test_latency_lines(spark, tmp_path):
-    points = [(1, 10, 120), (1, 20, 140), (1, 40, 180), (2, 5, 100), (2, 5, 300), (3, 1, 9), (3, 2, 8)]
+    points = [(1, 10, 120), (1, 20, 140), (1, 40, 180)]
+    points += [(2, 5, 100), (2, 5, 300), (3, 1, 9), (3, 2, 8)]
     calls = [(n, "fetch", source, NOON) for n, (source, _, _) in enumerate(points)]
     answers = [
         (n, "x" * size, None, 200, "OK", NOON + timedelta(milliseconds=millis))

@@ -12,7 +12,7 @@ from feedweir.plans.sql import statement
 from feedweir.sources.exports import read_page
 from feedweir.sources.store import OutputStore
 from tests.odd_inputs import odd_tables
-from tests.support import assert_same, expected, rows, run_sql, write_tables
+from tests.support import RUN_TIME, assert_same, expected, frame, rows, run_sql, write_tables
 
 TABLES = odd_tables(seed=3)
 
@@ -61,8 +61,19 @@ def test_inputs_may_lie_apart_and_the_run_time_stamps_records(spark, tmp_path):
     assert rows(merged, "updated_at") == [(datetime(2030, 5, 6, 7),)]
 
 
+def test_inputs_may_be_dataframes_with_other_types_and_columns(spark):
+    sent = "pos INT, batch_id INT, id INT, name STRING, value DOUBLE, note STRING"
+    inputs = {
+        "feed": frame(spark, sent, [(0, 1, 7, "Typed", 2.5, "dropped")]),
+        "target_records": frame(spark, "id INT, is_open BOOLEAN", [(7, True)]),
+    }
+    merged = sync.merge_feed_into_target(spark, inputs)
+    assert rows(merged) == [(7, "Typed", 2.5, "Unknown", RUN_TIME, True)]
+
+
 def test_undoing_a_batch_equals_never_having_had_it(spark, inputs, store, tmp_path):
-    [(last,)] = rows(run_sql(inputs, f"SELECT max(last_batch_id) FROM ({statement('feed_merged')})"))
+    merged = statement("feed_merged")
+    [(last,)] = rows(run_sql(inputs, f"SELECT max(last_batch_id) FROM ({merged})"))
     assert history.undo_batch(spark, inputs, store.root, batch_id=last).count() > 0
     others = [row for row in TABLES["feed"] if row[0] != last]
     without = write_tables(tmp_path / "without", **{**TABLES, "feed": others})
@@ -80,9 +91,11 @@ def test_salvage_applies_good_rows_of_failed_batches_unless_superseded(spark, tm
     ]
     target = [{"id": n, "name": "Stored", "is_open": True} for n in (1, 2, 3)]
     inputs = write_tables(tmp_path / "inputs", feed=feed, target_records=target)
-    assert rows(history.salvage_failed_batches(spark, inputs, store.root)) == [(2, 4, 1, 1, 0, 1, 1)]
+    report = history.salvage_failed_batches(spark, inputs, store.root)
+    assert rows(report) == [(2, 4, 1, 1, 0, 1, 1)]
     assert rows(store.read("target"), "id", "name") == [(1, "Rescued"), (2, "Newer"), (3, "Stored")]
-    assert rows(store.read("quarantine"), "pos", "raw_value", "stage_error") == [(2, "1e12", "value")]
+    quarantine = store.read("quarantine")
+    assert rows(quarantine, "pos", "raw_value", "stage_error") == [(2, "1e12", "value")]
 
 
 def test_unreadable_landed_files_are_listed_and_change_nothing(spark, tmp_path, store):

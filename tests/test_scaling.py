@@ -9,9 +9,11 @@ from random import Random
 import pytest
 
 from feedweir.cli import JOBS
+from feedweir.distributed import skew
 from feedweir.distributed.joins import lookup
 from feedweir.distributed.sequences import Sequences, following, previous, running_total, sum_before
-from feedweir.distributed.skew import hot_keys, probe
+from feedweir.distributed.skew import distribution, probe
+from feedweir.frames import project
 from feedweir.operators.updating import stage_feed
 from tests.support import RUN_TIME, frame, rows
 
@@ -35,9 +37,9 @@ def many_tasks(set_conf):
 
 def test_only_keys_that_are_both_large_and_dominant_are_hot(spark):
     keys = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS k")
-    assert hot_keys(probe(keys), "k") == [-1]
-    assert hot_keys(probe(keys.limit(3_000)), "k") == []
-    assert hot_keys(probe(keys.where("k = 0")), "k") == []
+    assert distribution(probe(keys), "k").hot == [-1]
+    assert distribution(probe(keys.limit(3_000)), "k").hot == []
+    assert distribution(probe(keys.where("k = 0")), "k").hot == []
 
 
 def test_scans_equal_a_walk_through_each_key(spark, either_path):
@@ -84,7 +86,7 @@ def test_a_batch_with_half_the_rows_is_staged_by_many_tasks(spark, many_tasks):
 def test_a_lookup_in_a_fresh_aggregate_has_its_hot_key_split(spark, many_tasks, set_conf, capsys):
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16KB")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16KB")
-    data = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS k", "xxhash64(id) AS v")
+    data = project(spark.range(0, 60_000, 1, 8), k="IF(id % 2 = 0, 0, id)", v="xxhash64(id)")
     joined = lookup(data, data.groupBy("k").count(), "k")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined, capsys)
@@ -99,6 +101,13 @@ def test_ordinary_batches_are_validated_after_one_shuffle(spark, data_dir, capsy
     assert not any(word in plan for word in ("Python", "Join", "SinglePartition"))
 
 
+def test_a_large_feed_is_parsed_before_its_shuffle(spark, data_dir, capsys, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_READER", 0)
+    plan = plan_of(JOBS["stage_records"](spark, f"{data_dir}/sf0.001"), capsys)
+    after_shuffle, before_shuffle = plan.split("Exchange ")
+    assert "last_modified" in before_shuffle and "last_modified" not in after_shuffle
+
+
 def test_bodies_are_parsed_once_and_unused_columns_are_not_read(spark, data_dir, capsys):
     folder = f"{data_dir}/sf0.001"
     assert plan_of(JOBS["source_outages"](spark, folder), capsys).count("parseJson") == 1

@@ -17,7 +17,8 @@ from feedweir.sources.store import Change, OutputStore
 from tests.support import frame, rows
 
 PAIRS = "k INT, v STRING"
-STAGED = "batch_id LONG, id LONG, name STRING, value DECIMAL(10,2), status STRING, updated_at TIMESTAMP"
+STAGED = """
+    batch_id LONG, id LONG, name STRING, value DECIMAL(10,2), status STRING, updated_at TIMESTAMP"""
 RECORD = (2**31 - 1, 'a "b"\n\U0001f600', Decimal("-99999999.99"), "s" * 50)
 MOMENT = datetime(2024, 3, 1, 10, 0, 0, 123000)
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedweir.frames import extend, stack
+from feedweir.session import CLUSTER_DEFAULTS
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Tables
 from feedweir.streaming import feed, responses
@@ -88,13 +89,18 @@ def test_the_target_is_kept_current(spark, inputs, store, run_in_disorder, rewri
 
 
 def test_fetch_health(spark, inputs, store, run_in_disorder):
-    job = partial(responses.monitor_fetch_health, batches=Tables(spark, inputs).batches, store=store)
+    batches = Tables(spark, inputs).batches
+    job = partial(responses.monitor_fetch_health, batches=batches, store=store)
     run_in_disorder(job, "responses")
     assert_same(store.read("fetch_health"), expected(inputs, "stream_fetch_health"))
 
 
-def test_overdue_requests(inputs, store, run_in_disorder):
-    run_in_disorder(partial(responses.monitor_overdue_requests, store=store), "batches", "responses")
+@pytest.mark.parametrize("state_settings", [{}, CLUSTER_DEFAULTS], ids=["heap", "disk"])
+def test_overdue_requests(inputs, store, run_in_disorder, set_conf, state_settings):
+    for key, value in state_settings.items():
+        set_conf(key, value)
+    job = partial(responses.monitor_overdue_requests, store=store)
+    run_in_disorder(job, "batches", "responses")
     assert_same(store.read("overdue"), expected(inputs, "stream_overdue_requests"))
 
 

@@ -16,7 +16,8 @@ from tests.support import RUN_TIME, assert_same, frame, rows
 
 BODY = json.dumps(
     [
-        {"id": 1, "name": " Alpha ", "value": 10.5, "status": " new ", "lastModified": "2024-03-01"},
+        {"id": 1, "name": " Alpha ", "value": 10.5, "status": " new "}
+        | {"lastModified": "2024-03-01"},
         {"id": 2, "name": "   ", "value": 1, "status": "new"},
         {"id": 2, "name": "\tBeta\xa0", "value": "n/a", "status": ""},
         {"id": 2, "name": "Beta again", "value": 3, "status": "new"},
@@ -90,7 +91,7 @@ def test_only_an_accepted_row_that_does_not_fit_fails_its_batch(spark, target):
     assert rows(result.target.where("id = 1"), "name") == [("Fits",)]
 
 
-def test_a_strict_call_fails_on_its_first_fault_and_changes_nothing(spark, target):
+def test_a_strict_call_fails_on_its_first_fault_and_changes_nothing(spark, target, either_path):
     sound = ("1", "Name", "1", "new")
     calls = {
         1: [("0x2", " Kept ", "12abc", "new"), ("3.9", "Closed", "", "new")],
@@ -103,7 +104,7 @@ def test_a_strict_call_fails_on_its_first_fault_and_changes_nothing(spark, targe
         8: [sound, ("2", "n" * 256, "1", "new")],
     }
     records = [(call, pos, *row) for call, given in calls.items() for pos, row in enumerate(given)]
-    result = sync_records(frame(spark, "direct_records", records * 2), target, RUN_TIME, "strict")
+    result = sync_records(frame(spark, "direct_records", records * 6), target, RUN_TIME, "strict")
     invalid = "Failed to update records: Invalid data in record"
     assert rows(result.summary, "batch_id", "updated", "skipped", "failure_message") == [
         (1, 1, 1, None),

@@ -41,7 +41,10 @@ def test_contract_issues_are_worded_and_ordered(spark, tmp_path):
     cases = [
         ((1, "Rows", "apply", "@R"), []),
         ((2, "Rows", "apply", "@R"), [no_type % "Rows", 'Stored procedure "apply" does not exist']),
-        ((1, "rows", "apply", "@R"), [no_type % "rows", "@R parameter type is Rows, expected rows"]),
+        (
+            (1, "rows", "apply", "@R"),
+            [no_type % "rows", "@R parameter type is Rows, expected rows"],
+        ),
         ((1, "Rows", "apply", "@Untyped"), ["Stored procedure missing @Untyped parameter"]),
         ((1, "Rows", "apply", "@Namesake"), ["Stored procedure missing @Namesake parameter"]),
     ]
