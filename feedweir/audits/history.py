@@ -28,15 +28,24 @@ def record_sequences(feed: DataFrame) -> Sequences:
     return Sequences(feed, "id", "batch_id", derive=lambda rows: identified_rows(rows, "batch_id"))
 
 
-def replacements(updates: DataFrame, target: DataFrame, ids: Sequences) -> DataFrame:
-    """Each applied update with ``old``, the state it replaces and the ``batch_id`` that wrote it.
+def record_states(updates: DataFrame, target: DataFrame, ids: Sequences) -> DataFrame:
+    """Every state each record goes through: its stored row, then each update that is applied.
 
-    For an id's first update that is the stored row, with a null ``batch_id``.
+    The stored row has a null ``batch_id``. ``old`` is the state before, with its ``batch_id``.
+    Stored rows and updates are ordered together, so they meet without a join.
     """
-    fields = ", ".join(field for field in FIELDS if field in updates.columns)
-    stored = project(open_records(target), "id", stored=f"struct(bigint(NULL) batch_id, {fields})")
-    in_order = ids.scan(updates, old=previous(f"struct(batch_id, {fields})"))
-    return extend(lookup(in_order, stored, "id"), old="coalesce(old, stored)").drop("stored")
+    fields = [field for field in FIELDS if field in updates.columns]
+    states = ids.scan(
+        stack(target.select("id", "is_open", *fields), updates.select("id", "batch_id", *fields)),
+        old=previous(struct_of(["batch_id", *fields])),
+        applies=previous("is_open"),
+    )
+    return states.where("batch_id IS NULL OR applies").drop("is_open", "applies")
+
+
+def replacements(updates: DataFrame, target: DataFrame, ids: Sequences) -> DataFrame:
+    """Each applied update with the ``old`` state it replaces, as in :func:`record_states`."""
+    return record_states(updates, open_records(target), ids).where("batch_id IS NOT NULL")
 
 
 def change_log(replaced: DataFrame) -> DataFrame:
@@ -63,25 +72,17 @@ def stale_overwrites(replaced: DataFrame) -> DataFrame:
     )
 
 
-def record_versions(replaced: DataFrame, target: DataFrame, ids: Sequences) -> DataFrame:
+def record_versions(updates: DataFrame, target: DataFrame, ids: Sequences) -> DataFrame:
     """Every version of every record: the stored row, then each update that changes its content."""
-    changes = ids.scan(
-        replaced.where(_differs(*CONTENT)).select("id", "batch_id", *CONTENT),
-        earlier=sum_before("1"),
-        to_batch_id=following("batch_id"),
-    )
-    later = materialize(
-        project(changes, "id", *CONTENT, "to_batch_id", from_batch_id="batch_id", n="earlier + 2")
-    )
-    first_change = project(later.where("n = 2"), "id", to_batch_id="from_batch_id")
-    stored = project(target, "id", *CONTENT, n="1L").join(first_change, "id", "left")
-    return stack(stored, later).selectExpr(
+    versions = record_states(updates, target, ids).where(f"old IS NULL OR {_differs(*CONTENT)}")
+    numbered = ids.scan(versions.drop("old"), earlier=sum_before("1"), until=following("batch_id"))
+    return numbered.selectExpr(
         "id",
-        "int(n) AS version",
+        "int(earlier + 1) AS version",
         *CONTENT,
-        "from_batch_id",
-        "to_batch_id",
-        "to_batch_id IS NULL AS is_current",
+        "batch_id AS from_batch_id",
+        "until AS to_batch_id",
+        "until IS NULL AS is_current",
     )
 
 

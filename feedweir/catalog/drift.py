@@ -44,34 +44,36 @@ def type_drift(layouts: DataFrame) -> DataFrame:
 def type_column_diff(layouts: DataFrame) -> DataFrame:
     """Each column of a drifted type that is ``missing``, ``extra``, ``changed`` or ``moved``.
 
-    Columns are matched by name with those of the first type that has the standard layout.
+    Columns are matched by name with those of the first type that has the standard layout. Of a
+    repeated name only the first counts.
     """
     compared = lookup(layouts, _standards(_variants(layouts)), _NAME)
-    places = (
-        compared.where(f"{_LAYOUT} <> standard.layout")
-        .selectExpr(
-            *TYPE_KEY,
-            """inline(transform(array_union(standard.first.column_names, column_names), name ->
-                struct(name AS column_name,
-                       int(array_position(standard.first.column_names, name)) AS usual_place,
-                       int(array_position(column_names, name)) AS place)))""",
-            "standard.first.declarations AS usual",
-            "declarations",
-        )
+    sides = compared.where(f"{_LAYOUT} <> standard.layout").selectExpr(
+        *TYPE_KEY,
+        """stack(2, true, standard.first.column_names, standard.first.declarations,
+                    false, column_names, declarations) AS (is_usual, names, declarations)""",
     )
     columns = extend(
-        places, expected="get(usual, usual_place - 1)", actual="get(declarations, place - 1)"
+        sides.selectExpr("*", "posexplode(names) AS (place, column_name)"),
+        column="struct(place, declarations[place] AS declaration)",
     )
-    change = first_that_applies(
-        [
-            ("actual IS NULL", "'missing'"),
-            ("expected IS NULL", "'extra'"),
-            ("expected <> actual", "'changed'"),
-            ("usual_place <> place", "'moved'"),
-        ]
+    matched = columns.groupBy(*TYPE_KEY, "column_name").agg(
+        *named(usual="min(IF(is_usual, column, NULL))", own="min(IF(is_usual, NULL, column))")
     )
-    diff = columns.selectExpr(*TYPE_KEY, "column_name", f"{change} AS change", "expected", "actual")
-    return diff.where("change IS NOT NULL")
+    changes = [
+        ("own IS NULL", "'missing'"),
+        ("usual IS NULL", "'extra'"),
+        ("usual.declaration <> own.declaration", "'changed'"),
+        ("usual.place <> own.place", "'moved'"),
+    ]
+    return project(
+        matched,
+        *TYPE_KEY,
+        "column_name",
+        change=first_that_applies(changes),
+        expected="usual.declaration",
+        actual="own.declaration",
+    ).where("change IS NOT NULL")
 
 
 def repair_scripts(contracts: DataFrame, catalog: Catalog, definitions: DataFrame) -> DataFrame:

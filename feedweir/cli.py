@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -59,6 +60,8 @@ _READERS: dict[str, Callable[[str], object]] = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show its result. A report is stored under its name if there is an output."""
     options = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("feedweir").setLevel(logging.INFO)
     name, output = options.pop("job"), options.pop("output")
     job, spark = JOBS[name], build_session()
     inputs = _inputs(spark, options.pop("inputs"), options.pop("table"), options.pop("target_from"))

@@ -6,6 +6,7 @@ task is handed more than about ``edges_per_task`` edges.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from itertools import count
 from math import ceil
@@ -19,6 +20,8 @@ from feedweir.distributed.scratch import materialize
 from feedweir.distributed.sequences import even_cuts, range_number
 from feedweir.frames import extend, named, project, stack
 
+logger = logging.getLogger(__name__)
+
 EDGES_PER_TASK = 500_000
 
 
@@ -34,7 +37,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for seed in count():
         ordered = project(edges.where("a <> b"), a="least(a, b)", b="greatest(a, b)")
         edges = materialize(ordered.distinct())
-        if edges.count() <= edges_per_task:
+        remaining = edges.count()
+        logger.info("%d edges remain after %d contractions", remaining, seed)
+        if remaining <= edges_per_task:
             break
         merged = materialize(_first_neighbours(edges, seed))
         merges.append(merged)
@@ -76,6 +81,7 @@ def chain_lengths(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Dat
     while blocks > 1:
         chains = materialize(chains)
         total, total_before = chains.selectExpr("sum(decimal(length))").first()[0], total
+        logger.info("The known chains add up to %s nodes", total)
         if total == total_before:
             break
         links = stack(

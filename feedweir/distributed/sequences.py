@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from itertools import accumulate
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,54 +26,73 @@ from feedweir.session import shuffle_partitions
 _MAX_RANGES = 1_024
 
 
-@dataclass(frozen=True)
-class Scan:
-    """A value gathered from the other rows of a key, on one side of the current row."""
+class Scan(Protocol):
+    """A ``value`` gathered from the other rows of a key, on one side of the current row."""
 
     value: str
-    backwards: bool = True
-    additive: bool = False
 
-    def over(self, value: str, partition: str, order: str) -> str:
-        """The window expression that gathers ``value`` for every row."""
-        window = f"""(PARTITION BY {partition} ORDER BY {order} {"" if self.backwards else "DESC"}
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-        if self.additive:
-            return f"coalesce(sum({value}) OVER {window}, 0)"
-        return f"last({value}, true) OVER {window}"
+    def gathered(self, value: str, window: str) -> str:
+        """The expression that gathers ``value`` for every row of an ordered ``window``."""
 
     def handed_on(self, order: str) -> str:
         """The aggregate that one range hands on to the ranges beyond it."""
-        if self.additive:
-            return f"sum({self.value})"
-        edge = "max_by" if self.backwards else "min_by"
-        return f"{edge}({self.value}, IF(({self.value}) IS NULL, NULL, {order}))"
 
     def combined(self, local: str, carried: str) -> str:
         """The final value, from the row's own range and what was carried into that range."""
-        if self.additive:
-            return f"{local} + coalesce({carried}, 0)"
+
+
+@dataclass(frozen=True)
+class _Nearest:
+    value: str
+    shift: str
+    edge: str
+
+    def gathered(self, value: str, window: str) -> str:
+        return f"{self.shift}({value}) IGNORE NULLS OVER ({window})"
+
+    def handed_on(self, order: str) -> str:
+        placed = f"IF(({self.value}) IS NULL, NULL, struct({order}, {self.value} AS value))"
+        return f"{self.edge}({placed}).value"
+
+    def combined(self, local: str, carried: str) -> str:
         return f"coalesce({local}, {carried})"
 
 
+@dataclass(frozen=True)
+class _SumBefore:
+    value: str
+
+    def gathered(self, value: str, window: str) -> str:
+        earlier = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"coalesce(sum({value}) OVER ({earlier}), 0)"
+
+    def handed_on(self, order: str) -> str:
+        return f"sum({self.value})"
+
+    def combined(self, local: str, carried: str) -> str:
+        return f"{local} + coalesce({carried}, 0)"
+
+
 def previous(value: str) -> Scan:
     """``value`` on the nearest earlier row where it is not null."""
-    return Scan(value)
+    return _Nearest(value, shift="lag", edge="max")
 
 
 def following(value: str) -> Scan:
     """``value`` on the nearest later row where it is not null."""
-    return Scan(value, backwards=False)
+    return _Nearest(value, shift="lead", edge="min")
 
 
 def sum_before(value: str) -> Scan:
     """The sum of ``value`` over all earlier rows, 0 on the first."""
-    return Scan(value, additive=True)
+    return _SumBefore(value)
 
 
 class Sequences:
     """Rows grouped by ``key`` and ordered by the integer ``order``, which is unique within a key.
 
+    A null ``order`` comes first.
+
     ``outline`` is any frame with these two columns whose keys are about as frequent as in the
     frames to be scanned. It is read right away to find hot keys, so pass a cheap one, such as two
     columns of the raw input. If the key has yet to be parsed, ``derive`` does that for just the few
@@ -88,36 +108,40 @@ class Sequences:
     ):
         self._key = key
         self._order = order
-        self._cuts = _hot_key_cuts(derive(probe(outline)).selectExpr(key, order), key, order)
+        self._cuts = _hot_key_cuts(derive(probe(outline)).select(key, order), key, order)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to ``rows``."""
-        if self._cuts is not None:
-            return self._scan_in_ranges(rows, scans)
-        windows = {name: s.over(s.value, self._key, self._order) for name, s in scans.items()}
-        return extend(rows, **windows)
-
-    def _scan_in_ranges(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        key, order = self._key, self._order
-        ranged = extend(
-            rows.join(F.broadcast(self._cuts), key, "left"),
-            _range=f"IF(_cuts IS NULL, -1, {_bisect(order, '_cuts', _MAX_RANGES)})",
+        if self._cuts is None:
+            return self._scan_within(self._key, rows, scans)
+        ranged = materialize(self._with_range(rows))
+        local = self._scan_within(f"{self._key}, _range", ranged, scans)
+        return project(
+            local.join(self._carried(ranged, scans), [self._key, "_range"], "left"),
+            *rows.columns,
+            **{name: scan.combined(name, f"_carried_{name}") for name, scan in scans.items()},
         )
-        ranged = materialize(ranged.drop("_cuts"))
+
+    def _scan_within(self, partition: str, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        window = f"PARTITION BY {partition} ORDER BY {self._order}"
+        return extend(rows, **{name: s.gathered(s.value, window) for name, s in scans.items()})
+
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_range``, which is -1 unless its key is hot."""
+        number = f"IF(_cuts IS NULL, -1, {_bisect(self._order, '_cuts', _MAX_RANGES)})"
+        with_cuts = rows.join(F.broadcast(self._cuts), self._key, "left")
+        return extend(with_cuts, _range=number).drop("_cuts")
+
+    def _carried(self, ranged: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """One row per range of a hot key, with what each scan finds in the key's other ranges."""
         carries = {f"_carried_{name}": scan for name, scan in scans.items()}
         handed_on = (
             ranged.where("_range >= 0")
-            .groupBy(key, "_range")
-            .agg(*named(**{name: scan.handed_on(order) for name, scan in carries.items()}))
-        )
-        carried = extend(
-            handed_on, **{name: scan.over(name, key, "_range") for name, scan in carries.items()}
-        )
-        local = extend(
-            ranged, **{name: s.over(s.value, f"{key}, _range", order) for name, s in scans.items()}
+            .groupBy(self._key, "_range")
+            .agg(*named(**{name: scan.handed_on(self._order) for name, scan in carries.items()}))
         )
-        combined = {name: scan.combined(name, f"_carried_{name}") for name, scan in scans.items()}
-        return project(local.join(carried, [key, "_range"], "left"), *rows.columns, **combined)
+        window = f"PARTITION BY {self._key} ORDER BY _range"
+        return extend(handed_on, **{name: s.gathered(name, window) for name, s in carries.items()})
 
 
 def running_total(

@@ -6,6 +6,7 @@ the result is the same.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 from feedweir.frames import named, stack
 from feedweir.session import cores, shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 # A key is hot if it has this many rows and at least half of one task's share of all rows.
 HOT_KEY_ROWS = 50_000
 
@@ -48,6 +51,8 @@ def distribution(probes: DataFrame, key: str) -> Distribution:
     total = largest[0].rows if largest else 0
     floor = total / (2 * shuffle_partitions(probes.sparkSession))
     hot = [value for value, rows in largest if value is not None and rows >= floor]
+    if hot:
+        logger.info("Spreading %d hot values of %s among about %d rows", len(hot), key, total)
     return Distribution(total, hot)
 
 

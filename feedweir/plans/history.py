@@ -26,8 +26,9 @@ def update_change_log(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Publish the ``change_log``: the state before and after every applied update."""
-    log = history.change_log(_replacements(Tables(spark, inputs), FIELDS, run_time))
-    return OutputStore(spark, output).save("change_log", log)
+    with scratch_scope():
+        log = history.change_log(_replacements(Tables(spark, inputs), FIELDS, run_time))
+        return OutputStore(spark, output).save("change_log", log)
 
 
 def record_versions(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -36,8 +37,7 @@ def record_versions(spark: SparkSession, inputs: Inputs, output: str | None = No
     ids = history.record_sequences(tables.feed)
     with scratch_scope():
         updates = feed_updates(tables.feed, DEFAULT_RUN_TIME, CONTENT)
-        replaced = history.replacements(updates, tables.target, ids)
-        versions = history.record_versions(replaced, tables.target, ids)
+        versions = history.record_versions(updates, tables.target, ids)
         return OutputStore(spark, output).save("versions", versions)
 
 

@@ -17,7 +17,7 @@ from feedweir.plans import DEFAULT_RUN_TIME
 from feedweir.schema import ROW_KEY
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs, Tables
-from feedweir.streaming import feed, responses
+from feedweir.streaming import bursts, feed, responses
 from feedweir.streaming.ledger import LedgeredSync
 from feedweir.streaming.running import DEFAULT_INCREMENTS, replay
 
@@ -109,5 +109,5 @@ def stream_record_bursts(
     """Spot records that three or more batches send with at most an hour between them."""
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     sent = tables.feed.select(*ROW_KEY, "id", "received_at")
-    replay({"feed": sent}, store, partial(feed.spot_bursts, store=store), increments)
+    replay({"feed": sent}, store, partial(bursts.spot_bursts, store=store), increments)
     return store.read("bursts")

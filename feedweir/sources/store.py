@@ -9,6 +9,7 @@ One job at a time may write to a folder.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
@@ -24,6 +25,8 @@ from feedweir.filesystem import FileSystem
 from feedweir.frames import extend, named
 from feedweir.session import side_by_side
 
+logger = logging.getLogger(__name__)
+
 # A keyed table is rewritten as one part rather than grow beyond this many.
 MAX_KEYED_PARTS = 16
 
@@ -168,6 +171,7 @@ class OutputStore:
         self._files.write_text(draft, json.dumps(asdict(commit)))
         self._files.rename(draft, self._commit_path(commit.number))
         self._known = commit
+        logger.info("Commit %d in %s has %s", commit.number, self.root, ", ".join(commit.tables))
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:08d}.json"

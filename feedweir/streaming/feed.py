@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.audits.bursts import record_bursts
 from feedweir.distributed.joins import lookup
 from feedweir.distributed.scratch import materialize
 from feedweir.frames import extend, named, project, stack
 from feedweir.functions.bitmaps import bit_of, word_of
 from feedweir.operators.cleaning import (
     complete_records,
-    identified_rows,
     identify_records,
     normalize_records,
     stage_records,
@@ -26,9 +24,6 @@ from feedweir.sources.store import Change, OutputStore
 from feedweir.streaming.running import start
 from feedweir.streaming.state import kept_bitmap, stored_near
 
-BURST_GAP = timedelta(hours=1)
-BURST_BATCHES = 3
-
 
 def route_rows(
     feed: DataFrame, store: OutputStore, run_time: datetime, every: str | None = None
@@ -82,7 +77,7 @@ def track_progress(
         )
         ids, unsaved = kept_bitmap(store, target)
         claims = materialize(outcomes_by_bitmap(claims, ids))
-        progress = _count_progress(_with_history(store, "claims", claims, "batch_id"))
+        progress = _count_progress(_with_earlier_claims(store, claims))
         store.publish(
             {
                 **unsaved,
@@ -94,35 +89,12 @@ def track_progress(
     return start(feed, store, store_increment, every)
 
 
-def spot_bursts(
-    feed: DataFrame,
-    store: OutputStore,
-    gap: timedelta = BURST_GAP,
-    min_batches: int = BURST_BATCHES,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep ``bursts``: stretches in which batch after batch sends the same record.
-
-    A late row can join two bursts, so the bursts of each id that an increment names are found again
-    from its ``sightings`` and replace the stored ones.
-    """
-
-    def store_increment(increment: DataFrame) -> None:
-        seen = materialize(identified_rows(increment, *ROW_KEY, "received_at"))
-        bursts = record_bursts(_with_history(store, "sightings", seen, "id"), gap, min_batches)
-        store.publish(
-            {"sightings": Change(seen, append=True), "bursts": Change(bursts, keys=["id"])}
-        )
-
-    return start(feed, store, store_increment, every)
-
-
-def _with_history(store: OutputStore, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` together with the stored rows of ``table`` that share a ``key`` with them."""
-    if not store.has(table):
-        return rows
-    touched = rows.select(key).distinct()
-    return stack(rows, lookup(stored_near(store, table, rows, key), touched, key, "semi"))
+def _with_earlier_claims(store: OutputStore, claims: DataFrame) -> DataFrame:
+    """``claims`` together with the stored claims of the same batches."""
+    if not store.has("claims"):
+        return claims
+    stored = stored_near(store, "claims", claims, "batch_id")
+    return stack(claims, lookup(stored, claims.select("batch_id").distinct(), "batch_id", "semi"))
 
 
 def _count_progress(claims: DataFrame) -> DataFrame:

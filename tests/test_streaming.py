@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 from functools import partial
-from itertools import count
+from itertools import chain, count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +15,7 @@ from feedweir.frames import extend, stack
 from feedweir.session import CLUSTER_DEFAULTS
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Tables
-from feedweir.streaming import feed, responses
+from feedweir.streaming import bursts, feed, responses
 from feedweir.streaming.ledger import LedgeredSync
 from feedweir.streaming.running import read_stream
 from tests.odd_inputs import odd_tables
@@ -120,7 +120,7 @@ def test_each_row_is_routed_once(inputs, store, run_in_disorder):
 
 
 def test_bursts(inputs, store, run_in_disorder):
-    run_in_disorder(partial(feed.spot_bursts, store=store), "feed")
+    run_in_disorder(partial(bursts.spot_bursts, store=store), "feed")
     assert_same(store.read("bursts"), expected(inputs, "stream_record_bursts"))
 
 
@@ -131,7 +131,7 @@ def test_a_late_row_joins_two_bursts_while_the_job_runs(spark, tmp_path):
 
     inbox, store = Inbox(spark, tmp_path, "feed"), OutputStore(spark, str(tmp_path / "output"))
     inbox.drop("feed", sent_at(0, 1, 2, 122, 123, 124))
-    job = feed.spot_bursts(*inbox.streams, store, every="100 milliseconds")
+    job = bursts.spot_bursts(*inbox.streams, store, every="100 milliseconds")
     try:
         job.processAllAvailable()
         assert rows(store.read("bursts"), "sent") == [(3,), (3,)]
@@ -140,3 +140,31 @@ def test_a_late_row_joins_two_bursts_while_the_job_runs(spark, tmp_path):
     finally:
         job.stop()
     assert rows(store.read("bursts")) == [(1, RUN_TIME, RUN_TIME + timedelta(minutes=124), 7, 7)]
+
+
+def test_bursts_that_began_long_before_an_increment_are_counted_whole(spark, tmp_path):
+    hours = {
+        1: range(60),
+        2: [*range(30), *range(31, 60)],
+        3: [*range(9, 21), 22.5, *range(40, 43), 58, 59],
+    }
+    increments = [
+        [(key, hour) for key in hours for hour in hours[key] if start <= hour < start + 20]
+        for start in (0, 40, 20)
+    ]
+    increments.append([(2, 30), (3, 21), (3, 21.5), (1, 30)])
+    landed = [
+        [
+            {"batch_id": int(hour) % 7, "pos": int(1000 * key + 2 * hour), "id": str(key)}
+            | {"received_at": RUN_TIME + timedelta(hours=hour)}
+            for key, hour in increment
+        ]
+        for increment in increments
+    ]
+    inbox, store = Inbox(spark, tmp_path, "feed"), OutputStore(spark, str(tmp_path / "output"))
+    for increment in landed:
+        inbox.drop("feed", increment)
+        bursts.spot_bursts(*inbox.streams, store).awaitTermination()
+    whole = write_tables(tmp_path / "whole", feed=chain(*landed))
+    assert_same(store.read("bursts"), expected(whole, "stream_record_bursts"))
+    assert store.read("long_sightings").count() == 60 + 60 + 15
