@@ -122,9 +122,17 @@ def value_reconciliation(replaced: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def net_updates(updates: DataFrame, target: DataFrame) -> DataFrame:
+    """The fewest updates that leave ``target`` as all of them would, each with the ``old`` fields.
+
+    That is each open record's last update, unless it only repeats what is stored.
+    """
+    stored = project(open_records(target), "id", old=struct_of(FIELDS))
+    return latest_updates(updates).join(stored, "id").where(_differs(*FIELDS))
+
+
 def preview_changes(updates: DataFrame, target: DataFrame) -> DataFrame:
     """One row per open record and field that the updates would leave different, shown as text."""
-    stored = project(open_records(target), "id", old=struct_of(FIELDS))
 
     def shown(field: str) -> str:
         as_text = iso_text if field == "updated_at" else "string({})".format
@@ -132,9 +140,7 @@ def preview_changes(updates: DataFrame, target: DataFrame) -> DataFrame:
             {as_text(f"old.{field}")} AS old_text, {as_text(field)} AS new_text)"""
 
     changes = all_that_apply((_differs(field), shown(field)) for field in FIELDS)
-    return latest_updates(updates).join(stored, "id").selectExpr(
-        "id", f"inline({changes})", "batch_id"
-    )
+    return net_updates(updates, target).selectExpr("id", f"inline({changes})", "batch_id")
 
 
 def skipped_backlog(updates: DataFrame, target: DataFrame) -> DataFrame:

@@ -53,6 +53,23 @@ def reject_reasons(feed: DataFrame, batches: DataFrame) -> DataFrame:
     return extend(reasons.where("rejected > 0"), share="rejected / fetched").drop("fetched")
 
 
+def staging_failures(staged: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per source and ``stage_error``: the ``unfit`` rows, and the batches and rows they take along.
+
+    ``sound_rows_lost`` counts the fitting rows of those batches. A batch with several kinds of
+    error shows under each.
+    """
+    kinds = staged.where("batch_fails").groupBy("batch_id", "stage_error").count()
+    sound = "sum(IF(stage_error IS NULL, count, 0)) OVER (PARTITION BY batch_id)"
+    return (
+        extend(kinds, sound=sound)
+        .where("stage_error IS NOT NULL")
+        .join(batches, "batch_id")
+        .groupBy("source_id", "stage_error")
+        .agg(*named(unfit="sum(count)", batches_failed="count(*)", sound_rows_lost="sum(sound)"))
+    )
+
+
 def silent_defaults(feed: DataFrame, batches: DataFrame, target: DataFrame) -> DataFrame:
     """Per source, the accepted rows that got a default without any error line.
 

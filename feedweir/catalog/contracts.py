@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedweir.distributed.joins import lookup
-from feedweir.frames import extend, named, project
+from feedweir.frames import extend, named, project, stack
 from feedweir.functions.expressions import all_that_apply
 from feedweir.schema import Catalog
 
@@ -66,6 +66,26 @@ def parameter_issues(contracts: DataFrame, catalog: Catalog) -> DataFrame:
     return contract_issues(contracts, catalog, "parameter_missing", "parameter_type")
 
 
+def miscased_objects(contracts: DataFrame, catalog: Catalog) -> DataFrame:
+    """The missing objects that a database has under the same name in another case.
+
+    Of several such spellings, ``deployed_name`` is the one that sorts first.
+    """
+    objects = """stack(2, 'table_type', type_name, table_type_exists,
+                          'procedure', proc_name, stored_proc_exists) AS (kind, name, found)"""
+    missing = _resolve(contracts, catalog).selectExpr("contract_id", "db_id", objects)
+    deployed = stack(
+        project(catalog.table_types, "db_id", "name", kind="'table_type'"),
+        project(catalog.procedures, "db_id", "name", kind="'procedure'"),
+    )
+    key = ["db_id", "kind", "folded"]
+    spellings = extend(deployed, folded="lower(name)").groupBy(key).agg(*named(first="min(name)"))
+    matched = lookup(extend(missing.where("NOT found"), folded="lower(name)"), spellings, key)
+    return project(
+        matched, "contract_id", "db_id", "kind", required_name="name", deployed_name="first"
+    )
+
+
 def preflight(fetches: DataFrame, contracts: DataFrame, catalog: Catalog) -> DataFrame:
     """Add the ``issues`` of each fetch's contract; null if it names none or an unknown one."""
     issues = contract_report(contracts, catalog).select("contract_id", "issues")

@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("feedweir").setLevel(logging.INFO)
     name, output = options.pop("job"), options.pop("output")
-    job, spark = JOBS[name], build_session()
+    job, spark = JOBS[name], build_session(settings=dict(options.pop("conf")))
     inputs = _inputs(spark, options.pop("inputs"), options.pop("table"), options.pop("target_from"))
     if "output" in inspect.signature(job).parameters:
         result = job(spark, inputs, output=output, **options)
@@ -88,14 +88,14 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        _add_locations(command, writes="output" in parameters)
+        _add_common_options(command, writes="output" in parameters)
         for parameter in parameters.values():
             if parameter.name not in ("spark", "inputs", "output"):
                 _add_option(command, parameter)
     return parser
 
 
-def _add_locations(command: argparse.ArgumentParser, writes: bool) -> None:
+def _add_common_options(command: argparse.ArgumentParser, writes: bool) -> None:
     command.add_argument("--inputs", required=True, metavar="FOLDER", help="holds <table>.parquet")
     command.add_argument(
         "--table",
@@ -109,6 +109,14 @@ def _add_locations(command: argparse.ArgumentParser, writes: bool) -> None:
         "--target-from", metavar="FOLDER", help="start from the target an earlier run published"
     )
     command.add_argument("--output", required=writes, metavar="FOLDER", help="where to publish")
+    command.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_assignment,
+        metavar="KEY=VALUE",
+        help="a Spark setting, which overrides the library's default",
+    )
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -132,8 +140,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError(f"expected {name}=VALUE")
+    return name, value
+
+
 def _table_location(text: str) -> tuple[str, str]:
-    name, _, location = text.partition("=")
-    if name not in SCHEMAS or not location:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH with one of {', '.join(SCHEMAS)}")
+    name, location = _assignment(text)
+    if name not in SCHEMAS:
+        raise argparse.ArgumentTypeError(f"{name} is not one of {', '.join(SCHEMAS)}")
     return name, location

@@ -62,11 +62,12 @@ def train(features: DataFrame) -> PipelineModel:
     prior = features.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label")
     # Equal examples become one weighted row, which every iteration then reads in their place.
     weighted = stack(examples, prior).groupBy(*FEATURES, "label").count()
+    in_fixed_order = weighted.sortWithinPartitions(*FEATURES, "label")
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**14)
     regression = LogisticRegression(
         weightCol="count", regParam=3e-4, standardization=False, maxIter=30, tol=1e-4
     )
-    return Pipeline(stages=[hasher, regression]).fit(weighted)
+    return Pipeline(stages=[hasher, regression]).fit(in_fixed_order)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -117,6 +117,7 @@ def screen_fetches(fetches: DataFrame, responses: DataFrame, run_time: datetime)
     A fetch with issues is blocked: its response is not read, and it counts as an empty batch. A
     fetch without a response fails like one whose response is unusable.
     """
+    # A merge join leaves the rows partitioned by batch, which spares their validation a shuffle.
     answered = project(fetches, "batch_id", issues="IF(size(issues) > 0, issues, NULL)").join(
         responses.dropDuplicates(["batch_id"]).hint("merge"), "batch_id", "left"
     )
@@ -177,7 +178,8 @@ def _judge_leniently(feed: DataFrame, run_time: datetime, whole_batches: bool) -
     """Each row once: staged if it is accepted, and with its raw fields and ``errors`` if not."""
     flagged = flag_feed(feed, whole_batches)
     if not whole_batches:
-        accepted = mark_failing_batches(first_per_id(staged_candidates(feed, run_time)), False)
+        staged = first_per_id(staged_candidates(feed, run_time))
+        accepted = mark_failing_batches(staged, whole_batches)
         return stack(flagged.where("size(errors) > 0"), extend(accepted, errors="array()"))
     slimmed = extend(
         stage_records(complete_records(flagged, run_time)),

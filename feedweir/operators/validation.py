@@ -132,7 +132,8 @@ def reject_report(flagged: DataFrame) -> DataFrame:
     codes = [(f"errors[0] = {quoted(rule.message)}", quoted(rule.code)) for rule in FIELD_RULES]
     return project(
         flagged.where("size(errors) > 0"),
-        *("batch_id", "pos", *RAW_FIELDS),
+        *ROW_KEY,
+        *RAW_FIELDS,
         reason=first_that_applies(codes, otherwise=quoted(DUPLICATE.code)),
         reasons="errors",
         message=f"""format_string('{REJECT_LINE}',

@@ -32,6 +32,12 @@ def parameter_issues(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return contracts.parameter_issues(tables.contracts, tables)
 
 
+def miscased_objects(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The objects that seem missing only because of the case of a name, and need no deployment."""
+    tables = Tables(spark, inputs)
+    return contracts.miscased_objects(tables.contracts, tables)
+
+
 def contract_issue_impact(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each contract issue with the fetches it blocks, to decide what to repair first."""
     tables = Tables(spark, inputs)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +11,9 @@ from feedweir.audits import history
 from feedweir.audits.landings import batch_sizes
 from feedweir.audits.quality import source_days
 from feedweir.distributed.scratch import materialize, scratch_scope
+from feedweir.functions.times import instant
 from feedweir.operators import repairs
-from feedweir.operators.updating import feed_updates, stage_feed
+from feedweir.operators.updating import feed_updates, stage_feed, update_open_records
 from feedweir.plans import DEFAULT_RUN_TIME
 from feedweir.schema import CONTENT, FIELDS
 from feedweir.sources.store import OutputStore
@@ -49,6 +50,28 @@ def preview_sync_changes(
     return history.preview_changes(feed_updates(tables.feed, run_time), tables.target)
 
 
+def net_updates(
+    spark: SparkSession, inputs: Inputs, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """The staged rows that leave a record different, so that a database is spared the rest."""
+    tables = Tables(spark, inputs)
+    changes = history.net_updates(feed_updates(tables.feed, run_time), tables.target)
+    return changes.drop("old")
+
+
+def target_as_of(
+    spark: SparkSession, inputs: Inputs, run_time: datetime = DEFAULT_RUN_TIME, days_ago: float = 14
+) -> DataFrame:
+    """The stored table with only the logged feed batches requested before a past moment applied.
+
+    This is the table to go back to when everything a feed sent since then is in doubt.
+    """
+    tables = Tables(spark, inputs)
+    moment = instant(run_time - timedelta(days=days_ago))
+    earlier = tables.batches.where(f"requested_at < {moment}").select("batch_id")
+    return update_open_records(tables.target, feed_updates(tables.feed, run_time, calls=earlier))
+
+
 def stale_overwrites(
     spark: SparkSession, inputs: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

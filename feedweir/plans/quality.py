@@ -25,6 +25,13 @@ def reject_reasons_by_source(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return quality.reject_reasons(tables.feed, tables.batches)
 
 
+def staging_failures_by_source(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Which field makes each source's batches fail, which their failure message never says."""
+    tables = Tables(spark, inputs)
+    staged = stage_feed(tables.feed, DEFAULT_RUN_TIME, fields=())
+    return quality.staging_failures(staged, tables.batches)
+
+
 def silent_defaults_by_source(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How often each source's rows get a default that no error line mentions."""
     tables = Tables(spark, inputs)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 from posixpath import dirname
@@ -42,12 +42,13 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _write_partition(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = open_folder(folder)
+    make_folder_once = cache(files.create_dir)
     pieces = (piece for batch in batches for piece in batch.to_pylist())
     for name, of_file in groupby(pieces, itemgetter("file")):
         path = f"{root}/{name}"
         if files.get_file_info(path).type != fs.FileType.NotFound:
             continue
-        files.create_dir(dirname(path))
+        make_folder_once(dirname(path))
         draft = f"{dirname(path)}/.{uuid.uuid4().hex}"
         with files.open_output_stream(draft, buffer_size=1 << 16) as stream:
             for piece in of_file:

@@ -68,18 +68,12 @@ def _with_neighbours(store: OutputStore, seen: DataFrame, reach_micros: int) ->
     if not store.has("sightings"):
         return new
     stored = stack(
-        stored_near(store, "sightings", _shifted(seen, reach_micros), "received_at"),
+        stored_near(store, "sightings", seen, "received_at", reach_micros),
         extend(store.read("long_sightings"), is_filed="true"),
     )
     return stack(new, lookup(stored, seen.select("id").distinct(), "id", "semi"))
 
 
-def _shifted(rows: DataFrame, micros: int) -> DataFrame:
-    """The landing times of ``rows``, moved both back and forth."""
-    times = (f"timestamp_micros(unix_micros(received_at) {sign} {micros})" for sign in "-+")
-    return project(rows, received_at=f"explode(array({', '.join(times)}))")
-
-
 def _rows_of_stretches(rows: DataFrame, gap_micros: int, wanted: str) -> DataFrame:
     """Each row of the ``wanted`` stretches once, with its stretch's first and last time.
 

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from feedweir.functions.times import shifted
 from feedweir.operators.updating import id_bitmap
 from feedweir.sources.store import OutputStore
 
 
-def stored_near(store: OutputStore, table: str, increment: DataFrame, column: str) -> DataFrame:
-    """The rows of ``table`` within the increment's range of ``column``; other files are skipped."""
-    low, high = (increment.selectExpr(f"{edge}({column})").scalar() for edge in ("min", "max"))
+def stored_near(
+    store: OutputStore, table: str, increment: DataFrame, column: str, margin_micros: int = 0
+) -> DataFrame:
+    """The rows of ``table`` within the increment's range of ``column``; other files are skipped.
+
+    A range of times can be widened at both ends by ``margin_micros``.
+    """
+    ends = [f"min({column})", f"max({column})"]
+    if margin_micros:
+        ends = [shifted(ends[0], -margin_micros), shifted(ends[1], margin_micros)]
+    low, high = (increment.selectExpr(end).scalar() for end in ends)
     stored = store.read(table)
     return stored.where(stored[column].between(low, high))
 

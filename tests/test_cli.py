@@ -12,7 +12,7 @@ from tests.support import rows, write_tables
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     target = [{"id": record_id, "is_open": True} for record_id in (1, 2, 3)]
     inputs = write_tables(tmp_path / "inputs", feed=[(1, 0, "1", "New")], target_records=target)
 
