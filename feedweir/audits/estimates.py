@@ -10,6 +10,7 @@ from feedweir.frames import extend, named, project
 from feedweir.functions.times import iso_instant, seconds_between
 from feedweir.operators.cleaning import identified_rows
 from feedweir.operators.updating import outcomes_by_bitmap
+from feedweir.session import shuffle_partitions
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
@@ -39,7 +40,8 @@ def hot_ids(feed: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch names at most ``2 / share`` candidates without a shuffle, and misses no
     id that is hot. A second pass counts just those, so the result is exact.
     """
-    ids = identified_rows(feed)
+    # One task merges the sketches of all others, so their number must not grow with the input.
+    ids = identified_rows(feed).coalesce(shuffle_partitions(feed.sparkSession))
     candidates = ", ".join(map(str, ids.freqItems(["id"], share / 2).first()[0])) or "NULL"
     counts = project(ids, id=f"IF(id IN ({candidates}), id, NULL)").groupBy("id").count()
     tally = counts.agg(*named(ids="collect_list(struct(id, count AS sent))", rows="sum(count)"))

@@ -75,8 +75,13 @@ def refetch_queue(fetches: DataFrame, responses: DataFrame) -> DataFrame:
         )
     )
     return failing.join(polls.select("batch_id", "source_id", "headers"), "batch_id").select(
-        *("url", "batch_id", "source_id", "failure_status"),
-        *("last_good_batch_id", "failures", "headers"),
+        "url",
+        "batch_id",
+        "source_id",
+        "failure_status",
+        "last_good_batch_id",
+        "failures",
+        "headers",
     )
 
 

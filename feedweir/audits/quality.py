@@ -194,6 +194,11 @@ def scorecard(calls: DataFrame, sizes: DataFrame, counts: DataFrame) -> DataFram
     )
     return project(
         levels.where("calls > 0 OR level = 'all'"),
-        *("level", "source_id", "day", "calls", "failed", *rows),
+        "level",
+        "source_id",
+        "day",
+        "calls",
+        "failed",
+        *rows,
         update_rate="try_divide(updated, fetched)",
     )

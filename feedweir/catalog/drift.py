@@ -35,7 +35,9 @@ def type_drift(layouts: DataFrame) -> DataFrame:
     standards = project(_standards(variants), *_NAME, standard="standard.layout")
     return project(
         lookup(variants, standards, _NAME),
-        *(*_NAME, "layout", "db_count"),
+        *_NAME,
+        "layout",
+        "db_count",
         first_db_id="first.db_id",
         is_standard="layout = standard",
     )
@@ -92,7 +94,9 @@ def repair_scripts(contracts: DataFrame, catalog: Catalog, definitions: DataFram
     lacking = required.join(present, ["db_id", "type_name"], "anti")
     return project(
         lookup(lacking, proposals, "type_name", "left"),
-        *("db_id", "type_name", "ddl"),
+        "db_id",
+        "type_name",
+        "ddl",
         donors="coalesce(donors, 0)",
         variants="coalesce(variants, 0)",
     )

@@ -34,7 +34,8 @@ def type_usage(contracts: DataFrame, catalog: Catalog) -> DataFrame:
     used = lookup(table_types, users, type_id, "left")
     return project(
         lookup(used, required, ["db_id", "type_name"], "left"),
-        *(*TYPE_KEY, "type_name"),
+        *TYPE_KEY,
+        "type_name",
         used_by="coalesce(used_by, array())",
         contract_count="coalesce(contract_count, 0)",
         unused="used_by IS NULL AND contract_count IS NULL",

@@ -52,7 +52,11 @@ def type_columns(catalog: Catalog) -> DataFrame:
     nullability = "IF(is_nullable, ' NULL', ' NOT NULL')"
     return project(
         lookup(typed, schemas, ["db_id", "schema_id"]),
-        *(*TYPE_KEY, "column_id", "schema_name", "type_name", "column_name"),
+        *TYPE_KEY,
+        "column_id",
+        "schema_name",
+        "type_name",
+        "column_name",
         declaration=f"concat('[', column_name, '] ', data_type, {suffix}, {nullability})",
     )
 
@@ -75,7 +79,9 @@ def type_definitions(catalog: Catalog) -> DataFrame:
     columns = f"array_join(declarations, '{_BETWEEN_COLUMNS}')"
     return project(
         type_layouts(catalog),
-        *(*TYPE_KEY, "schema_name", "type_name"),
+        *TYPE_KEY,
+        "schema_name",
+        "type_name",
         column_count="size(declarations)",
         ddl=f"format_string('{_STATEMENT}', schema_name, type_name, {columns})",
     )

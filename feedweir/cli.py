@@ -28,6 +28,7 @@ from feedweir.session import build_session
 from feedweir.sources import http
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs
+from feedweir.streaming.ledger import current_target
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -78,7 +79,7 @@ def _inputs(
 ) -> Inputs:
     inputs = {table: f"{folder}/{table}.parquet" for table in SCHEMAS} | dict(elsewhere)
     if target_from:
-        return inputs | {"target_records": OutputStore(spark, target_from).read("target")}
+        return inputs | {"target_records": current_target(OutputStore(spark, target_from))}
     return inputs
 
 

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 
 from feedweir.distributed.joins import lookup
 from feedweir.distributed.scratch import materialize
-from feedweir.distributed.sequences import even_cuts, range_number
+from feedweir.distributed.sequences import running_total
 from feedweir.frames import extend, named, project, stack
 
 logger = logging.getLogger(__name__)
 
 EDGES_PER_TASK = 500_000
 
+_CHAIN_DDL = "block BIGINT, node BIGINT, length BIGINT, origin BIGINT"
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """A ``component`` label for each ``node`` of the undirected edges between ``a`` and ``b``.
@@ -62,35 +64,29 @@ def chain_lengths(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Dat
     best chain to its own origin, so a chain through many blocks doubles in length per pass.
     """
     edges = materialize(edges.select("earlier", "later").distinct())
-    blocks = ceil(edges.count() / edges_per_task)
-    cuts = even_cuts(edges, "later", blocks)
-    block_of = {end: range_number(end, cuts) for end in ("earlier", "later", "node")}
-    placed = extend(edges, block=block_of["later"])
-    inner = placed.where(f"block = {block_of['earlier']}")
-    crossing = placed.where(f"block <> {block_of['earlier']}")
-
-    def sweep(known: DataFrame) -> DataFrame:
-        return (
-            inner.groupBy("block")
-            .cogroup(extend(known, block=block_of["node"]).groupBy("block"))
-            .applyInPandas(_sweep_block, "node BIGINT, length BIGINT, origin BIGINT")
-        )
+    blocks, block_count = _blocks(edges, edges_per_task)
+    placed = materialize(lookup(edges, blocks, "later"))
+    inner, crossing = placed.where("earlier >= block_start"), placed.where("earlier < block_start")
+
+    def sweep(candidates: DataFrame) -> DataFrame:
+        best = candidates.groupBy("block", "node").agg(*named(chain="max(struct(length, origin))"))
+        known = best.select("block", "node", "chain.*")
+        by_block = inner.groupBy("block").cogroup(known.groupBy("block"))
+        return materialize(by_block.applyInPandas(_sweep_block, _CHAIN_DDL))
 
-    chains = sweep(_longest(project(crossing, node="later", length="2L", origin="earlier")))
+    chains = sweep(project(crossing, "block", node="later", length="2L", origin="earlier"))
     total = None
-    while blocks > 1:
-        chains = materialize(chains)
+    while block_count > 1:
         total, total_before = chains.selectExpr("sum(decimal(length))").first()[0], total
         logger.info("The known chains add up to %s nodes", total)
         if total == total_before:
             break
         links = stack(
-            project(crossing, node="earlier", end="later", steps="1L"),
-            project(chains, node="origin", end="node", steps="length - 1"),
+            project(crossing, "block", via="earlier", node="later", steps="1L"),
+            project(chains, "block", "node", via="origin", steps="length - 1"),
         )
-        joined = lookup(links, chains, "node")
-        extended = project(joined, "origin", node="end", length="length + steps")
-        chains = sweep(_longest(stack(chains, extended)))
+        joined = lookup(links, project(chains, "length", "origin", via="node"), "via")
+        chains = sweep(stack(chains, extend(joined, length="length + steps")))
     return chains.select("node", "length")
 
 
@@ -117,17 +113,21 @@ def _label_remainder(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
 
-def _longest(chains: DataFrame) -> DataFrame:
-    best = chains.groupBy("node").agg(*named(best="max(struct(length, origin))"))
-    return best.selectExpr("node", "best.*")
+def _blocks(edges: DataFrame, edges_per_task: int) -> tuple[DataFrame, int]:
+    """Each ``later`` node with its block and that block's lowest node, and the number of blocks."""
+    degrees = materialize(edges.groupBy("later").count())
+    summed, edge_count = running_total(degrees, "later", "count", "so_far")
+    numbered = project(summed, "later", block=f"(so_far - 1) DIV {edges_per_task}")
+    blocks = extend(numbered, block_start="min(later) OVER (PARTITION BY block)")
+    return blocks, ceil(edge_count / edges_per_task)
 
 
-def _sweep_block(edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+def _sweep_block(key: tuple[int], edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
     """Extend the ``known`` chains of one block along its edges, in node order."""
     best = {chain.node: (chain.length, chain.origin) for chain in known.itertuples()}
-    for earlier, later in edges.sort_values("later")[["earlier", "later"]].values.tolist():
-        length, origin = best.get(earlier, (1, earlier))
-        if later not in best or best[later][0] <= length:
-            best[later] = (length + 1, origin)
-    rows = [(node, *chain) for node, chain in best.items()]
-    return pd.DataFrame(rows, columns=["node", "length", "origin"], dtype=np.int64)
+    for edge in edges.sort_values("later").itertuples():
+        length, origin = best.get(edge.earlier, (1, edge.earlier))
+        if edge.later not in best or best[edge.later][0] <= length:
+            best[edge.later] = (length + 1, origin)
+    rows = [(*key, node, *chain) for node, chain in best.items()]
+    return pd.DataFrame(rows, columns=["block", "node", "length", "origin"], dtype=np.int64)

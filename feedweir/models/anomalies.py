@@ -53,7 +53,9 @@ def batch_symptoms(staged: DataFrame, sizes: DataFrame, target: DataFrame) -> Da
     )
     return project(
         sizes.join(per_batch, "batch_id", "left").where("coalesce(unfit, 0) = 0"),
-        *("batch_id", "fetched", *shares),
+        "batch_id",
+        "fetched",
+        *shares,
         rejects_rows="fetched",
         rejects_share="(fetched - coalesce(accepted, 0)) / fetched",
     )
@@ -86,7 +88,10 @@ def flag_batches(symptoms: DataFrame, norms: DataFrame) -> DataFrame:
         alarms.append((is_alarming, f"'{signal}'"))
     scored = project(
         extend(lookup(symptoms, norms, "source_id", "left"), **surprises),
-        *("batch_id", "source_id", "fetched", *(f"{signal}_share" for signal in SIGNALS)),
+        "batch_id",
+        "source_id",
+        "fetched",
+        *(f"{signal}_share" for signal in SIGNALS),
         score=f"round(greatest({', '.join(SIGNALS)}), 3)",
         signals=all_that_apply(alarms),
     )

@@ -32,7 +32,10 @@ def fetch_features(fetches: DataFrame, responses: DataFrame) -> DataFrame:
     answers = project(responses, "batch_id", "received_at", failed=f"NOT {WAS_DELIVERED}")
     requests = project(
         fetches.join(answers.distinct(), "batch_id", "left"),
-        *("batch_id", "source_id", "requested_at", "failed"),
+        "batch_id",
+        "source_id",
+        "requested_at",
+        "failed",
         source="string(source_id)",
         hour="string(pmod(unix_seconds(requested_at) DIV 3600, 24))",
         anonymous=f"exists(headers, h -> h.name RLIKE '{_CREDENTIAL_NAME}') IS NOT TRUE",

@@ -48,7 +48,9 @@ def sync_summary(
     )
     quoted_lines = project(
         rejects,
-        *("batch_id", "pos", "message"),
+        "batch_id",
+        "pos",
+        "message",
         line="row_number() OVER (PARTITION BY batch_id ORDER BY pos)",
     ).where(f"line <= {max_errors}")
     lines = quoted_lines.groupBy("batch_id").agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.frames import extend
@@ -11,16 +13,19 @@ from feedweir.sources.exports import page_files
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs, Tables
 
+logger = logging.getLogger(__name__)
+
 
 def get_open_records(
     spark: SparkSession, inputs: Inputs, page: int = 1, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """One page of open records, each row with the total and the page that was asked for.
 
-    A page past the end has no row to carry the total. :func:`open_total` gives it then, as does the
-    ``Page`` from :func:`feedweir.operators.paging.page_open_records`.
+    A page past the end has no row to carry the total, so it is also logged. Programs get it from
+    :func:`open_total` or from the ``Page`` of :func:`feedweir.operators.paging.page_open_records`.
     """
     found = paging.page_open_records(Tables(spark, inputs).target, page, page_size)
+    logger.info("Page %d is taken from %d open records", page, found.total)
     return extend(found.data, total=f"{found.total}L", page=f"{page}", page_size=f"{page_size}")
 
 

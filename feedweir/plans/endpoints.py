@@ -30,7 +30,12 @@ def fetch_payloads(
         endpoints = http.with_recorded_answers(endpoints, tables.responses)
     return project(
         OutputStore(spark, output).save("responses", http.fetch_payloads(endpoints, transport)),
-        *("batch_id", "url", "headers_sent", "http_status", "status_text", "error_code"),
+        "batch_id",
+        "url",
+        "headers_sent",
+        "http_status",
+        "status_text",
+        "error_code",
         body_bytes="bigint(octet_length(body))",
         body_sha256="sha2(body, 256)",
     )

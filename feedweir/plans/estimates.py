@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.audits import estimates
 from feedweir.distributed.scratch import materialize
-from feedweir.operators.updating import id_bitmap
+from feedweir.operators.updating import id_bitmap, open_records
 from feedweir.operators.validation import feed_rejects
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Inputs, Tables
@@ -35,7 +35,7 @@ def screen_open_ids(spark: SparkSession, inputs: Inputs, output: str | None = No
     The published ``open_ids`` bitmap screens later feeds without the target.
     """
     tables = Tables(spark, inputs)
-    bitmap = OutputStore(spark, output).save("open_ids", id_bitmap(tables.target))
+    bitmap = OutputStore(spark, output).save("open_ids", id_bitmap(open_records(tables.target)))
     return estimates.screen_feed_ids(tables.feed, bitmap)
 
 

@@ -37,7 +37,8 @@ def stream_sync_responses(
     sync = LedgeredSync(store, tables.target, REWRITE_EVERY)
     job = partial(responses.sync_responses, sync=sync, run_time=run_time)
     replay({"responses": tables.responses}, store, job, increments)
-    return sync.target()
+    sync.flush()
+    return store.read("target")
 
 
 def stream_fetch_health(

@@ -29,7 +29,7 @@ from feedweir.operators.sync import (
 from feedweir.plans import DEFAULT_RUN_TIME
 from feedweir.schema import FIELDS
 from feedweir.session import side_by_side
-from feedweir.sources.landing import FILE_NAME, land_bodies, read_landing_folder
+from feedweir.sources.landing import FILE_NAME, land_bodies, misnamed_files, read_landing_folder
 from feedweir.sources.store import Commit, OutputStore
 from feedweir.sources.tables import Inputs, Tables
 from feedweir.streaming.ledger import LedgeredSync
@@ -139,10 +139,11 @@ def sync_landing_folder(
     """
     store = OutputStore(spark, output)
     with scratch_scope():
-        files = read_landing_folder(spark, folder)
-        screened = screen_responses(files.where("batch_id IS NOT NULL"), run_time)
-        misnamed = files.where("batch_id IS NULL").selectExpr(
-            "file", f"{FAILED} AS failure_status", "'Not named for a batch' AS failure_message"
+        screened = screen_responses(read_landing_folder(spark, folder), run_time)
+        misnamed = extend(
+            misnamed_files(spark, folder),
+            failure_status=f"{FAILED}",
+            failure_message="'Not named for a batch'",
         )
         failed = extend(screened.failures(), file=FILE_NAME)
         result = screened.apply_to(Tables(spark, inputs).target)

@@ -9,12 +9,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.filesystem import FileSystem
-from feedweir.frames import extend, project, stack
+from feedweir.frames import project, stack
 from feedweir.functions.expressions import quoted
 from feedweir.session import shuffle_partitions
 from feedweir.sources.text_files import open_folder, write_text_files
 
 FILE_NAME = "concat(string(batch_id), '.json')"
+_BATCH_OF_FILE = r"try_cast(regexp_extract(file, r'^(0|-?[1-9][0-9]*)\.json\z') AS BIGINT)"
 
 
 def land_bodies(responses: DataFrame, folder: str) -> None:
@@ -24,35 +25,41 @@ def land_bodies(responses: DataFrame, folder: str) -> None:
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``file`` in ``folder`` as a delivered response.
-
-    ``batch_id`` is null if the file is not named for a batch. ``body`` is null if the file is empty
-    or not UTF-8.
-    """
+    """Each batch's file as a delivered response, with a null ``body`` if empty or not UTF-8."""
     contents = project(
         # Left alone, Spark starts a task for every few dozen files, however small they are.
         spark.read.load(folder, format="binaryFile").coalesce(shuffle_partitions(spark)),
         file="substring_index(path, '/', -1)",
         body="try_validate_utf8(CAST(content AS STRING))",
     )
-    # Spark's file scan passes over empty files, so a task lists those.
-    location = quoted(FileSystem(spark, folder).qualified(folder))
-    empty = spark.sql(f"SELECT {location} AS folder").mapInArrow(_list_empty_files, "file STRING")
-    return extend(
-        stack(contents, empty),
-        batch_id=r"try_cast(regexp_extract(file, r'^(0|-?[1-9][0-9]*)\.json\z') AS BIGINT)",
+    return project(
+        stack(contents, _listing(spark, folder).where("size = 0")),
+        batch_id=_BATCH_OF_FILE,
+        body="body",
         error_code="string(NULL)",
         http_status="200",
         status_text="string(NULL)",
-    )
+    ).where("batch_id IS NOT NULL")
+
+
+def misnamed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``file`` in ``folder`` that is not named for a batch."""
+    return _listing(spark, folder).where(f"{_BATCH_OF_FILE} IS NULL").select("file")
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible files with their sizes. Unlike Spark's file scan, this includes empty ones."""
+    location = spark.sql(f"SELECT {quoted(FileSystem(spark, folder).qualified(folder))} AS folder")
+    return location.mapInArrow(_list_files, "file STRING, size BIGINT")
 
 
-def _list_empty_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"file": pa.string(), "size": pa.int64()})
     for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
         files, root = open_folder(folder)
-        names = [
-            entry.base_name
+        entries = [
+            {"file": entry.base_name, "size": entry.size}
             for entry in files.get_file_info(fs.FileSelector(root))
-            if entry.size == 0 and not entry.base_name.startswith((".", "_"))
+            if entry.is_file and not entry.base_name.startswith((".", "_"))
         ]
-        yield pa.record_batch({"file": pa.array(names, pa.string())})
+        yield from pa.Table.from_pylist(entries, schema).to_batches(max_chunksize=10_000)

@@ -95,7 +95,9 @@ def _rows_of_stretches(rows: DataFrame, gap_micros: int, wanted: str) -> DataFra
     of_stretch = "OVER (PARTITION BY id, started_at)"
     stretches = project(
         extend(starts, started_at=f"max(started_at) {in_time_order}"),
-        *("id", "slot", "started_at"),
+        "id",
+        "slot",
+        "started_at",
         ended_at=f"max(last) {of_stretch}",
         landed=f"sum(landed) {of_stretch}",
         has_news=f"bool_or(has_news) {of_stretch}",

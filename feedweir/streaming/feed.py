@@ -71,7 +71,8 @@ def track_progress(
     def store_increment(increment: DataFrame) -> None:
         claims = project(
             stage_records(normalize_records(increment, run_time)),
-            *(*ROW_KEY, "received_at"),
+            *ROW_KEY,
+            "received_at",
             id=f"IF({IS_VALID}, id, NULL)",
             unfit="stage_error IS NOT NULL",
         )

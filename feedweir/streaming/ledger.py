@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedweir.distributed.joins import lookup
-from feedweir.frames import extend, stack
+from feedweir.frames import extend
 from feedweir.operators.sync import Screened
 from feedweir.operators.updating import latest_updates, update_open_records
 from feedweir.sources.store import Change, OutputStore
 from feedweir.streaming.state import kept_bitmap, stored_near
 
 
+def current_target(store: OutputStore) -> DataFrame:
+    """The ``target`` published in ``store``, with any updates that are still pending applied."""
+    if not store.has("pending_updates"):
+        return store.read("target")
+    return update_open_records(store.read("target"), store.read("pending_updates"))
+
+
 class LedgeredSync:
     """Keeps ``target``, ``rejects`` and a ``ledger`` of finished batches in step in ``store``.
 
@@ -20,8 +27,8 @@ class LedgeredSync:
     remembers the batch that wrote it, so a late batch never overwrites a higher one.
 
     Rewriting a large target for every small increment is wasteful. With ``rewrite_every`` above 1,
-    updates collect in ``pending_updates`` until that many runs have passed, and :meth:`target`
-    applies them on reading.
+    updates collect in ``pending_updates`` until that many runs have passed or :meth:`flush` is
+    called. :func:`current_target` applies them on reading.
     """
 
     def __init__(self, store: OutputStore, initial_target: DataFrame, rewrite_every: int = 1):
@@ -38,31 +45,26 @@ class LedgeredSync:
 
     def finish(self, screened: Screened) -> None:
         """Apply the screened batches and enter them in the ledger under the next ``run``."""
-        if self.store.has("ledger") and screened.is_empty():
+        store = self.store
+        if store.has("ledger") and screened.is_empty():
             return
-        ids, unsaved = kept_bitmap(self.store, self._snapshot())
-        run = len(self.store.locations("ledger")) + 1
-        changes = {
-            **unsaved,
-            "ledger": Change(extend(screened.summary_by_bitmap(ids), run=f"{run}"), append=True),
-            "rejects": Change(screened.rejects, append=True),
-        }
-        runs = len(self.store.locations("pending_updates")) + 1
-        if runs < self._rewrite_every and self.store.has("target"):
+        target = current_target(store) if store.has("target") else self._initial_target
+        ids, changes = kept_bitmap(store, target)
+        entries = extend(screened.summary_by_bitmap(ids), run=f"{self._finished_runs() + 1}")
+        changes["ledger"] = Change(entries, append=True)
+        changes["rejects"] = Change(screened.rejects, append=True)
+        waiting_runs = len(store.locations("pending_updates")) + 1
+        if store.has("target") and waiting_runs < self._rewrite_every:
             changes["pending_updates"] = Change(latest_updates(screened.updates), append=True)
         else:
-            updates = stack(screened.updates, *self._pending())
-            changes["target"] = update_open_records(self._snapshot(), updates)
+            changes["target"] = update_open_records(target, screened.updates)
             changes["pending_updates"] = None
-        self.store.publish(changes)
-
-    def target(self) -> DataFrame:
-        """The target after every finished batch."""
-        pending = self._pending()
-        return update_open_records(self._snapshot(), *pending) if pending else self._snapshot()
+        store.publish(changes)
 
-    def _snapshot(self) -> DataFrame:
-        return self.store.read("target") if self.store.has("target") else self._initial_target
+    def flush(self) -> None:
+        """Write any pending updates into the target."""
+        if self.store.has("pending_updates"):
+            self.store.publish({"target": current_target(self.store), "pending_updates": None})
 
-    def _pending(self) -> list[DataFrame]:
-        return [self.store.read("pending_updates")] if self.store.has("pending_updates") else []
+    def _finished_runs(self) -> int:
+        return len(self.store.locations("ledger"))

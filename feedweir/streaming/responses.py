@@ -35,7 +35,9 @@ def monitor_fetch_health(
     """Keep ``fetch_health``: each source's usable and failed responses per UTC hour of arrival."""
     verdicts = project(
         classify_responses(responses),
-        *("batch_id", "failure_status", "elements"),
+        "batch_id",
+        "failure_status",
+        "elements",
         hour_start=utc_hour("received_at"),
     )
     hours = (

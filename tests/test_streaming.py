@@ -12,12 +12,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedweir.frames import extend, stack
+from feedweir.plans import streams
 from feedweir.session import CLUSTER_DEFAULTS
 from feedweir.sources.store import OutputStore
 from feedweir.sources.tables import Tables
 from feedweir.streaming import bursts, feed, responses
-from feedweir.streaming.ledger import LedgeredSync
-from feedweir.streaming.running import read_stream
+from feedweir.streaming.ledger import LedgeredSync, current_target
+from feedweir.streaming.running import read_stream, replay
 from tests.odd_inputs import odd_tables
 from tests.support import RUN_TIME, arrow_table, assert_same, expected, rows, write_tables
 
@@ -82,7 +83,9 @@ def run_in_disorder(spark, tmp_path):
 def test_the_target_is_kept_current(spark, inputs, store, run_in_disorder, rewrite_every):
     sync = LedgeredSync(store, Tables(spark, inputs).target, rewrite_every)
     run_in_disorder(partial(responses.sync_responses, sync=sync, run_time=RUN_TIME), "responses")
-    assert_same(sync.target(), expected(inputs, "stream_sync_responses"))
+    assert_same(current_target(store), expected(inputs, "stream_sync_responses"))
+    sync.flush()
+    assert_same(store.read("target"), expected(inputs, "stream_sync_responses"))
     rejects = expected(inputs, "fetch_rejects")
     assert_same(store.read("rejects").select(rejects.column_names), rejects)
     assert rows(store.read("ledger"), "batch_id") == rows(expected(inputs, "answers"), "batch_id")
@@ -124,6 +127,14 @@ def test_bursts(inputs, store, run_in_disorder):
     assert_same(store.read("bursts"), expected(inputs, "stream_record_bursts"))
 
 
+def test_a_stopped_backfill_carries_on_where_it_was(spark, inputs, store):
+    job = partial(feed.route_rows, store=store, run_time=RUN_TIME)
+    with pytest.raises(StreamingQueryException, match="crashed"):
+        replay({"feed": Tables(spark, inputs).feed}, store, job)
+    routed = streams.stream_quarantine_rows(spark, inputs, store.root)
+    assert_same(routed, expected(inputs, "stream_quarantine_rows"))
+
+
 def test_a_late_row_joins_two_bursts_while_the_job_runs(spark, tmp_path):
     def sent_at(*minutes: int) -> list[dict]:
         times = {minute: RUN_TIME + timedelta(minutes=minute) for minute in minutes}
