@@ -66,11 +66,6 @@ def utc_hour(timestamp: str) -> str:
     return f"timestamp_millis({hours} * {_MILLIS_PER_HOUR})"
 
 
-def shifted(timestamp: str, micros: int) -> str:
-    """``timestamp`` moved by exactly ``micros``, whatever the clocks did in between."""
-    return f"timestamp_micros(unix_micros({timestamp}) + {micros})"
-
-
 def micros_between(start: str, end: str) -> str:
     """Microseconds from ``start`` to ``end``, negative if ``end`` is earlier."""
     return f"(unix_micros({end}) - unix_micros({start}))"

@@ -23,7 +23,7 @@ from feedweir.operators.cleaning import identified_rows
 from feedweir.schema import ROW_KEY
 from feedweir.sources.store import Change, OutputStore
 from feedweir.streaming.running import start
-from feedweir.streaming.state import stored_near
+from feedweir.streaming.spans import landing_span
 
 BURST_GAP = timedelta(hours=1)
 BURST_BATCHES = 3
@@ -68,7 +68,7 @@ def _with_neighbours(store: OutputStore, seen: DataFrame, reach_micros: int) ->
     if not store.has("sightings"):
         return new
     stored = stack(
-        stored_near(store, "sightings", seen, "received_at", reach_micros),
+        store.read("sightings").where(landing_span(seen, reach_micros)),
         extend(store.read("long_sightings"), is_filed="true"),
     )
     return stack(new, lookup(stored, seen.select("id").distinct(), "id", "semi"))

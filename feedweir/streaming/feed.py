@@ -17,12 +17,12 @@ from feedweir.operators.cleaning import (
     normalize_records,
     stage_records,
 )
-from feedweir.operators.updating import outcomes_by_bitmap
+from feedweir.operators.updating import id_bitmap, outcomes_by_bitmap
 from feedweir.operators.validation import IS_VALID, LENIENT_RULES, check_rules
 from feedweir.schema import FIELDS, RAW_FIELDS, ROW_KEY
 from feedweir.sources.store import Change, OutputStore
 from feedweir.streaming.running import start
-from feedweir.streaming.state import kept_bitmap, stored_near
+from feedweir.streaming.spans import batch_span, landing_span
 
 
 def route_rows(
@@ -35,11 +35,12 @@ def route_rows(
     """
 
     def store_increment(increment: DataFrame) -> None:
+        same_times = landing_span(increment) if store.has("clean") else None
+
         def additions(route: str, rows: DataFrame, *columns: str) -> Change:
             fresh = project(rows, *ROW_KEY, "received_at", "id", *columns).distinct()
-            if store.has(route):
-                stored = stored_near(store, route, increment, "received_at")
-                fresh = fresh.join(stored, list(ROW_KEY), "anti")
+            if same_times:
+                fresh = fresh.join(store.read(route).where(same_times), list(ROW_KEY), "anti")
             return Change(fresh, append=True)
 
         checked = check_rules(identify_records(increment), LENIENT_RULES)
@@ -66,6 +67,7 @@ def track_progress(
 
     A late row can displace its id's accepted row, so counts cannot simply be added up. A few bytes
     per row are kept in ``claims``, and the batches that an increment touches are counted again.
+    ``target`` is read only for the first increment; its ids are kept in ``target_ids``.
     """
 
     def store_increment(increment: DataFrame) -> None:
@@ -76,16 +78,12 @@ def track_progress(
             id=f"IF({IS_VALID}, id, NULL)",
             unfit="stage_error IS NOT NULL",
         )
-        ids, unsaved = kept_bitmap(store, target)
+        is_first = not store.has("target_ids")
+        ids = id_bitmap(target) if is_first else store.read("target_ids")
         claims = materialize(outcomes_by_bitmap(claims, ids))
-        progress = _count_progress(_with_earlier_claims(store, claims))
-        store.publish(
-            {
-                **unsaved,
-                "claims": Change(claims, append=True),
-                "progress": Change(progress, keys=["batch_id"]),
-            }
-        )
+        progress = Change(_count_progress(_with_earlier_claims(store, claims)), keys=["batch_id"])
+        changes = {"claims": Change(claims, append=True), "progress": progress}
+        store.publish({**changes, "target_ids": ids} if is_first else changes)
 
     return start(feed, store, store_increment, every)
 
@@ -94,7 +92,7 @@ def _with_earlier_claims(store: OutputStore, claims: DataFrame) -> DataFrame:
     """``claims`` together with the stored claims of the same batches."""
     if not store.has("claims"):
         return claims
-    stored = stored_near(store, "claims", claims, "batch_id")
+    stored = store.read("claims").where(batch_span(claims))
     return stack(claims, lookup(stored, claims.select("batch_id").distinct(), "batch_id", "semi"))
 
 

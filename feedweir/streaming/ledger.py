@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from feedweir.distributed.joins import lookup
 from feedweir.frames import extend
 from feedweir.operators.sync import Screened
-from feedweir.operators.updating import latest_updates, update_open_records
+from feedweir.operators.updating import id_bitmap, latest_updates, update_open_records
 from feedweir.sources.store import Change, OutputStore
-from feedweir.streaming.state import kept_bitmap, stored_near
+from feedweir.streaming.spans import batch_span
 
 
 def current_target(store: OutputStore) -> DataFrame:
@@ -40,7 +40,7 @@ class LedgeredSync:
         """The ``rows`` of batches that are not in the ledger."""
         if not self.store.has("ledger"):
             return rows
-        finished = stored_near(self.store, "ledger", rows, "batch_id").select("batch_id")
+        finished = self.store.read("ledger").where(batch_span(rows)).select("batch_id")
         return lookup(rows, finished, "batch_id", "anti")
 
     def finish(self, screened: Screened) -> None:
@@ -48,23 +48,35 @@ class LedgeredSync:
         store = self.store
         if store.has("ledger") and screened.is_empty():
             return
-        target = current_target(store) if store.has("target") else self._initial_target
-        ids, changes = kept_bitmap(store, target)
-        entries = extend(screened.summary_by_bitmap(ids), run=f"{self._finished_runs() + 1}")
-        changes["ledger"] = Change(entries, append=True)
-        changes["rejects"] = Change(screened.rejects, append=True)
         waiting_runs = len(store.locations("pending_updates")) + 1
-        if store.has("target") and waiting_runs < self._rewrite_every:
-            changes["pending_updates"] = Change(latest_updates(screened.updates), append=True)
-        else:
-            changes["target"] = update_open_records(target, screened.updates)
-            changes["pending_updates"] = None
-        store.publish(changes)
+        defers = store.has("target_ids") and waiting_runs < self._rewrite_every
+        ids, changes = self._defer(screened.updates) if defers else self._rewrite(screened.updates)
+        run = len(store.locations("ledger")) + 1
+        entries = extend(screened.summary_by_bitmap(ids), run=f"{run}")
+        store.publish(
+            {
+                **changes,
+                "ledger": Change(entries, append=True),
+                "rejects": Change(screened.rejects, append=True),
+            }
+        )
 
     def flush(self) -> None:
         """Write any pending updates into the target."""
         if self.store.has("pending_updates"):
             self.store.publish({"target": current_target(self.store), "pending_updates": None})
 
-    def _finished_runs(self) -> int:
-        return len(self.store.locations("ledger"))
+    def _defer(self, updates: DataFrame) -> tuple[DataFrame, dict]:
+        """The target's ``id_bitmap`` and the changes to publish, without reading the target."""
+        pending = Change(latest_updates(updates), append=True)
+        return self.store.read("target_ids"), {"pending_updates": pending}
+
+    def _rewrite(self, updates: DataFrame) -> tuple[DataFrame, dict]:
+        """The target's ``id_bitmap`` and the changes to publish, a whole new target among them."""
+        target = current_target(self.store) if self.store.has("target") else self._initial_target
+        ids = id_bitmap(target)
+        return ids, {
+            "target": update_open_records(target, updates),
+            "target_ids": ids if self._rewrite_every > 1 else None,
+            "pending_updates": None,
+        }

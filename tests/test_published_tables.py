@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from feedweir.frames import extend
 from feedweir.plans import browsing, catalog, endpoints, history, sync
 from feedweir.plans.sql import statement
 from feedweir.sources.exports import read_page
@@ -53,6 +54,16 @@ def test_a_resumed_sync_stores_everything_once_and_then_rests(spark, inputs, sto
     assert store.latest() == finished
 
 
+def test_a_record_closed_between_two_runs_is_skipped_by_the_second(spark, tmp_path, store):
+    feed, target = [(1, 0, "1", "First"), (2, 0, "1", "Second")], [{"id": 1, "is_open": True}]
+    early = write_tables(tmp_path / "early", feed=feed[:1], target_records=target)
+    sync.sync_new_batches(spark, early, store.root)
+    store.publish({"target": extend(store.read("target"), is_open="false")})
+    ledger = sync.sync_new_batches(spark, write_tables(tmp_path / "all", feed=feed), store.root)
+    assert rows(ledger, "batch_id", "run", "updated") == [(1, 1, 1), (2, 2, 0)]
+    assert rows(store.read("target"), "name") == [("First",)]
+
+
 def test_inputs_may_lie_apart_and_the_run_time_stamps_records(spark, tmp_path):
     here = write_tables(tmp_path / "here", feed=[(1, 0, "1", "Name")])
     there = write_tables(tmp_path / "there", target_records=[{"id": 1, "is_open": True}])

@@ -15,6 +15,8 @@ from feedweir.distributed.sequences import Sequences, following, previous, runni
 from feedweir.distributed.skew import distribution, probe
 from feedweir.frames import project
 from feedweir.operators.updating import stage_feed
+from feedweir.sources.tables import Tables
+from feedweir.streaming.spans import batch_span, landing_span
 from tests.support import RUN_TIME, frame, rows
 
 
@@ -112,3 +114,13 @@ def test_bodies_are_parsed_once_and_unused_columns_are_not_read(spark, data_dir,
     folder = f"{data_dir}/sf0.001"
     assert plan_of(JOBS["source_outages"](spark, folder), capsys).count("parseJson") == 1
     assert "last_modified" not in plan_of(JOBS["accepted_records"](spark, folder), capsys)
+
+
+@pytest.mark.parametrize(
+    ("span", "column"), [(batch_span, "batch_id"), (landing_span, "received_at")]
+)
+def test_an_increments_span_reaches_the_scan(spark, data_dir, capsys, set_conf, span, column):
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    feed = Tables(spark, f"{data_dir}/sf0.001").feed
+    pushed = plan_of(feed.where(span(feed.where("pos = 7"))), capsys).split("PushedFilters")[1]
+    assert f"GreaterThanOrEqual({column}" in pushed and f"LessThanOrEqual({column}" in pushed

@@ -14,6 +14,7 @@ from feedweir.distributed.scratch import CHECKPOINT_SETTING, materialize, scratc
 from feedweir.sources import store as store_module
 from feedweir.sources.staging import write_records
 from feedweir.sources.store import Change, OutputStore
+from feedweir.sources.text_files import write_text_files
 from tests.support import frame, rows
 
 PAIRS = "k INT, v STRING"
@@ -85,6 +86,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=cluster))
 
 
+def test_a_repeated_write_of_text_files_completes_them_and_replaces_none(spark, tmp_path):
+    pieces = [("a/1.txt", "one "), ("a/1.txt", "file"), ("b/2.txt", "other")]
+    for attempt in (pieces[:2], [("a/1.txt", "changed"), pieces[2]]):
+        texts = frame(spark, "file STRING, text STRING", attempt)
+        write_text_files(texts.coalesce(1), str(tmp_path))
+    written = {file.name: file.read_text() for file in tmp_path.glob("*/*")}
+    assert written == {"1.txt": "one file", "2.txt": "other"}
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_loading_a_batch_again_leaves_one_copy(spark, tmp_path, file_format):
     for batches in ([1, 2], [2, 3]):
