@@ -43,49 +43,57 @@ def type_families(layouts: DataFrame, min_percent: int = 70) -> DataFrame:
 def _linking_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Similar pairs, ``a`` and ``b``, that connect the same sets as all similar pairs would.
 
-    Similar sets always meet in a bucket. There each is first compared with the bucket's leader, its
-    most copied set. Those that match are connected through the leader and need no comparison with
-    one another, which keeps a large family linear.
+    Similar sets always meet in a bucket. There each is first compared with a few nominees, and the
+    nominee that most of them match leads the bucket. Its followers are connected through it and
+    need no comparison with one another, which keeps a large family linear.
     """
-    entries = materialize(_bucket_entries(sets, percent))
-    buckets = (
-        entries.groupBy(_BUCKET)
-        .agg(*named(leader="min(struct(-copies, size, node, tokens))", members="count(*)"))
-        .where("members > 1")
-    )
-    met = extend(
-        lookup(entries, buckets, _BUCKET),
-        follows=_similar("tokens", "leader.tokens", percent),
-        leader="leader.node",
-        tiles=f"ceil(members / {SETS_PER_TILE})",
+    entries = materialize(_with_matches(materialize(_bucket_entries(sets, percent)), percent))
+    links = project(entries, *_BUCKET, a="node", b="explode(matches)")
+    support = links.groupBy(*_BUCKET, "b").count()
+    leaders = support.groupBy(_BUCKET).agg(*named(leader="max(struct(count, b)).b"))
+    strays = lookup(entries, leaders, _BUCKET).where("NOT array_contains(matches, leader)")
+    return stack(links.select("a", "b"), _stray_pairs(strays, entries, percent))
+
+
+def _with_matches(entries: DataFrame, percent: int) -> DataFrame:
+    """The entries of shared buckets with ``matches``, the nominees they are similar to.
+
+    A bucket nominates its most copied set, which others tend to derive from, and two at random,
+    which most likely belong to its largest family.
+    """
+    ranks = ("-copies", "xxhash64(node, 1)", "xxhash64(node, 2)")
+    nominees = ", ".join(f"min(struct({rank} AS rank, node, tokens))" for rank in ranks)
+    buckets = entries.groupBy(_BUCKET).agg(*named(nominees=f"array({nominees})", sets="count(*)"))
+    matching = f"filter(nominees, nominee -> {_similar('tokens', 'nominee.tokens', percent)})"
+    return project(
+        lookup(entries, buckets.where("sets > 1"), _BUCKET),
+        *entries.columns,
+        matches=f"array_distinct({matching}.node)",
+        tiles=f"ceil(sets / {SETS_PER_TILE})",
     )
-    met = materialize(met)
-    return stack(project(met.where("follows"), a="node", b="leader"), _stray_pairs(met, percent))
 
 
-def _stray_pairs(entries: DataFrame, percent: int) -> DataFrame:
+def _stray_pairs(strays: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
     """The similar pairs in which one set does not follow its bucket's leader.
 
     Under their rarest common token two sets share at most the ``rest`` that both have left, so that
     token lies ``early`` in the smaller set. Two late entries are therefore never even joined.
     """
-
-    def could_share(tokens: str, sizes: str) -> str:
-        return f"(100 + {percent}) * {tokens} >= {percent} * ({sizes})"
-
-    entries = extend(entries, early=could_share("rest", "size + size"))
-    strays = entries.where("NOT follows").selectExpr("*", "explode(sequence(1L, tiles)) AS tile")
+    is_early = _suffices("rest", "size + size", percent)
     partners = project(
         entries,
         *_BUCKET,
         tile="pmod(xxhash64(node), tiles) + 1",
-        early="explode(IF(early, array(true, false), array(true)))",
-        other="struct(node, tokens, size, rest)",
+        early=f"explode(IF({is_early}, array(true, false), array(true)))",
+        other="struct(node, tokens, size, rest, matches)",
     )
-    candidates = strays.join(partners, [*_BUCKET, "tile", "early"]).where(
-        f"node <> other.node AND {could_share('least(rest, other.rest)', 'size + other.size')}"
+    similar = (
+        extend(strays, early=is_early, tile="explode(sequence(1L, tiles))")
+        .join(partners, [*_BUCKET, "tile", "early"])
+        .where("node <> other.node AND NOT arrays_overlap(matches, other.matches)")
+        .where(_suffices("least(rest, other.rest)", "size + other.size", percent))
+        .where(_similar("tokens", "other.tokens", percent))
     )
-    similar = candidates.where(_similar("tokens", "other.tokens", percent))
     return project(similar, a="node", b="other.node")
 
 
@@ -107,4 +115,9 @@ def _bucket_entries(sets: DataFrame, percent: int) -> DataFrame:
 
 def _similar(tokens: str, other: str, percent: int) -> str:
     shared = f"size(array_intersect({tokens}, {other}))"
-    return f"(100 + {percent}) * {shared} >= {percent} * (size({tokens}) + size({other}))"
+    return _suffices(shared, f"size({tokens}) + size({other})", percent)
+
+
+def _suffices(shared: str, sizes: str, percent: int) -> str:
+    """Whether two sets whose ``sizes`` add up as given are similar with ``shared`` tokens."""
+    return f"((100 + {percent}) * {shared} >= {percent} * ({sizes}))"

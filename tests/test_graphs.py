@@ -15,6 +15,8 @@ from feedweir.plans.sql import statement
 from tests.odd_inputs import odd_tables
 from tests.support import frame, rows, run_sql, write_tables
 
+LAYOUTS = "db_id LONG, type_table_object_id LONG, declarations ARRAY<STRING>"
+
 
 def lowest_reachable(nodes, edges) -> dict:
     label = {node: node for node in nodes}
@@ -73,13 +75,28 @@ def test_families_equal_comparing_all_pairs(spark, monkeypatch):
     ]
     family = lowest_reachable(sets, similar)
     sizes = Counter(family.values())
-    schema = "db_id LONG, type_table_object_id LONG, declarations ARRAY<STRING>"
-    layouts = frame(spark, schema, [(*key, [*tokens, *tokens]) for key, tokens in sets.items()])
+    layouts = frame(spark, LAYOUTS, [(*key, [*tokens, *tokens]) for key, tokens in sets.items()])
     assert rows(families.type_families(layouts)) == [
         (*key, family[key][1], sizes[family[key]]) for key in sets
     ]
 
 
+def test_a_large_family_is_not_paired_off_because_of_a_few_odd_types(spark, monkeypatch):
+    common = list("abcdefghij")
+    versions = [(1, n, [*common, f"own {n}"]) for n in range(500)]
+    odd = [(1, -n, [token]) for n, token in enumerate(common * 2, 1)]
+    pair_counts = []
+
+    def counting(pairs):
+        pair_counts.append(pairs.count())
+        return connected_components(pairs)
+
+    monkeypatch.setattr(families, "connected_components", counting)
+    found = families.type_families(frame(spark, LAYOUTS, versions + odd))
+    assert Counter(rows(found, "family_size")) == {(500,): 500, (2,): 20}
+    assert max(pair_counts) < 10 * len(versions)
+
+
 @pytest.mark.parametrize("source", ["sample", "odd"])
 def test_groups_and_waves_of_direct_calls(spark, data_dir, tmp_path, source):
     odd = source == "odd"
