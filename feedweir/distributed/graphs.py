@@ -55,6 +55,22 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
+def local_components(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the ``edges`` that one task holds, and the lowest node each is connected to.
+
+    Each root is hooked onto a lower one and the paths are shortened, until no edge joins two roots.
+    """
+    nodes, places = np.unique(edges, return_inverse=True)
+    pairs, root = places.reshape(-1, 2), np.arange(len(nodes))
+    while len(pairs):
+        np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        pairs = root[pairs]
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    return nodes, nodes[root]
+
+
 def chain_lengths(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each ``node`` that an edge leads to, the nodes on the longest chain to it, as ``length``.
 
@@ -100,17 +116,9 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_remainder(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hook each root onto a lower one and shorten the paths, until no edge joins two roots."""
     ends = np.concatenate([np.empty((0, 2), np.int64), *(chunk.to_numpy() for chunk in chunks)])
-    nodes, places = np.unique(ends, return_inverse=True)
-    pairs, root = places.reshape(-1, 2), np.arange(len(nodes))
-    while len(pairs):
-        np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        pairs = root[pairs]
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    nodes, components = local_components(ends)
+    yield pd.DataFrame({"node": nodes, "component": components})
 
 
 def _blocks(edges: DataFrame, edges_per_task: int) -> tuple[DataFrame, int]:

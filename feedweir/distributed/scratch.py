@@ -37,27 +37,32 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/feedweir/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and return it as a table without lineage.
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path under the shared root for something that is needed only for a while.
 
-    The table is removed when the enclosing :func:`scratch_scope` ends or, outside of any, when the
-    application does.
+    Whatever is written there is removed when the enclosing :func:`scratch_scope` ends or, outside
+    of any, when the application does.
     """
-    spark = frame.sparkSession
     folder = fresh_folder(spark, "scratch")
-    files = FileSystem(spark, folder)
-    scope = _cleanup.get()
+    files, scope = FileSystem(spark, folder), _cleanup.get()
     if scope:
         scope.callback(files.remove, folder)
-    frame.write.parquet(folder)
-    if not scope:
+    else:
+        files.make_folder(folder)
         files.remove_at_exit(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return f"{folder}/content"
+
+
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute ``frame`` now and return it as a table without lineage, in a scratch folder."""
+    folder = scratch_folder(frame.sparkSession)
+    frame.write.parquet(folder, compression=compression)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables that :func:`materialize` makes inside the block when the block ends."""
+    """Remove the scratch folders and tables that are made inside the block when it ends."""
     with ExitStack() as scope:
         scope.callback(_cleanup.reset, _cleanup.set(scope))
         yield

@@ -16,6 +16,10 @@ class FileSystem:
         """``path`` with its scheme and authority, so that it means the same on every machine."""
         return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def absolute(self, path: str) -> str:
+        """Like :meth:`qualified`, but without escapes, as Spark's readers and writers take it."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # The legacy INT96 encoding has no statistics, so files could not be skipped by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Long texts reach Python workers in portions that are small beside an executor's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
 }
 
 # Streams remember every call, which on a cluster is more than the executors' heaps should hold.
@@ -73,6 +76,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each query in the block as it ends, not at a later collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time, so that small stages do not idle the cluster."""
     in_job_group = [inheritable_thread_target(spark)(step) for step in steps]
