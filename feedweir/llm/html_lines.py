@@ -120,8 +120,9 @@ class _LineReader(HTMLParser):
             self._end_line()
         if tag in _BLOCKS and self._blocks[-1].tag == "p" and not self._open[-1].unseen:
             self.handle_endtag("p")
-        while (last := (self._blocks if tag in _BLOCKS else self._open)[-1].tag) in _ENDS.get(tag, ()):
-            self.handle_endtag(last)
+        around = self._blocks if tag in _BLOCKS else self._open
+        while around[-1].tag in _ENDS.get(tag, ()):
+            self.handle_endtag(around[-1].tag)
         self._line.tags += 1
         if tag == "br":
             self.handle_data(" ")
@@ -141,6 +142,10 @@ class _LineReader(HTMLParser):
             self._after_break &= blank
             element.chars += 0 if blank else len(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment, where the inherited method may raise."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         while len(self._open) > 1:
