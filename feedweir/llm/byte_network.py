@@ -169,7 +169,7 @@ def _excerpts(texts: Texts, rows: np.ndarray, random: np.random.Generator) -> Te
     wanted = np.minimum(lengths, (2 ** random.uniform(4, 12, len(rows))).astype(np.int64))
     wanted = np.where(random.random(len(rows)) < _WHOLE_SHARE, lengths, wanted)
     starts = texts.offsets[rows] + random.integers(lengths - wanted + 1)
-    return Texts(texts.data[ranges(starts, wanted)], offsets_of(wanted))
+    return texts.excerpts(starts, wanted)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
 """Removing long strings that occur more than once in a corpus, by way of a suffix-array index.
 
-The index reports the suffixes that begin like some other one. The *passage* of such a suffix is the
-text under the windows that elected it. Passages around equal suffixes are brought together and
-their windows compared byte for byte, so the result is exact: hashes only route the rows.
+The index reports the suffixes that begin like some other one. The passages around equal suffixes
+are brought together and their windows compared byte for byte, so the result is exact: hashes only
+route the rows.
 """
 
 from __future__ import annotations
@@ -62,7 +62,11 @@ def cut_repeats(
     texts = project(docs, doc_id="bigint(doc_id)", text=TEXT, **OWNER)
     folder = scratch_folder(spark)
     with scratch_scope():
-        spans = _repeated_spans(_passages(texts, index), index, group_passages)
+        settled = index.matches().where("lead IS NULL")
+        spans = stack(
+            project(settled, *keys, "start", end=f"start + windows + {index.min_match - 1}"),
+            _repeated_spans(_passages(texts, index), index, group_passages),
+        )
         listed = spans.groupBy(keys).agg(*named(spans="sort_array(collect_set(array(start, end)))"))
         listed.write.parquet(folder)
     marked = texts.join(spark.read.schema(listed.schema).parquet(folder), keys, "left")
@@ -72,7 +76,8 @@ def cut_repeats(
 def _passages(texts: DataFrame, index: SuffixIndex) -> DataFrame:
     """The passage of each suffix for which the index has found a match."""
     runs = named(runs="collect_set(struct(start, windows, lead))")
-    wanted = texts.join(index.matches().groupBy(*OWNER).agg(*runs), list(OWNER))
+    matched = index.matches().where("lead IS NOT NULL").groupBy(*OWNER).agg(*runs)
+    wanted = texts.join(matched, list(OWNER))
     passages = wanted.drop("doc_id").mapInArrow(partial(_quote, index.min_match), _PASSAGE_DDL)
     return materialize(passages, compression="zstd")
 
@@ -131,8 +136,7 @@ def _quote(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
             chunk = slice(first, first + _CHUNK_PASSAGES)
             runs, owners = all_runs[chunk], all_owners[chunk]
             sizes = runs.field("windows").to_numpy() + length - 1
-            positions = ranges(texts.offsets[owners] + runs.field("start").to_numpy(), sizes)
-            quoted = Texts(texts.data[positions], offsets_of(sizes))
+            quoted = texts.excerpts(texts.offsets[owners] + runs.field("start").to_numpy(), sizes)
             yield pa.record_batch(
                 {
                     **{key: batch[key].take(owners) for key in OWNER},

@@ -2,7 +2,8 @@
 
 Every window of ``min_match`` bytes elects one suffix that starts inside it, by a rule that looks
 only at the window's own bytes. Equal windows therefore elect suffixes that begin with the same
-``depth`` bytes, and it is enough to index the elected ones: about one in eighty by default.
+``depth`` bytes, and it is enough to index the elected ones: about one in eighty by default. The
+text under the windows that elected a suffix is its *passage*.
 
 A new batch gets a suffix array of its own. That array is merge-scanned against each level of the
 family, and then levels that hold equally many batches are merged, like the carries of a binary
@@ -26,7 +27,7 @@ from feedweir.filesystem import FileSystem
 from feedweir.frames import named, project, stack
 from feedweir.llm.rows import IDENTITY, TEXT
 from feedweir.llm.storage import SortedRuns, VersionLog
-from feedweir.llm.texts import Texts
+from feedweir.llm.texts import Texts, offsets_of
 from feedweir.session import shuffle_partitions
 
 # A document. Its `variant` only has to tell apart texts that share an id, so 32 bits will do.
@@ -44,6 +45,9 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Windows elect in blocks that stay in the processor's cache.
 _BLOCK = 1 << 15
 
+# Passages that recur among this many neighbouring suffixes are settled before any shuffle.
+_NEIGHBOURS = 4_096
+
 
 class SuffixIndex:
     """The index in the folder ``root``, which is created by the first :meth:`add`.
@@ -95,10 +99,14 @@ class SuffixIndex:
             elected = project(docs, **OWNER, text=TEXT).mapInArrow(
                 elect, f"prefix BINARY, {_PLACE_DDL}"
             )
-            suffixes = materialize(elected, compression="zstd")
+            elected = materialize(elected, compression="zstd")
+            suffixes = elected.where("lead IS NOT NULL")
             array = self._write(suffixes.selectExpr("*", "1L AS copies"))
-            found = [self._merge_scan(array, level) for level, _ in levels]
-            stack(self._ties(suffixes, array), *found).write.parquet(f"{self._root}/{matches}")
+            stack(
+                elected.where("lead IS NULL").drop("prefix"),
+                self._ties(suffixes, array),
+                *(self._merge_scan(array, level) for level, _ in levels),
+            ).write.parquet(f"{self._root}/{matches}")
 
         merging, size = [array], 1
         while levels and levels[-1][1] == size:
@@ -109,7 +117,10 @@ class SuffixIndex:
         self._commit([*levels, (array, size)], self._state["matches"] | {name: matches})
 
     def matches(self) -> DataFrame:
-        """Every indexed suffix that begins like another one. Some are listed more than once."""
+        """Every indexed suffix that begins like another one, some of them more than once.
+
+        Rows without a ``lead`` are runs of windows that are already known to be repeated.
+        """
         folders = [f"{self._root}/{part}" for part in self._state["matches"].values()]
         return self._spark.read.schema(_PLACE_DDL).parquet(*folders)
 
@@ -179,15 +190,40 @@ def _suffix_rows(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in Texts.of(batch["text"]).slices():
-            starts, windows, suffixes = elect_suffixes(texts, min_match, depth)
-            owners = texts.owners(starts)
-            yield pa.record_batch(
-                {
-                    "prefix": texts.grams(suffixes, depth).to_arrow().cast(pa.binary()),
-                    "doc": batch["doc"].take(first + owners),
-                    "variant": batch["variant"].take(first + owners),
-                    "start": (starts - texts.offsets[owners]).astype(np.int32),
-                    "windows": windows.astype(np.int32),
-                    "lead": (suffixes - starts).astype(np.int32),
-                }
-            )
+            owners = batch.select(list(OWNER)).slice(first)
+            runs = np.array(elect_suffixes(texts, min_match, depth))
+            for start in range(0, runs.shape[1], _NEIGHBOURS):
+                nearby = runs[:, start : start + _NEIGHBOURS]
+                yield from _settle(texts, owners, nearby, min_match, depth)
+
+
+def _settle(
+    texts: Texts, owners: pa.RecordBatch, runs: np.ndarray, min_match: int, depth: int
+) -> Iterator[pa.RecordBatch]:
+    """One suffix for each distinct passage of ``runs``, then the stretches of recurring passages.
+
+    Periodic text elects a suffix in every period, and would otherwise swamp the index.
+    """
+    starts, windows, suffixes = runs
+    kinds = texts.excerpts(starts, windows + min_match - 1).to_arrow().dictionary_encode().indices
+    _, firsts, copies = np.unique(kinds, return_index=True, return_counts=True)
+
+    def rows(
+        starts: np.ndarray, windows: np.ndarray, prefix: pa.Array, lead: pa.Array
+    ) -> pa.RecordBatch:
+        owner = texts.owners(starts)
+        columns = {
+            "prefix": prefix.cast(pa.binary()),
+            **{name: owners[name].take(owner) for name in OWNER},
+            "start": (starts - texts.offsets[owner]).astype(np.int32),
+            "windows": windows.astype(np.int32),
+            "lead": lead.cast(pa.int32()),
+        }
+        return pa.record_batch(columns)
+
+    prefixes = texts.grams(suffixes[firsts], depth).to_arrow()
+    yield rows(starts[firsts], windows[firsts], prefixes, pa.array((suffixes - starts)[firsts]))
+    starts, windows = runs[:2, copies[kinds] > 1]
+    heads = np.flatnonzero(starts != np.append(-1, starts + windows)[:-1])
+    lengths = np.diff(offsets_of(windows)[np.append(heads, len(windows))])
+    yield rows(starts[heads], lengths, pa.nulls(len(heads)), pa.nulls(len(heads)))

@@ -47,8 +47,14 @@ class Texts:
         """The strings numbered ``rows``."""
         return Texts.of(self.to_arrow().take(rows))
 
+    def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> Texts:
+        """The bytes from each of the ``starts`` in ``data``, for its own length."""
+        content, bounds = self.data.data, zip(starts.tolist(), (starts + lengths).tolist())
+        joined = b"".join([content[start:end] for start, end in bounds])
+        return Texts(np.frombuffer(joined, np.uint8), offsets_of(lengths))
+
     def grams(self, starts: np.ndarray, length: int) -> Texts:
-        """The ``length`` bytes from each of the ``starts`` in ``data``."""
+        """Like :meth:`excerpts`, but faster, where all have the same ``length``."""
         if not len(starts):
             return Texts(self.data[:0], self.offsets[:1])
         rows = np.lib.stride_tricks.sliding_window_view(self.data, length)[starts]
