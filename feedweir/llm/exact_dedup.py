@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedweir.distributed.joins import lookup
 from feedweir.distributed.scratch import materialize, scratch_folder
 from feedweir.distributed.sequences import even_cuts, range_number
-from feedweir.frames import named, project, stack
+from feedweir.frames import extend, named, project
 from feedweir.llm.rows import IDENTITY, identified, keep_rows
 from feedweir.llm.storage import SortedRuns, VersionLog
 from feedweir.session import shuffle_partitions
@@ -38,8 +38,16 @@ class DigestIndex:
 
     def entries(self) -> DataFrame:
         """One row per known digest."""
-        runs = [self._runs.read(name) for name in self._state["runs"]]
-        return stack(*runs) if runs else self._spark.createDataFrame([], _ENTRY_DDL)
+        return self._runs.read_all(self._state["runs"])
+
+    def with_keepers(self, groups: DataFrame) -> DataFrame:
+        """Add ``keep_id`` to rows that have distinct values of ``digest``; null if it is unknown."""
+        found = extend(groups, keep_id="bigint(NULL)")
+        for name in self._state["runs"]:
+            run = self._runs.read(name).withColumnRenamed("keep_id", "in_run").hint("merge")
+            found = extend(found.join(run, "digest", "left"), keep_id="coalesce(keep_id, in_run)")
+            found = found.drop("in_run")
+        return found
 
     def unknown(self, digests: DataFrame) -> DataFrame:
         """The entries that ``digests`` (``digest``, ``doc_id``) add. The largest id stays."""
@@ -51,7 +59,7 @@ class DigestIndex:
         """Add the :meth:`unknown` entries in one step. Adding them again changes nothing."""
         runs = [*self._state["runs"], self._runs.write(self.unknown(digests))]
         if len(runs) > MAX_RUNS:
-            merged = stack(*map(self._runs.read, runs)).groupBy("digest")
+            merged = self._runs.read_all(runs).groupBy("digest")
             runs = [self._runs.write(merged.agg(*named(keep_id="max(keep_id)")))]
         self._log.commit(self._version + 1, self._state | {"runs": runs})
         self._version, self._state = self._version + 1, self._state | {"runs": runs}
@@ -90,4 +98,4 @@ def _verdicts(docs: DataFrame, index: DigestIndex | None, loads: int) -> DataFra
     for number in reversed(range(loads)):
         index.append(digests.where(f"{load} = {number}"))
     sizes = digests.groupBy("digest").agg(*named(group_size="sum(repeats)"))
-    return lookup(digests, sizes.join(index.entries(), "digest"), "digest")
+    return lookup(digests, index.with_keepers(sizes), "digest")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -79,6 +79,14 @@ class SortedRuns:
             )
             return self.spark.table(table)
 
+    def read_all(self, names: Sequence[str]) -> DataFrame:
+        """The rows of several runs, as a table without buckets.
+
+        Never take the union of runs from :meth:`read`. Spark 4.1 plans as if that kept equal keys
+        together, but does not do so for columnar scans.
+        """
+        return self.spark.read.schema(self.schema).parquet(*map(self.location, names))
+
     def location(self, name: str) -> str:
         return FileSystem(self.spark, self.root).absolute(f"{self.root}/{name}")
 

@@ -101,19 +101,16 @@ class SuffixIndex:
             )
             elected = materialize(elected, compression="zstd")
             suffixes = elected.where("lead IS NOT NULL")
-            array = self._write(suffixes.selectExpr("*", "1L AS copies"))
+            array = self._build(suffixes)
             stack(
                 elected.where("lead IS NULL").drop("prefix"),
                 self._ties(suffixes, array),
                 *(self._merge_scan(array, level) for level, _ in levels),
             ).write.parquet(f"{self._root}/{matches}")
 
-        merging, size = [array], 1
+        size = 1
         while levels and levels[-1][1] == size:
-            merging.append(levels.pop()[0])
-            size *= 2
-        if size > 1:
-            array = self._write(stack(*map(self._arrays.read, merging)))
+            array, size = self._merge(array, levels.pop()[0]), 2 * size
         self._commit([*levels, (array, size)], self._state["matches"] | {name: matches})
 
     def matches(self) -> DataFrame:
@@ -124,10 +121,19 @@ class SuffixIndex:
         folders = [f"{self._root}/{part}" for part in self._state["matches"].values()]
         return self._spark.read.schema(_PLACE_DDL).parquet(*folders)
 
-    def _write(self, suffixes: DataFrame) -> str:
-        """Store a suffix array. Tied suffixes were all reported, so they need no place in it."""
-        sole = {column: f"IF(sum(copies) = 1, max({column}), NULL)" for column in _PLACE}
-        entries = suffixes.groupBy("prefix").agg(*named(copies="sum(copies)", **sole))
+    def _build(self, suffixes: DataFrame) -> str:
+        """Store a suffix array. Tied suffixes all get reported, so they need no place in it."""
+        sole = {column: f"IF(count(*) = 1, max({column}), NULL)" for column in _PLACE}
+        return self._write(suffixes.groupBy("prefix").agg(*named(copies="count(*)", **sole)))
+
+    def _merge(self, array: str, level: str) -> str:
+        """Store two arrays as one, by walking them in step."""
+        copies = "coalesce(new.copies, 0) + coalesce(old.copies, 0)"
+        sole = {c: f"IF({copies} = 1, coalesce(new.{c}, old.{c}), NULL)" for c in _PLACE}
+        pairs = self._in_step(array, level, "full")
+        return self._write(project(pairs, "prefix", copies=copies, **sole))
+
+    def _write(self, entries: DataFrame) -> str:
         name = self._arrays.write(entries)
         self._written.add(name)
         return name
@@ -140,11 +146,15 @@ class SuffixIndex:
 
     def _merge_scan(self, array: str, level: str) -> DataFrame:
         """Walk two arrays in step, and report both sides of each match unless done before."""
-        place = f"struct({', '.join(_PLACE)})"
-        new = project(self._arrays.read(array), "prefix", new=place)
-        old = project(self._arrays.read(level), "prefix", old=place)
-        pairs = new.hint("merge").join(old, "prefix")
-        return pairs.selectExpr("inline(array(new, old))").where("doc IS NOT NULL")
+        sides = self._in_step(array, level, "inner").selectExpr("inline(array(new, old))")
+        return sides.where("copies = 1").drop("copies")
+
+    def _in_step(self, array: str, level: str, how: str) -> DataFrame:
+        """The ``new`` and the ``old`` entry for each prefix. Both are bucketed, so neither moves."""
+        entry = f"struct(copies, {', '.join(_PLACE)})"
+        new = project(self._arrays.read(array), "prefix", new=entry)
+        old = project(self._arrays.read(level), "prefix", old=entry)
+        return new.hint("merge").join(old, "prefix", how)
 
     def _commit(self, levels: list[tuple[str, int]], matches: dict[str, str]) -> None:
         """Publish a new state, and remove the arrays this object wrote that were merged away."""
