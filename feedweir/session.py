@@ -18,8 +18,8 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # The legacy INT96 encoding has no statistics, so files could not be skipped by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Long texts reach Python workers in portions that are small beside an executor's memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
+    # Each task that feeds Python leaves an off-heap buffer of its batch size until a collection.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3MB",
 }
 
 # Streams remember every call, which on a cluster is more than the executors' heaps should hold.
