@@ -9,12 +9,12 @@ from feedweir.distributed.scratch import materialize
 from feedweir.distributed.sequences import Sequences, following, previous, sum_before
 from feedweir.frames import extend, named, project
 from feedweir.functions.expressions import first_that_applies, struct_of
-from feedweir.functions.json_values import array_elements, json_type
+from feedweir.functions.json_values import json_type
 from feedweir.operators.cleaning import normalize_records
 from feedweir.operators.payloads import (
     RECORD_KEYS,
     TIMED_OUT,
-    parse_bodies,
+    object_members,
     response_verdicts,
     unpack_responses,
 )
@@ -147,12 +147,7 @@ def schema_drift(batches: DataFrame, responses: DataFrame) -> DataFrame:
     Bodies are counted where they lie, repeats included; dividing by the number of deliveries then
     undoes the repeats without a shuffle of the bodies.
     """
-    objects = array_elements("document", "MAP<STRING, VARIANT>")
-    members = (
-        parse_bodies(responses)
-        .selectExpr("batch_id", f"explode({objects}) AS members")
-        .selectExpr("batch_id", "explode(members) AS (field, member)")
-    )
+    members = object_members(responses)
     counted = project(members, "batch_id", "field", json_type=json_type("member"))
     deliveries = responses.groupBy("batch_id").agg(*named(deliveries="count(*)"))
     calls = deliveries.join(batches.select("batch_id", "source_id", "requested_at"), "batch_id")

@@ -14,6 +14,9 @@ _LAST_MILLISECOND = 253_402_300_799_999
 # Any decimal of this many digits survives the trip through a double unchanged.
 _EXACT_DIGITS = 15
 
+# The pieces of compact JSON: a string, a number, or what stands between them.
+_PIECE = r""""(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.E+-]*+|[^"0-9-]++"""
+
 
 def parsed(body: str) -> str:
     """``body`` made ready for :func:`array_elements`; null unless it is exactly one JSON value.
@@ -34,6 +37,15 @@ def array_elements(document: str, element_type: str = "VARIANT") -> str:
     return f"try_variant_get({document}, '$[0]', 'ARRAY<{element_type}>')"
 
 
+def shallow_value(shown: str) -> str:
+    """The variant for a member's value as :mod:`feedweir.functions.unbounded_json` shows it.
+
+    An array or object that is still beyond Spark's limits stays text, which prints the same.
+    """
+    return f"""IF(startswith({shown}, '"'), CAST(substr({shown}, 2) AS VARIANT),
+        coalesce(from_json({shown}, 'VARIANT'), CAST({shown} AS VARIANT)))"""
+
+
 def is_text_or_null(value: str) -> str:
     """Whether ``value`` is a JSON string, a JSON null or absent."""
     return f"(schema_of_variant({value}) IN ('STRING', 'VOID')) IS NOT FALSE"
@@ -52,9 +64,13 @@ def field_text(value: str, text: str) -> str:
     ``text`` is Spark's own cast of ``value``, which is right except for some numbers.
     """
     looks_unusual = f"""length({text}) > {_EXACT_DIGITS} OR endswith({text}, '.0')
-        OR contains({text}, 'E') OR contains({text}, '0.000000')"""
-    reprinted = _let("number", f"double({text})", number_text("number"))
-    return f"IF(({looks_unusual}) AND {json_type(value)} = 'number', {reprinted}, {text})"
+        OR contains({text}, 'E') OR contains({text}, '0.000000')
+        OR startswith({text}, '[') OR startswith({text}, '{{')"""
+    pieces = f"IF(is_nested, regexp_extract_all({text}, r'{_PIECE}', 0), array({text}))"
+    reprinted = _let("number", "try_cast(piece AS DOUBLE)", _number_or("number", "piece"))
+    is_nested = f"{json_type(value)} IN ('array', 'object')"
+    joined = _let("is_nested", is_nested, f"array_join(transform({pieces}, piece -> {reprinted}), '')")
+    return f"IF(({looks_unusual}) AND {json_type(value)} <> 'string', {joined}, {text})"
 
 
 def amount_text(value: str, text: str) -> str:
@@ -67,16 +83,17 @@ def time_text(value: str, text: str) -> str:
     """A JSON modification time as text, given Spark's own cast of it as ``text``.
 
     ``false``, ``0`` and ``""`` mean that there is none. Other numbers are epoch milliseconds; one
-    outside the calendar stays a number and so counts as unreadable later on. Text with a colon is
-    none of these, which spares most times the look at their type.
+    outside the calendar stays a number and so counts as unreadable later on. Text that starts like
+    a date and has a colon is none of these, which spares most times the look at their type.
     """
     millis = f"double({text})"
+    in_calendar = f"{millis} BETWEEN {_FIRST_MILLISECOND} AND {_LAST_MILLISECOND}"
     printed = _let("moment", f"timestamp_millis(bigint({millis}))", iso_text("moment"))
     return f"""CASE
-        WHEN contains({text}, ':') THEN {text}
+        WHEN {text} IS NULL OR (contains({text}, ':') AND {text} < '[') THEN {text}
         WHEN {text} = '' OR ({text} = 'false' AND {json_type(value)} = 'boolean') THEN NULL
-        WHEN {json_type(value)} <> 'number' THEN {text}
-        WHEN {millis} NOT BETWEEN {_FIRST_MILLISECOND} AND {_LAST_MILLISECOND} THEN {text}
+        WHEN IF({json_type(value)} = 'number', NOT {in_calendar}, true)
+            THEN {field_text(value, text)}
         WHEN {millis} <> 0 THEN {printed}
     END"""
 
@@ -105,6 +122,10 @@ def number_text(number: str) -> str:
     return f"concat(IF({number} < 0, '-', ''), {magnitude})"
 
 
+def _number_or(number: str, otherwise: str) -> str:
+    return f"IF({number} IS NULL, {otherwise}, {number_text(number)})"
+
+
 def _let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which is evaluated only once."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedweir.frames import extend, extend_once, project
 from feedweir.functions.expressions import first_that_applies
@@ -12,8 +16,10 @@ from feedweir.functions.json_values import (
     field_text,
     is_text_or_null,
     parsed,
+    shallow_value,
     time_text,
 )
+from feedweir.functions.unbounded_json import shallow_elements
 from feedweir.sources.http import TIMEOUT_CODE
 
 # The status and wording of each way a fetch can fail.
@@ -34,14 +40,42 @@ WAS_DELIVERED = "coalesce(error_code IS NULL AND http_status BETWEEN 200 AND 299
 
 _RECORD = f"STRUCT<{', '.join(f'{key}: VARIANT' for key in RECORD_KEYS)}>"
 
+# The keys under which an array or an object is kept, as its JSON text.
+_PRINTED_KEYS = ("id", "value", "lastModified")
+
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
+def parse_bodies(responses: DataFrame, spelled_out: Sequence[str] = ()) -> DataFrame:
     """Add ``document``: the parsed body if it was delivered and is well-formed JSON, else null.
 
+    An array that is well-formed but beyond the limits of Spark's parser is ``reread`` instead, as
+    :func:`feedweir.functions.unbounded_json.shallow_elements` describes. Only bodies that were
+    refused although they begin and end like an array are handed to Python for that.
+
     Of a repeated key the last counts. Spark offers that only as a session setting, so it is set.
     """
+
+    @F.arrow_udf("ARRAY<MAP<STRING, STRING>>")
+    def reread(bodies: pa.Array) -> pa.Array:
+        found = [body and shallow_elements(body, spelled_out) for body in bodies.to_pylist()]
+        return pa.array(found, pa.list_(pa.map_(pa.string(), pa.string())))
+
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return extend_once(responses, document=f"IF({WAS_DELIVERED}, {parsed('body')}, NULL)")
+    documents = extend_once(responses, document=f"IF({WAS_DELIVERED}, {parsed('body')}, NULL)")
+    bare = r"btrim(body, ' \t\n\r')"
+    refused = f"document IS NULL AND startswith({bare}, '[') AND endswith({bare}, ']')"
+    doubtful = F.expr(f"IF({WAS_DELIVERED} AND {refused}, body, NULL)")
+    return documents.withColumn("reread", reread(doubtful))
+
+
+def object_members(responses: DataFrame) -> DataFrame:
+    """The ``batch_id``, ``field`` and variant ``member`` of each own key in each delivered array."""
+    reread = f"transform(reread, o -> transform_values(o, (key, shown) -> {shallow_value('shown')}))"
+    objects = f"coalesce({array_elements('document', 'MAP<STRING, VARIANT>')}, {reread})"
+    return (
+        parse_bodies(responses)
+        .selectExpr("batch_id", f"explode({objects}) AS members")
+        .selectExpr("batch_id", "explode(members) AS (field, member)")
+    )
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -51,11 +85,16 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     an array, has a null element, or has a name or status that is neither text nor null. Each row is
     judged by itself, so a redelivered response is judged, and returned, again.
     """
-    documents = extend_once(parse_bodies(responses), items=array_elements("document", _RECORD))
+    fields = ", ".join(f"{shallow_value(f'members[{key!r}]')} AS {key}" for key in RECORD_KEYS)
+    reread = f"transform(reread, members -> IF(members IS NULL, NULL, struct({fields})))"
+    documents = extend_once(
+        parse_bodies(responses, _PRINTED_KEYS),
+        items=f"coalesce({array_elements('document', _RECORD)}, {reread})",
+    )
     has_texts = f"{is_text_or_null('item.name')} AND {is_text_or_null('item.status')}"
     # An item is null for any element that is no object, so only then are elements read again.
     has_null = f"""exists(items, item -> item IS NULL)
-        AND exists({array_elements("document")}, element -> is_variant_null(element))"""
+        AND (reread IS NOT NULL OR exists({array_elements("document")}, e -> is_variant_null(e)))"""
     status = first_that_applies(
         [
             (f"error_code = '{TIMEOUT_CODE}'", f"{TIMED_OUT}"),
@@ -64,7 +103,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         ]
     )
     return extend(
-        extend_once(documents, failure_status=status).drop("document"),
+        extend_once(documents, failure_status=status).drop("document", "reread"),
         failure_message=f"""CASE failure_status
             WHEN {TIMED_OUT} THEN '{TIMED_OUT_MESSAGE}'
             WHEN {UPSTREAM_ERROR}

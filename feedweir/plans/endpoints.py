@@ -25,11 +25,9 @@ def fetch_payloads(
     :func:`feedweir.sources.http.http_get` as the transport to go to the network.
     """
     tables = Tables(spark, inputs)
-    endpoints = tables.calls("fetch").select("batch_id", "url", "headers")
-    if transport is http.replay:
-        endpoints = http.with_recorded_answers(endpoints, tables.responses)
+    responses = http.request_logged(tables.calls("fetch"), transport, tables)
     return project(
-        OutputStore(spark, output).save("responses", http.fetch_payloads(endpoints, transport)),
+        OutputStore(spark, output).save("responses", responses),
         "batch_id",
         "url",
         "headers_sent",
@@ -43,7 +41,7 @@ def fetch_payloads(
 
 def classify_responses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each landed response as usable, timed out, an upstream error or otherwise failed."""
-    return payloads.response_verdicts(Tables(spark, inputs).responses_to_parse())
+    return payloads.response_verdicts(Tables(spark, inputs).responses)
 
 
 def explode_payloads(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -54,27 +52,27 @@ def explode_payloads(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The keys and JSON types each source really sends, to catch what the fixed schema drops."""
     tables = Tables(spark, inputs)
-    return polling.schema_drift(tables.batches, tables.responses_to_parse())
+    return polling.schema_drift(tables.batches, tables.responses)
 
 
 def source_outages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stretches in which a source's fetches kept failing, and when it recovered."""
     tables = Tables(spark, inputs)
-    return polling.outages(tables.calls("fetch"), tables.responses_to_parse())
+    return polling.outages(tables.calls("fetch"), tables.responses)
 
 
 def refetch_queue(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """The urls whose latest fetch failed, published with their headers as ``endpoints``."""
     tables = Tables(spark, inputs)
     with scratch_scope():
-        queue = polling.refetch_queue(tables.calls("fetch"), tables.responses_to_parse())
+        queue = polling.refetch_queue(tables.calls("fetch"), tables.responses)
         return OutputStore(spark, output).save("endpoints", queue).drop("headers")
 
 
 def unchanged_payloads(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The polls that returned exactly the previous body and so brought nothing new."""
     tables = Tables(spark, inputs)
-    return polling.unchanged_payloads(tables.batches, tables.responses_to_parse())
+    return polling.unchanged_payloads(tables.batches, tables.responses)
 
 
 def payload_deltas(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

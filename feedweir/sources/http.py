@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
 import time
 import urllib.error
 import urllib.request
+import zlib
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from socket import gaierror
+from threading import Thread
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -17,10 +20,13 @@ from pyspark.sql import DataFrame
 
 from feedweir.frames import extend
 from feedweir.session import shuffle_partitions
+from feedweir.sources.content_encoding import decompress
+from feedweir.sources.tables import Tables
 
 # How long a request may take, and the error code that is landed if it takes longer.
 TIMEOUT_SECONDS = 30
 TIMEOUT_CODE = "ECONNABORTED"
+UNDECODABLE_CODE = "ERR_BAD_ENCODING"
 
 REQUESTS_PER_TASK = 16
 CREDENTIAL_HEADERS = ("authorization", "proxy-authorization", "cookie", "x-api-key")
@@ -61,12 +67,26 @@ class Request(NamedTuple):
 
 
 class Response(NamedTuple):
-    """What came back, or the ``error_code`` of what went wrong."""
+    """What came back, or the ``error_code`` of what went wrong.
+
+    A transport may leave the ``body`` as the bytes it received, with their ``content_encoding``.
+    """
 
     http_status: int | None = None
     status_text: str | None = None
-    body: str | None = None
+    body: str | bytes | None = None
     error_code: str | None = None
+    content_encoding: str | None = None
+
+    def decoded(self, charset: str = "utf-8") -> Response:
+        """The same answer with its body as text, or with an error code if that is corrupt."""
+        if not isinstance(self.body, bytes):
+            return self
+        try:
+            text = decompress(self.body, self.content_encoding).decode(charset, "replace")
+        except ValueError:
+            return Response(self.http_status, self.status_text, error_code=UNDECODABLE_CODE)
+        return self._replace(body=text, content_encoding=None)
 
 
 class TransportError(Exception):
@@ -97,9 +117,59 @@ def fetch_payloads(
 
 
 def http_get(request: Request) -> Response:
-    """The standard transport. The timeout covers the whole exchange, not just each read."""
+    """The standard transport. One timeout covers the name lookup, redirects, headers and body.
+
+    A socket can only bound each single wait, so the exchange runs on a thread that is left behind
+    when the time is up. It then ends at its next chunk or when its socket times out.
+    """
     if not request.url.lower().startswith(("http://", "https://")):
         raise TransportError("ERR_INVALID_URL")
+    outcome: Future[Response] = Future()
+
+    def exchange() -> None:
+        try:
+            outcome.set_result(_exchange(request))
+        except Exception as error:
+            outcome.set_exception(error)
+
+    Thread(target=exchange, daemon=True).start()
+    return outcome.result(request.timeout).decoded("utf-8-sig")
+
+
+def with_recorded_answers(endpoints: DataFrame, responses: DataFrame) -> DataFrame:
+    """Attach to each endpoint the response once landed for its batch, for :func:`replay`."""
+    recorded = responses.dropDuplicates(["batch_id"]).selectExpr(
+        "batch_id", "struct(http_status, status_text, body, error_code) AS recorded"
+    )
+    return endpoints.join(recorded, "batch_id", "left")
+
+
+def replay(request: Request) -> Response:
+    """A transport for rehearsals without a network: it answers with the recorded response."""
+    if request.endpoint["recorded"] is None:
+        raise TransportError("ENORESPONSE")
+    return Response(**request.endpoint["recorded"])
+
+
+def replay_compressed(request: Request) -> Response:
+    """Like :func:`replay`, but batches take turns at gzip, deflate and no compression."""
+    recorded = replay(request)
+    if recorded.body is None:
+        return recorded
+    codings = [("gzip", gzip.compress), ("deflate", zlib.compress), (None, bytes)]
+    coding, compress = codings[request.endpoint["batch_id"] % len(codings)]
+    return recorded._replace(body=compress(recorded.body.encode()), content_encoding=coding)
+
+
+def request_logged(fetches: DataFrame, transport: Transport, tables: Tables) -> DataFrame:
+    """:func:`fetch_payloads` for rows of the call log. A rehearsal is answered from ``tables``."""
+    endpoints = fetches.select("batch_id", "url", "headers")
+    if transport in (replay, replay_compressed):
+        endpoints = with_recorded_answers(endpoints, tables.responses)
+    return fetch_payloads(endpoints, transport)
+
+
+def _exchange(request: Request) -> Response:
     deadline = time.monotonic() + request.timeout
     get = urllib.request.Request(request.url)
     for name, value in request.headers.items():
@@ -116,22 +186,8 @@ def http_get(request: Request) -> Response:
             content += chunk
             if time.monotonic() > deadline:
                 raise TimeoutError
-        return Response(answer.status, answer.reason, content.decode("utf-8-sig", "replace"))
-
-
-def with_recorded_answers(endpoints: DataFrame, responses: DataFrame) -> DataFrame:
-    """Attach to each endpoint the response once landed for its batch, for :func:`replay`."""
-    recorded = responses.dropDuplicates(["batch_id"]).selectExpr(
-        "batch_id", f"struct({', '.join(Response._fields)}) AS recorded"
-    )
-    return endpoints.join(recorded, "batch_id", "left")
-
-
-def replay(request: Request) -> Response:
-    """A transport for rehearsals without a network: it answers with the recorded response."""
-    if request.endpoint["recorded"] is None:
-        raise TransportError("ENORESPONSE")
-    return Response(**request.endpoint["recorded"])
+        encoding = answer.headers.get("Content-Encoding")
+        return Response(answer.status, answer.reason, bytes(content), content_encoding=encoding)
 
 
 def _fetch_partition(
@@ -162,7 +218,7 @@ def _in_parallel(work: Callable[[dict], dict], items: Iterable[dict], limit: int
 def _fetch_one(transport: Transport, timeout: float, endpoint: dict) -> dict:
     headers = _header_map(endpoint.get("headers") or ())
     try:
-        response = transport(Request(endpoint["url"], headers, timeout, endpoint))
+        response = transport(Request(endpoint["url"], headers, timeout, endpoint)).decoded()
     except Exception as error:
         response = Response(error_code=_error_code(error))
     return {

@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
-from feedweir.operators.payloads import explode_payloads, response_verdicts
-from tests.support import frame, rows
+import json
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from feedweir.functions.json_values import json_type
+from feedweir.functions.unbounded_json import shallow_elements
+from feedweir.operators.payloads import explode_payloads, object_members, response_verdicts
+from feedweir.operators.sync import sync_records
+from tests.support import RUN_TIME, frame, rows
 
 FAILED = (500, "Failed to fetch and update records", None)
 
+DEEP = "[" * 1_100 + "1e3" + "]" * 1_100
+
+# Members that are well-formed, but beyond what Spark's parser accepts.
+BEYOND_LIMITS = [f'"extra":{DEEP}', f'"extra":{"7" * 1_200}', f'"{"k" * 60_000}":1']
+
 
 def delivered(spark, *bodies):
     return frame(spark, "responses", [(n, body, None, 200) for n, body in enumerate(bodies)])
@@ -42,7 +56,8 @@ def test_odd_elements_do_not_fail_a_body(spark):
     assert rows(verdicts, "batch_id", "elements") == [(0, 4), (1, 1), (2, 1), (3, 1)]
 
 
-def test_fields_become_text(spark):
+@pytest.mark.parametrize("last", ["8", DEEP], ids=["parsed", "reread"])
+def test_fields_become_text(spark, last):
     nothing = (None,) * 5
     cases = {
         r'{"id":12.0,"name":" a\n\"","value":2.50,"status":"s"}': ("12", ' a\n"', "2.5", "s", None),
@@ -55,7 +70,13 @@ def test_fields_become_text(spark):
         '{"lastModified":1709287200123.9}': (*nothing[:4], "2024-03-01T10:00:00.123Z"),
         '{"ID":1,"lastmodified":"x","meta":{"id":1}}': nothing,
         r'"{\"id\":1}"': nothing,
+        '{"id":[1e3,"1.0E3"],"value":[1e21]}': ('[1000,"1.0E3"]', None, "[1e+21]", None, None),
+        r'{"value":{"a\"1.0":[1e-7,-2.50]}}': (None, None, r'{"a\"1.0":[1e-7,-2.5]}', None, None),
+        '{"lastModified":1e15}': (*nothing[:4], "1000000000000000"),
+        '{"lastModified":{"at":1e3}}': (*nothing[:4], '{"at":1000}'),
+        '{"id":-0.0,"value":-1e999}': ("0", None, "-Infinity", None, None),
         "7": nothing,
+        last: nothing,
     }
     exploded = explode_payloads(delivered(spark, f"[{','.join(cases)}]", "[]", "[null]"))
     assert rows(exploded) == [(0, pos, *fields) for pos, fields in enumerate(cases.values())]
@@ -65,3 +86,34 @@ def test_a_long_body_is_read_to_its_end(spark):
     body = "[" + ",".join(f'{{"id":{n},"name":"{"n" * 200}"}}' for n in range(25_000)) + "]"
     exploded = explode_payloads(delivered(spark, body)).where("id = string(pos)")
     assert exploded.count() == 25_000
+
+
+def test_a_batch_is_not_lost_over_a_key_that_is_ignored(spark):
+    bodies = [f'[{{"id":{n},"name":"x",{member}}}]' for n, member in enumerate(BEYOND_LIMITS, 1)]
+    target = frame(spark, "target_records", [{"id": n, "is_open": True} for n in (1, 2, 3)])
+    result = sync_records(delivered(spark, *bodies), target, RUN_TIME)
+    assert rows(result.summary, "fetched", "updated", "failure_status") == [(1, 1, None)] * 3
+    assert rows(result.target, "name") == [("x",)] * 3
+    members = object_members(delivered(spark, *bodies)).where("field NOT IN ('id', 'name')")
+    found = members.selectExpr("length(field)", json_type("member"))
+    assert rows(found) == [(5, "array"), (5, "number"), (60_000, "number")]
+
+
+def test_bodies_beyond_the_limits_are_judged_by_the_same_rules(spark):
+    faulty = [f"[{DEEP},null]", f"[{DEEP},]", f'[{{"name":{DEEP}}}]', f"[{DEEP}", f"{DEEP}[]"]
+    assert {verdict[1:] for verdict in rows(response_verdicts(delivered(spark, *faulty)))} == {FAILED}
+    deepest = "[" * 100_000 + "]" * 100_000
+    exploded = explode_payloads(delivered(spark, f'[{{"id":{DEEP},"value":{deepest}}}]'))
+    assert rows(exploded, "id", "value") == [(DEEP.replace("1e3", "1000"), deepest)]
+
+
+@settings(max_examples=2_000, deadline=None)
+@given(st.lists(st.sampled_from([*'[]{},: "', '"a"', '"a":', "1", "-0.5e1", "null", "[]", "{}"])))
+def test_the_second_reading_accepts_exactly_the_well_formed_arrays(pieces):
+    body = f"[{''.join(pieces)}]"
+    try:
+        wanted = [element is None for element in json.loads(body)]
+    except ValueError:
+        assert shallow_elements(body, ()) is None
+    else:
+        assert [members is None for members in shallow_elements(body, ())] == wanted
