@@ -22,6 +22,11 @@ def lookup(
     return rows.join(extend_once(table, **{key: f"`{key}`" for key in keys}), keys, how)
 
 
+def only_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``batch_id`` occurs in ``batches``, which has each at most once."""
+    return lookup(rows, batches.select("batch_id"), "batch_id", "semi")
+
+
 def without_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """The ``rows`` whose ``batch_id`` does not occur in ``batches``."""
     return lookup(rows, batches.select("batch_id").distinct(), "batch_id", "anti")

@@ -8,22 +8,30 @@ the same result.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from itertools import accumulate
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.distributed.joins import lookup
 from feedweir.distributed.scratch import materialize
 from feedweir.distributed.skew import distribution, probe
 from feedweir.frames import extend, named, project
 from feedweir.session import shuffle_partitions
 
-# With at most a thousand hot keys, this bounds the broadcast table of cuts to 8 MB.
-_MAX_RANGES = 1_024
+# Ranges outnumber tasks, so that hashing them evens out the load.
+_RANGES_PER_TASK = 4
+
+# Cuts are read off a sample that has this many rows for each range, and never fewer than these.
+_SAMPLED_PER_RANGE = 16
+_MIN_SAMPLED = 4_096
 
 
 class Scan(Protocol):
@@ -112,7 +120,7 @@ class Sequences:
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to ``rows``."""
-        if self._cuts is None:
+        if not self._cuts:
             return self._scan_within(self._key, rows, scans)
         ranged = materialize(self._with_range(rows))
         local = self._scan_within(f"{self._key}, _range", ranged, scans)
@@ -128,9 +136,13 @@ class Sequences:
 
     def _with_range(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``_range``, which is -1 unless its key is hot."""
-        number = f"IF(_cuts IS NULL, -1, {_bisect(self._order, '_cuts', _MAX_RANGES)})"
-        with_cuts = rows.join(F.broadcast(self._cuts), self._key, "left")
-        return extend(with_cuts, _range=number).drop("_cuts")
+        counts = [len(cuts) for cuts in self._cuts.values()]
+        places = {"_first": [0, *accumulate(counts)][:-1], "_count": counts}
+        hot = rows.sparkSession.createDataFrame(pa.table({self._key: list(self._cuts), **places}))
+        all_cuts = _array([cut for cuts in self._cuts.values() for cut in cuts], "BIGINT")
+        number = _bisect(self._order, all_cuts, max(counts), "_first", "_count")
+        placed = lookup(rows, hot, self._key, "left")
+        return extend(placed, _range=f"IF(_first IS NULL, -1, {number})").drop(*places)
 
     def _carried(self, ranged: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """One row per range of a hot key, with what each scan finds in the key's other ranges."""
@@ -150,54 +162,74 @@ def running_total(
     """Add ``name``: the sum of ``value`` over all rows up to this one. Also return the full sum.
 
     ``order`` is a unique integer column, and ``value`` an integer or decimal that is never null.
-    ``rows`` is read three times, so it should be a stored table.
+    ``rows`` is read several times, so it should be a stored table.
     """
     count = _range_count(rows)
     ranged = extend(rows, _range=range_number(order, even_cuts(rows, order, count)))
     sums = ranged.groupBy("_range").agg(*named(total=f"sum({value})"))
     totals = dict(sums.collect())
     offsets = [0, *accumulate(totals.get(number, 0) for number in range(count))]
-    sum_type = sums.schema["total"].dataType.simpleString()
-    offset = f"CAST(array({', '.join(map(str, offsets))}) AS ARRAY<{sum_type}>)[_range]"
+    offset = f"{_array(offsets, sums.schema['total'].dataType.simpleString())}[_range]"
     within = f"sum({value}) OVER (PARTITION BY _range ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
     return extend(ranged, **{name: f"{offset} + {within}"}).drop("_range"), offsets[-1]
 
 
+def around_places(rows: DataFrame, order: str, first: int, last: int) -> tuple[DataFrame, int]:
+    """The ranges of ``rows`` that hold the places ``first`` to ``last``, and the rows before them.
+
+    Places count from 1 along the unique integer ``order``. Rows are only counted, never sorted.
+    """
+    cuts = even_cuts(rows, order, _range_count(rows))
+    sizes = dict(project(rows, _range=range_number(order, cuts)).groupBy("_range").count().collect())
+    ends = list(accumulate(sizes.get(number, 0) for number in range(len(cuts))))
+    low, high = bisect_left(ends, first), bisect_left(ends, last)
+    if high < len(cuts):
+        rows = rows.where(f"{order} <= {cuts[high]}L")
+    return (rows.where(f"{order} > {cuts[low - 1]}L"), ends[low - 1]) if low else (rows, 0)
+
+
 def even_cuts(rows: DataFrame, order: str, count: int) -> list[int]:
-    """The values that cut the integer ``order`` into ``count`` even ranges; none without rows."""
+    """Values of the integer ``order`` that cut it into ``count`` even ranges; none without rows."""
     if count <= 1:
         return []
-    return rows.selectExpr(_quantiles(order, count)).first()[0] or []
+    values = np.sort(_sample(project(rows, value=order).dropna(), count)["value"])
+    return values[np.arange(1, count) * len(values) // count].tolist() if len(values) else []
 
 
 def range_number(value: str, cuts: Sequence[int]) -> str:
     """How many of the ascending ``cuts`` lie below ``value``."""
-    return _bisect(value, f"CAST(array({', '.join(map(str, cuts))}) AS ARRAY<BIGINT>)", len(cuts))
+    return _bisect(value, _array(cuts, "BIGINT"), len(cuts), "0", str(len(cuts)))
+
+
+def _bisect(value: str, cuts: str, max_count: int, first: str, count: str) -> str:
+    """How many of the ``count`` cuts from index ``first`` on lie below ``value``."""
+    steps = ", ".join(str(2**power) for power in reversed(range(max(1, max_count.bit_length()))))
+    return f"""aggregate(array({steps}), 0, (passed, step) -> IF(
+        passed + step <= {count} AND get({cuts}, int({first} + passed + step - 1)) < {value},
+        passed + step, passed))"""
 
 
-def _bisect(value: str, cuts: str, max_cuts: int) -> str:
-    steps = ", ".join(str(2**power) for power in reversed(range(max(1, max_cuts.bit_length()))))
-    return f"""aggregate(array({steps}), 0, (passed, step) ->
-        IF(get({cuts}, passed + step - 1) < {value}, passed + step, passed))"""
+def _array(numbers: Sequence[int | Decimal], element_type: str) -> str:
+    """A constant array, as one literal however long it is."""
+    return f"from_json('[{','.join(map(str, numbers))}]', 'ARRAY<{element_type}>')"
 
 
 def _range_count(rows: DataFrame) -> int:
-    return min(_MAX_RANGES, 4 * shuffle_partitions(rows.sparkSession))
+    return _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
 
 
-def _quantiles(order: str, count: int) -> str:
-    shares = ", ".join(f"{step / count}D" for step in range(1, count))
-    return f"percentile_approx({order}, array({shares}), {10 * count})"
+def _sample(rows: DataFrame, ranges: int) -> pa.Table:
+    """Enough of ``rows`` to cut them into ``ranges``, however many rows there are."""
+    share = max(_MIN_SAMPLED, _SAMPLED_PER_RANGE * ranges) / max(1, rows.count())
+    return rows.sample(fraction=min(1.0, share), seed=0).toArrow()
 
 
-def _hot_key_cuts(probes: DataFrame, key: str, order: str) -> DataFrame | None:
-    """One row per hot key with the ``_cuts`` that even out its rows, or None if no key is hot."""
-    hot = distribution(probes, key).hot
+def _hot_key_cuts(probes: DataFrame, key: str, order: str) -> dict[object, list[int]]:
+    """The cuts of each hot key. They share a fixed number of ranges by their sizes."""
+    hot, count = distribution(probes, key).hot, _range_count(probes)
     if not hot:
-        return None
-    return (
-        probes.where(F.col(key).isin(hot))
-        .distinct()
-        .groupBy(key)
-        .agg(*named(_cuts=_quantiles(order, _range_count(probes))))
-    )
+        return {}
+    sampled = _sample(probes.where(F.col(key).isin(hot)).dropna().distinct(), count)
+    step = max(1, len(sampled) // count)
+    by_key = sampled.group_by(key).aggregate([(order, "list")]).to_pylist()
+    return {row[key]: sorted(row[f"{order}_list"])[step::step] for row in by_key}

@@ -7,7 +7,7 @@ the result is the same.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,18 +17,18 @@ from feedweir.session import cores, shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
-# A key is hot if it has this many rows and at least half of one task's share of all rows.
+# A key is hot if it has this many rows and at least half of one task's share of all rows. So there
+# are at most two hot keys per shuffle partition, and all of them are spread.
 HOT_KEY_ROWS = 50_000
 
-# Keys beyond the largest thousand hold under 0.1% of the rows each, and take the ordinary path.
-MAX_HOT_KEYS = 1_000
-
 # Files are not split much finer than this, so a smaller share per core leaves cores without one.
 MIN_ROWS_PER_READER = 100_000
 
 # How many rows of a barely hot key its estimated size rests on.
 _PROBES_PER_HOT_KEY = 250
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Distribution(NamedTuple):
     """About how many ``rows`` a table has, and which values of a key are ``hot``."""
@@ -37,53 +37,84 @@ class Distribution(NamedTuple):
     hot: list
 
 
+class Batches(NamedTuple):
+    """The rows of the ``ordinary`` batches, of the ``huge`` ones if any, and about how many."""
+
+    ordinary: DataFrame
+    huge: DataFrame | None
+    rows: int
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The step that does nothing."""
+    return rows
+
+
 def probe(rows: DataFrame) -> DataFrame:
-    """Just enough of ``rows`` to tell which keys are hot and how their rows are distributed."""
-    return rows.sample(_probed_share(), seed=0)
+    """Just enough of ``rows`` to tell which keys are hot. The same input gives the same rows."""
+    return rows.sample(fraction=_probed_share(), seed=0)
 
 
 def distribution(probes: DataFrame, key: str) -> Distribution:
     """The distribution of a table by ``key``, judging by the result of :func:`probe`."""
+    most_hot = 2 * shuffle_partitions(probes.sparkSession)
     sizes = probes.rollup(key).agg(*named(rows=f"bigint(count(*) / {_probed_share()}D)"))
-    large = sizes.where(f"rows >= {HOT_KEY_ROWS}").orderBy("rows", ascending=False)
-    # The rollup's own row, which counts all keys, comes first.
-    largest = large.limit(1 + MAX_HOT_KEYS).collect()
+    large = sizes.where(f"rows >= {HOT_KEY_ROWS}").orderBy("rows", key, ascending=False)
+    # The rollup's own row, which counts all keys, is the largest.
+    largest = large.limit(1 + most_hot).collect()
     total = largest[0].rows if largest else 0
-    floor = total / (2 * shuffle_partitions(probes.sparkSession))
-    hot = [value for value, rows in largest if value is not None and rows >= floor]
+    hot = [value for value, rows in largest if value is not None and rows * most_hot >= total]
     if hot:
         logger.info("Spreading %d hot values of %s among about %d rows", len(hot), key, total)
     return Distribution(total, hot)
 
 
+def split_batches(rows: DataFrame, choose: Step = unchanged) -> Batches:
+    """Part the batches that fit a task from those that do not. ``rows`` is probed right away.
+
+    ``choose`` keeps some batches, going by ``batch_id`` alone, as a join with a log does. It is
+    applied after the probe, and to just the ids of the huge batches, so no join sees their rows.
+    """
+    found = distribution(probe(rows), "batch_id")
+    if not found.hot:
+        return Batches(choose(rows), None, found.rows)
+    ids = rows.sparkSession.sql(f"SELECT explode(array({_listed(found.hot)})) AS batch_id")
+    chosen = [row.batch_id for row in choose(ids).collect()]
+    huge = rows.where(among_batches(chosen)) if chosen else None
+    return Batches(choose(rows.where(f"NOT {among_batches(found.hot)}")), huge, found.rows)
+
+
 def by_batch(
     rows: DataFrame,
     step: Callable[[DataFrame, bool], DataFrame],
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    prepare: Step = unchanged,
+    choose: Step = unchanged,
 ) -> DataFrame:
     """Apply ``step(rows, whole_batches)``, which judges each batch by itself, to all batches.
 
     Ordinary batches are shuffled once, each to one task, and ``whole_batches`` is true: whatever
     the step groups, numbers or joins within a batch then needs no further shuffle. Batches too
     large for that go through the step separately, with ``whole_batches`` false, and it has to
-    spread them. ``rows`` is probed right away to find those.
+    spread them. See :func:`split_batches`, also for ``choose``.
 
     ``prepare`` is row-by-row work that precedes the step, such as parsing. It runs before the
     shuffle, so that only its result travels, unless the input is too small for all cores to read.
     """
-    found = distribution(probe(rows), "batch_id")
+    ordinary, huge, size = split_batches(rows, choose)
+    if size < MIN_ROWS_PER_READER * cores(rows.sparkSession):
+        judged = step(prepare(ordinary.repartition("batch_id")), True)
+    else:
+        judged = step(prepare(ordinary).repartition("batch_id"), True)
+    return judged if huge is None else stack(judged, step(prepare(huge), False))
 
-    def gather(ordinary: DataFrame) -> DataFrame:
-        if found.rows < MIN_ROWS_PER_READER * cores(rows.sparkSession):
-            return prepare(ordinary.repartition("batch_id"))
-        return prepare(ordinary).repartition("batch_id")
 
-    if not found.hot:
-        return step(gather(rows), True)
-    is_huge = f"batch_id IN ({', '.join(map(str, found.hot))})"
-    return stack(
-        step(gather(rows.where(f"NOT {is_huge}")), True), step(prepare(rows.where(is_huge)), False)
-    )
+def among_batches(batch_ids: Sequence[int]) -> str:
+    """Whether a row belongs to one of a few batches."""
+    return f"batch_id IN ({_listed(batch_ids)})" if batch_ids else "false"
+
+
+def _listed(batch_ids: Sequence[int]) -> str:
+    return ", ".join(f"{batch_id}L" for batch_id in batch_ids)
 
 
 def _probed_share() -> float:
