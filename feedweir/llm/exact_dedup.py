@@ -41,7 +41,7 @@ class DigestIndex:
         return self._runs.read_all(self._state["runs"])
 
     def with_keepers(self, groups: DataFrame) -> DataFrame:
-        """Add ``keep_id`` to rows that have distinct values of ``digest``; null if it is unknown."""
+        """Add ``keep_id`` to rows with distinct values of ``digest``; null if it is unknown."""
         found = extend(groups, keep_id="bigint(NULL)")
         for name in self._state["runs"]:
             run = self._runs.read(name).withColumnRenamed("keep_id", "in_run").hint("merge")
@@ -79,23 +79,29 @@ def mark_copies(docs: DataFrame, index: DigestIndex | None = None, loads: int =
     The result has a row for each row of ``docs``: ``doc_id``, ``keep_id``, ``group_size`` (the rows
     of ``docs`` with this text), ``kept`` and the text's ``digest``.
     """
-    verdicts = _verdicts(docs, index, loads)
-    rows = verdicts.selectExpr("*", "explode(sequence(1L, repeats)) AS repeat")
-    kept = "doc_id <=> keep_id AND repeat = 1 AS kept"
+    digests = _digests(docs)
+    twins = digests.groupBy(*IDENTITY).agg(*named(first="min(number)", last="max(number)"))
+    repeated = materialize(twins.where("first < last"))
+    rows = lookup(_verdicts(digests, index, loads), repeated, list(IDENTITY), "left")
+    kept = "doc_id <=> keep_id AND number = coalesce(first, number) AS kept"
     return project(rows, "doc_id", "keep_id", "group_size", kept, "digest")
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex | None = None, loads: int = 2) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`mark_copies` keeps."""
-    return keep_rows(docs, _verdicts(docs, index, loads).where("doc_id <=> keep_id"))
+    return keep_rows(docs, _verdicts(_digests(docs), index, loads).where("doc_id <=> keep_id"))
 
 
-def _verdicts(docs: DataFrame, index: DigestIndex | None, loads: int) -> DataFrame:
-    index = index or DigestIndex(docs.sparkSession, scratch_folder(docs.sparkSession))
-    hashed = project(identified(docs), "doc_id", *IDENTITY, digest="unhex(sha2(text, 256))")
-    digests = materialize(hashed.groupBy(hashed.columns).agg(*named(repeats="count(*)")))
+def _digests(docs: DataFrame) -> DataFrame:
+    """Each row's digest. Its ``number`` is stored before any shuffle, so no retry alters it."""
+    columns = {"digest": "unhex(sha2(text, 256))", "number": "monotonically_increasing_id()"}
+    return materialize(project(identified(docs), "doc_id", *IDENTITY, **columns))
+
+
+def _verdicts(digests: DataFrame, index: DigestIndex | None, loads: int) -> DataFrame:
+    index = index or DigestIndex(digests.sparkSession, scratch_folder(digests.sparkSession))
     load = range_number("doc_id", even_cuts(digests, "doc_id", loads))
     for number in reversed(range(loads)):
         index.append(digests.where(f"{load} = {number}"))
-    sizes = digests.groupBy("digest").agg(*named(group_size="sum(repeats)"))
+    sizes = digests.groupBy("digest").agg(*named(group_size="count(*)"))
     return lookup(digests, index.with_keepers(sizes), "digest")
