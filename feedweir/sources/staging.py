@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+from contextlib import closing
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedweir.frames import named, project
-from feedweir.schema import STAGING_COLUMNS
+from feedweir.frames import named
+from feedweir.functions.text import longer_than
+from feedweir.schema import MAX_NAME_LENGTH, MAX_STATUS_LENGTH, STAGING_COLUMNS, StagingColumn
 from feedweir.sources.store import Change, OutputStore
 
+_COLUMNS = (StagingColumn("batch_id", "batch_id", "BIGINT", "bigint"), *STAGING_COLUMNS)
+_MAX_LENGTHS = {"name": MAX_NAME_LENGTH, "status": MAX_STATUS_LENGTH}
+
 
 def staging_rows(staged: DataFrame) -> DataFrame:
-    """The staged rows of passing batches as ``batch_id`` and the five staging columns."""
-    columns = {c.name: f"CAST({c.field} AS {c.spark_type})" for c in STAGING_COLUMNS}
-    return project(staged, "batch_id", **columns)
+    """``batch_id`` and the five staging columns, non-null and with their ``declaration`` attached.
+
+    Computing them fails at the first value that is null, too long, or changed by its cast.
+    """
+    checked = [
+        F.expr(_checked(column)).alias(column.name, metadata={"declaration": column.declaration})
+        for column in _COLUMNS
+    ]
+    return staged.select(checked)
 
 
 def write_records(
@@ -20,22 +35,19 @@ def write_records(
 ) -> DataFrame:
     """Bulk-load staged rows and return the whole staging table as read back.
 
-    For a file format, ``destination`` is an output folder. The load is all or nothing, and a batch
+    The load is all or nothing: one row that does not fit the declared columns refuses it. A batch
     that is loaded again replaces its earlier copy.
 
+    For a file format, ``destination`` is an output folder, whose commit records the declaration.
     For ``jdbc`` it is a table name and ``options`` are Spark's JDBC options, such as ``url``. The
-    table is created with the staging types if it is absent, and rows are appended. Each task
-    commits by itself, so a table that must survive repeated tasks needs a key on ``batch_id`` and
-    ``Id``.
+    table is created with the staging types if it is absent.
     """
     spark, rows = staged.sparkSession, staging_rows(staged)
     if format != "jdbc":
         load = Change(rows, keys=["batch_id"], format=format)
         return OutputStore(spark, destination).save("staging", load)
-    types = ", ".join(f"{column.name} {column.spark_type}" for column in STAGING_COLUMNS)
-    table = {"format": "jdbc", "dbtable": destination, **options}
-    rows.write.save(mode="append", createTableColumnTypes=types, **table)
-    return spark.read.load(**table)
+    _replace_batches(rows, destination, options)
+    return spark.read.load(format="jdbc", dbtable=destination, **options)
 
 
 def control_totals(staging: DataFrame) -> DataFrame:
@@ -50,3 +62,50 @@ def control_totals(staging: DataFrame) -> DataFrame:
             latest_update="max(UpdatedAt)",
         )
     )
+
+
+def _checked(column: StagingColumn) -> str:
+    """A field in its column's type. The last fallback is never reached, but rules out null."""
+    if max_length := _MAX_LENGTHS.get(column.field):
+        stored_type, unfit = "STRING", longer_than(column.field, max_length)
+    else:
+        stored_type = column.spark_type
+        unfit = f"try_cast({column.field} AS {stored_type}) <> {column.field}"
+    refusal = f"Record %s of batch %s does not fit {column.declaration}"
+    return f"""coalesce(
+        IF({unfit}, NULL, try_cast({column.field} AS {stored_type})),
+        raise_error(format_string('{refusal}', id, batch_id)),
+        {"timestamp_micros(0)" if stored_type == "TIMESTAMP" else f"CAST(0Y AS {stored_type})"})"""
+
+
+def _replace_batches(rows: DataFrame, table: str, options: Mapping[str, str]) -> None:
+    """Load ``rows`` into a side table, then swap their batches into ``table`` in one transaction.
+
+    Tasks commit one by one and may be repeated, so only the swap touches the real table.
+    """
+    jvm, side = rows.sparkSession._jvm, f"{table}_load_{uuid.uuid4().hex[:8]}"
+    types = ", ".join(f"{column.name} {column.spark_type}" for column in STAGING_COLUMNS)
+    dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options["url"])
+    batch = dialect.quoteIdentifier("batch_id")
+    columns = ", ".join(map(dialect.quoteIdentifier, rows.columns))
+    settings = jvm.java.util.Properties()
+    settings.putAll(dict(options))
+
+    def append(some: DataFrame, name: str) -> None:
+        writer = some.write.options(dbtable=name, createTableColumnTypes=types, **options)
+        writer.save(format="jdbc", mode="append")
+
+    for name in (table, side):
+        append(rows.limit(0), name)
+    with closing(jvm.java.sql.DriverManager.getConnection(options["url"], settings)) as connection:
+        connection.setAutoCommit(False)
+        run = connection.createStatement().executeUpdate
+        try:
+            append(rows, side)
+            run(f"DELETE FROM {table} WHERE {batch} IN (SELECT {batch} FROM {side})")
+            run(f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {side}")
+            connection.commit()
+        finally:
+            connection.rollback()
+            run(f"DROP TABLE {side}")
+            connection.commit()
