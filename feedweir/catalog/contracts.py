@@ -53,7 +53,9 @@ def contract_issues(contracts: DataFrame, catalog: Catalog, *problems: str) -> D
         for problem, (condition, message) in _PROBLEMS.items()
         if problem in problems or not problems
     )
-    return _resolve(contracts, catalog).selectExpr("contract_id", "db_id", f"inline({found})")
+    on_parameters = any(problem.startswith("parameter") for problem in problems or _PROBLEMS)
+    resolved = (_resolve if on_parameters else _find_objects)(contracts, catalog)
+    return resolved.selectExpr("contract_id", "db_id", f"inline({found})")
 
 
 def missing_objects(contracts: DataFrame, catalog: Catalog) -> DataFrame:
@@ -73,7 +75,7 @@ def miscased_objects(contracts: DataFrame, catalog: Catalog) -> DataFrame:
     """
     objects = """stack(2, 'table_type', type_name, table_type_exists,
                           'procedure', proc_name, stored_proc_exists) AS (kind, name, found)"""
-    missing = _resolve(contracts, catalog).selectExpr("contract_id", "db_id", objects)
+    missing = _find_objects(contracts, catalog).selectExpr("contract_id", "db_id", objects)
     deployed = stack(
         project(catalog.table_types, "db_id", "name", kind="'table_type'"),
         project(catalog.procedures, "db_id", "name", kind="'procedure'"),
@@ -106,19 +108,28 @@ def issue_impact(issues: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def _resolve(contracts: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add what the catalog has for each contract. Of namesake procedures the lowest id counts."""
-    table_types = catalog.table_types.selectExpr("db_id", "name AS type_name", "true AS has_type")
+    """Add to :func:`_find_objects` the ``actual_type`` of the procedure's required parameter."""
+    type_names = catalog.types.selectExpr("db_id", "user_type_id", "name AS actual_type")
+    parameters = catalog.parameters.withColumnRenamed("name", "param_name")
+    found = _find_objects(contracts, catalog)
+    found = lookup(found, parameters, ["db_id", "object_id", "param_name"], "left")
+    return lookup(found, type_names, ["db_id", "user_type_id"], "left")
+
+
+def _find_objects(contracts: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add whether each contract's objects exist. Of namesake procedures the lowest id counts.
+
+    Both joins reuse the shuffle of the aggregate before them.
+    """
+    table_types = catalog.table_types.selectExpr("db_id", "name AS type_name").distinct()
     procedures = (
         catalog.procedures.withColumnRenamed("name", "proc_name")
         .groupBy("db_id", "proc_name")
         .agg(*named(object_id="min(object_id)"))
     )
-    type_names = catalog.types.selectExpr("db_id", "user_type_id", "name AS actual_type")
-    parameters = catalog.parameters.withColumnRenamed("name", "param_name")
-    found = lookup(contracts, table_types.distinct(), ["db_id", "type_name"], "left")
-    found = lookup(found, procedures, ["db_id", "proc_name"], "left")
-    found = lookup(found, parameters, ["db_id", "object_id", "param_name"], "left")
-    found = lookup(found, type_names, ["db_id", "user_type_id"], "left")
+    found = contracts.join(extend(table_types, has_type="true"), ["db_id", "type_name"], "left")
     return extend(
-        found, table_type_exists="has_type IS NOT NULL", stored_proc_exists="object_id IS NOT NULL"
+        found.join(procedures, ["db_id", "proc_name"], "left"),
+        table_type_exists="has_type IS NOT NULL",
+        stored_proc_exists="object_id IS NOT NULL",
     )

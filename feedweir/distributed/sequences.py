@@ -180,7 +180,7 @@ def around_places(rows: DataFrame, order: str, first: int, last: int) -> tuple[D
     Places count from 1 along the unique integer ``order``. Rows are only counted, never sorted.
     """
     cuts = even_cuts(rows, order, _range_count(rows))
-    sizes = dict(project(rows, _range=range_number(order, cuts)).groupBy("_range").count().collect())
+    sizes = dict(rows.groupBy(F.expr(range_number(order, cuts))).count().collect())
     ends = list(accumulate(sizes.get(number, 0) for number in range(len(cuts))))
     low, high = bisect_left(ends, first), bisect_left(ends, last)
     if high < len(cuts):

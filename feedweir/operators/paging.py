@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from feedweir.distributed.sequences import running_total
+from feedweir.distributed.sequences import around_places, running_total
 from feedweir.operators.updating import open_records
 from feedweir.schema import FIELDS
 
 DEFAULT_PAGE_SIZE = 100
 
 # A top-k brings every row up to the end of the page into one task, so it serves only early pages.
+# For a deeper one, the table is first narrowed to the ranges of ids that hold it.
 MAX_TOP_K_ROWS = 10_000
 
 
@@ -34,10 +35,15 @@ def open_total(target: DataFrame) -> DataFrame:
 def page_open_records(target: DataFrame, page: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> Page:
     """One page of open records. A page past the end has no rows but still reports the total."""
     _require_positive(page=page, page_size=page_size)
-    if page * page_size <= MAX_TOP_K_ROWS:
-        rows = open_records(target).orderBy("id").offset((page - 1) * page_size).limit(page_size)
+    first, last = (page - 1) * page_size + 1, page * page_size
+    rows, before = open_records(target), 0
+    if last > MAX_TOP_K_ROWS:
+        rows, before = around_places(rows, "id", first, last)
+    if last - before <= MAX_TOP_K_ROWS:
+        rows = rows.orderBy("id").offset(first - before - 1).limit(page_size)
     else:
-        rows = paginate(target, page_size).where(f"page = {page}").orderBy("id")
+        numbered, _ = running_total(rows, "id", "1", "number")
+        rows = numbered.where(f"number + {before} BETWEEN {first} AND {last}").orderBy("id")
     return Page(rows.select("id", *FIELDS), open_total(target).first()["total"], page, page_size)
 
 
