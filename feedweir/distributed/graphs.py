@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from feedweir.distributed.joins import lookup
-from feedweir.distributed.scratch import materialize
+from feedweir.distributed.scratch import materialize, scratch_folder, scratch_scope
 from feedweir.distributed.sequences import running_total
 from feedweir.frames import extend, named, project, stack
 
@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 
 EDGES_PER_TASK = 500_000
 
-_CHAIN_DDL = "block BIGINT, node BIGINT, length BIGINT, origin BIGINT"
+_ROUTE_DDL = "block BIGINT, node BIGINT, via BIGINT, steps BIGINT"
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -75,35 +75,29 @@ def chain_lengths(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Dat
     """For each ``node`` that an edge leads to, the nodes on the longest chain to it, as ``length``.
 
     Edges lead from an ``earlier`` to a ``later``, higher-numbered node. Nodes are cut into blocks
-    of consecutive numbers, and one sweep settles the chains inside a block. Each further pass
-    brings in the chains that arrive from other blocks and also prefixes each known chain with the
-    best chain to its own origin, so a chain through many blocks doubles in length per pass.
+    of consecutive numbers. A *sweep* of a block picks each node's best route: the outside node
+    ``via`` which its chain enters, and the ``steps`` from there. Following the routes, which needs
+    no edges, then carries every gain through all blocks at once, and only the blocks that a grown
+    node leads into are swept again. This is Howard's policy iteration. It settles after about ten
+    sweeps on tangled graphs of hundreds of blocks, and after two on a plain chain.
     """
     edges = materialize(edges.select("earlier", "later").distinct())
     blocks, block_count = _blocks(edges, edges_per_task)
     placed = materialize(lookup(edges, blocks, "later"))
-    inner, crossing = placed.where("earlier >= block_start"), placed.where("earlier < block_start")
-
-    def sweep(candidates: DataFrame) -> DataFrame:
-        best = candidates.groupBy("block", "node").agg(*named(chain="max(struct(length, origin))"))
-        known = best.select("block", "node", "chain.*")
-        by_block = inner.groupBy("block").cogroup(known.groupBy("block"))
-        return materialize(by_block.applyInPandas(_sweep_block, _CHAIN_DDL))
-
-    chains = sweep(project(crossing, "block", node="later", length="2L", origin="earlier"))
-    total = None
-    while block_count > 1:
-        total, total_before = chains.selectExpr("sum(decimal(length))").first()[0], total
-        logger.info("The known chains add up to %s nodes", total)
-        if total == total_before:
-            break
-        links = stack(
-            project(crossing, "block", via="earlier", node="later", steps="1L"),
-            project(chains, "block", "node", via="origin", steps="length - 1"),
-        )
-        joined = lookup(links, project(chains, "length", "origin", via="node"), "via")
-        chains = sweep(stack(chains, extend(joined, length="length + steps")))
-    return chains.select("node", "length")
+    crossing = placed.where("earlier < block_start").select("earlier", "block")
+    routes = materialize(_sweep(extend(placed, length="1L")))
+    if block_count <= 1:
+        return project(routes, "node", length="steps + 1")
+    lengths = project(routes, earlier="node", length="1L")
+    while True:
+        lengths, before = _follow(routes), lengths
+        grown = lengths.join(before, ["earlier", "length"], "anti")
+        stale = materialize(lookup(crossing, grown, "earlier", "semi").select("block").distinct())
+        if stale.isEmpty():
+            return lengths.toDF("node", "length")
+        due = lookup(lookup(placed, stale, "block", "semi"), lengths, "earlier", "left")
+        swept = _sweep(extend(due, length="coalesce(length, 1L)"))
+        routes = materialize(stack(swept, lookup(routes, stale, "block", "anti")))
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -130,12 +124,28 @@ def _blocks(edges: DataFrame, edges_per_task: int) -> tuple[DataFrame, int]:
     return blocks, ceil(edge_count / edges_per_task)
 
 
-def _sweep_block(key: tuple[int], edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    """Extend the ``known`` chains of one block along its edges, in node order."""
-    best = {chain.node: (chain.length, chain.origin) for chain in known.itertuples()}
-    for edge in edges.sort_values("later").itertuples():
-        length, origin = best.get(edge.earlier, (1, edge.earlier))
-        if edge.later not in best or best[edge.later][0] <= length:
-            best[edge.later] = (length + 1, origin)
-    rows = [(*key, node, *chain) for node, chain in best.items()]
-    return pd.DataFrame(rows, columns=["block", "node", "length", "origin"], dtype=np.int64)
+def _sweep(edges: DataFrame) -> DataFrame:
+    """The best routes in the blocks of ``edges``, given the ``length`` at each ``earlier`` end."""
+    by_block = edges.select("block", "earlier", "later", "length").groupBy("block")
+    return by_block.applyInPandas(_sweep_block, _ROUTE_DDL)
+
+
+def _sweep_block(key: tuple[int], edges: pd.DataFrame) -> pd.DataFrame:
+    best: dict[int, tuple[int, int, int]] = {}
+    for _, earlier, later, outside in edges.sort_values("later").to_numpy().tolist():
+        length, via, steps = best.get(earlier) or (outside, earlier, 0)
+        best[later] = max(best.get(later, ()), (length + 1, via, steps + 1))
+    rows = [(*key, node, via, steps) for node, (_, via, steps) in best.items()]
+    return pd.DataFrame(rows, columns=["block", "node", "via", "steps"], dtype=np.int64)
+
+
+def _follow(routes: DataFrame) -> DataFrame:
+    """The ``length`` of the routes back from each node, as ``earlier``, doubling them per pass."""
+    routes, folder = routes.drop("block"), scratch_folder(routes.sparkSession)
+    with scratch_scope():
+        while not (going := routes.where("via IS NOT NULL")).isEmpty():
+            joined = lookup(going, routes.toDF("via", "onward", "more"), "via", "left")
+            doubled = project(joined, "node", via="onward", steps="steps + coalesce(more, 0)")
+            routes = materialize(stack(doubled, routes.where("via IS NULL")))
+        project(routes, earlier="node", length="steps + 1").write.parquet(folder)
+    return routes.sparkSession.read.schema("earlier BIGINT, length BIGINT").parquet(folder)

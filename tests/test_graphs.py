@@ -9,6 +9,7 @@ from random import Random
 import pytest
 
 from feedweir.catalog import families
+from feedweir.distributed import graphs
 from feedweir.distributed.graphs import chain_lengths, connected_components
 from feedweir.plans import replays
 from feedweir.plans.sql import statement
@@ -59,6 +60,16 @@ def test_a_chain_through_many_blocks(spark):
     assert rows(lengths) == [(node, node + 1) for node in range(1, 400)]
 
 
+def test_a_deep_tangle_of_64_blocks_is_swept_only_a_few_times(spark, monkeypatch):
+    random, swept, sweep = Random(0), [], graphs._sweep
+    edges = sorted({tuple(sorted(random.sample(range(1_100), 2))) for _ in range(15_000)})
+    monkeypatch.setattr(graphs, "_sweep", lambda due: swept.append(due.count()) or sweep(due))
+    lengths = chain_lengths(frame(spark, "earlier LONG, later LONG", edges), len(edges) // 64 + 1)
+    wanted = longest_chains(edges)
+    assert dict(rows(lengths)) == wanted and max(wanted.values()) > 50
+    assert swept[-1] < swept[0] and sum(swept) < 8 * len(edges)
+
+
 def test_families_equal_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(families, "SETS_PER_TILE", 7)
     random = Random(0)
