@@ -27,10 +27,14 @@ from feedweir.session import side_by_side
 
 logger = logging.getLogger(__name__)
 
-# A keyed table is rewritten as one part rather than grow beyond this many.
-MAX_KEYED_PARTS = 16
+# Rather than grow beyond this many parts, a table has its newest ones merged.
+MAX_PARTS = 8
+
+# Shelf numbers wrap around at this many, which bounds the subfolders of a part.
+MAX_SHELVES = 4_096
 
 _VERSION = "_version"
+_SHELF = "_shelf"
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,9 @@ class Change:
     By default they are replaced. With ``append`` they stay. With ``keys`` they stay unless the new
     rows have the same key. A row that fails the condition ``visible`` is hidden from readers, which
     is how a key is withdrawn.
+
+    ``shelf`` is an integer expression, of the keys if there are any, that files the rows in
+    subfolders. Readers can then open only the shelves that they need. A table keeps its first one.
     """
 
     rows: DataFrame
@@ -48,17 +55,23 @@ class Change:
     visible: str | None = None
     partition_by: Sequence[str] = ()
     format: str = "parquet"
+    shelf: str | None = None
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where the parts of a table are, relative to the root, and how to read them."""
+    """Where the parts of a table are, relative to the root, and how to read them.
+
+    ``weights`` says how many changes were merged into each part.
+    """
 
     parts: list[str]
     schema: dict | None = None
     keys: Sequence[str] = ()
     visible: str | None = None
     format: str | None = None
+    shelf: str | None = None
+    weights: Sequence[int] = ()
 
 
 @dataclass(frozen=True)
@@ -103,19 +116,27 @@ class OutputStore:
         table = self.latest().tables.get(name)
         return [f"{self.root}/{part}" for part in table.parts] if table else []
 
-    def read(self, name: str) -> DataFrame:
-        """The committed rows of table ``name``."""
+    def changes(self, name: str) -> int:
+        """How many changes have added to table ``name`` since it was last replaced."""
+        table = self.latest().tables.get(name)
+        return sum(_weights(table)) if table else 0
+
+    def read(self, name: str, beside: DataFrame | None = None) -> DataFrame:
+        """The committed rows of table ``name``.
+
+        Given some rows ``beside``, only the shelves on which those would be filed are opened.
+        """
         table = self.latest().tables.get(name)
         if table is None or table.schema is None:
             raise KeyError(f"{self.root} has no table {name!r}")
-        rows = self.spark.read.load(
-            [f"{self.root}/{part}" for part in table.parts],
-            format=table.format,
-            schema=StructType.fromJson(table.schema),
-        )
+        folders = self.locations(name)
+        if table.shelf and beside is not None:
+            shelves = beside.selectExpr(_shelf_number(table.shelf)).distinct().collect()
+            wanted = {f"{_SHELF}={number}" for (number,) in shelves}
+            folders = [f"{f}/{s}" for f in folders for s in self._files.names(f) if s in wanted]
+        rows = self._load(table, folders)
         if table.keys and len(table.parts) > 1:
-            newest = rows.groupBy(*table.keys).agg(*named(**{_VERSION: f"max({_VERSION})"}))
-            rows = lookup(rows, newest, [*table.keys, _VERSION], "semi").select(rows.columns)
+            rows = _newest(rows, table.keys)
         if table.visible:
             rows = rows.where(table.visible)
         return rows.drop(_VERSION) if table.keys else rows
@@ -149,22 +170,35 @@ class OutputStore:
         self._commit(Commit(base.number + 1, {**base.tables, name: StoredTable([f"{name}/{run}"])}))
         return f"{self.root}/{name}/{run}"
 
+    def _load(self, table: StoredTable, folders: list[str]) -> DataFrame:
+        return self.spark.read.load(
+            folders,
+            format=table.format,
+            schema=StructType.fromJson(table.schema),
+            recursiveFileLookup=bool(table.shelf),
+        )
+
     def _write(self, base: Commit, run: str, name: str, change: DataFrame | Change) -> StoredTable:
         change = change if isinstance(change, Change) else Change(change)
         rows, keys = change.rows, list(change.keys)
         keeps_parts = name in base.tables and (change.append or keys)
-        parts = base.tables[name].parts if keeps_parts else []
+        old = base.tables[name] if keeps_parts else StoredTable([], shelf=change.shelf)
         if keys:
-            if len(parts) >= MAX_KEYED_PARTS:
-                untouched = lookup(self.read(name), rows.select(keys).distinct(), keys, "anti")
-                rows, parts = rows.unionByName(untouched), []
             rows = extend(rows, **{_VERSION: f"{base.number + 1}L"})
-        part = f"{name}/{run}"
-        rows.write.save(
-            f"{self.root}/{part}", format=change.format, partitionBy=change.partition_by or None
-        )
-        schema = rows.schema.jsonValue()
-        return StoredTable([*parts, part], schema, keys, change.visible, change.format)
+        schema, weights = rows.schema.jsonValue(), _with_another_change(_weights(old))
+        kept, merged = old.parts[: len(weights) - 1], old.parts[len(weights) - 1 :]
+        if merged:
+            rows = rows.unionByName(self._load(old, [f"{self.root}/{part}" for part in merged]))
+            rows = _newest(rows, keys) if keys else rows
+        if merged and change.visible and not kept:
+            rows = rows.where(change.visible)
+        partition_by = change.partition_by or None
+        if old.shelf:
+            rows = extend(rows, **{_SHELF: _shelf_number(old.shelf)}).hint("rebalance", _SHELF)
+            partition_by = [_SHELF]
+        parts = [*kept, f"{name}/{run}"]
+        rows.write.save(f"{self.root}/{parts[-1]}", format=change.format, partitionBy=partition_by)
+        return StoredTable(parts, schema, keys, change.visible, change.format, old.shelf, weights)
 
     def _commit(self, commit: Commit) -> None:
         draft = f"{self.root}/_commits/{uuid.uuid4().hex}.draft"
@@ -179,3 +213,28 @@ class OutputStore:
 
 def _new_run(base: Commit) -> str:
     return f"{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+
+def _weights(table: StoredTable) -> list[int]:
+    return list(table.weights or [1] * len(table.parts))
+
+
+def _with_another_change(weights: Sequence[int]) -> list[int]:
+    """The weights of a table's parts after one more change.
+
+    At the limit, the change absorbs the newest part and then each that is no heavier than what has
+    been gathered. Heavy old parts are thus rewritten rarely, and a row only a few times in all.
+    """
+    kept, gathered = list(weights), 1
+    while len(kept) >= MAX_PARTS or (gathered > 1 and kept and kept[-1] <= gathered):
+        gathered += kept.pop()
+    return [*kept, gathered]
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = rows.groupBy(*keys).agg(*named(**{_VERSION: f"max({_VERSION})"}))
+    return lookup(rows, newest, [*keys, _VERSION], "semi").select(rows.columns)
+
+
+def _shelf_number(shelf: str) -> str:
+    return f"pmod({shelf}, {MAX_SHELVES})"

@@ -5,7 +5,7 @@ with rows from enough batches is a *burst*.
 
 A late row can extend a stretch or join two, so each stretch that gets a new row is counted again.
 Its stored rows are found without reading the whole history: those of a short stretch landed near
-the new rows, and those of the few long ones are filed in a table of their own.
+the new rows, and those of the few long ones are filed by id in a table of their own.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from feedweir.operators.cleaning import identified_rows
 from feedweir.schema import ROW_KEY
 from feedweir.sources.store import Change, OutputStore
 from feedweir.streaming.running import start
-from feedweir.streaming.spans import landing_span
+from feedweir.streaming.spans import SHELF_TIME, landing_shelf, landing_span
 
 BURST_GAP = timedelta(hours=1)
 BURST_BATCHES = 3
@@ -31,6 +31,9 @@ BURST_BATCHES = 3
 # A stretch is long once it has lasted this many gaps.
 LONG_STRETCH_GAPS = 12
 
+# The rows of long stretches are filed by a hash of their id.
+_ID_SHELF = "pmod(hash(id), 256)"
+
 _SIGHTING = (*ROW_KEY, "id", "received_at")
 
 
@@ -40,38 +43,53 @@ def spot_bursts(
     gap: timedelta = BURST_GAP,
     min_batches: int = BURST_BATCHES,
     every: str | None = None,
+    shelf_time: timedelta = SHELF_TIME,
 ) -> StreamingQuery:
     """Keep ``bursts``: the stretches with rows from at least ``min_batches`` batches."""
     gap_micros = gap // timedelta(microseconds=1)
     is_long = f"{micros_between('started_at', 'ended_at')} >= {LONG_STRETCH_GAPS * gap_micros}"
+    shelf_time = max(shelf_time, gap)
 
     def store_increment(increment: DataFrame) -> None:
         seen = materialize(identified_rows(increment, *ROW_KEY, "received_at"))
-        rows = _with_neighbours(store, seen, (LONG_STRETCH_GAPS + 1) * gap_micros)
+        rows = _with_neighbours(store, seen, gap_micros)
         wanted = f"has_news AND (landed >= {min_batches} OR {is_long})"
         changed = materialize(_rows_of_stretches(rows, gap_micros, wanted))
         unfiled = changed.where(f"{is_long} AND NOT is_filed").select(*_SIGHTING)
         store.publish(
             {
-                "sightings": Change(seen, append=True),
-                "long_sightings": Change(unfiled, append=True),
-                "bursts": _recounted_bursts(store, changed, min_batches),
+                "sightings": Change(seen, append=True, shelf=landing_shelf(shelf_time)),
+                "long_sightings": Change(unfiled, append=True, shelf=_ID_SHELF),
+                "bursts": _recounted_bursts(store, changed, min_batches, shelf_time),
             }
         )
 
     return start(feed.select(*_SIGHTING), store, store_increment, every)
 
 
-def _with_neighbours(store: OutputStore, seen: DataFrame, reach_micros: int) -> DataFrame:
-    """The new rows, and every stored row that could share a stretch with one of them."""
+def _with_neighbours(store: OutputStore, seen: DataFrame, gap_micros: int) -> DataFrame:
+    """The new rows, and every stored row that could share a stretch with one of them.
+
+    A stretch that reaches beyond the nearby rows fills many slots among them, so only ids that do
+    have their filed rows fetched.
+    """
     new = extend(seen, is_new="true", is_filed="false")
     if not store.has("sightings"):
         return new
-    stored = stack(
-        store.read("sightings").where(landing_span(seen, reach_micros)),
-        extend(store.read("long_sightings"), is_filed="true"),
-    )
-    return stack(new, lookup(stored, seen.select("id").distinct(), "id", "semi"))
+    reach, slot = LONG_STRETCH_GAPS + 1, _slot(gap_micros)
+    slots = project(seen, slot=slot).distinct()
+    around = project(slots, slot=f"explode(sequence(slot - {reach}, slot + {reach + 1}))")
+    times = project(around, received_at=f"timestamp_micros(slot * {gap_micros})")
+    stored = store.read("sightings", beside=times).where(landing_span(seen, reach * gap_micros))
+    near = stack(new, lookup(stored, seen.select("id").distinct(), "id", "semi"))
+    filled = near.groupBy("id").agg(*named(slots=f"count(DISTINCT {slot})"))
+    busy = materialize(filled.where(f"slots >= {LONG_STRETCH_GAPS}"))
+    filed = lookup(store.read("long_sightings", beside=busy), busy, "id", "semi")
+    return stack(near, extend(filed, is_filed="true"))
+
+
+def _slot(gap_micros: int) -> str:
+    return f"floor(unix_micros(received_at) / {gap_micros})"
 
 
 def _rows_of_stretches(rows: DataFrame, gap_micros: int, wanted: str) -> DataFrame:
@@ -80,7 +98,7 @@ def _rows_of_stretches(rows: DataFrame, gap_micros: int, wanted: str) -> DataFra
     Rows in the same gap-long slot of the clock always share a stretch. Slots are therefore
     aggregated first, and the windows see one row per slot however often an id is sent.
     """
-    slotted = extend(rows, slot=f"floor(unix_micros(received_at) / {gap_micros})")
+    slotted = extend(rows, slot=_slot(gap_micros))
     slots = slotted.groupBy("id", "slot").agg(
         *named(
             first="min(received_at)",
@@ -109,12 +127,16 @@ def _rows_of_stretches(rows: DataFrame, gap_micros: int, wanted: str) -> DataFra
     )
 
 
-def _recounted_bursts(store: OutputStore, changed: DataFrame, min_batches: int) -> Change:
+def _recounted_bursts(
+    store: OutputStore, changed: DataFrame, min_batches: int, shelf_time: timedelta
+) -> Change:
     """The bursts among the ``changed`` stretches, which replace the stored ones they absorb."""
     key = ["id", "started_at"]
     sizes = named(sent="count(*)", batch_count="count(DISTINCT batch_id)")
     bursts = changed.groupBy(*key, "ended_at").agg(*sizes).where(f"batch_count >= {min_batches}")
     if store.has("bursts"):
         inner = project(changed.where("received_at > started_at"), "id", started_at="received_at")
-        bursts = stack(bursts, store.read("bursts").select(key).join(inner.distinct(), key, "semi"))
-    return Change(bursts, keys=key, visible="sent IS NOT NULL")
+        stored = store.read("bursts", beside=inner).select(key)
+        bursts = stack(bursts, stored.join(inner.distinct(), key, "semi"))
+    shelf = landing_shelf(shelf_time, "started_at")
+    return Change(bursts, keys=key, visible="sent IS NOT NULL", shelf=shelf)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,16 +22,27 @@ from feedweir.operators.validation import IS_VALID, LENIENT_RULES, check_rules
 from feedweir.schema import FIELDS, RAW_FIELDS, ROW_KEY
 from feedweir.sources.store import Change, OutputStore
 from feedweir.streaming.running import start
-from feedweir.streaming.spans import batch_span, landing_span
+from feedweir.streaming.spans import (
+    SHELF_BATCHES,
+    SHELF_TIME,
+    batch_shelf,
+    batch_span,
+    landing_shelf,
+    landing_span,
+)
 
 
 def route_rows(
-    feed: DataFrame, store: OutputStore, run_time: datetime, every: str | None = None
+    feed: DataFrame,
+    store: OutputStore,
+    run_time: datetime,
+    every: str | None = None,
+    shelf_time: timedelta = SHELF_TIME,
 ) -> StreamingQuery:
     """Put each row once in ``clean`` or, with its raw fields and reasons, in ``quarantine``.
 
     Rows are judged alone, so duplicate ids are not found here. A redelivery is an exact copy, so it
-    is looked for only on its own route and among stored rows with the increment's landing times.
+    is looked for only on its own route and on the shelves of the increment's landing times.
     """
 
     def store_increment(increment: DataFrame) -> None:
@@ -40,8 +51,9 @@ def route_rows(
         def additions(route: str, rows: DataFrame, *columns: str) -> Change:
             fresh = project(rows, *ROW_KEY, "received_at", "id", *columns).distinct()
             if same_times:
-                fresh = fresh.join(store.read(route).where(same_times), list(ROW_KEY), "anti")
-            return Change(fresh, append=True)
+                stored = store.read(route, beside=increment).where(same_times)
+                fresh = fresh.join(stored, list(ROW_KEY), "anti")
+            return Change(fresh, append=True, shelf=landing_shelf(shelf_time))
 
         checked = check_rules(identify_records(increment), LENIENT_RULES)
         clean = complete_records(checked.where(IS_VALID), run_time)
@@ -62,6 +74,7 @@ def track_progress(
     store: OutputStore,
     run_time: datetime,
     every: str | None = None,
+    shelf_batches: int = SHELF_BATCHES,
 ) -> StreamingQuery:
     """Keep ``progress``: the counts each batch would have if it were synced as it stands.
 
@@ -82,7 +95,8 @@ def track_progress(
         ids = id_bitmap(target) if is_first else store.read("target_ids")
         claims = materialize(outcomes_by_bitmap(claims, ids))
         progress = Change(_count_progress(_with_earlier_claims(store, claims)), keys=["batch_id"])
-        changes = {"claims": Change(claims, append=True), "progress": progress}
+        filed = Change(claims, append=True, shelf=batch_shelf(shelf_batches))
+        changes = {"claims": filed, "progress": progress}
         store.publish({**changes, "target_ids": ids} if is_first else changes)
 
     return start(feed, store, store_increment, every)
@@ -92,7 +106,7 @@ def _with_earlier_claims(store: OutputStore, claims: DataFrame) -> DataFrame:
     """``claims`` together with the stored claims of the same batches."""
     if not store.has("claims"):
         return claims
-    stored = store.read("claims").where(batch_span(claims))
+    stored = store.read("claims", beside=claims).where(batch_span(claims))
     return stack(claims, lookup(stored, claims.select("batch_id").distinct(), "batch_id", "semi"))
 
 

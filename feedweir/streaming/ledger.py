@@ -9,7 +9,10 @@ from feedweir.frames import extend
 from feedweir.operators.sync import Screened
 from feedweir.operators.updating import id_bitmap, latest_updates, update_open_records
 from feedweir.sources.store import Change, OutputStore
-from feedweir.streaming.spans import batch_span
+from feedweir.streaming.spans import SHELF_BATCHES, batch_shelf, batch_span
+
+# The ledger has only one row per batch, so its shelves are wider than those of feed rows.
+_LEDGER_SHELF_BATCHES = 16 * SHELF_BATCHES
 
 
 def current_target(store: OutputStore) -> DataFrame:
@@ -36,27 +39,33 @@ class LedgeredSync:
         self._initial_target = initial_target
         self._rewrite_every = rewrite_every
 
-    def unfinished(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` of batches that are not in the ledger."""
+    def unfinished(self, rows: DataFrame, is_increment: bool = False) -> DataFrame:
+        """The ``rows`` of batches that are not in the ledger.
+
+        An increment is read right away, to open only the shelves of the ledger that it touches.
+        """
         if not self.store.has("ledger"):
             return rows
-        finished = self.store.read("ledger").where(batch_span(rows)).select("batch_id")
-        return lookup(rows, finished, "batch_id", "anti")
+        if is_increment:
+            ledger = self.store.read("ledger", beside=rows).where(batch_span(rows))
+        else:
+            ledger = self.store.read("ledger")
+        return lookup(rows, ledger.select("batch_id"), "batch_id", "anti")
 
     def finish(self, screened: Screened) -> None:
         """Apply the screened batches and enter them in the ledger under the next ``run``."""
         store = self.store
         if store.has("ledger") and screened.is_empty():
             return
-        waiting_runs = len(store.locations("pending_updates")) + 1
+        waiting_runs = store.changes("pending_updates") + 1
         defers = store.has("target_ids") and waiting_runs < self._rewrite_every
         ids, changes = self._defer(screened.updates) if defers else self._rewrite(screened.updates)
-        run = len(store.locations("ledger")) + 1
+        run = store.changes("ledger") + 1
         entries = extend(screened.summary_by_bitmap(ids), run=f"{run}")
         store.publish(
             {
                 **changes,
-                "ledger": Change(entries, append=True),
+                "ledger": Change(entries, append=True, shelf=batch_shelf(_LEDGER_SHELF_BATCHES)),
                 "rejects": Change(screened.rejects, append=True),
             }
         )

@@ -24,7 +24,7 @@ def sync_responses(
     """Apply each response to the stored target as it arrives, unless the ledger has it already."""
 
     def store_increment(increment: DataFrame) -> None:
-        sync.finish(screen_responses(sync.unfinished(increment), run_time))
+        sync.finish(screen_responses(sync.unfinished(increment, is_increment=True), run_time))
 
     return start(responses, sync.store, store_increment, every)
 

@@ -1,13 +1,30 @@
-"""Conditions that narrow what a job has stored to what its next increment can affect.
+"""Narrowing what a job has stored to what its next increment can affect.
 
-The bounds are computed right away and stated as literals, which lets a Parquet scan skip the files
-outside them. It would not do so for a subquery.
+Stored rows are filed on shelves, by ranges of batches or of landing times, and an increment opens
+only the shelves that it has rows for. So one very late row costs one more shelf. Within those, its
+span lets the Parquet scan skip row groups, for which the bounds must be literals.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
+# The default widths of a shelf. A good one holds the rows of some tens of increments.
+SHELF_BATCHES = 256
+SHELF_TIME = timedelta(days=1)
+
+
+def batch_shelf(batches: int) -> str:
+    """The shelf of a row, with that many consecutive ``batches`` on each."""
+    return f"batch_id DIV {batches}"
+
+
+def landing_shelf(width: timedelta, time: str = "received_at") -> str:
+    """The shelf of a row, with the rows that landed within ``width`` on each."""
+    return f"unix_micros({time}) DIV {width // timedelta(microseconds=1)}"
+
 
 def batch_span(rows: DataFrame) -> str:
     """Holds from the lowest to the highest ``batch_id`` of ``rows``."""

@@ -11,6 +11,7 @@ from urllib.parse import urlparse
 import pytest
 
 from feedweir.distributed.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_root
+from feedweir.frames import extend
 from feedweir.sources import store as store_module
 from feedweir.sources.staging import write_records
 from feedweir.sources.store import Change, OutputStore
@@ -58,7 +59,7 @@ def test_a_writer_that_was_overtaken_is_refused(spark, store):
 
 
 def test_keyed_rows_replace_or_withdraw_their_key_across_rewrites(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_KEYED_PARTS", 2)
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     steps = [
         ([(1, "a"), (1, "b"), (2, "c")], [(1, "a"), (1, "b"), (2, "c")]),
         ([(1, "d"), (3, "e")], [(1, "d"), (2, "c"), (3, "e")]),
@@ -71,6 +72,15 @@ def test_keyed_rows_replace_or_withdraw_their_key_across_rewrites(spark, store,
         assert len(store.locations("t")) <= 2
 
 
+def test_a_row_is_rewritten_only_a_few_times_however_many_changes_follow():
+    weights, written = [], 0
+    for _ in range(10_000):
+        weights = store_module._with_another_change(weights)
+        written += weights[-1]
+        assert len(weights) <= store_module.MAX_PARTS
+    assert sum(weights) == 10_000 and written < 15 * 10_000
+
+
 def test_intermediate_tables_lie_under_the_shared_root_until_their_scope_ends(spark):
     with scratch_scope():
         file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
@@ -104,7 +114,43 @@ def test_loading_a_batch_again_leaves_one_copy(spark, tmp_path, file_format):
     assert staging.dtypes[1:4] == [("Id", "int"), ("Name", "string"), ("Value", "decimal(10,2)")]
 
 
-def test_staged_rows_survive_a_trip_through_jdbc(spark):
-    staged = frame(spark, STAGED, [(1, *RECORD, MOMENT)])
-    staging = write_records(staged, "staging", "jdbc", url="jdbc:derby:memory:staging;create=true")
-    assert rows(staging) == [(1, *RECORD, MOMENT)]
+def test_the_commit_records_the_declaration(spark, tmp_path):
+    write_records(frame(spark, STAGED, [(1, *RECORD, MOMENT)]), str(tmp_path))
+    fields = OutputStore(spark, str(tmp_path)).latest().tables["staging"].schema["fields"]
+    assert not any(field["nullable"] for field in fields)
+    assert [field["metadata"]["declaration"] for field in fields[2:4]] == [
+        "[Name] nvarchar(255) NOT NULL",
+        "[Value] decimal(10,2) NOT NULL",
+    ]
+
+
+@pytest.mark.parametrize(
+    ("field", "unfit", "column"),
+    [
+        ("id", "NULL", "Id"),
+        ("id", "2147483648", "Id"),
+        ("name", "repeat('\U0001f600', 128)", "Name"),
+        ("value", "NULL", "Value"),
+        ("value", "1.005", "Value"),
+        ("status", "repeat('s', 51)", "Status"),
+        ("updated_at", "NULL", "UpdatedAt"),
+    ],
+)
+def test_a_row_that_does_not_fit_refuses_the_whole_load(spark, tmp_path, field, unfit, column):
+    staged = frame(spark, STAGED, [(1, *RECORD, MOMENT), (2, *RECORD, MOMENT)])
+    spoiled = extend(staged, **{field: f"IF(batch_id = 2, {unfit}, {field})"})
+    with pytest.raises(Exception, match=rf"batch 2 does not fit \[{column}\]"):
+        write_records(spoiled, str(tmp_path))
+    assert OutputStore(spark, str(tmp_path)).latest().number == 0
+
+
+def test_a_database_holds_one_copy_of_each_batch_and_nothing_of_a_refused_load(spark):
+    def load(*records: tuple) -> list[tuple]:
+        url = "jdbc:derby:memory:staging;create=true"
+        return rows(write_records(frame(spark, STAGED, records), "staging", "jdbc", url=url))
+
+    first, second, again = (1, *RECORD, MOMENT), (2, *RECORD, MOMENT), (2, 5, *RECORD[1:], MOMENT)
+    assert load(first, second) == [first, second]
+    with pytest.raises(Exception, match="does not fit"):
+        load((1, 6, *RECORD[1:], MOMENT), (3, *RECORD, None))
+    assert load(again) == [first, again]

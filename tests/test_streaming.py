@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 from functools import partial
 from itertools import chain, count
@@ -13,8 +14,8 @@ from pyspark.errors import StreamingQueryException
 
 from feedweir.frames import extend, stack
 from feedweir.plans import streams
-from feedweir.session import CLUSTER_DEFAULTS
-from feedweir.sources.store import OutputStore
+from feedweir.session import CLUSTER_DEFAULTS, side_by_side
+from feedweir.sources.store import MAX_PARTS, OutputStore
 from feedweir.sources.tables import Tables
 from feedweir.streaming import bursts, feed, responses
 from feedweir.streaming.ledger import LedgeredSync, current_target
@@ -35,8 +36,9 @@ class Inbox:
         self.streams = [read_stream(spark, table, str(root / table)) for table in tables]
 
     def drop(self, table: str, records) -> None:
-        file = self._root / table / f"{next(self._numbers)}.parquet"
-        pq.write_table(arrow_table(table, records), file)
+        draft = self._root / "draft"
+        pq.write_table(arrow_table(table, records), draft)
+        draft.rename(self._root / table / f"{next(self._numbers)}.parquet")
 
 
 class CrashingStore(OutputStore):
@@ -51,6 +53,19 @@ class CrashingStore(OutputStore):
             raise InterruptedError("crashed")
 
 
+class WatchedStore(OutputStore):
+    """Remembers which shelves of each table the latest reading opened."""
+
+    def __init__(self, spark, root: Path):
+        super().__init__(spark, str(root))
+        self.opened: dict[str, set[int]] = {}
+
+    def read(self, name, beside=None):
+        table = super().read(name, beside)
+        self.opened[name] = set(map(int, re.findall(r"_shelf=(\d+)", str(table.inputFiles()))))
+        return table
+
+
 @pytest.fixture(scope="module")
 def inputs(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("inputs"), **TABLES)
@@ -179,3 +194,38 @@ def test_bursts_that_began_long_before_an_increment_are_counted_whole(spark, tmp
     whole = write_tables(tmp_path / "whole", feed=chain(*landed))
     assert_same(store.read("bursts"), expected(whole, "stream_record_bursts"))
     assert store.read("long_sightings").count() == 60 + 60 + 15
+
+
+def test_an_increment_opens_only_the_shelves_it_touches_however_late_a_row_is(spark, tmp_path):
+    def sent(day: int, pos: int) -> tuple:
+        at = RUN_TIME + timedelta(days=day, hours=12, minutes=pos)
+        return 256 * day + pos % 3, pos, "1", "n", None, None, None, at
+
+    increments = [[sent(day, pos) for pos in range(4)] for day in range(20)]
+    increments[-1] += [sent(2, 0), sent(2, 9)]
+    target = [{"id": 1, "is_open": True}]
+    whole = write_tables(tmp_path / "whole", feed=chain(*increments), target_records=target)
+    inbox = Inbox(spark, tmp_path, "feed")
+    counted, routed, spotted = stores = [WatchedStore(spark, tmp_path / name) for name in "abc"]
+    every = "10 milliseconds"
+    jobs = [
+        feed.track_progress(*inbox.streams, Tables(spark, whole).target, counted, RUN_TIME, every),
+        feed.route_rows(*inbox.streams, routed, RUN_TIME, every),
+        bursts.spot_bursts(*inbox.streams, spotted, every=every),
+    ]
+    try:
+        for increment in increments:
+            inbox.drop("feed", increment)
+            side_by_side(spark, *(job.processAllAvailable for job in jobs))
+    finally:
+        side_by_side(spark, *(job.stop for job in jobs))
+
+    assert counted.opened["claims"] == {2}
+    assert len(routed.opened["clean"]) == len(spotted.opened["bursts"]) == 1
+    assert len(spotted.opened["sightings"]) == 4
+    assert counted.changes("claims") == 20
+    tables = [table for store in stores for table in store.latest().tables.values()]
+    assert max(len(table.parts) for table in tables) <= MAX_PARTS
+    assert_same(counted.read("progress"), expected(whole, "stream_feed_progress"))
+    assert_same(spotted.read("bursts"), expected(whole, "stream_record_bursts"))
+    assert routed.read("clean").count() == 20 * 4 + 1
