@@ -66,10 +66,11 @@ def field_text(value: str, text: str) -> str:
     looks_unusual = f"""length({text}) > {_EXACT_DIGITS} OR endswith({text}, '.0')
         OR contains({text}, 'E') OR contains({text}, '0.000000')
         OR startswith({text}, '[') OR startswith({text}, '{{')"""
-    pieces = f"IF(is_nested, regexp_extract_all({text}, r'{_PIECE}', 0), array({text}))"
-    reprinted = _let("number", "try_cast(piece AS DOUBLE)", _number_or("number", "piece"))
-    is_nested = f"{json_type(value)} IN ('array', 'object')"
-    joined = _let("is_nested", is_nested, f"array_join(transform({pieces}, piece -> {reprinted}), '')")
+    split = f"regexp_extract_all({text}, r'{_PIECE}', 0)"
+    pieces = f"IF({json_type(value)} = 'number', array({text}), {split})"
+    number_or_piece = f"IF(number IS NULL, piece, {number_text('number')})"
+    reprinted = _let("number", "try_cast(piece AS DOUBLE)", number_or_piece)
+    joined = f"array_join(transform({pieces}, piece -> {reprinted}), '')"
     return f"IF(({looks_unusual}) AND {json_type(value)} <> 'string', {joined}, {text})"
 
 
@@ -122,10 +123,6 @@ def number_text(number: str) -> str:
     return f"concat(IF({number} < 0, '-', ''), {magnitude})"
 
 
-def _number_or(number: str, otherwise: str) -> str:
-    return f"IF({number} IS NULL, {otherwise}, {number_text(number)})"
-
-
 def _let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which is evaluated only once."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -68,8 +68,9 @@ def parse_bodies(responses: DataFrame, spelled_out: Sequence[str] = ()) -> DataF
 
 
 def object_members(responses: DataFrame) -> DataFrame:
-    """The ``batch_id``, ``field`` and variant ``member`` of each own key in each delivered array."""
-    reread = f"transform(reread, o -> transform_values(o, (key, shown) -> {shallow_value('shown')}))"
+    """The ``batch_id``, ``field`` and variant ``member`` of each element's own keys."""
+    as_variants = f"transform_values(members, (key, shown) -> {shallow_value('shown')})"
+    reread = f"transform(reread, members -> {as_variants})"
     objects = f"coalesce({array_elements('document', 'MAP<STRING, VARIANT>')}, {reread})"
     return (
         parse_bodies(responses)

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from feedweir.distributed.skew import by_batch
+from feedweir.distributed.skew import Step, by_batch, unchanged
 from feedweir.frames import extend, named, project
 from feedweir.functions.expressions import first_that_applies, quoted, struct_of
 from feedweir.operators.cleaning import coerce_records, stage_records
@@ -66,14 +66,14 @@ def flag_repeated_ids(checked: DataFrame) -> DataFrame:
     ).drop("occurrence")
 
 
-def judge_calls(records: DataFrame, run_time: datetime) -> DataFrame:
+def judge_calls(records: DataFrame, run_time: datetime, choose: Step = unchanged) -> DataFrame:
     """Callers' records once each, staged, with their faults and whether their ``batch_fails``."""
 
     def judge(rows: DataFrame, whole_batches: bool) -> DataFrame:
         flagged = flag_repeated_ids(check_strictly(coerce_records(rows.distinct(), run_time)))
         return mark_failing_batches(stage_records(flagged), whole_batches, FAILS_ITS_CALL)
 
-    return by_batch(records, judge)
+    return by_batch(records, judge, choose=choose)
 
 
 def call_failures(judged: DataFrame) -> DataFrame:

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedweir.frames import named, project, stack
+from feedweir.distributed.joins import lookup
+from feedweir.frames import extend, named, project, stack
 
 # A summary row quotes this many reject lines. The reject table always holds all of them.
 MAX_ERRORS = 1000
 
+# The rejects of a huge batch are counted in blocks of 2^15 positions.
+_BLOCK_BITS = 15
+
 
 def update_counts(outcomes: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """Per batch, the rows ``updated`` and ``skipped``, and how many were ``closed`` or ``missing``.
@@ -31,8 +35,24 @@ def update_counts(outcomes: DataFrame, batches: DataFrame | None = None) -> Data
     )
 
 
+def leading_rejects(rejects: DataFrame, max_errors: int) -> DataFrame:
+    """Each batch's ``rejects`` up to the block of positions that has its last quoted line.
+
+    Otherwise every task that reads a part of a huge batch would offer its own first lines to the
+    one task that picks among them.
+    """
+    blocks = extend(rejects, block=f"shiftright(pos, {_BLOCK_BITS})")
+    before = "sum(count) OVER (PARTITION BY batch_id ORDER BY block) - count"
+    counted = extend(blocks.groupBy("batch_id", "block").count(), before=before)
+    return lookup(blocks, counted.where(f"before < {max_errors}"), ["batch_id", "block"], "semi")
+
+
 def sync_summary(
-    verdicts: DataFrame, rejects: DataFrame, counts: DataFrame, max_errors: int = MAX_ERRORS
+    verdicts: DataFrame,
+    rejects: DataFrame,
+    counts: DataFrame,
+    max_errors: int = MAX_ERRORS,
+    whole_batches: bool = False,
 ) -> DataFrame:
     """One row per batch: ``fetched``, ``updated``, ``skipped``, ``errors`` and any failure.
 
@@ -40,6 +60,7 @@ def sync_summary(
     failed, or the ``issues`` that blocked them. A blocked batch reports zeros and its issues. A
     failed one reports only its failure. ``counts`` adds up to each batch's ``updated`` and
     ``skipped`` accepted rows. Rejects are skipped too, and only they give an error line.
+    ``whole_batches`` promises that each batch fits a task, which saves a step.
     """
     totals = (
         stack(counts, project(rejects, "batch_id", skipped="1"), verdicts.select("batch_id"))
@@ -47,7 +68,7 @@ def sync_summary(
         .agg(*named(updated="coalesce(sum(updated), 0)", skipped="coalesce(sum(skipped), 0)"))
     )
     quoted_lines = project(
-        rejects,
+        rejects if whole_batches else leading_rejects(rejects, max_errors),
         "batch_id",
         "pos",
         "message",

@@ -7,17 +7,18 @@ batches are screened differently and applied alike, so they can be mixed in one
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from feedweir.distributed.joins import without_batches
 from feedweir.distributed.scratch import materialize
-from feedweir.distributed.skew import by_batch
+from feedweir.distributed.skew import Step, split_batches, unchanged
 from feedweir.frames import extend, project, stack
-from feedweir.operators.cleaning import complete_records, stage_records
+from feedweir.operators.cleaning import complete_records, identify_records, stage_records
 from feedweir.operators.payloads import FAILED, FAILED_MESSAGE, unpack_responses
 from feedweir.operators.strict import call_failures, judge_calls
 from feedweir.operators.summaries import MAX_ERRORS, sync_summary
@@ -25,10 +26,16 @@ from feedweir.operators.updating import (
     id_bitmap,
     mark_failing_batches,
     outcomes_by_bitmap,
-    staged_candidates,
     update_open_records,
 )
-from feedweir.operators.validation import first_per_id, flag_feed, reject_report
+from feedweir.operators.validation import (
+    LENIENT_RULES,
+    check_rules,
+    first_claims,
+    flag_duplicates,
+    flag_feed,
+    reject_report,
+)
 from feedweir.schema import FIELDS, RAW_FIELDS, ROW_KEY
 from feedweir.sources.http import Transport, fetch_payloads
 
@@ -52,23 +59,26 @@ class Screened:
     ``updates`` holds the staged rows of the batches that pass, and ``rejects`` the rejected rows of
     all batches. ``verdicts`` holds what is known about a batch apart from its rows: that it exists,
     its failure, or the ``issues`` that block it. A verdict may be stated more than once.
+    ``whole_batches`` says that none of the batches is too large for a task.
     """
 
     updates: DataFrame
     rejects: DataFrame
     verdicts: DataFrame
+    whole_batches: bool = True
 
     def __add__(self, other: Screened) -> Screened:
         return Screened(
             stack(self.updates, other.updates),
             stack(self.rejects, other.rejects),
             stack(self.verdicts, other.verdicts),
+            self.whole_batches and other.whole_batches,
         )
 
     def noting(self, *verdicts: DataFrame) -> Screened:
         """The same batches with further verdicts, such as a list of batches that may be empty."""
         noted = (project(_with_verdict(frame), "batch_id", *_VERDICT) for frame in verdicts)
-        return Screened(self.updates, self.rejects, stack(self.verdicts, *noted))
+        return replace(self, verdicts=stack(self.verdicts, *noted))
 
     def is_empty(self) -> bool:
         """Whether there are no batches at all."""
@@ -90,7 +100,7 @@ class Screened:
             updated="int(outcome = 'updated')",
             skipped="int(outcome <> 'updated')",
         )
-        return sync_summary(self.verdicts, self.rejects, counts, max_errors)
+        return sync_summary(self.verdicts, self.rejects, counts, max_errors, self.whole_batches)
 
     def apply_to(self, target: DataFrame, max_errors: int = MAX_ERRORS) -> SyncResult:
         """Update the open rows of ``target``, the batches acting in ``batch_id`` order."""
@@ -98,12 +108,15 @@ class Screened:
         return SyncResult(updated, self.rejects, self.summary(target, max_errors))
 
 
-def screen_feed(feed: DataFrame, run_time: datetime) -> Screened:
+def screen_feed(feed: DataFrame, run_time: datetime, choose: Step = unchanged) -> Screened:
     """Screen bulk rows leniently: bad and duplicate rows are set aside and the batch goes on.
 
-    A batch fails only if one of its accepted rows does not fit the staging types.
+    A batch fails only if one of its accepted rows does not fit the staging types. To screen only
+    some batches, pass ``choose`` as for :func:`feedweir.distributed.skew.split_batches`.
     """
-    return _sort_out(by_batch(feed, lambda rows, whole: _judge_leniently(rows, run_time, whole)))
+    ordinary, huge, _ = split_batches(feed, choose)
+    screened = _screen_whole_batches(ordinary.repartition("batch_id"), run_time)
+    return screened if huge is None else screened + _screen_huge_batches(huge, run_time)
 
 
 def screen_responses(responses: DataFrame, run_time: datetime) -> Screened:
@@ -126,9 +139,9 @@ def screen_fetches(fetches: DataFrame, responses: DataFrame, run_time: datetime)
     return _screen_bodies(extend(answered, **unless_blocked), run_time, "issues")
 
 
-def screen_direct(records: DataFrame, run_time: datetime) -> Screened:
+def screen_direct(records: DataFrame, run_time: datetime, choose: Step = unchanged) -> Screened:
     """Screen callers' records strictly: the first bad row fails its call and is the one reject."""
-    judged = materialize(judge_calls(records, run_time))
+    judged = materialize(judge_calls(records, run_time, choose))
     failures = materialize(call_failures(judged))
     verdicts = project(failures, "batch_id", failure_status=f"{FAILED}", failure_message="message")
     updates = project(judged.where("NOT batch_fails"), *_UPDATE)
@@ -152,41 +165,64 @@ def sync_records(
     """
     if mode not in ("lenient", "strict"):
         raise ValueError(f"mode must be 'lenient' or 'strict', not {mode!r}")
-    blocked = []
+    blocked, choose = [], unchanged
     if preflight is not None:
         with_issues = preflight.where("size(issues) > 0")
         blocked = [with_issues.join(source.select("batch_id").distinct(), "batch_id", "semi")]
-        source = without_batches(source, with_issues)
+        choose = partial(without_batches, batches=with_issues)
     if mode == "strict":
-        screened = screen_direct(source, run_time)
+        screened = screen_direct(source, run_time, choose)
     elif "body" in source.columns:
-        screened = screen_responses(source, run_time)
+        screened = screen_responses(choose(source), run_time)
     elif "url" in source.columns:
-        screened = screen_responses(materialize(fetch_payloads(source, transport)), run_time)
+        responses = materialize(fetch_payloads(choose(source), transport))
+        screened = screen_responses(responses, run_time)
     else:
-        screened = screen_feed(source, run_time)
+        screened = screen_feed(source, run_time, choose)
     return screened.noting(*blocked).apply_to(target)
 
 
 def _screen_bodies(responses: DataFrame, run_time: datetime, *columns: str) -> Screened:
     """A body is a whole batch in one row, so its records always fit a task and stay in it."""
-    rows = unpack_responses(responses, *columns)
-    return _sort_out(_judge_leniently(rows, run_time, whole_batches=True))
+    return _screen_whole_batches(unpack_responses(responses, *columns), run_time)
 
 
-def _judge_leniently(feed: DataFrame, run_time: datetime, whole_batches: bool) -> DataFrame:
-    """Each row once: staged if it is accepted, and with its raw fields and ``errors`` if not."""
-    flagged = flag_feed(feed, whole_batches)
-    if not whole_batches:
-        staged = first_per_id(staged_candidates(feed, run_time))
-        accepted = mark_failing_batches(staged, whole_batches)
-        return stack(flagged.where("size(errors) > 0"), extend(accepted, errors="array()"))
+def _screen_whole_batches(feed: DataFrame, run_time: datetime) -> Screened:
+    """Judge each row once: staged if it is accepted, with its raw fields and ``errors`` if not."""
     slimmed = extend(
-        stage_records(complete_records(flagged, run_time)),
+        stage_records(complete_records(flag_feed(feed, whole_batches=True), run_time)),
         **{field: f"IF(size(errors) = 0, {field}, NULL)" for field in (*FIELDS, "stage_error")},
         **{field: f"IF(size(errors) = 0, NULL, {field})" for field in RAW_FIELDS},
     )
-    return mark_failing_batches(slimmed, whole_batches)
+    return _sort_out(mark_failing_batches(slimmed, whole_batches=True))
+
+
+def _screen_huge_batches(feed: DataFrame, run_time: datetime) -> Screened:
+    """Read and check the rows once, into a table. One aggregate then picks each id's winner.
+
+    Only winners are staged, and both the failures and the duplicates are derived from them.
+    """
+    checked = check_rules(identify_records(feed), LENIENT_RULES)
+    checked = materialize(project(checked, *ROW_KEY, *RAW_FIELDS, "id", "name", "errors"))
+    claims = first_claims(
+        extend(checked, is_valid="size(errors) = 0"),
+        ["name", "raw_value", "raw_status", "raw_last_modified"],
+    )
+    staged = stage_records(complete_records(claims, run_time))
+    winners = project(staged, *_UPDATE, "stage_error", "last_pos")
+    winners = mark_failing_batches(winners, whole_batches=False)
+    failures = project(
+        winners.where("stage_error IS NOT NULL"),
+        "batch_id",
+        failure_status=f"{FAILED}",
+        failure_message=f"'{FAILED_MESSAGE}'",
+    )
+    return Screened(
+        project(winners.where("NOT batch_fails"), *_UPDATE),
+        materialize(reject_report(flag_duplicates(checked, claims=winners))),
+        _with_verdict(failures),
+        whole_batches=False,
+    )
 
 
 def _sort_out(judged: DataFrame) -> Screened:

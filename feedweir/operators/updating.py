@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from feedweir.distributed.joins import lookup
-from feedweir.distributed.skew import by_batch
-from feedweir.frames import extend, named, project
+from feedweir.distributed.scratch import materialize
+from feedweir.distributed.skew import among_batches, by_batch
+from feedweir.frames import extend, named, project, stack
 from feedweir.functions.bitmaps import bit_of, holds, word_of
 from feedweir.functions.expressions import first_that_applies, struct_of
 from feedweir.operators.cleaning import normalize_records, stage_records
@@ -53,14 +54,15 @@ def mark_failing_batches(
 ) -> DataFrame:
     """Add ``batch_fails``: one row that ``is_unfit`` fails its whole batch.
 
-    This is for steps of :func:`feedweir.distributed.skew.by_batch`, which treats at most a thousand
-    batches as huge. That bounds the broadcast.
+    This is for steps of :func:`feedweir.distributed.skew.by_batch`. The rows of huge batches come
+    back as a stored table. There are at most two such batches per shuffle partition, so the failing
+    ones are named in a condition rather than joined.
     """
     if whole_batches:
         return extend(rows, batch_fails=f"bool_or({is_unfit}) OVER (PARTITION BY batch_id)")
-    failing = project(rows.where(is_unfit), "batch_id", batch_fails="true").distinct()
-    marked = rows.join(failing.hint("broadcast"), "batch_id", "left")
-    return extend(marked, batch_fails="batch_fails IS NOT NULL")
+    stored = materialize(rows)
+    failing = stored.where(is_unfit).select("batch_id").distinct().collect()
+    return extend(stored, batch_fails=among_batches([row.batch_id for row in failing]))
 
 
 def feed_updates(
@@ -111,6 +113,7 @@ def update_open_records(
     Batches act in ``batch_id`` order and overwrite all four fields together, whatever the times. If
     ``target`` has a ``last_batch_id`` already, a lower batch that comes late does not overwrite it.
     With ``newest_wins`` times decide instead, and no ``updated_at`` ever moves backwards.
+    Rows that are not open pass by the join and are never shuffled.
     """
     if "last_batch_id" not in target.columns:
         target = extend(target, last_batch_id="bigint(NULL)")
@@ -120,10 +123,11 @@ def update_open_records(
     outdated = (
         "update.updated_at < updated_at" if newest_wins else "update.batch_id < last_batch_id"
     )
-    applies = f"is_open AND update IS NOT NULL AND ({outdated}) IS NOT TRUE"
+    applies = f"update IS NOT NULL AND ({outdated}) IS NOT TRUE"
     sources = {**{field: field for field in FIELDS}, "last_batch_id": "batch_id"}
     columns = {
         name: f"IF({applies}, update.{sources[name]}, {name})" if name in sources else f"`{name}`"
         for name in target.columns
     }
-    return project(target.join(offered, "id", "left"), **columns)
+    merged = project(open_records(target).join(offered, "id", "left"), **columns)
+    return stack(merged, target.where("is_open IS NOT TRUE"))

@@ -96,30 +96,56 @@ def accepted_index(accepted: DataFrame, whole_batches: bool = False) -> DataFram
     return project(numbered, *accepted.columns, accepted_index="count + place - 1")
 
 
+def first_claims(records: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Each accepted row's ``pos`` and ``columns``, and the ``last_pos`` at which its id occurs.
+
+    ``records`` say in ``is_valid`` whether they can be accepted.
+    """
+    return (
+        records.where("id IS NOT NULL")
+        .groupBy("batch_id", "id")
+        .agg(*named(first=f"min({_claim(columns)})", last_pos="max(pos)"))
+        .where("first IS NOT NULL")
+        .select("batch_id", "id", "first.*", "last_pos")
+    )
+
+
 def with_accepted_row(
-    records: DataFrame, columns: Sequence[str] = (), whole_batches: bool = False
+    records: DataFrame,
+    columns: Sequence[str] = (),
+    whole_batches: bool = False,
+    claims: DataFrame | None = None,
 ) -> DataFrame:
     """Each record once, with ``accepted_pos`` and ``accepted_<column>`` of its id's accepted row.
 
     ``records`` say in ``is_valid`` whether they can be accepted. ``index`` among the ``columns``
     stands for the accepted row's :func:`accepted_index`. The added columns are null unless the
     record is a duplicate, that is, unless it comes after the accepted row.
+
+    A caller who has stored the :func:`first_claims` of huge batches can pass them as ``claims``,
+    and then gets only the records that are not among them.
     """
-    carried = ["pos", *(column for column in columns if column != "index")]
-    claim = f"IF(is_valid, {struct_of(carried)}, NULL)"
-    sources = {name: f"first.{name}" for name in carried} | {"index": "accepted_index"}
+    carried = [column for column in columns if column != "index"]
+    sources = {name: f"first.{name}" for name in ("pos", *carried)} | {"index": "accepted_index"}
     added = {f"accepted_{c}": f"IF(pos > first.pos, {sources[c]}, NULL)" for c in ("pos", *columns)}
     if whole_batches:
-        return project(_pair_by_window(records, claim), *records.columns, **added)
-    paired = _pair_by_join(records, claim, numbered="index" in columns)
+        return project(_pair_by_window(records, _claim(carried)), *records.columns, **added)
+    if claims is None:
+        records = materialize(records)
+        paired = _pair_by_join(records, first_claims(records, carried), columns)
+    else:
+        paired = _pair_by_join(records, claims, columns).where("NOT is_valid OR pos > first.pos")
     return project(paired, *records.columns, **added).distinct()
 
 
-def flag_duplicates(checked: DataFrame, whole_batches: bool = False) -> DataFrame:
-    """Each record once, with the duplicate message added to its ``errors`` where that applies."""
+def flag_duplicates(
+    checked: DataFrame, whole_batches: bool = False, claims: DataFrame | None = None
+) -> DataFrame:
+    """Add the duplicate message to the ``errors`` of the records of :func:`with_accepted_row`."""
     message = f"format_string('{DUPLICATE.message}', accepted_index)"
+    records = extend(checked, is_valid="size(errors) = 0")
     return extend(
-        with_accepted_row(extend(checked, is_valid="size(errors) = 0"), ["index"], whole_batches),
+        with_accepted_row(records, ["index"], whole_batches, claims),
         errors=f"IF({DUPLICATE.broken}, concat(errors, array({message})), errors)",
     ).drop("is_valid", "accepted_pos", "accepted_index")
 
@@ -160,6 +186,10 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
     return reject_report(by_batch(feed, flag_feed))
 
 
+def _claim(columns: Sequence[str]) -> str:
+    return f"IF(is_valid, {struct_of(['pos', *columns])}, NULL)"
+
+
 def _pair_by_window(records: DataFrame, claim: str) -> DataFrame:
     """Drop copies, and add the ``first`` claim on each row's id with its ``accepted_index``."""
     same_id = "PARTITION BY batch_id, id ORDER BY pos"
@@ -172,14 +202,11 @@ def _pair_by_window(records: DataFrame, claim: str) -> DataFrame:
     return extend(paired, accepted_index=f"bigint({rank} - 1)")
 
 
-def _pair_by_join(records: DataFrame, claim: str, numbered: bool) -> DataFrame:
+def _pair_by_join(records: DataFrame, claims: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the ``first`` claim on each row's id. Only the few ids that come again are joined."""
-    accepted = (
-        records.where("id IS NOT NULL")
-        .groupBy("batch_id", "id")
-        .agg(*named(first=f"min({claim})", last_pos="max(pos)"))
-        .where("first IS NOT NULL")
-    )
-    if numbered:
-        accepted = accepted_index(extend(accepted, pos="first.pos")).drop("pos")
-    return lookup(records, accepted.where("last_pos > first.pos"), ["batch_id", "id"], "left")
+    first = struct_of(["pos", *(column for column in columns if column != "index")])
+    accepted = project(claims, *ROW_KEY, "id", "last_pos", first=first)
+    if "index" in columns:
+        accepted = accepted_index(accepted)
+    contested = materialize(accepted.where("last_pos > pos").drop("pos", "last_pos"))
+    return lookup(records, contested, ["batch_id", "id"], "left")
