@@ -13,9 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.catalog.contracts import preflight
-from feedweir.distributed.joins import lookup, without_batches
-from feedweir.distributed.scratch import scratch_scope
-from feedweir.frames import extend, stack
+from feedweir.distributed.joins import lookup, only_batches, without_batches
+from feedweir.distributed.scratch import materialize, scratch_scope
+from feedweir.distributed.skew import Step, unchanged
+from feedweir.frames import extend, named, project, stack
 from feedweir.functions.times import instant
 from feedweir.operators import updating
 from feedweir.operators.payloads import FAILED, WAS_DELIVERED
@@ -29,7 +30,7 @@ from feedweir.operators.sync import (
 from feedweir.plans import DEFAULT_RUN_TIME
 from feedweir.schema import FIELDS
 from feedweir.session import side_by_side
-from feedweir.sources.landing import FILE_NAME, land_bodies, misnamed_files, read_landing_folder
+from feedweir.sources import http, landing
 from feedweir.sources.store import Commit, OutputStore
 from feedweir.sources.tables import Inputs, Tables
 from feedweir.streaming.ledger import LedgeredSync
@@ -37,6 +38,42 @@ from feedweir.streaming.ledger import LedgeredSync
 DEFAULT_FIRST_RUN_CUTOFF = datetime(2024, 12, 15, tzinfo=UTC)
 
 
+def check_fetch_and_sync(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    transport: http.Transport = http.replay_compressed,
+) -> DataFrame:
+    """Check the databases, request the fetches that they do not block, and sync the answers.
+
+    The decoded answers are published as ``responses``, in one commit with the other three tables.
+    Each fetch's summary is returned with whether it was ``requested``, its body's digest, and how
+    many records of what value it was the last to write. A fetch without a url fails.
+
+    By default the run is a rehearsal, answered from the responses recorded in the inputs. Pass
+    :func:`feedweir.sources.http.http_get` as the transport to go to the network.
+    """
+    tables, store = Tables(spark, inputs), OutputStore(spark, output)
+    with scratch_scope():
+        fetches = materialize(preflight(tables.calls("fetch"), tables.contracts, tables))
+        cleared = fetches.where("(size(issues) > 0) IS NOT TRUE")
+        responses = materialize(http.request_logged(cleared, transport, tables))
+        result = screen_fetches(fetches, responses, run_time).apply_to(tables.target)
+        store.publish({**vars(result), "responses": responses})
+    summary = store.read("summary")
+    landed = project(store.read("responses"), "batch_id", "url", body_sha256="sha2(body, 256)")
+    return project(
+        _with_survivors(summary.join(landed, "batch_id", "left"), store.read("target")),
+        "batch_id",
+        "url IS NOT NULL AS requested",
+        "body_sha256",
+        *summary.columns[1:],
+        "surviving",
+        "surviving_value",
+    )
+
+
 def fetch_and_update_records(
     spark: SparkSession,
     inputs: Inputs,
@@ -88,12 +125,13 @@ def sync_all_batches(
     """Apply every logged batch of any kind in ``batch_id`` order and return the new target."""
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     bulk, direct = (tables.calls(kind).select("batch_id") for kind in ("feed", "direct"))
+    records = tables.direct_records
     with scratch_scope():
         fetched, loaded, handed_in = side_by_side(
             spark,
             partial(_screen_logged_fetches, tables, run_time),
-            partial(screen_feed, lookup(tables.feed, bulk, "batch_id"), run_time),
-            partial(screen_direct, lookup(tables.direct_records, direct, "batch_id"), run_time),
+            partial(screen_feed, tables.feed, run_time, partial(only_batches, batches=bulk)),
+            partial(screen_direct, records, run_time, partial(only_batches, batches=direct)),
         )
         screened = (fetched + loaded + handed_in).noting(bulk, direct)
         store.publish(vars(screened.apply_to(tables.target)))
@@ -133,19 +171,20 @@ def sync_landing_folder(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Sync a folder of ``<batch_id>.json`` files and return the records they updated.
+    """Sync the ``<batch_id>.json`` files under a folder and return the records they updated.
 
     Also publishes ``failed_files``: those that are misnamed, unreadable or hold an unfit record.
     """
     store = OutputStore(spark, output)
     with scratch_scope():
-        screened = screen_responses(read_landing_folder(spark, folder), run_time)
+        listing = landing.list_files(spark, folder)
+        screened = screen_responses(landing.read_batches(listing, folder), run_time)
         misnamed = extend(
-            misnamed_files(spark, folder),
+            listing.where("batch_id IS NULL"),
             failure_status=f"{FAILED}",
             failure_message="'Not named for a batch'",
         )
-        failed = extend(screened.failures(), file=FILE_NAME)
+        failed = lookup(listing, screened.failures(), "batch_id")
         result = screened.apply_to(Tables(spark, inputs).target)
         store.publish({**vars(result), "failed_files": stack(failed, misnamed)})
     updated = store.read("target").where("last_batch_id IS NOT NULL")
@@ -157,10 +196,15 @@ def sync_landed_files(
     inputs: Inputs,
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    shards: int = landing.DEFAULT_SHARDS,
 ) -> DataFrame:
-    """Land each delivered body as a file in ``<output>/landing``, then sync that folder."""
+    """Land each delivered body as a file under ``<output>/landing``, then sync that folder.
+
+    Choose ``shards`` so that no subfolder gets more than some hundred thousand files.
+    """
     root = OutputStore(spark, output).root
-    land_bodies(Tables(spark, inputs).responses.where(WAS_DELIVERED), f"{root}/landing")
+    delivered = Tables(spark, inputs).responses.where(WAS_DELIVERED)
+    landing.land_bodies(delivered, f"{root}/landing", shards)
     return sync_landing_folder(spark, inputs, f"{root}/landing", root, run_time)
 
 
@@ -194,24 +238,21 @@ def resume_sync_after_stop(
     """
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     feed, target = tables.feed, tables.target
-    early = without_batches(feed, feed.where(f"received_at >= {instant(cutoff)}"))
-    _sync_unfinished(store, early, target, run_time)
+    late = feed.where(f"received_at >= {instant(cutoff)}").select("batch_id").distinct()
+    early = partial(without_batches, batches=materialize(late))
+    _sync_unfinished(store, feed, target, run_time, early)
     with suppress(InterruptedError):
         _sync_unfinished(_StoppingStore(spark, store.root), feed, target, run_time)
     _sync_unfinished(OutputStore(spark, store.root), feed, target, run_time)
-    written = store.read("target").selectExpr("last_batch_id AS batch_id")
-    return (
-        store.read("ledger")
-        .join(written.groupBy("batch_id").count(), "batch_id", "left")
-        .selectExpr(
-            "batch_id",
-            "run = 1 AS in_first_run",
-            "fetched",
-            "updated",
-            "skipped",
-            "failure_status",
-            "coalesce(count, 0) AS surviving",
-        )
+    return project(
+        _with_survivors(store.read("ledger"), store.read("target")),
+        "batch_id",
+        "run = 1 AS in_first_run",
+        "fetched",
+        "updated",
+        "skipped",
+        "failure_status",
+        "surviving",
     )
 
 
@@ -223,11 +264,27 @@ class _StoppingStore(OutputStore):
 
 
 def _sync_unfinished(
-    store: OutputStore, feed: DataFrame, initial_target: DataFrame, run_time: datetime
+    store: OutputStore,
+    feed: DataFrame,
+    initial_target: DataFrame,
+    run_time: datetime,
+    choose: Step = unchanged,
 ) -> None:
     sync = LedgeredSync(store, initial_target)
     with scratch_scope():
-        sync.finish(screen_feed(sync.unfinished(feed), run_time))
+        sync.finish(screen_feed(feed, run_time, lambda rows: sync.unfinished(choose(rows))))
+
+
+def _with_survivors(batches: DataFrame, target: DataFrame) -> DataFrame:
+    """Add how many rows of ``target`` each batch was the last to write, and their total value."""
+    written = target.where("last_batch_id IS NOT NULL").groupBy("last_batch_id")
+    totals = written.agg(*named(rows="count(*)", worth="sum(CAST(value AS DECIMAL(18,2)))"))
+    return project(
+        batches.join(totals.withColumnRenamed("last_batch_id", "batch_id"), "batch_id", "left"),
+        *batches.columns,
+        surviving="coalesce(rows, 0)",
+        surviving_value="coalesce(worth, 0)",
+    )
 
 
 def _screen_logged_fetches(tables: Tables, run_time: datetime) -> Screened:

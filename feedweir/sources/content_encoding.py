@@ -27,8 +27,8 @@ def _undo(coding: str, content: bytes) -> bytes:
             return gzip.decompress(content)
         case "deflate":
             # Some servers leave out the zlib header, whose first two bytes are a multiple of 31.
-            is_wrapped = content[0] & 0x0F == zlib.DEFLATED and int.from_bytes(content[:2]) % 31 == 0
-            return zlib.decompress(content, zlib.MAX_WBITS if is_wrapped else -zlib.MAX_WBITS)
+            wrapped = content[0] & 0x0F == zlib.DEFLATED and int.from_bytes(content[:2]) % 31 == 0
+            return zlib.decompress(content, zlib.MAX_WBITS if wrapped else -zlib.MAX_WBITS)
         case "br" | "zstd":
             codec = "brotli" if coding == "br" else coding
             return pa.CompressedInputStream(pa.BufferReader(content), codec).read()

@@ -1,65 +1,94 @@
-"""A landing folder: each batch's JSON array in a UTF-8 file named ``<batch_id>.json``."""
+"""A landing folder: each batch's JSON array in a UTF-8 file named ``<batch_id>.json``.
+
+Files may lie in subfolders of any depth. Each subfolder is listed by a task of its own, so a large
+landing folder should be sharded, as :func:`land_bodies` does.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
+from posixpath import join
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from feedweir.distributed.scratch import materialize
 from feedweir.filesystem import FileSystem
-from feedweir.frames import project, stack
-from feedweir.functions.expressions import quoted
+from feedweir.frames import extend, project, stack
 from feedweir.session import shuffle_partitions
 from feedweir.sources.text_files import open_folder, write_text_files
 
-FILE_NAME = "concat(string(batch_id), '.json')"
-_BATCH_OF_FILE = r"try_cast(regexp_extract(file, r'^(0|-?[1-9][0-9]*)\.json\z') AS BIGINT)"
+DEFAULT_SHARDS = 256
+
+_BATCH_OF_FILE = r"try_cast(regexp_extract(file, r'(?:^|/)(0|-?[1-9][0-9]*)\.json\z') AS BIGINT)"
+
+# Files are handed to Spark whenever they add up to this many bytes.
+_CHUNK_BYTES = 16 << 20
 
 
-def land_bodies(responses: DataFrame, folder: str) -> None:
-    """Write each batch's ``body`` to its file, byte for byte, unless it has landed before."""
+def land_bodies(responses: DataFrame, folder: str, shards: int = DEFAULT_SHARDS) -> None:
+    """Write each batch's ``body`` byte for byte to a file in one of ``shards`` subfolders.
+
+    A file that has landed before is left as it is.
+    """
     bodies = responses.where("body IS NOT NULL").dropDuplicates(["batch_id"])
-    write_text_files(project(bodies, file=FILE_NAME, text="body"), folder)
+    file = f"format_string('%04d/%d.json', pmod(hash(batch_id), {shards}), batch_id)"
+    write_text_files(project(bodies, file=file, text="body"), folder)
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Each batch's file as a delivered response, with a null ``body`` if empty or not UTF-8."""
-    contents = project(
-        # Left alone, Spark starts a task for every few dozen files, however small they are.
-        spark.read.load(folder, format="binaryFile").coalesce(shuffle_partitions(spark)),
-        file="substring_index(path, '/', -1)",
-        body="try_validate_utf8(CAST(content AS STRING))",
-    )
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visible ``file`` under ``folder``, with the ``batch_id`` it is named for, if any.
+
+    The listing is made once, level by level, and stored. Unlike Spark's own file scan it includes
+    empty files, and no one machine holds it.
+    """
+    list_folders = partial(_list_folders, FileSystem(spark, folder).qualified(folder))
+    levels, folders = [], spark.sql("SELECT '' AS file")
+    while not folders.isEmpty():
+        entries = materialize(folders.mapInArrow(list_folders, "file STRING, is_folder BOOLEAN"))
+        levels.append(entries.where("NOT is_folder").select("file"))
+        folders = entries.where("is_folder").repartition(shuffle_partitions(spark), "file")
+    return extend(stack(*levels), batch_id=_BATCH_OF_FILE)
+
+
+def read_batches(listing: DataFrame, folder: str) -> DataFrame:
+    """Each listed batch as a delivered response, with a null ``body`` if it is not UTF-8."""
+    spark = listing.sparkSession
+    named = listing.where("batch_id IS NOT NULL").repartition(shuffle_partitions(spark), "file")
+    read_files = partial(_read_files, FileSystem(spark, folder).qualified(folder))
     return project(
-        stack(contents, _listing(spark, folder).where("size = 0")),
-        batch_id=_BATCH_OF_FILE,
-        body="body",
+        named.mapInArrow(read_files, "batch_id BIGINT, content BINARY"),
+        "batch_id",
+        body="try_validate_utf8(CAST(content AS STRING))",
         error_code="string(NULL)",
         http_status="200",
         status_text="string(NULL)",
-    ).where("batch_id IS NOT NULL")
-
-
-def misnamed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``file`` in ``folder`` that is not named for a batch."""
-    return _listing(spark, folder).where(f"{_BATCH_OF_FILE} IS NULL").select("file")
-
-
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    """The visible files with their sizes. Unlike Spark's file scan, this includes empty ones."""
-    location = spark.sql(f"SELECT {quoted(FileSystem(spark, folder).qualified(folder))} AS folder")
-    return location.mapInArrow(_list_files, "file STRING, size BIGINT")
+    )
 
 
-def _list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"file": pa.string(), "size": pa.int64()})
-    for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-        files, root = open_folder(folder)
+def _list_folders(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = open_folder(folder)
+    schema = pa.schema({"file": pa.string(), "is_folder": pa.bool_()})
+    for parent in (name for batch in batches for name in batch["file"].to_pylist()):
         entries = [
-            {"file": entry.base_name, "size": entry.size}
-            for entry in files.get_file_info(fs.FileSelector(root))
-            if entry.is_file and not entry.base_name.startswith((".", "_"))
+            {"file": join(parent, entry.base_name), "is_folder": not entry.is_file}
+            for entry in files.get_file_info(fs.FileSelector(join(root, parent)))
+            if not entry.base_name.startswith((".", "_"))
         ]
         yield from pa.Table.from_pylist(entries, schema).to_batches(max_chunksize=10_000)
+
+
+def _read_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = open_folder(folder)
+    schema = pa.schema({"batch_id": pa.int64(), "content": pa.binary()})
+    chunk, size = [], 0
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        with files.open_input_stream(join(root, entry["file"])) as stream:
+            chunk.append({"batch_id": entry["batch_id"], "content": stream.readall()})
+        size += len(chunk[-1]["content"])
+        if size >= _CHUNK_BYTES:
+            yield pa.RecordBatch.from_pylist(chunk, schema)
+            chunk, size = [], 0
+    yield pa.RecordBatch.from_pylist(chunk, schema)

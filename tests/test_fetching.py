@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import json
 import sqlite3
+import threading
 import urllib.error
 import urllib.request
+import zlib
 from contextlib import closing
 from decimal import Decimal
 from socket import gaierror
 
+import pyarrow as pa
 import pytest
 
 from feedweir.plans.live import sync_live_endpoints
+from feedweir.plans.sync import check_fetch_and_sync
 from feedweir.sources import http
 from feedweir.sources.database import Database
+from feedweir.sources.store import OutputStore
 from tests.support import RUN_TIME, frame, rows, write_tables
 
 
 class Answer(io.BytesIO):
-    status, reason = 200, "OK"
+    status, reason, headers = 200, "OK", {}
 
 
 def get(monkeypatch, opener, url="https://a.example", headers=None, timeout=30):
@@ -51,6 +57,70 @@ def test_a_body_that_trickles_past_the_deadline_times_out(monkeypatch):
         get(monkeypatch, lambda request, timeout: Answer(b"[1]"), timeout=0)
 
 
+def test_slow_headers_and_redirects_count_against_the_deadline(monkeypatch):
+    released = threading.Event()
+
+    def opener(request, timeout):
+        released.wait(60)
+        return Answer(b"")
+
+    with pytest.raises(TimeoutError):
+        get(monkeypatch, opener, timeout=0.05)
+    released.set()
+
+
+@pytest.mark.parametrize(
+    ("coding", "compress"),
+    [
+        ("GZip", gzip.compress),
+        ("deflate", zlib.compress),
+        ("deflate", lambda content: zlib.compress(content, wbits=-zlib.MAX_WBITS)),
+        ("br", lambda content: pa.compress(content, "brotli", asbytes=True)),
+        ("zstd, gzip", lambda content: gzip.compress(pa.compress(content, "zstd", asbytes=True))),
+        ("identity", bytes),
+    ],
+)
+def test_a_compressed_body_is_decoded(monkeypatch, coding, compress):
+    answer = Answer(compress('["é"]'.encode()))
+    answer.headers = {"Content-Encoding": coding}
+    assert get(monkeypatch, lambda request, timeout: answer) == http.Response(200, "OK", '["é"]')
+
+
+@pytest.mark.parametrize("coding", ["gzip", "deflate"])
+def test_a_corrupt_body_is_a_failure(coding):
+    # The cut-off content is made up for the test.
+    answer = http.Response(200, "OK", gzip.compress(b"[1]")[:12], content_encoding=coding)
+    assert answer.decoded() == http.Response(200, "OK", error_code="ERR_BAD_ENCODING")
+
+
+def test_one_run_checks_fetches_syncs_and_publishes(spark, tmp_path):
+    def transport(request):
+        (tmp_path / f"requested-{request.endpoint['batch_id']}").touch(exist_ok=False)
+        body = json.dumps([{"id": 1, "name": request.url, "value": 2.5}, {"id": 0, "name": "x"}])
+        return http.Response(200, "OK", gzip.compress(body.encode()), content_encoding="gzip")
+
+    urls = {1: "same", 2: "same", 3: None, 4: "blocked"}
+    inputs = write_tables(
+        tmp_path / "in",
+        batches=[(n, "fetch", 1, RUN_TIME, n, url) for n, url in urls.items()],
+        db_contracts=[(4, 1, "T", "p", "@r")],
+        target_records=[{"id": 1, "is_open": True}],
+    )
+    store = OutputStore(spark, str(tmp_path / "out"))
+    report = check_fetch_and_sync(spark, inputs, store.root, transport=transport)
+    columns = ("batch_id", "requested", "updated", "failure_status", "surviving_value")
+    assert rows(report, *columns) == [
+        (1, True, 1, None, 0),
+        (2, True, 1, None, 2.5),
+        (3, False, None, 500, 0),
+        (4, False, 0, None, 0),
+    ]
+    assert {file.name for file in tmp_path.glob("requested-*")} == {"requested-1", "requested-2"}
+    assert store.latest().number == 1
+    assert rows(store.read("responses"), "batch_id") == rows(store.read("rejects"), "batch_id")
+    assert rows(store.read("target"), "name", "last_batch_id") == [("same", 2)]
+
+
 def test_local_files_are_never_opened(monkeypatch):
     with pytest.raises(http.TransportError):
         get(monkeypatch, pytest.fail, url="file:///etc/hostname")

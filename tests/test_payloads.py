@@ -101,7 +101,8 @@ def test_a_batch_is_not_lost_over_a_key_that_is_ignored(spark):
 
 def test_bodies_beyond_the_limits_are_judged_by_the_same_rules(spark):
     faulty = [f"[{DEEP},null]", f"[{DEEP},]", f'[{{"name":{DEEP}}}]', f"[{DEEP}", f"{DEEP}[]"]
-    assert {verdict[1:] for verdict in rows(response_verdicts(delivered(spark, *faulty)))} == {FAILED}
+    verdicts = rows(response_verdicts(delivered(spark, *faulty)))
+    assert {verdict[1:] for verdict in verdicts} == {FAILED}
     deepest = "[" * 100_000 + "]" * 100_000
     exploded = explode_payloads(delivered(spark, f'[{{"id":{DEEP},"value":{deepest}}}]'))
     assert rows(exploded, "id", "value") == [(DEEP.replace("1e3", "1000"), deepest)]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ import pytest
 from feedweir.frames import extend
 from feedweir.plans import browsing, catalog, endpoints, history, sync
 from feedweir.plans.sql import statement
+from feedweir.sources import landing
 from feedweir.sources.exports import read_page
 from feedweir.sources.store import OutputStore
 from tests.odd_inputs import odd_tables
@@ -42,6 +45,36 @@ def test_one_run_over_all_kinds_reports_each_listed_batch_as_its_own_job_does(sp
     assert {kind_of[batch] for (batch,) in rows(store.read("rejects"), "batch_id")} == set(jobs)
 
 
+@pytest.mark.parametrize(
+    ("job", "kind"),
+    [
+        (sync.fetch_and_update_records, "fetch"),
+        (sync.sync_feed_records, "feed"),
+        (sync.update_open_records, "direct"),
+    ],
+)
+def test_the_published_target_has_the_highest_passing_batch(spark, tmp_path, store, job, kind):
+    sent = {1: [(1, 1), (2, 1)], 2: [(1, 2.005), (3, 2), (9, 2)], 3: [(1, 3), (2, 1e9)]}
+    records = [(b, n, str(i), " N ", str(v), "s") for b in sent for n, (i, v) in enumerate(sent[b])]
+    texts = {"name": " N ", "status": "s"}
+    bodies = {b: [{"id": i, "value": v, **texts} for i, v in sent[b]] for b in sent}
+    inputs = write_tables(
+        tmp_path / "inputs",
+        batches=[(batch, kind, 1, RUN_TIME) for batch in sent],
+        responses=[(batch, json.dumps(body), None, 200) for batch, body in bodies.items()],
+        feed=records,
+        direct_records=records,
+        target_records=[{"id": n, "name": " Old ", "is_open": n != 3} for n in (1, 2, 3, 4)],
+    )
+    job(spark, inputs, store.root)
+    assert rows(store.read("target")) == [
+        (1, "N", Decimal("2.01"), "s", RUN_TIME, True, 2),
+        (2, "N", 1, "s", RUN_TIME, True, 1),
+        (3, " Old ", None, None, None, False, None),
+        (4, " Old ", None, None, None, True, None),
+    ]
+
+
 def test_a_resumed_sync_stores_everything_once_and_then_rests(spark, inputs, store):
     sync.resume_sync_after_stop(spark, inputs, store.root)
     merged = expected(inputs, "merge_feed_into_target")
@@ -113,18 +146,19 @@ def test_unreadable_landed_files_are_listed_and_change_nothing(spark, tmp_path,
     # The damaged files are made up for the test.
     contents = {
         "1.json": '[\n {"id": 1, "name": "Größe"},\n {"id": 1, "name": "Twice"}\n]'.encode(),
-        "2.json": b"",
+        "0007/2.json": b"",
+        "0007/deeper/02.json": b"",
         "3.json": b'[{"id": 1, "name": "Cut',
         "4.json": b'[{"id": 1, "name": "Unfit", "value": 1e12}]',
         "5.json": b'[{"id": 1, "name": "\xff"}]',
         "notes.txt": b'[{"id": 1, "name": "Stray"}]',
     }
-    landing = tmp_path / "landing folder"
-    landing.mkdir()
+    folder = tmp_path / "landing folder"
+    (folder / "0007" / "deeper").mkdir(parents=True)
     for name, content in contents.items():
-        (landing / name).write_bytes(content)
+        (folder / name).write_bytes(content)
     inputs = write_tables(tmp_path / "inputs", target_records=[{"id": 1, "is_open": True}])
-    updated = sync.sync_landing_folder(spark, inputs, str(landing), store.root)
+    updated = sync.sync_landing_folder(spark, inputs, str(folder), store.root)
     assert rows(updated, "name", "last_batch_id") == [("Größe", 1)]
     assert rows(store.read("failed_files"), "file") == [(name,) for name in list(contents)[1:]]
     assert rows(store.read("rejects"), "raw_name", "reason") == [("Twice", "duplicate")]
@@ -135,10 +169,19 @@ def test_delivered_bodies_land_byte_for_byte(spark, tmp_path, store):
     responses = [(batch, body, None, 200) for batch, body in bodies.items()] * 2
     responses += [(4, "[]", None, 503), (5, None, None, 200)]
     sync.sync_landed_files(spark, write_tables(tmp_path / "in", responses=responses), store.root)
-    landed = {file.name: file.read_bytes() for file in Path(store.root, "landing").iterdir()}
+    landed = {file.name: file.read_bytes() for file in Path(store.root, "landing").glob("*/*")}
     assert landed == {f"{batch}.json": body.encode() for batch, body in bodies.items()}
 
 
+def test_a_sharded_folder_is_listed_by_many_tasks(spark, tmp_path):
+    bodies = spark.range(400).selectExpr("id AS batch_id", "'[]' AS body")
+    landing.land_bodies(bodies, str(tmp_path), shards=40)
+    listing = landing.list_files(spark, str(tmp_path))
+    assert rows(listing, "batch_id") == [(n,) for n in range(400)]
+    by_task = listing.selectExpr("input_file_name() AS task").groupBy("task").count()
+    assert max(rows(by_task, "count")) < (150,)
+
+
 def scripts_in(store: OutputStore) -> dict[int, str]:
     return {
         int(folder.name.removeprefix("db_id=")): "".join(

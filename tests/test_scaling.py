@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from decimal import Decimal
 from itertools import accumulate
 from random import Random
@@ -14,10 +16,13 @@ from feedweir.distributed.joins import lookup
 from feedweir.distributed.sequences import Sequences, following, previous, running_total, sum_before
 from feedweir.distributed.skew import distribution, probe
 from feedweir.frames import project
-from feedweir.operators.updating import stage_feed
+from feedweir.operators import paging
+from feedweir.operators.summaries import leading_rejects
+from feedweir.operators.updating import stage_feed, update_open_records
 from feedweir.sources.tables import Tables
 from feedweir.streaming.spans import batch_span, landing_span
-from tests.support import RUN_TIME, frame, rows
+from tests.odd_inputs import odd_tables
+from tests.support import RUN_TIME, frame, rows, write_tables
 
 
 def plan_of(result, capsys) -> str:
@@ -37,6 +42,20 @@ def many_tasks(set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def executed_plans(spark) -> Callable[[], list[str]]:
+    """A function that gives the plan trees of the queries which have run since the test began."""
+    queries = spark._jsparkSession.sharedState().statusStore()
+
+    def finished() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = queries.executionsList()
+        return [listed.apply(n) for n in range(max(0, listed.size() - 200), listed.size())]
+
+    before = max((query.executionId() for query in finished()), default=-1)
+    return lambda: [q.physicalPlanDescription() for q in finished() if q.executionId() > before]
+
+
 def test_only_keys_that_are_both_large_and_dominant_are_hot(spark):
     keys = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS k")
     assert distribution(probe(keys), "k").hot == [-1]
@@ -44,6 +63,18 @@ def test_only_keys_that_are_both_large_and_dominant_are_hot(spark):
     assert distribution(probe(keys.where("k = 0")), "k").hot == []
 
 
+def test_the_probe_repeats_exactly(spark):
+    assert rows(probe(spark.range(100_000))) == rows(probe(spark.range(100_000)))
+
+
+def test_well_over_a_thousand_hot_keys_are_all_spread(spark, set_conf, small_keys_are_hot):
+    set_conf("spark.sql.shuffle.partitions", "1200")
+    data = spark.range(0, 1_200 * 20, 1, 2).selectExpr("id % 1200 AS k", "id AS o")
+    assert sorted(distribution(probe(data), "k").hot) == list(range(1_200))
+    ranges = Sequences(data, "k", "o")._with_range(data).toPandas().groupby("k")["_range"]
+    assert ranges.nunique().min() > 1
+
+
 def test_scans_equal_a_walk_through_each_key(spark, either_path):
     random = Random(0)
     orders = random.sample([-(2**63), 2**63 - 1, *range(398)], 400)
@@ -100,7 +131,10 @@ def test_a_lookup_in_a_fresh_aggregate_has_its_hot_key_split(spark, many_tasks,
 def test_ordinary_batches_are_validated_after_one_shuffle(spark, data_dir, capsys, name):
     plan = plan_of(JOBS[name](spark, f"{data_dir}/sf0.001"), capsys)
     assert plan.count("Exchange ") == 1
-    assert not any(word in plan for word in ("Python", "Join", "SinglePartition"))
+    assert not any(word in plan for word in ("Join", "SinglePartition"))
+    # Python sees only the bodies that Spark's parser refused.
+    in_python = re.findall(r"Python \[(\w+)\(if ", plan)
+    assert plan.count("Python") == len(in_python) == (name == "explode_payloads")
 
 
 def test_a_large_feed_is_parsed_before_its_shuffle(spark, data_dir, capsys, monkeypatch):
@@ -124,3 +158,52 @@ def test_an_increments_span_reaches_the_scan(spark, data_dir, capsys, set_conf,
     feed = Tables(spark, f"{data_dir}/sf0.001").feed
     pushed = plan_of(feed.where(span(feed.where("pos = 7"))), capsys).split("PushedFilters")[1]
     assert f"GreaterThanOrEqual({column}" in pushed and f"LessThanOrEqual({column}" in pushed
+
+
+@pytest.mark.parametrize(
+    ("name", "syncs"),
+    [("sync_feed_records", 1), ("sync_all_batches", 1), ("resume_sync_after_stop", 3)],
+)
+def test_a_huge_batch_costs_the_probe_and_two_scans(
+    spark, tmp_path, set_conf, small_keys_are_hot, executed_plans, name, syncs
+):
+    set_conf("spark.sql.ui.explainMode", "simple")
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    JOBS[name](spark, write_tables(tmp_path, **odd_tables(seed=2)))
+    plans = [plan.split("== Initial Plan ==")[-1] for plan in executed_plans()]
+    on_feed = [plan for plan in plans if "feed.parquet" in plan]
+    probes = [plan for plan in on_feed if "Sample" in plan]
+    assert len(probes) == syncs and not any("Join" in plan for plan in probes)
+    scans = re.findall(r"FileScan parquet \[(.*?)\].*feed.parquet", "".join(on_feed))
+    assert syncs < sum("last_modified" in columns for columns in scans) <= 2 * syncs
+    assert len(scans) <= 3 * syncs
+
+
+def test_only_the_leading_rejects_of_a_huge_batch_compete_for_its_summary(spark):
+    rejects = spark.range(0, 2**20, 64).selectExpr("id % 128 DIV 64 AS batch_id", "id AS pos")
+    offered = leading_rejects(rejects, max_errors=300).groupBy("batch_id").count()
+    assert rows(offered) == [(0, 512), (1, 512)]
+
+
+def test_rows_that_are_not_open_bypass_the_merge(spark, data_dir, many_tasks, capsys):
+    target = Tables(spark, f"{data_dir}/sf0.001").target
+    plan = plan_of(update_open_records(target, target.selectExpr("*", "1L AS batch_id")), capsys)
+    joined, bypassed = re.split(r"\n   \+- ", plan)
+    assert "Join" in joined and "is_open" in bypassed and "Exchange" not in bypassed
+
+
+def test_missing_objects_are_found_without_parameters_or_types(spark, data_dir):
+    read = JOBS["missing_objects"](spark, f"{data_dir}/sf0.001").inputFiles()
+    tables = {file.rpartition("/")[2].removesuffix(".parquet") for file in read}
+    assert tables == {"db_contracts", "cat_table_types", "cat_procedures"}
+
+
+def test_a_deep_page_sorts_only_its_own_ranges(spark, data_dir, capsys, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    target = Tables(spark, f"{data_dir}/sf0.1").target
+    ids, page = rows(target.where("is_open"), "id"), paging.page_open_records(target, 400).data
+    assert rows(page, "id") == ids[39_900:40_000]
+    plan = plan_of(page, capsys)
+    low, high = (int(re.search(rf"{op}\(id,(\d+)", plan)[1]) for op in ("GreaterThan", "OrEqual"))
+    assert "Exchange" not in plan and sum(low < key <= high for (key,) in ids) < len(ids) / 10
