@@ -7,12 +7,15 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.audits import history
+from feedweir.audits import history, lost_updates
 from feedweir.audits.landings import batch_sizes
 from feedweir.audits.quality import source_days
+from feedweir.catalog.contracts import preflight
 from feedweir.distributed.scratch import materialize, scratch_scope
+from feedweir.frames import extend, stack
 from feedweir.functions.times import instant
 from feedweir.operators import repairs
+from feedweir.operators.payloads import unpack_responses
 from feedweir.operators.updating import feed_updates, stage_feed, update_open_records
 from feedweir.plans import DEFAULT_RUN_TIME
 from feedweir.schema import CONTENT, FIELDS
@@ -128,6 +131,26 @@ def daily_open_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return history.daily_open_totals(updates, days, tables.target)
 
 
+def trace_lost_updates(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """The open records whose latest delivery of any kind never took effect, to be sent again.
+
+    They are published as ``lost_updates``, each with the batch that was blocked, rejected the
+    record or failed, and with the batch whose content the record still has after a full run.
+    """
+    tables = Tables(spark, inputs)
+    calls = preflight(tables.batches, tables.contracts, tables)
+    with scratch_scope():
+        fetched = unpack_responses(tables.responses)
+        by_kind = {
+            "fetch": lost_updates.lenient_deliveries(fetched, DEFAULT_RUN_TIME),
+            "feed": lost_updates.lenient_deliveries(tables.feed, DEFAULT_RUN_TIME),
+            "direct": lost_updates.strict_deliveries(tables.direct_records, DEFAULT_RUN_TIME),
+        }
+        deliveries = stack(*(extend(rows, kind=f"'{kind}'") for kind, rows in by_kind.items()))
+        lost = lost_updates.lost_updates(deliveries, calls, tables.target)
+        return OutputStore(spark, output).save("lost_updates", lost)
+
+
 def undo_batch(
     spark: SparkSession,
     inputs: Inputs,

@@ -17,6 +17,11 @@ STATED = [name for name in JOBS if (files("feedweir.plans.sql") / f"{name}.sql")
 
 WITH_A_PATH_FOR_HOT_KEYS = [
     "sync_feed_records",
+    "sync_all_batches",
+    "resume_sync_after_stop",
+    "merge_feed_into_target",
+    "reject_report",
+    "trace_lost_updates",
     "update_open_records",
     "first_violation",
     "accepted_records",
