@@ -67,7 +67,7 @@ class ByteNetwork:
         peaks = np.full((layout.cells, FILTERS), -np.inf, np.float32)
         for first in range(0, layout.cells, _BLOCK):
             block = slice(first, first + _BLOCK)
-            symbols = layout.symbols[:, block].astype(np.intp, order="C")
+            symbols = layout.symbols[:, block].astype(np.intp)
             for place in range(_CELL):
                 responses = self._convolve(symbols[place : place + FILTER_WIDTH])[0]
                 np.maximum(peaks[block], responses, out=peaks[block])
@@ -187,14 +187,16 @@ class _Layout:
 
     @classmethod
     def of(cls, texts: Texts) -> _Layout:
-        cells = -(-(texts.lengths + FILTER_WIDTH - 1) // _CELL)
+        cells = texts.lengths // _CELL + 1
         fill = bytes([_PADDING])
         filled = (texts[row].ljust(size, fill) for row, size in enumerate((cells * _CELL).tolist()))
         padded = np.frombuffer(b"".join([*filled, fill * (FILTER_WIDTH - 1)]), np.uint8)
         windows = np.lib.stride_tricks.sliding_window_view(padded, _CELL + FILTER_WIDTH - 1)
+        symbols = windows[::_CELL].T.copy()
+        symbols[_CELL:, np.cumsum(cells) - 1] = _PADDING
         chunks = np.maximum(cells - 1, 1)
         left = ranges(offsets_of(cells)[:-1], chunks)
-        return cls(windows[::_CELL].T, left, left + np.repeat(cells > 1, chunks), chunks)
+        return cls(symbols, left, left + np.repeat(cells > 1, chunks), chunks)
 
     @property
     def cells(self) -> int:
