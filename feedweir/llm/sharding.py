@@ -6,7 +6,6 @@ the map and moves the records of the few slots that changed hands.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -97,27 +96,24 @@ def assign_shards(
 def rebalance(
     owners: np.ndarray, slot_bytes: np.ndarray, shards: int, tolerance: float
 ) -> np.ndarray:
-    """New owners for the slots that must move: the largest goes first, to the lightest shard.
+    """Edit the ``owners`` of the slots so that the ``shards`` are even, moving few bytes.
 
-    Slots move if their owner is not one of the ``shards``, or to bring it down to the mean size.
+    Slots without a shard are dealt out largest first, each to the lightest. Then each overfull
+    shard gives the lightest one the slots that it can spare and the other has room for.
     """
     owners, mean = np.where(owners < shards, owners, -1), slot_bytes.sum() / shards
-    loads = np.bincount(owners + 1, slot_bytes, shards + 1)[1:]
-    counts = np.bincount(owners + 1, minlength=shards + 1)[1:]
-    # A new shard is filled from all the others, however little each of them has to give.
-    overfull = loads > mean * (1 + (tolerance if counts.all() else 0))
-    largest_first = np.argsort(-slot_bytes, kind="stable")
-    for slot in largest_first:
-        owner = owners[slot]
-        if owner >= 0 and overfull[owner] and 0 < slot_bytes[slot] <= loads[owner] - mean:
-            loads[owner] -= slot_bytes[slot]
-            counts[owner] -= 1
-            owners[slot] = -1
-    moving = largest_first[owners[largest_first] < 0]
-    _deal(owners, moving[slot_bytes[moving] > 0], slot_bytes, loads)
+    filled = np.argsort(-slot_bytes, kind="stable")[: np.count_nonzero(slot_bytes)]
+    loads = _deal(owners, filled[owners[filled] < 0], slot_bytes, shards)
+    # An empty shard is filled from all the others, however little each of them has to give.
+    overfull = loads > mean * (1 + (tolerance if loads.all() else 0))
+    for slot in filled[overfull[owners[filled]]]:
+        size, owner, lightest = slot_bytes[slot], owners[slot], loads.argmin()
+        if size <= min(loads[owner] - mean, mean * (1 + tolerance) - loads[lightest]):
+            loads[owner] -= size
+            loads[lightest] += size
+            owners[slot] = lightest
     # Empty slots even out the number of slots, so that future records spread evenly too.
-    counts = np.bincount(owners + 1, minlength=shards + 1)[1:]
-    _deal(owners, moving[slot_bytes[moving] == 0], np.ones_like(slot_bytes), counts)
+    _deal(owners, np.flatnonzero(owners < 0), np.ones_like(slot_bytes), shards)
     return owners
 
 
@@ -126,11 +122,13 @@ def write_shards(docs: DataFrame, shard_map: ShardMap, path: str) -> None:
     shard_map.route(docs).hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 
-def _deal(owners: np.ndarray, slots: np.ndarray, weights: np.ndarray, loads: np.ndarray) -> None:
-    lightest = sorted((load, shard) for shard, load in enumerate(loads.tolist()))
+def _deal(owners: np.ndarray, slots: np.ndarray, weights: np.ndarray, shards: int) -> np.ndarray:
+    """Give each of the ``slots`` in turn to the lightest shard, and return the shards' weights."""
+    loads = np.bincount(owners + 1, weights, shards + 1)[1:]
     for slot in slots:
-        load, owners[slot] = lightest[0]
-        heapq.heapreplace(lightest, (load + weights[slot], lightest[0][1]))
+        owners[slot] = loads.argmin()
+        loads[owners[slot]] += weights[slot]
+    return loads
 
 
 def _oversized_texts(records: DataFrame, shards: int) -> list[int]:
