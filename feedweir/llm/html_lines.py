@@ -55,6 +55,7 @@ _FURNITURE_WORDS = frozenset(
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ARTICLE_HEADER = re.compile(r"(article|entry|post|story)[-_]*head", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Python refuses to read very long numbers. Eight digits are already beyond the last code point.
@@ -140,7 +141,7 @@ class _LineReader(HTMLParser):
         if not element.unseen and (self._line.pieces or not blank):
             self._line.pieces.append((data, element))
             self._after_break &= blank
-            element.chars += 0 if blank else len(data)
+            element.chars += 0 if blank or element.in_link else len(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take ``<![...>`` for a comment, where the inherited method may raise."""
@@ -213,12 +214,15 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 def _is_furniture(element: Element, page_chars: int) -> bool:
     """Settle what the markup suggested, given the verdict on the element's parent.
 
-    A wrapper around the headline and most of the page is no furniture, whatever it is called, and
-    neither is the headline in the header of an article.
+    A wrapper around the headline and much of the page's text is no furniture, whatever it is
+    called, and neither is the headline in the header of an article.
     """
     if element.tag == "h1" and element.article:
         return element.article.furniture
-    wraps_page = element.tag in ("html", "body") or (
-        element.holds_headline and 2 * element.chars > page_chars and element.tag != "header"
-    )
-    return element.parent.furniture or (element.furniture and not wraps_page)
+    if element.tag == "h1" and (element.in_main or _ARTICLE_HEADER.search(element.parent.classes)):
+        return False
+    is_large = element.tag in ("article", "main") or 3 * element.chars > page_chars
+    is_header = "header" in (element.tag, *_NAME_WORD.findall(element.classes.lower()))
+    if element.tag in ("html", "body") or (element.holds_headline and is_large and not is_header):
+        return element.parent.furniture
+    return element.parent.furniture or element.furniture

@@ -125,7 +125,7 @@ def _reads_like(block: Element, usual: Element) -> bool:
 
 
 def _is_links(line: Line) -> bool:
-    """Whether a line is a pointer elsewhere. Paragraphs may have many links, headings only links."""
+    """Whether a line just points elsewhere. A paragraph may have many links, a heading be one."""
     if line.block.tag in HEADINGS:
         return False
     share = 0.1 if line.block.tag == "p" else 0.3

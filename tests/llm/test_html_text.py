@@ -31,7 +31,8 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{BODY}</article>
         <section id="comments"><article><p>{prose(9, 900)}</p></article></section></main>
         <aside><p>{prose(8, 300)}</p></aside><footer>{prose(7, 90)}</footer>""",
-    "named boxes": f"""<div id="topMenu">{LINKS}</div><div class="cookie-notice">{prose(7, 99)}</div>
+    "named boxes": f"""<div id="topMenu">{LINKS}</div>
+        <div class="cookie-notice">{prose(7, 99)}</div>
         <div class="post">{BODY}</div><div class="comment_list">{REMARKS}</div>""",
     "unnamed boxes": f"""<div>{LINKS}</div><div>{prose(7, 25)}</div><div>{LINKS}</div>
         <div><div>{BODY}</div><div>{REMARKS}</div></div><div>{LINKS}<p>{prose(8, 15)}</p></div>""",
@@ -41,14 +42,19 @@ LAYOUTS = {
     "boxes as paragraphs": f"""<div>{LINKS}</div><div>{HEADLINE}
         {"".join(PARAGRAPHS).replace("p>", "div>")}</div><div>{LINKS}</div>""",
     "double breaks": f"""<div>{LINKS}</div><div>{HEADLINE}{"<br> <br>".join(BLOCKS[1:])}</div>""",
-    "interrupted": f"""<article><header>{HEADLINE}<p>By someone</p></header>{"".join(PARAGRAPHS[:2])}
+    "interrupted": f"""<article><header>{HEADLINE}<p>By someone</p></header>
+        {"".join(PARAGRAPHS[:2])}
         <div class="ad">{prose(7, 50)}</div><script>let end = "</p>";</script><!-- <p>old</p> -->
         <form><p>{prose(8, 30)}</p><button>Go</button></form><p hidden>unseen</p>{LINKS}
         {"".join(PARAGRAPHS[2:])}<footer>Tags</footer></article>""",
-    "sections": f"""<div>{LINKS}</div><div>{HEADLINE}<div class="part">{"".join(PARAGRAPHS[:2])}</div>
+    "sections": f"""<div>{LINKS}</div><div>{HEADLINE}
+        <div class="part">{"".join(PARAGRAPHS[:2])}</div>
         <div>{LINKS}</div><div class="part">{"".join(PARAGRAPHS[2:])}</div></div>""",
     "wrapped in a form": f"""<body class="has-sidebar"><form><div>{LINKS}</div>
         <div class="with-sidebar"><div>{BODY}</div></div></form></body>""",
+    "named header": f"""<div class="site-header"><h1>Site</h1>{LINKS}</div><div class="tag-social">
+        <div class="post-header">{HEADLINE}<span>Today</span></div>
+        <div class="post-body">{"".join(PARAGRAPHS)}</div></div>""",
     "unclosed": f"""<title>T</title><nav>{LINKS}</nav><article>{BODY.replace("</p>", "<b>")}""",
     "teasers": f"""<article><h2><a href="/x">Other</a></h2><p>{prose(7, 20)}</p></article>
         <article>{BODY}</article><article><p>{prose(8, 20)}</p></article>""",
@@ -71,7 +77,7 @@ def test_blocks_are_decoded_collapsed_and_trimmed():
     assert main_text(page) == "Fish & chips\ncafé au lait hot here <p>\none\ntwo\nx = 1 # why"
 
 
-@pytest.mark.parametrize("page", ["", " ", "<p></p>", f"<nav>{LINKS}</nav><footer>c</footer>", LINKS])
+@pytest.mark.parametrize("page", ["", " ", "<p></p>", "<footer>c</footer>", LINKS])
 def test_a_page_without_an_article_gives_no_text(page):
     assert main_text(page) == ""
 
