@@ -91,7 +91,7 @@ def likeness(one: str, other: str) -> str:
 def near_fingerprints(
     fingerprints: DataFrame, radius: int = 3, blocks: int = 6, tile: int = TILE
 ) -> DataFrame:
-    """Each pair ``low`` < ``high`` of ``fingerprint`` values that differ in ``radius`` bits or less.
+    """Each pair ``low`` < ``high`` of ``fingerprint`` values at most ``radius`` bits apart.
 
     The bits are cut into ``blocks``, of which such a pair has at least ``blocks - radius`` in
     common. There is one table for each choice of that many blocks, keyed by their bits, so only

@@ -150,7 +150,7 @@ class SuffixIndex:
         return sides.where("copies = 1").drop("copies")
 
     def _in_step(self, array: str, level: str, how: str) -> DataFrame:
-        """The ``new`` and the ``old`` entry for each prefix. Both are bucketed, so neither moves."""
+        """The ``new`` and the ``old`` entry for each prefix. Neither array is shuffled."""
         entry = f"struct(copies, {', '.join(_PLACE)})"
         new = project(self._arrays.read(array), "prefix", new=entry)
         old = project(self._arrays.read(level), "prefix", old=entry)

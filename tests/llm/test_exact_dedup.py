@@ -38,7 +38,8 @@ def test_later_loads_are_checked_against_earlier_ones(spark, tmp_path, monkeypat
 
     def load(*records: tuple[int, str]) -> list[tuple]:
         index = DigestIndex(spark, str(tmp_path), buckets=3)
-        return rows(mark_copies(corpus(spark, records), index, loads=1), "doc_id", "keep_id", "kept")
+        marked = mark_copies(corpus(spark, records), index, loads=1)
+        return rows(marked, "doc_id", "keep_id", "kept")
 
     assert load((1, "a"), (2, "a"), (3, "b")) == [(1, 2, False), (2, 2, True), (3, 3, True)]
     for _ in range(2):

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,9 +48,7 @@ def test_each_window_elects_once_and_equal_windows_elect_alike(strings):
             content, lead = texts.data[window : window + 14].tobytes(), suffix - window
             assert 0 <= lead <= 6 and leads.setdefault(content, lead) == lead
             electors.append(window)
-    assert electors == [
-        int(offset) + i for offset, text in zip(texts.offsets, strings) for i in range(len(text) - 13)
-    ]
+    assert electors == [i for start, end in pairwise(texts.offsets) for i in range(start, end - 13)]
 
 
 def test_odd_rows_and_matches_at_the_limit(spark):
@@ -78,7 +77,7 @@ def test_an_empty_table_gives_an_empty_result(spark):
 def test_levels_merge_like_a_binary_counter_and_outlive_the_object(spark, tmp_path):
     root, records, sizes = str(tmp_path / "an index"), [], []
     for number in range(5):
-        batch = [(2 * number, prose(number, 30)), (2 * number + 1, f"{number}{prose(number // 2, 9)}")]
+        batch = [(number, prose(number, 30)), (10 + number, f"{number}{prose(number // 2, 9)}")]
         index = SuffixIndex(spark, root, min_match=24, depth=10, buckets=3)
         index.add(f"day {number}", corpus(spark, batch))
         index.add(f"day {number}", corpus(spark, batch))
