@@ -23,7 +23,7 @@ from feedweir.llm.packing import pack_documents
 from feedweir.llm.quality import drop_low_quality, fit_quality
 from feedweir.llm.reports import HELD_OUT
 from feedweir.llm.secret_scan import redact_secrets
-from feedweir.session import build_session
+from feedweir.session import build_session, configure
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,21 +37,25 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row with the largest id of each group of equal texts. Null equals empty."""
+    configure(spark)
     return drop_copies(docs)
 
 
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row with the smallest id of each group of near copies. Blank texts are a group."""
+    configure(spark)
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with its secrets blanked out and ``n_chars`` recounted. Null stays null."""
+    configure(spark)
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every token a place in a batch. A null or empty text has a row but no batch."""
+    configure(spark)
     return pack_documents(docs, load_vocabulary())
 
 
