@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from feedweir.distributed.joins import lookup
 from feedweir.distributed.scratch import materialize
-from feedweir.frames import extend, named, project
+from feedweir.frames import extend, extend_once, named, project
 from feedweir.llm.rows import TEXT
 
 BITS = 64
@@ -50,11 +50,12 @@ def simhash(
 
     Terms are summed up in the task that reads their text, so one row per document is shuffled. The
     weight for a bit is added up in one half of a long, and the weight against it is the remainder.
+    Rows that are repeated within a task vote together, which leaves each majority as it is.
     """
     split = project(
         docs,
         keys=f"struct({', '.join(keys)})",
-        variant=f"xxhash64({TEXT})",
+        variant=f"xxhash64({TEXT}, spark_partition_id())",
         words=f"regexp_extract_all({text}, {WORD}, 0)",
     )
     places = f"explode_outer(sequence(0, greatest(size(words) - {term_words}, 0)))"
@@ -73,7 +74,8 @@ def simhash(
     in_favour = f"shiftright(votes[bit % {half}], bit - bit % {half}) & {(1 << half) - 1}L"
     winners = f"""aggregate(sequence(0, {BITS - 1}), 0L,
         (bits, bit) -> IF(2 * ({in_favour}) > total, bits | shiftleft(1L, bit), bits))"""
-    decided = extend(extend(tallies, votes=f"array({', '.join(votes)})"), fingerprint=winners)
+    listed = extend_once(tallies, votes=f"array({', '.join(votes)})")
+    decided = project(listed, *flat_keys, "repeats", fingerprint=winners)
     rows = extend(decided, repeat="explode(sequence(1L, repeats))")
     return rows.select(*flat_keys, "fingerprint").toDF(*keys, "fingerprint")
 
