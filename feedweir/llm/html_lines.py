@@ -98,17 +98,18 @@ class Line:
         return " ".join("".join(shown).split())
 
 
-def read_lines(html: str) -> list[Line]:
-    """The lines of a page that have visible text, in page order. Any markup is tolerated."""
+def read_page(html: str) -> tuple[str, list[Line]]:
+    """A page's title, and its lines with visible text in page order. Any markup is tolerated."""
     reader = _LineReader()
     reader.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    return reader.lines
+    return " ".join("".join(reader.title).split()), reader.lines
 
 
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
+        self.title: list[str] = []
         self.lines: list[Line] = []
         root = Element("body")
         self._elements, self._open, self._blocks = [root], [root], [root]
@@ -138,7 +139,9 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element, blank = self._open[-1], data.isspace() or not data
-        if not element.unseen and (self._line.pieces or not blank):
+        if element.tag == "title":
+            self.title.append(data)
+        elif not element.unseen and (self._line.pieces or not blank):
             self._line.pieces.append((data, element))
             self._after_break &= blank
             element.chars += 0 if blank or element.in_link else len(data)

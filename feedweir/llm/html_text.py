@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedweir.llm.html_lines import HEADINGS, PROSE, Element, Line, read_lines
+from feedweir.llm.html_lines import HEADINGS, PROSE, Element, Line, read_page
 from feedweir.llm.texts import Texts, map_texts
 
 # Text counts this many times over where the page itself says that it is the article.
@@ -24,6 +25,16 @@ _MARKED_WEIGHT = 8
 # A headline may stand this many lines above the article's text, as above a byline and a date.
 _HEADLINE_REACH = 4
 
+# Votes count this many times over just below the headline, and again in the headline's container.
+_HEADLINE_WEIGHT = 3
+
+
+class _Place(NamedTuple):
+    """The ``container`` that lays out a line, and the kind of ``box`` around the line, if any."""
+
+    container: Element
+    box: tuple[str, str] | None = None
+
 
 def extract_main_text(
     pages: DataFrame, html: str = "html", output: str = "text", sigma: float = 1.0
@@ -45,14 +56,14 @@ def extract_main_text(
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
-    lines = read_lines(html)
+    title, lines = read_page(html)
     weights = np.array([len(line.text(links=False)) * _weight(line.block) for line in lines])
     if not weights.any():
         return ""
     # On a log scale, one huge paragraph does not form a cluster by itself.
     density = smooth(np.log1p(weights / [max(line.tags, 1) for line in lines]), sigma)
     threshold = min(content_threshold(density), density[weights > 0].max())
-    region = _region(lines, np.where(density >= threshold, weights, 0))
+    region = _region(lines, np.where(density >= threshold, weights, 0), _headline(title, lines))
     return "\n".join(text for line in region if (text := line.text()) and not _is_links(line))
 
 
@@ -71,40 +82,61 @@ def content_threshold(values: np.ndarray) -> float:
     return sums[best] / sizes[best] / 2
 
 
-def _region(lines: Sequence[Line], votes: np.ndarray) -> list[Line]:
-    """The lines of the container that the dense lines vote for, and of its like-named siblings."""
-    homes = _containers(lines)
-    tally: Counter[Element] = Counter()
-    for home, vote in zip(homes, votes.tolist()):
-        tally[home] += vote * (_MARKED_WEIGHT if home.holds_headline and home.tag != "body" else 1)
-    best = max(tally, key=tally.get)
-    if best.article:
-        return list(lines[best.first_line : best.last_line + 1])
+def _headline(title: str, lines: Sequence[Line]) -> int | None:
+    """The line of the longest heading that the title repeats, or else of the first ``h1``."""
+    texts = {n: line.text() for n, line in enumerate(lines) if line.block.tag in HEADINGS}
+    headings = {number: text for number, text in texts.items() if text}
+    in_title = [n for n, text in headings.items() if len(title) < 3 * len(text) and text in title]
+    first = next((number for number in headings if lines[number].block.tag == "h1"), None)
+    return max(in_title, key=lambda number: len(headings[number]), default=first)
+
 
-    sections = {home for home in +tally if _shape(home) == _shape(best)}
-    own = [number for number, home in enumerate(homes) if home in sections]
-    usual = lines[max(own, key=votes.__getitem__)].block
-    prose = [number for number in own if _reads_like(lines[number].block, usual)]
-    region = list(lines[prose[0] : prose[-1] + 1])
-    above = [line for line in lines[: prose[0]] if line.text(links=False)][-_HEADLINE_REACH:]
-    headline = [] if best.holds_headline else [line for line in above if line.block.tag == "h1"]
-    return headline[-1:] + region
+def _region(lines: Sequence[Line], votes: np.ndarray, headline: int | None) -> Sequence[Line]:
+    """The lines of the place that the dense lines vote for, and of its like-named siblings."""
+    places, tally = _places(lines), Counter()
+    for place, line, vote in zip(places, lines, votes.tolist()):
+        tally[place] += min(vote, 1) if line.block.tag in HEADINGS else vote
 
+    def is_headed(first: int, last: int) -> bool:
+        return headline is not None and first - _HEADLINE_REACH <= headline <= last
 
-def _containers(lines: Sequence[Line]) -> list[Element]:
+    def score(place: _Place) -> int:
+        if headline is None or place.box:
+            return tally[place]
+        first, last = place.container.first_line, place.container.last_line
+        around = places[headline].container
+        is_within = around.first_line <= first and last <= around.last_line
+        return tally[place] * _HEADLINE_WEIGHT ** (is_headed(first, last) + is_within)
+
+    container, box = max(tally, key=score)
+    first, last = container.first_line, container.last_line
+    if not container.article:
+        alike = {other for other, _ in +tally if _shape(other) == _shape(container)}
+        own = [n for n, (home, kind) in enumerate(places) if home in alike and kind in (None, box)]
+        first, last = own[0], own[-1]
+    above = [lines[headline]] if is_headed(first, first - 1) else []
+    return [*above, *lines[first : last + 1]]
+
+
+def _places(lines: Sequence[Line]) -> list[_Place]:
     """For each line its article, or else the nearest element that lays out several lines."""
-    known: dict[Element, Element] = {}
+    known: dict[Element, _Place] = {}
+    places = []
     for line in lines:
-        path = [line.block]
-        while path[-1] not in known and not _is_container(path[-1]):
-            path.append(path[-1].article or path[-1].parent)
-        known.update(dict.fromkeys(path, known.get(path[-1], path[-1])))
-    return [known[line.block] for line in lines]
+        path, element = [], line.block.article or line.block
+        while element not in known and not _is_container(element):
+            path.append(element)
+            element = element.parent
+        is_boxed = path and path[-1].tag not in PROSE
+        box = (path[-1].tag, path[-1].classes) if is_boxed else None
+        places.append(known.get(element) or _Place(element, box))
+        known.update(dict.fromkeys(path, places[-1]))
+    return places
 
 
 def _is_container(element: Element) -> bool:
     if element.article or not element.parent:
-        return element.article in (element, None)
+        return True
     # A table cell with several blocks in it lays out the page.
     lays_out = element.tag not in PROSE or element.tag == "td"
     return lays_out and element.last_line > element.first_line
@@ -120,10 +152,6 @@ def _shape(element: Element) -> tuple:
     return (element.parent, element.tag, element.classes) if named else (element,)
 
 
-def _reads_like(block: Element, usual: Element) -> bool:
-    return block.tag in PROSE or (block.tag, block.classes) == (usual.tag, usual.classes)
-
-
 def _is_links(line: Line) -> bool:
     """Whether a line just points elsewhere. A paragraph may have many links, a heading be one."""
     if line.block.tag in HEADINGS:

@@ -66,6 +66,16 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_a_short_article_outweighs_longer_boxes_by_its_headline(heading):
+    headline, text = prose(5, 9), prose(6, 25)
+    notices = [f'<div class="k{n}"><p>{prose(n, 30)}</p></div>' for n in range(3)]
+    page = f"""<title>{headline} | Site</title><div>{notices[0]}{LINKS}{notices[1]}
+        <div><{heading}>{headline}</{heading}><div><p>{text}</p><p>Done.</p></div></div>
+        <div>{REMARKS}</div>{notices[2]}</div>"""
+    assert main_text(page) == f"{headline}\n{text}\nDone."
+
+
 def test_how_the_source_is_broken_into_lines_makes_no_difference():
     assert main_text(LAYOUTS["unnamed boxes"].replace("><", ">\n  <")) == ARTICLE
 
