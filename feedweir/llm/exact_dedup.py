@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.distributed.joins import lookup
 from feedweir.distributed.scratch import materialize, scratch_folder
-from feedweir.distributed.sequences import even_cuts, range_number
 from feedweir.frames import extend, named, project
-from feedweir.llm.rows import IDENTITY, identified, keep_rows
+from feedweir.llm.rows import IDENTITY, id_ranges, identified, keep_rows
 from feedweir.llm.storage import SortedRuns, VersionLog
 from feedweir.session import shuffle_partitions
 
@@ -100,8 +99,7 @@ def _digests(docs: DataFrame) -> DataFrame:
 
 def _verdicts(digests: DataFrame, index: DigestIndex | None, loads: int) -> DataFrame:
     index = index or DigestIndex(digests.sparkSession, scratch_folder(digests.sparkSession))
-    load = range_number("doc_id", even_cuts(digests, "doc_id", loads))
-    for number in reversed(range(loads)):
-        index.append(digests.where(f"{load} = {number}"))
+    for load in reversed(id_ranges(digests, loads)):
+        index.append(load)
     sizes = digests.groupBy("digest").agg(*named(group_size="count(*)"))
     return lookup(digests, index.with_keepers(sizes), "digest")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from feedweir.distributed.joins import lookup
 from feedweir.distributed.scratch import materialize, scratch_folder, scratch_scope
 from feedweir.frames import extend, named, project, stack
-from feedweir.llm.rows import TEXT
+from feedweir.llm.rows import TEXT, id_ranges
 from feedweir.llm.suffix_index import OWNER, SuffixIndex
 from feedweir.llm.texts import Texts, offsets_of, ranges
 from feedweir.session import shuffle_files_released
@@ -36,12 +36,12 @@ _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
 def remove_repeats(docs: DataFrame, min_match: int = 200, batches: int = 4) -> DataFrame:
-    """Deal ``docs`` into even ``batches``, index them one by one, and :func:`cut_repeats`."""
+    """Index all ``docs`` in that many ``batches``, one after the other, and :func:`cut_repeats`."""
     spark = docs.sparkSession
     with shuffle_files_released(spark):
         index = SuffixIndex(spark, scratch_folder(spark), min_match)
-        for batch in range(batches):
-            index.add(str(batch), docs.where(f"pmod(hash({OWNER['doc']}), {batches}) = {batch}"))
+        for number, batch in enumerate(id_ranges(docs, batches)):
+            index.add(str(number), batch)
         return cut_repeats(docs, index)
 
 

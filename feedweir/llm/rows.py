@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from feedweir.distributed.sequences import even_cuts
 from feedweir.frames import extend, named, project
 from feedweir.session import shuffle_partitions
 
@@ -19,6 +20,18 @@ def identified(docs: DataFrame) -> DataFrame:
     return project(docs, doc_id="bigint(doc_id)", text=TEXT, **IDENTITY)
 
 
+def id_ranges(docs: DataFrame, count: int) -> list[DataFrame]:
+    """All of ``docs`` in up to ``count`` even, ascending ranges of ids. Null ids are in the first.
+
+    The bounds reach the scan, so each range skips the files that hold none of its ids.
+    """
+    ranges, rest = [], docs
+    for cut in sorted(set(even_cuts(docs, "doc_id", count))):
+        ranges.append(rest.where(f"doc_id <= {cut}L OR doc_id IS NULL"))
+        rest = docs.where(f"doc_id > {cut}L")
+    return [*ranges, rest]
+
+
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each :data:`IDENTITY` in ``chosen``.
 
