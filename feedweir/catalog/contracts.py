@@ -94,6 +94,11 @@ def preflight(fetches: DataFrame, contracts: DataFrame, catalog: Catalog) -> Dat
     return lookup(fetches, issues, "contract_id", "left")
 
 
+def unblocked(fetches: DataFrame) -> DataFrame:
+    """The fetches for which :func:`preflight` has found no issue."""
+    return fetches.where("(size(issues) > 0) IS NOT TRUE")
+
+
 def issue_impact(issues: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add to each issue how many fetches and sources its contract blocks, and since when."""
     blocked = fetches.groupBy("contract_id").agg(

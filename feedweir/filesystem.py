@@ -23,10 +23,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The names of what lies directly in ``folder``."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
-
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 

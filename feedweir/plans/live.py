@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.catalog.contracts import preflight
+from feedweir.catalog.contracts import preflight, unblocked
 from feedweir.distributed.scratch import materialize, scratch_scope
 from feedweir.frames import project
 from feedweir.operators.dependencies import replay_waves
@@ -37,8 +37,7 @@ def sync_live_endpoints(
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     with scratch_scope():
         fetches = materialize(preflight(tables.calls("fetch"), tables.contracts, tables))
-        cleared = fetches.where("(size(issues) > 0) IS NOT TRUE")
-        responses = store.save("responses", fetch_payloads(cleared, transport))
+        responses = store.save("responses", fetch_payloads(unblocked(fetches), transport))
         screened = screen_fetches(fetches, responses, run_time)
         database.stage(screened.updates)
         results = _update_in_waves(database, screened.updates, store)

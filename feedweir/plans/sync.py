@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.catalog.contracts import preflight
+from feedweir.catalog.contracts import preflight, unblocked
 from feedweir.distributed.joins import lookup, only_batches, without_batches
 from feedweir.distributed.scratch import materialize, scratch_scope
 from feedweir.distributed.skew import Step, unchanged
@@ -57,8 +57,7 @@ def check_fetch_and_sync(
     tables, store = Tables(spark, inputs), OutputStore(spark, output)
     with scratch_scope():
         fetches = materialize(preflight(tables.calls("fetch"), tables.contracts, tables))
-        cleared = fetches.where("(size(issues) > 0) IS NOT TRUE")
-        responses = materialize(http.request_logged(cleared, transport, tables))
+        responses = materialize(http.request_logged(unblocked(fetches), transport, tables))
         result = screen_fetches(fetches, responses, run_time).apply_to(tables.target)
         store.publish({**vars(result), "responses": responses})
     summary = store.read("summary")

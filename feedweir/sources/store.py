@@ -132,8 +132,8 @@ class OutputStore:
         folders = self.locations(name)
         if table.shelf and beside is not None:
             shelves = beside.selectExpr(_shelf_number(table.shelf)).distinct().collect()
-            wanted = {f"{_SHELF}={number}" for (number,) in shelves}
-            folders = [f"{f}/{s}" for f in folders for s in self._files.names(f) if s in wanted]
+            wanted = (f"{part}/{_SHELF}={number}" for part in folders for (number,) in shelves)
+            folders = list(filter(self._files.exists, wanted))
         rows = self._load(table, folders)
         if table.keys and len(table.parts) > 1:
             rows = _newest(rows, table.keys)
@@ -237,4 +237,4 @@ def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _shelf_number(shelf: str) -> str:
-    return f"pmod({shelf}, {MAX_SHELVES})"
+    return f"pmod(coalesce({shelf}, 0), {MAX_SHELVES})"
