@@ -88,7 +88,7 @@ def mark_copies(docs: DataFrame, index: DigestIndex | None = None, loads: int =
 
 def drop_copies(docs: DataFrame, index: DigestIndex | None = None, loads: int = 2) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`mark_copies` keeps."""
-    return keep_rows(docs, _verdicts(_digests(docs), index, loads).where("doc_id <=> keep_id"))
+    return keep_rows(docs, _verdicts(_digests(docs), index, loads), "doc_id <=> keep_id")
 
 
 def _digests(docs: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     of the text.
     """
     groups = _groups(docs, shingle_words, radius)
-    return keep_rows(docs, groups.where(" AND ".join(f"{key} = first.{key}" for key in IDENTITY)))
+    return keep_rows(docs, groups, " AND ".join(f"{key} = first.{key}" for key in IDENTITY))
 
 
 def link_fingerprints(

@@ -11,7 +11,7 @@ from feedweir.distributed.joins import lookup
 from feedweir.distributed.scratch import materialize
 from feedweir.frames import extend, named, project
 from feedweir.llm.bpe import count_tokens, encode_texts
-from feedweir.llm.rows import IDENTITY, identified, keep_rows, number_within
+from feedweir.llm.rows import IDENTITY, identified, number_within
 from feedweir.llm.vocabulary import Vocabulary
 
 
@@ -100,7 +100,7 @@ def padded_batches(
     wanted = extend(plan, doc="coalesce(doc_id, text_hash)", variant="text_hash")
     wanted = wanted.where("n_tokens > 0")
     cuts = wanted.groupBy(*IDENTITY).agg(*named(cuts="collect_set(struct(first_token, n_tokens))"))
-    texts = identified(keep_rows(docs, cuts)).join(cuts, list(IDENTITY))
+    texts = identified(docs).dropDuplicates(list(IDENTITY)).join(cuts, list(IDENTITY))
     sliced = """inline(transform(cuts, cut -> struct(
         cut.first_token, slice(token_ids, int(cut.first_token) + 1, int(cut.n_tokens)) AS ids)))"""
     pieces = encode_texts(texts, vocabulary).selectExpr(*IDENTITY, sliced)

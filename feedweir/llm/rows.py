@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from feedweir.distributed.scratch import materialize
 from feedweir.distributed.sequences import even_cuts
 from feedweir.frames import extend, named, project
+from feedweir.functions.bitmaps import bit_of, holds, word_of
 from feedweir.session import shuffle_partitions
 
 TEXT = "coalesce(string(text), '')"
@@ -14,6 +17,9 @@ TEXT = "coalesce(string(text), '')"
 # Rows without an id are spread by their text, so that they do not form one hot key.
 IDENTITY = {"doc": f"coalesce(bigint(doc_id), xxhash64({TEXT}))", "variant": f"xxhash64({TEXT})"}
 
+# Ids wrap around in a screen of this many bits, so it is broadcast as at most 2^21 words.
+SCREEN_BITS = 1 << 27
+
 
 def identified(docs: DataFrame) -> DataFrame:
     """Just the ``doc_id``, the non-null ``text`` and the :data:`IDENTITY` of each document."""
@@ -32,17 +38,29 @@ def id_ranges(docs: DataFrame, count: int) -> list[DataFrame]:
     return [*ranges, rest]
 
 
-def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each :data:`IDENTITY` in ``chosen``.
+def keep_rows(docs: DataFrame, verdicts: DataFrame, stays: str) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each :data:`IDENTITY` that ``stays``.
+
+    ``verdicts`` has the identity of every row of ``docs``, and ``stays`` is a condition on it.
+    Among rows with the same id and text, the one that prints first is kept.
 
-    Among rows with the same id and text, the one that prints first stays.
+    Most rows stay, and their texts need not move. A bitmap of bounded size screens the ids, and
+    only the rows that it cannot clear are shuffled to meet their verdicts.
     """
-    keys = list(IDENTITY)
+    keys, slot = list(IDENTITY), f"pmod(doc, {SCREEN_BITS})"
+    judged = verdicts.groupBy(keys).agg(*named(rows="count(*)", stays=f"bool_or({stays})"))
+    doubtful = materialize(judged.where("rows > 1 OR NOT stays"))
+    bits = project(doubtful, word=word_of(slot), bit=bit_of(slot))
+    screen = F.broadcast(bits.groupBy("word").agg(*named(marks="bit_or(bit)")))
+
     others = ", ".join(_quoted(name) for name in docs.columns if name.lower() != "text")
     packed = project(docs, whole="struct(*)", tie=f"string(struct({others}))", **IDENTITY)
+    screened = extend(packed, word=word_of(slot)).join(screen, "word", "left")
+    is_suspect = f"coalesce({holds('marks', slot)}, false)"
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY tie)"
-    single = extend(packed, place=place).where("place = 1")
-    return single.join(chosen.select(keys), keys, "semi").select("whole.*")
+    single = extend(screened.where(is_suspect), place=place).where("place = 1")
+    acquitted = single.join(doubtful.where("NOT stays"), keys, "anti")
+    return screened.where(f"NOT {is_suspect}").select("whole.*").union(acquitted.select("whole.*"))
 
 
 def number_within(rows: DataFrame, group: str, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedweir.llm.rows import identified, keep_rows, number_within
+from feedweir.llm.rows import SCREEN_BITS, identified, keep_rows, number_within
 from feedweir.llm.storage import VersionLog
 from feedweir.llm.texts import Texts, ranges
 from tests.llm.samples import bag
@@ -41,8 +41,15 @@ def test_numbering_is_gapless_and_the_same_for_any_number_of_tasks(spark, set_co
 def test_one_of_rows_that_differ_only_in_other_columns_stays(spark):
     records = [(1, "a", "y"), (1, "a", "x"), (1, "b", "z"), (None, None, None)]
     docs = frame(spark, "doc_id BIGINT, text STRING, `odd.name` STRING", records)
-    chosen = identified(docs).where("text <> 'b'")
-    assert bag(keep_rows(docs, chosen)) == bag([(1, "a", "x"), (None, None, None)])
+    kept = keep_rows(docs, identified(docs), "text <> 'b'")
+    assert bag(kept) == bag([(1, "a", "x"), (None, None, None)])
+
+
+def test_ids_that_collide_in_the_screen_keep_their_own_verdicts(spark):
+    ids = [-SCREEN_BITS + 5, 4, 5, SCREEN_BITS + 5]
+    docs = frame(spark, "doc_id BIGINT, text STRING", [(doc_id, "same") for doc_id in ids])
+    kept = keep_rows(docs, identified(docs), "doc_id <> 5")
+    assert rows(kept, "doc_id") == [(doc_id,) for doc_id in ids if doc_id != 5]
 
 
 def test_a_version_cannot_be_written_twice(spark, tmp_path):
