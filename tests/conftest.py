@@ -4,11 +4,16 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from feedweir.distributed import skew
 from feedweir.session import build_session
 
+# Spark shares the machine with the tests, so drawing examples may be slow at any moment.
+settings.register_profile("beside spark", suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside spark")
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
