@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -78,15 +79,25 @@ def find_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", mark: str = "[REDACTED]"
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    text: str = "text",
+    length: str = "n_chars",
+    mark: str = "[REDACTED]",
 ) -> DataFrame:
     """Put ``mark`` in ``text`` in place of each secret, or of each run of overlapping ones.
 
-    All rows and columns stay, and so does every text without a secret, a null one included.
+    If there is a column ``length``, it is recounted for those rows. All rows and columns stay, and
+    a row without a secret, one with a null text included, stays exactly as it is.
     """
-    scanner = Scanner(rules)
-    redacted = map_texts(F.make_valid_utf8(text), lambda part: scanner.redact(part, mark), "string")
-    return docs.withColumn(text, F.coalesce(redacted, F.col(text)))
+    redact = partial(Scanner(rules).redact, mark=mark)
+    redacted = map_texts(F.make_valid_utf8(text), redact, "string")
+    marked = docs.select(F.struct("*").alias("old"), redacted.alias("redacted"))
+    new = marked.old.withField(text, marked.redacted)
+    if length in docs.columns:
+        new = new.withField(length, F.length(marked.redacted).cast(docs.schema[length].dataType))
+    row = F.when(marked.redacted.isNull(), marked.old).otherwise(new)
+    return marked.select(row.alias("row")).select("row.*")
 
 
 class Scanner:
