@@ -12,7 +12,6 @@ import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedweir.distributed.scratch import scratch_folder, scratch_scope
 from feedweir.filesystem import FileSystem
@@ -48,9 +47,9 @@ def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets blanked out and ``n_chars`` recounted. Null stays null."""
+    """Blank out secrets and recount ``n_chars``. All other rows, null ones too, are untouched."""
     configure(spark)
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return redact_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
