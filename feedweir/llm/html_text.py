@@ -8,7 +8,6 @@ above it vote for the region that holds the article, and that region is kept wit
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedweir.llm.html_lines import HEADINGS, PROSE, Element, Line, read_page
-from feedweir.llm.texts import Texts, map_texts
+from feedweir.llm.texts import Texts, map_texts, offsets_of
 
 # Text counts this many times over where the page itself says that it is the article.
 _MARKED_WEIGHT = 8
@@ -35,6 +34,12 @@ class _Place(NamedTuple):
     container: Element
     box: tuple[str, str] | None = None
 
+    @property
+    def shape(self) -> tuple[Element | None, str, str]:
+        """The parent, tag and classes, which an article's sections share whatever their size."""
+        container, box = self
+        return (container, *box) if box else (container.parent, container.tag, container.classes)
+
 
 def extract_main_text(
     pages: DataFrame, html: str = "html", output: str = "text", sigma: float = 1.0
@@ -63,8 +68,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     # On a log scale, one huge paragraph does not form a cluster by itself.
     density = smooth(np.log1p(weights / [max(line.tags, 1) for line in lines]), sigma)
     threshold = min(content_threshold(density), density[weights > 0].max())
-    region = _region(lines, np.where(density >= threshold, weights, 0), _headline(title, lines))
-    return "\n".join(text for line in region if (text := line.text()) and not _is_links(line))
+    ballot = _Ballot(lines, np.where(density >= threshold, weights, 0), _headline(title, lines))
+    return "\n".join(filter(None, (lines[number].text() for number in ballot.article())))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -91,31 +96,79 @@ def _headline(title: str, lines: Sequence[Line]) -> int | None:
     return max(in_title, key=lambda number: len(headings[number]), default=first)
 
 
-def _region(lines: Sequence[Line], votes: np.ndarray, headline: int | None) -> Sequence[Line]:
-    """The lines of the place that the dense lines vote for, and of its like-named siblings."""
-    places, tally = _places(lines), Counter()
-    for place, line, vote in zip(places, lines, votes.tolist()):
-        tally[place] += min(vote, 1) if line.block.tag in HEADINGS else vote
-
-    def is_headed(first: int, last: int) -> bool:
-        return headline is not None and first - _HEADLINE_REACH <= headline <= last
-
-    def score(place: _Place) -> int:
-        if headline is None or place.box:
-            return tally[place]
+class _Ballot:
+    """The ``votes`` of a page's dense lines for the places that they stand in."""
+
+    def __init__(self, lines: Sequence[Line], votes: np.ndarray, headline: int | None):
+        self._lines, self._headline, self._places = lines, headline, _places(lines)
+        self._is_heading = np.array([line.block.tag in HEADINGS for line in lines])
+        self._is_links = np.array([_is_links(line) for line in lines])
+        is_shown = np.array([bool(line.text()) for line in lines])
+        self._is_prose = is_shown & ~self._is_heading & ~self._is_links
+        self._votes = np.where(self._is_heading, np.minimum(votes, 1), votes).tolist()
+        self._members: dict[_Place, list[int]] = {}
+        for number, place in enumerate(self._places):
+            self._members.setdefault(place, []).append(number)
+
+    def article(self) -> list[int]:
+        """The numbers of the lines in the winning region, with its headline and without menus."""
+        winner = max(self._members, key=self._score)
+        first, last = self._extent(winner)
+        prose, links = offsets_of(self._is_prose), offsets_of(self._is_links)
+
+        def is_menu(number: int) -> bool:
+            if not self._is_heading[number] or number == self._headline:
+                return self._is_links[number]
+            box = self._lines[number].block.parent
+            start, end = box.first_line, box.last_line + 1
+            return prose[start] == prose[end] and links[start] < links[end]
+
+        numbers = [*self._headline_above(winner, first), *range(first, last + 1)]
+        return [number for number in numbers if not is_menu(number)]
+
+    def _score(self, place: _Place) -> int:
+        members = self._members[place]
+        votes = sum(self._votes[number] for number in members)
+        if self._headline is None:
+            return votes
         first, last = place.container.first_line, place.container.last_line
-        around = places[headline].container
+        around = self._places[self._headline].container
         is_within = around.first_line <= first and last <= around.last_line
-        return tally[place] * _HEADLINE_WEIGHT ** (is_headed(first, last) + is_within)
-
-    container, box = max(tally, key=score)
-    first, last = container.first_line, container.last_line
-    if not container.article:
-        alike = {other for other, _ in +tally if _shape(other) == _shape(container)}
-        own = [n for n, (home, kind) in enumerate(places) if home in alike and kind in (None, box)]
-        first, last = own[0], own[-1]
-    above = [lines[headline]] if is_headed(first, first - 1) else []
-    return [*above, *lines[first : last + 1]]
+        if place.box:
+            first, last, is_within = members[0], members[0], self._is_story(place.container)
+        is_headed = first - _HEADLINE_REACH <= self._headline <= last
+        return votes * _HEADLINE_WEIGHT ** (is_headed + is_within)
+
+    def _extent(self, winner: _Place) -> tuple[int, int]:
+        """The first and the last line of the ``winner`` and of the sections that go with it."""
+        if winner.container.article:
+            return winner.container.first_line, winner.container.last_line
+        parent, tag, classes = winner.shape
+        is_named, is_story = classes or tag == "section", self._is_story(parent)
+        own = list(self._members[winner])
+        for place, members in self._members.items():
+            dense = [number for number in members if self._is_prose[number] and self._votes[number]]
+            if place.shape == winner.shape:
+                is_plain = self._is_prose[members].any() and not self._is_links[members].any()
+                own += members if (is_named and dense) or (is_story and is_plain) else []
+            elif place == _Place(parent) and (winner.box or is_story):
+                own += members if winner.box else dense
+        return min(own), max(own)
+
+    def _headline_above(self, winner: _Place, first: int) -> list[int]:
+        """The page's headline if it is just above line ``first``, or else the parent's heading."""
+        if self._headline is not None and first - _HEADLINE_REACH <= self._headline:
+            return [self._headline] if self._headline < first else []
+        parent = None if winner.container.article else winner.shape[0]
+        is_headed = parent and parent.first_line == first - 1 and self._is_heading[first - 1]
+        return [first - 1] if is_headed else []
+
+    def _is_story(self, element: Element | None) -> bool:
+        """Whether ``element`` opens with the headline and is less than the whole page."""
+        if self._headline is None or element is not self._places[self._headline].container:
+            return False
+        is_part = element.last_line - element.first_line < len(self._lines) - 1
+        return is_part and self._headline - element.first_line < _HEADLINE_REACH
 
 
 def _places(lines: Sequence[Line]) -> list[_Place]:
@@ -146,12 +199,6 @@ def _weight(block: Element) -> int:
     return _MARKED_WEIGHT ** (bool(block.article) + block.in_main)
 
 
-def _shape(element: Element) -> tuple:
-    """What the sections of one article have in common. Unnamed boxes are not taken to be alike."""
-    named = element.classes or element.tag == "section"
-    return (element.parent, element.tag, element.classes) if named else (element,)
-
-
 def _is_links(line: Line) -> bool:
     """Whether a line just points elsewhere. A paragraph may have many links, a heading be one."""
     if line.block.tag in HEADINGS:

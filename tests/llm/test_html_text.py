@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import islice
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -76,6 +77,35 @@ def test_a_short_article_outweighs_longer_boxes_by_its_headline(heading):
     assert main_text(page) == f"{headline}\n{text}\nDone."
 
 
+def among_unnamed_boxes(story: str) -> str:
+    return f"""<div><p>{prose(7, 30)}</p></div><div>{LINKS}</div><div>{story}</div>
+        <div><h3>About</h3><p>{prose(8, 50)}</p>{LINKS}</div><div>{REMARKS}</div>"""
+
+
+@pytest.mark.parametrize("box", ["<div>", '<div class="part">'])
+@pytest.mark.parametrize("sizes", [(1, 4), (2, 3), (4, 1), (1, 2, 1, 1), (1, 1, 1, 1, 1)])
+def test_sections_of_any_size_make_one_article(box, sizes):
+    paragraphs = iter(PARAGRAPHS)
+    sections = "".join(f"{box}{''.join(islice(paragraphs, size))}</div>" for size in sizes)
+    assert main_text(among_unnamed_boxes(HEADLINE + sections)) == ARTICLE
+
+
+def test_a_lead_between_the_headline_and_the_body_is_kept():
+    story = f"{HEADLINE}{PARAGRAPHS[0]}<div>{''.join(PARAGRAPHS[1:])}</div>"
+    assert main_text(among_unnamed_boxes(story)) == ARTICLE
+
+
+def test_a_lesser_heading_that_opens_the_story_is_its_headline():
+    story = f"<h2>{BLOCKS[0]}</h2><div>{''.join(PARAGRAPHS)}</div>"
+    assert main_text(among_unnamed_boxes(story)) == ARTICLE
+
+
+def test_a_box_of_links_goes_together_with_its_heading():
+    story = BODY.replace(PARAGRAPHS[2], f"<div><h3>Read on</h3>{LINKS}</div>{PARAGRAPHS[2]}")
+    assert main_text(among_unnamed_boxes(story)) == ARTICLE
+    assert main_text(f"<article>{story}</article>") == ARTICLE
+
+
 def test_how_the_source_is_broken_into_lines_makes_no_difference():
     assert main_text(LAYOUTS["unnamed boxes"].replace("><", ">\n  <")) == ARTICLE
 
