@@ -105,7 +105,7 @@ def near_fingerprints(
     """
     if not 0 <= radius < blocks <= BITS:
         raise ValueError("There must be more blocks than bits that may differ")
-    masks = _table_masks(radius, blocks)
+    masks = ", ".join(f"{mask}L" for mask in table_masks(radius, blocks))
     distinct = materialize(fingerprints.select("fingerprint").dropna().distinct())
     tables = distinct.selectExpr("fingerprint", f"posexplode(array({masks})) AS (table, mask)")
     entries = project(tables, "fingerprint", "table", bucket="fingerprint & mask")
@@ -155,6 +155,6 @@ def block_masks(blocks: int) -> list[int]:
     return [(1 << high) % (1 << BITS) - (1 << low) for low, high in pairwise(edges)]
 
 
-def _table_masks(radius: int, blocks: int) -> str:
-    chosen = combinations(block_masks(blocks), blocks - radius)
-    return ", ".join(f"{sum(masks)}L" for masks in chosen)
+def table_masks(radius: int, blocks: int) -> list[int]:
+    """Masks such that fingerprints at most ``radius`` bits apart agree under at least one."""
+    return [sum(masks) for masks in combinations(block_masks(blocks), blocks - radius)]

@@ -1,15 +1,16 @@
 """Near-duplicate groups by SimHash, with BK-trees to find the fingerprints that are close.
 
-Two fingerprints that differ in at most r bits agree in one of r + 1 blocks of bits. So each
-fingerprint goes to one shard per block, chosen by that block's bits, and only has to be looked up
-in those shards. A shard is held as trees of bounded size, however many near copies crowd into it.
+Two fingerprints that differ in at most r bits agree in all but r of the blocks that the bits are
+cut into. So each fingerprint goes to one shard per choice of agreeing blocks, keyed by their bits,
+and only has to be looked up in those shards. A larger corpus gets more blocks and so longer keys. A
+shard is held as trees of bounded size, however many near copies crowd into it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from math import ceil
+from math import ceil, comb
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -22,7 +23,7 @@ from feedweir.distributed.joins import lookup
 from feedweir.distributed.scratch import materialize
 from feedweir.frames import extend, named, project
 from feedweir.llm.bk_tree import BKTree
-from feedweir.llm.fingerprints import block_masks, simhash
+from feedweir.llm.fingerprints import BITS, simhash, table_masks
 from feedweir.llm.rows import IDENTITY, identified, keep_rows
 from feedweir.llm.texts import evaluated_once
 
@@ -74,11 +75,12 @@ def link_fingerprints(
     Each search hands on only a spanning forest of the links that it finds, which connects the same
     fingerprints with far fewer edges. ``fingerprints`` should be a stored table.
     """
-    count, masks = fingerprints.count(), block_masks(radius + 1)
+    count = fingerprints.count()
+    masks = shard_masks(count, radius, tree_size)
     shards = max(1, ceil(2 * count / tree_size))
     homes = ", ".join(
-        f"{block * shards}L + pmod(xxhash64(fingerprint & {mask}L), {shards}L)"
-        for block, mask in enumerate(masks)
+        f"{table * shards}L + pmod(xxhash64(fingerprint & {mask}L), {shards}L)"
+        for table, mask in enumerate(masks)
     )
     placed = project(fingerprints, "fingerprint", shard=f"explode(array({homes}))")
     sizes = placed.groupBy("shard").agg(*named(trees=f"ceil(count(*) / {tree_size})"))
@@ -98,6 +100,21 @@ def link_fingerprints(
     return searches.select("members", "tree").mapInArrow(search, "a BIGINT, b BIGINT")
 
 
+def shard_masks(count: int, radius: int, tree_size: int = TREE_SIZE) -> list[int]:
+    """The keys under which each of ``count`` fingerprints is looked up in the fewest trees.
+
+    More blocks put it into more shards, but fewer unrelated fingerprints share a key with it.
+    """
+    if not 0 <= radius < BITS:
+        raise ValueError(f"The radius must be from 0 to {BITS - 1} bits")
+
+    def lookups(blocks: int) -> float:
+        sharing_a_key = count / 2 ** (BITS * (blocks - radius) / blocks)
+        return comb(blocks, radius) * (1 + sharing_a_key / tree_size / 2)
+
+    return table_masks(radius, min(range(radius + 1, BITS + 1), key=lookups))
+
+
 def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's identity and fingerprint, with the identity of the ``first`` row of its group."""
     keys = ["doc_id", *IDENTITY]

@@ -6,9 +6,16 @@ import numpy as np
 import pytest
 
 from feedweir.distributed.graphs import local_components
-from feedweir.llm import bk_tree, reports
+from feedweir.llm import bk_tree, near_dedup, reports
 from feedweir.llm.bk_tree import BKTree
-from feedweir.llm.near_dedup import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from feedweir.llm.fingerprints import block_masks
+from feedweir.llm.near_dedup import (
+    TREE_SIZE,
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicate_groups,
+    shard_masks,
+)
 from tests.llm import brute_force
 from tests.llm.brute_force import clouds, distance
 from tests.llm.samples import Row, bag, corpus, odd_rows, prose, sample_rows
@@ -55,6 +62,24 @@ def test_links_connect_what_all_pairs_would(spark, set_conf, tree_size, broadcas
     assert lowest == {value: min(group) for value, group in groups.items() if len(group) > 1}
 
 
+def test_keys_grow_with_the_corpus_so_that_lookups_stay_few():
+    assert shard_masks(0, 2) == shard_masks(10**9, 2) == block_masks(3)
+    for count in (10**10, 10**11, 10**12):
+        key_bits = [(mask % 2**64).bit_count() for mask in shard_masks(count, 2)]
+        assert len(key_bits) == 6 and count / 2 ** min(key_bits) < TREE_SIZE
+
+
+@pytest.mark.parametrize("radius", [2, 3])
+def test_the_keys_of_a_huge_corpus_lose_no_link(spark, monkeypatch, radius):
+    monkeypatch.setattr(near_dedup, "shard_masks", lambda *_: shard_masks(10**12, radius))
+    values = clouds(seed=3, centres=3, members=120)
+    table = frame(spark, "fingerprint BIGINT", [(value,) for value in values])
+    links = rows(link_fingerprints(table, radius, tree_size=40))
+    lowest = dict(zip(*(part.tolist() for part in local_components(np.array(links)))))
+    groups = brute_force.groups(values, radius)
+    assert lowest == {value: min(group) for value, group in groups.items() if len(group) > 1}
+
+
 def test_odd_rows_and_near_copies(spark):
     text = prose(30, 3_000)
     records = [
