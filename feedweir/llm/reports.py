@@ -119,7 +119,10 @@ def shard_assignment(
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in each document, with counts and a digest of those that the base rules find."""
+    """The secrets in each document, with counts and a digest of those that the base rules find.
+
+    The span of a base rule is its whole match, so that of an assignment starts at the name.
+    """
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*wanted: str) -> str:
@@ -129,7 +132,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     return project(
-        find_secrets(read_table(spark, folder, "documents")),
+        find_secrets(read_table(spark, folder, "documents"), with_context=kinds),
         "doc_id",
         **{f"n_{kind}": f"bigint(size({of_kinds(kind)}))" for kind in kinds},
         base_sha256=f"sha2({listed(of_kinds(*kinds))}, 256)",

@@ -7,7 +7,7 @@ automaton read forward to the end of the match. Nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -67,15 +67,22 @@ _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "en
 
 
 def find_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", output: str = "secrets"
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    text: str = "text",
+    output: str = "secrets",
+    with_context: Collection[str] = (),
 ) -> DataFrame:
     """Append ``output``: the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
 
     Positions count code points from 0 and the end is exclusive. Spans are ordered by start, then
     as the ``rules`` are; those of different rules may overlap. A null or empty text has none. Each
     row is scanned alone, and a column already called ``output`` is replaced.
+
+    For the kinds named in ``with_context`` a span is the whole match, not just the secret in it.
     """
-    return docs.withColumn(output, map_texts(F.make_valid_utf8(text), Scanner(rules).find, _SPANS))
+    find = Scanner(rules, with_context).find
+    return docs.withColumn(output, map_texts(F.make_valid_utf8(text), find, _SPANS))
 
 
 def redact_secrets(
@@ -101,10 +108,11 @@ def redact_secrets(
 
 
 class Scanner:
-    """The compiled form of some ``rules``."""
+    """The compiled form of some ``rules``. Spans of the kinds ``with_context`` include it."""
 
-    def __init__(self, rules: Sequence[Rule]):
+    def __init__(self, rules: Sequence[Rule], with_context: Collection[str] = ()):
         self._rules = tuple(rules)
+        self._whole = [rule.kind in with_context for rule in rules]
         self._starts = start_finder([f"({rule.context})({rule.secret})" for rule in rules])
         self._parts = [(anchored(rule.context), anchored(rule.secret)) for rule in rules]
         if any(secret.accepts[0] for _, secret in self._parts):
@@ -157,8 +165,9 @@ class Scanner:
         context, secret = self._parts[rule]
         index = 0
         while index < len(starts):
-            middles = context.match_ends(content, int(starts[index]))
+            start = int(starts[index])
+            middles = context.match_ends(content, start)
             end, middle = max((end, m) for m in middles for end in secret.match_ends(content, m))
             if end - middle >= self._rules[rule].min_length:
-                yield middle, end
+                yield start if self._whole[rule] else middle, end
             index = np.searchsorted(starts, end)
