@@ -7,17 +7,19 @@ route the rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from math import inf
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedweir.distributed.joins import lookup
 from feedweir.distributed.scratch import materialize, scratch_folder, scratch_scope
 from feedweir.frames import extend, named, project, stack
-from feedweir.llm.rows import TEXT, id_ranges
+from feedweir.functions.bitmaps import bit_of, holds, word_of
+from feedweir.llm.rows import SCREEN_BITS, TEXT, id_ranges
 from feedweir.llm.suffix_index import OWNER, SuffixIndex
 from feedweir.llm.texts import Texts, offsets_of, ranges
 from feedweir.session import shuffle_files_released
@@ -28,10 +30,21 @@ GROUP_PASSAGES = 256
 # Each further cut makes passages of this many times fewer windows.
 _REFINEMENT = 13
 
+# Before a shuffle, passages are screened so many at a time. A group with more than a few of them
+# is taken for crowded at once, so that no task is sent much more than that share of all passages.
+_NEIGHBOURS, _FEW = 16_384, 16
+
 _CHUNK_PASSAGES = 1_024
-_PASSAGE_DDL = "doc BIGINT, variant INT, start INT, lead INT, bytes BINARY"
-_SPAN_DDL = "doc BIGINT, variant INT, start INT, end INT"
+
+# A passage, or, without `lead` and `bytes`, a span that is known to be repeated.
+_PASSAGE_DDL = "doc BIGINT, variant INT, start INT, end INT, lead INT, bytes BINARY"
+_SCREENED_DDL = f"{_PASSAGE_DDL}, crowded BOOLEAN, home BOOLEAN"
 _RESULT_DDL = "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start INT, end INT>>, kept BINARY"
+_ARROW_PASSAGE = pa.schema(
+    {"doc": pa.int64()}
+    | dict.fromkeys(["variant", "start", "end", "lead"], pa.int32())
+    | {"bytes": pa.binary()}
+)
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
@@ -62,59 +75,65 @@ def cut_repeats(
     texts = project(docs, doc_id="bigint(doc_id)", text=TEXT, **OWNER)
     folder = scratch_folder(spark)
     with scratch_scope():
-        settled = index.matches().where("lead IS NULL")
-        spans = stack(
-            project(settled, *keys, "start", end=f"start + windows + {index.min_match - 1}"),
-            _repeated_spans(_passages(texts, index), index, group_passages),
-        )
-        listed = spans.groupBy(keys).agg(*named(spans="sort_array(collect_set(array(start, end)))"))
+        spans = _repeated_spans(texts, index, group_passages)
+        listed = _by_document(spans, "spans", "shiftleft(bigint(start), 32) + end")
         listed.write.parquet(folder)
-    marked = texts.join(spark.read.schema(listed.schema).parquet(folder), keys, "left")
+    listed = spark.read.schema(listed.schema).parquet(folder)
+    suspects, cleared = _sift(texts, listed)
+    marked = stack(suspects.join(listed, keys, "left"), cleared)
     return marked.select("doc_id", "text", "spans").mapInArrow(_cut_out, _RESULT_DDL)
 
 
-def _passages(texts: DataFrame, index: SuffixIndex) -> DataFrame:
-    """The passage of each suffix for which the index has found a match."""
-    runs = named(runs="collect_set(struct(start, windows, lead))")
-    matched = index.matches().where("lead IS NOT NULL").groupBy(*OWNER).agg(*runs)
-    wanted = texts.join(matched, list(OWNER))
-    passages = wanted.drop("doc_id").mapInArrow(partial(_quote, index.min_match), _PASSAGE_DDL)
-    return materialize(passages, compression="zstd")
+def _sift(texts: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``texts`` that may own some of the ``rows``, and the rest, which need not be shuffled."""
+    slot = f"pmod(doc, {SCREEN_BITS})"
+    bits = project(rows, word=word_of(slot), bit=bit_of(slot))
+    bitmap = F.broadcast(bits.groupBy("word").agg(*named(marks="bit_or(bit)")))
+    sifted = extend(texts, word=word_of(slot)).join(bitmap, "word", "left")
+    suspect = F.expr(f"coalesce({holds('marks', slot)}, false)")
+    return sifted.where(suspect).select(texts.columns), sifted.where(~suspect).select(texts.columns)
+
 
+def _by_document(rows: DataFrame, name: str, item: str) -> DataFrame:
+    """The sorted list of each document's distinct items.
+
+    They are scattered over all tasks, so lists that were begun before the shuffle would hold one
+    item each in a large corpus.
+    """
+    listed = named(**{name: f"sort_array(collect_set({item}))"})
+    return rows.repartition(*OWNER).groupBy(*OWNER).agg(*listed)
 
-def _repeated_spans(passages: DataFrame, index: SuffixIndex, group_passages: int) -> DataFrame:
-    """The part of each passage that lies under repeated windows.
 
-    In a crowded group, a passage that occurs twice is repeated throughout and needs no comparing.
-    One of each kind goes on, cut into shorter passages whose windows have more bytes in common and
+def _repeated_spans(texts: DataFrame, index: SuffixIndex, group_passages: int) -> DataFrame:
+    """The part of each matched suffix's passage that lies under repeated windows.
+
+    A passage that occurs twice is repeated throughout and needs no comparing. Of a crowded group
+    one of each kind goes on, cut into shorter passages whose windows have more bytes in common and
     so fall into smaller groups. The last cut leaves single windows, where equal means repeated.
+    Each cut is shuffled once, and only its spans and the passages that go on are stored.
     """
     length, width, spans = index.min_match, index.min_match - index.depth + 1, []
+    matched = _by_document(index.matches(), "runs", "struct(start, windows, lead)")
+    suspects, _ = _sift(texts, index.matches())
+    # In a fixed order, a task that has to run again meets the same neighbours.
+    wanted = suspects.join(matched, list(OWNER)).drop("doc_id").sortWithinPartitions(*OWNER)
+    source, read = wanted, partial(_quote, length)
     while True:
-        grouped = _cut_finer(passages, length, width)
-        sizes = grouped.groupBy("core").count()
-        crowded = materialize(sizes.where(f"count > {group_passages}").select("core"))
-        ordinary = lookup(grouped, crowded, "core", "anti").drop("lead")
-        in_order = ordinary.repartition("core").sortWithinPartitions("core")
-        spans.append(in_order.mapInArrow(partial(_compare, length), _SPAN_DDL))
-        if crowded.isEmpty():
-            return stack(*spans)
-        crowd = materialize(lookup(grouped, crowded, "core", "semi"), compression="zstd")
-        one = named(copies="count(*)", one="min(struct(doc, variant, start, lead))")
-        kinds = materialize(crowd.groupBy("bytes").agg(*one), compression="zstd")
-        copied = lookup(crowd, kinds.where("copies > 1").select("bytes"), "bytes", "semi")
-        spans.append(project(copied, *OWNER, "start", end="start + length(bytes)"))
-        if width == 1:
+        few, most = (_FEW, group_passages) if width > 1 else (inf, inf)
+        screen = partial(_screen, read, length, width, few)
+        grouped = _by_core(source.mapInArrow(screen, _SCREENED_DDL), length, width)
+        compared = grouped.mapInArrow(partial(_compare, length, most), _PASSAGE_DDL)
+        compared = materialize(compared, compression="zstd")
+        spans.append(compared.where("lead IS NULL").select(*OWNER, "start", "end"))
+        crowd = compared.where("lead IS NOT NULL")
+        if width == 1 or crowd.isEmpty():
             return stack(*spans)
-        passages, width = kinds.select("one.*", "bytes"), -(-width // _REFINEMENT)
+        width = -(-width // _REFINEMENT)
+        source, read = _cut_finer(crowd, length, width), iter
 
 
 def _cut_finer(passages: DataFrame, length: int, width: int) -> DataFrame:
-    """Cut passages so that their windows' leads fall into one cell of ``width`` values.
-
-    Equal windows have equal leads. ``core`` hashes the bytes that all windows of a cell contain,
-    so two windows can only be equal if their passages have the same core.
-    """
+    """Cut passages so that their windows' leads fall into one cell of ``width`` values."""
     last_lead = f"lead - length(bytes) + {length}"
     cells = f"explode(sequence(int(({last_lead}) DIV {width}) * {width}, lead, {width}))"
     most, least = f"least(lead, cell + {width - 1})", f"greatest({last_lead}, cell)"
@@ -122,72 +141,141 @@ def _cut_finer(passages: DataFrame, length: int, width: int) -> DataFrame:
         extend(passages, cell=cells),
         *OWNER,
         start=f"start + lead - {most}",
+        end=f"start + lead - {least} + {length}",
         lead=most,
         bytes=f"substring(bytes, lead - {most} + 1, {most} - {least} + {length})",
-        core=f"xxhash64(cell, substring(bytes, lead - cell + 1, {length - width + 1}))",
     )
 
 
+def _by_core(screened: DataFrame, length: int, width: int) -> DataFrame:
+    """Bring together the passages that go ``home`` to one group, and spread all other rows.
+
+    Equal windows have equal leads. ``core`` hashes the bytes that all windows of a cell contain,
+    so two windows can only be equal if their passages have the same core.
+    """
+    common = f"substring(bytes, lead % {width} + 1, {length - width + 1})"
+    core = f"""CASE WHEN lead IS NULL THEN xxhash64(doc, variant, start)
+        WHEN home THEN xxhash64(lead DIV {width}, {common}) ELSE xxhash64(bytes) END"""
+    return extend(screened, core=core).drop("home").repartition("core").sortWithinPartitions("core")
+
+
 def _quote(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passage of each run of windows, or just its span if it is known to be repeated."""
     for batch in batches:
         texts, all_runs = Texts.of(batch["text"]), batch["runs"].flatten()
         all_owners = batch["runs"].value_parent_indices().to_numpy()
-        for first in range(0, len(all_runs), _CHUNK_PASSAGES):
-            chunk = slice(first, first + _CHUNK_PASSAGES)
+        for first in range(0, len(all_runs), _NEIGHBOURS):
+            chunk = slice(first, first + _NEIGHBOURS)
             runs, owners = all_runs[chunk], all_owners[chunk]
+            starts, leads = runs.field("start").to_numpy(), runs.field("lead")
             sizes = runs.field("windows").to_numpy() + length - 1
-            quoted = texts.excerpts(texts.offsets[owners] + runs.field("start").to_numpy(), sizes)
+            wanted = np.where(leads.is_valid(), sizes, 0)
+            quoted = texts.excerpts(texts.offsets[owners] + starts, wanted)
             yield pa.record_batch(
                 {
                     **{key: batch[key].take(owners) for key in OWNER},
-                    "start": runs.field("start"),
-                    "lead": runs.field("lead"),
+                    "start": starts,
+                    "end": starts + sizes,
+                    "lead": leads,
                     "bytes": quoted.to_arrow().cast(pa.binary()),
                 }
             )
 
 
-def _compare(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One span per passage with a repeated window. Its windows overlap, so there are no gaps."""
-    for chunk in _whole_groups(batches):
-        coded = chunk["bytes"].dictionary_encode()
-        kinds, kind_of = Texts.of(coded.dictionary), coded.indices.to_numpy()
-        counts = kinds.lengths - length + 1
-        windows = kinds.grams(ranges(kinds.offsets[:-1], counts), length).to_arrow()
-        numbers = windows.dictionary_encode().indices.to_numpy()
-        repeated = np.bincount(numbers, np.repeat(np.bincount(kind_of), counts))[numbers] > 1
-
-        shifts, firsts = ranges(np.zeros_like(counts), counts), offsets_of(counts)[:-1]
-        first = np.minimum.reduceat(np.where(repeated, shifts, length), firsts)[kind_of]
-        last = np.maximum.reduceat(np.where(repeated, shifts, -1), firsts)[kind_of]
-        starts = chunk["start"].to_numpy()
-        yield pa.record_batch(
-            {
-                **{key: chunk[key] for key in OWNER},
-                "start": (starts + first).astype(np.int32),
-                "end": (starts + last + length).astype(np.int32),
-            }
-        ).filter(last >= 0)
-
-
-def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Small chunks of rows that are sorted by ``core``, never parting rows with the same one."""
+def _screen(
+    read: Callable, length: int, width: int, most: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Settle copies among neighbouring passages, and mark the groups with more than ``most``.
+
+    Of such a group only one passage goes home, which tells the others there that it is crowded.
+    """
+
+    def marked(rows: pa.RecordBatch, crowded: np.ndarray, home: np.ndarray) -> pa.RecordBatch:
+        return _as_passages(rows).append_column("crowded", crowded).append_column("home", home)
+
+    for chunk in read(batches):
+        passages = chunk.filter(chunk["lead"].is_valid())
+        firsts, copied = _copies(Texts.of(passages["bytes"]).numbers())
+        for known in (chunk.filter(chunk["lead"].is_null()), passages.filter(copied)):
+            yield marked(_as_spans(known), *np.zeros((2, len(known)), bool))
+
+        kinds = passages.take(firsts)
+        texts, (cells, shifts) = Texts.of(kinds["bytes"]), divmod(kinds["lead"].to_numpy(), width)
+        common = texts.grams(texts.offsets[:-1] + shifts, length - width + 1).numbers()
+        _, heads, group, sizes = np.unique_all(common * np.int64(length) + cells)
+        crowded = sizes[group] > most
+        yield marked(kinds, crowded, ~crowded | (heads[group] == np.arange(len(kinds))))
+
+
+def _compare(
+    length: int, most: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The spans of rows sorted by ``core``, and one passage of each kind of the crowded groups.
+
+    Only the distinct passages of an unfinished group are held, or one if it is crowded.
+    """
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        for first in range(0, len(batch), _CHUNK_PASSAGES):
-            chunk = pa.concat_batches([*held, batch.slice(first, _CHUNK_PASSAGES)])
-            cores = chunk["core"].to_numpy()
-            last_group = np.searchsorted(cores, cores[-1])
-            held = [chunk.slice(last_group)]
-            if last_group:
-                yield chunk.slice(0, last_group)
-    yield from held
+        yield _as_spans(batch.filter(batch["lead"].is_null()))
+        passages = batch.filter(batch["lead"].is_valid())
+        for first in range(0, len(passages), _CHUNK_PASSAGES):
+            chunk = pa.concat_batches([*held, passages.slice(first, _CHUNK_PASSAGES)])
+            group = np.unique_inverse(chunk["core"].to_numpy()).inverse_indices
+            firsts, copied = _copies(group * len(chunk) + Texts.of(chunk["bytes"]).numbers())
+            sizes = np.bincount(group[firsts])
+            crowded = (sizes > most) | (np.bincount(group, np.asarray(chunk["crowded"])) > 0)
+            kinds = chunk.take(firsts)
+            column = kinds.schema.get_field_index("crowded")
+            kinds = kinds.set_column(column, kinds.field(column), crowded[group[firsts]])
+            finished = len(kinds) - (1 if crowded[-1] else sizes[-1])
+            held = [kinds.slice(finished)]
+            judged = _judge(kinds.slice(0, finished), length)
+            yield pa.concat_batches([_as_spans(chunk.filter(copied)), *judged])
+    for kinds in held:
+        yield from _judge(kinds, length)
+
+
+def _judge(kinds: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    """The crowded passages, then one span for each other one that has a repeated window.
+
+    The windows of a passage overlap, so there are no gaps between its first and last such window.
+    """
+    yield _as_passages(kinds.filter(kinds["crowded"]))
+    _, in_company = _copies(kinds["core"].to_numpy())
+    rivals = kinds.filter(in_company & ~np.asarray(kinds["crowded"]))
+    if not len(rivals):
+        return
+    texts = Texts.of(rivals["bytes"])
+    counts = texts.lengths - length + 1
+    numbers = texts.grams(ranges(texts.offsets[:-1], counts), length).numbers()
+    repeated = np.bincount(numbers)[numbers] > 1
+
+    shifts, firsts = ranges(np.zeros_like(counts), counts), offsets_of(counts)[:-1]
+    first = np.minimum.reduceat(np.where(repeated, shifts, length), firsts)
+    last = np.maximum.reduceat(np.where(repeated, shifts, -1), firsts)
+    starts = rivals["start"].to_numpy()
+    yield _as_spans(rivals, start=starts + first, end=starts + last + length).filter(last >= 0)
+
+
+def _copies(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key first stands, in the keys' order, and which keys occur again."""
+    _, firsts, kinds, counts = np.unique_all(keys)
+    return firsts, counts[kinds] > 1
+
+
+def _as_passages(rows: pa.RecordBatch, **changed: np.ndarray | pa.Array) -> pa.RecordBatch:
+    columns = {name: changed.get(name, rows[name]) for name in _ARROW_PASSAGE.names}
+    return pa.record_batch(columns).cast(_ARROW_PASSAGE)
+
+
+def _as_spans(rows: pa.RecordBatch, **bounds: np.ndarray) -> pa.RecordBatch:
+    return _as_passages(rows, **bounds, lead=pa.nulls(len(rows)), bytes=pa.nulls(len(rows)))
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = Texts.of(batch["text"])
-        bounds = batch["spans"].flatten().flatten().to_numpy().reshape(-1, 2)
+        bounds = np.column_stack(divmod(batch["spans"].flatten().to_numpy(), 1 << 32))
         firsts = offsets_of(batch["spans"].value_lengths().fill_null(0).to_numpy())
         for first, part in texts.slices():
             rows = range(first, first + len(part))

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feedweir.filesystem import FileSystem
 from feedweir.session import shuffle_partitions
 
+# Where few values recur, neither dictionaries nor a thorough search for repeats pay off.
+_MOSTLY_DISTINCT = {"parquet.enable.dictionary": False, "parquet.compression.codec.zstd.level": 1}
+
 
 class VersionLog:
     """JSON documents in ``<root>/versions``, numbered from 1 and never changed."""
@@ -69,6 +72,22 @@ class SortedRuns:
             writer.saveAsTable(table, "parquet", path=self.location(name), compression="zstd")
         return name
 
+    def write_split(self, rows: DataFrame) -> tuple[str, str]:
+        """Store ``rows``, which are already dealt into the buckets, as two tables in one pass.
+
+        Returns the name of the run, and that of a plain table of the rows whose key is null.
+        """
+        name = f"run-{uuid.uuid4().hex}"
+        flagged = rows.selectExpr("*", f"{self.key} IS NOT NULL AS keyed")
+        writer = flagged.write.partitionBy("keyed").options(**_MOSTLY_DISTINCT)
+        writer = writer.bucketBy(self.buckets, self.key).sortBy(self.key)
+        with self._table_name() as table:
+            writer.saveAsTable(table, "parquet", path=self.location(name), compression="zstd")
+        parts = f"{name}/keyed=true", f"{name}/keyed=false"
+        for part in parts:
+            FileSystem(self.spark, self.root).make_folder(self.location(part))
+        return parts
+
     def read(self, name: str) -> DataFrame:
         with self._table_name() as table:
             self.spark.sql(

@@ -8,7 +8,8 @@ text under the windows that elected a suffix is its *passage*.
 A new batch gets a suffix array of its own. That array is merge-scanned against each level of the
 family, and then levels that hold equally many batches are merged, like the carries of a binary
 counter (Bentley and Saxe, 1980). After n batches there are at most log2(n) + 1 levels, and each
-suffix has been rewritten at most log2(n) times.
+suffix has been rewritten at most log2(n) times. Sorting, scanning and merging are one pass over
+each bucket, so a batch costs one shuffle and writes only the level that it ends up in.
 """
 
 from __future__ import annotations
@@ -21,10 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.distributed.joins import lookup
-from feedweir.distributed.scratch import materialize, scratch_scope
 from feedweir.filesystem import FileSystem
-from feedweir.frames import named, project, stack
+from feedweir.frames import extend, project, stack
 from feedweir.llm.rows import IDENTITY, TEXT
 from feedweir.llm.storage import SortedRuns, VersionLog
 from feedweir.llm.texts import Texts, offsets_of
@@ -45,8 +44,8 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Windows elect in blocks that stay in the processor's cache.
 _BLOCK = 1 << 15
 
-# Passages that recur among this many neighbouring suffixes are settled before any shuffle.
-_NEIGHBOURS = 4_096
+# Ties among this many neighbouring suffixes are settled before any shuffle.
+_NEIGHBOURS = 16_384
 
 
 class SuffixIndex:
@@ -93,25 +92,26 @@ class SuffixIndex:
         """
         if name in self._state["matches"]:
             return
-        levels, matches = list(self._state["levels"]), f"matches-{uuid.uuid4().hex}"
-        with scratch_scope():
-            elect = partial(_suffix_rows, self.min_match, self.depth)
-            elected = project(docs, **OWNER, text=TEXT).mapInArrow(
-                elect, f"prefix BINARY, {_PLACE_DDL}"
-            )
-            elected = materialize(elected, compression="zstd")
-            suffixes = elected.where("lead IS NOT NULL")
-            array = self._build(suffixes)
-            stack(
-                elected.where("lead IS NULL").drop("prefix"),
-                self._ties(suffixes, array),
-                *(self._merge_scan(array, level) for level, _ in levels),
-            ).write.parquet(f"{self._root}/{matches}")
-
-        size = 1
-        while levels and levels[-1][1] == size:
-            array, size = self._merge(array, levels.pop()[0]), 2 * size
-        self._commit([*levels, (array, size)], self._state["matches"] | {name: matches})
+        levels, carried = list(self._state["levels"]), []
+        while levels and levels[-1][1] == 2 ** len(carried):
+            carried.append(levels.pop()[0])
+
+        elect = partial(_suffix_rows, self.min_match, self.depth)
+        # In a fixed order, a task that has to run again meets the same neighbours.
+        texts = project(docs, **OWNER, text=TEXT).sortWithinPartitions(*OWNER)
+        suffixes = texts.mapInArrow(elect, _LEVEL_DDL)
+        # Spark forgets the bucketing after one outer join, which is kept for the largest level.
+        if carried[:-1]:
+            suffixes = stack(suffixes, self._arrays.read_all(carried[:-1]))
+        rows = self._build(suffixes)
+        for level, _ in levels:
+            rows = self._merge_scan(rows, level, "left").drop("old")
+        if carried:
+            rows = self._merge(rows, carried[-1])
+
+        array, matches = self._write(rows)
+        levels.append((array, 2 ** len(carried)))
+        self._commit(levels, self._state["matches"] | {name: matches})
 
     def matches(self) -> DataFrame:
         """Every indexed suffix that begins like another one, some of them more than once.
@@ -121,40 +121,58 @@ class SuffixIndex:
         folders = [f"{self._root}/{part}" for part in self._state["matches"].values()]
         return self._spark.read.schema(_PLACE_DDL).parquet(*folders)
 
-    def _build(self, suffixes: DataFrame) -> str:
-        """Store a suffix array. Tied suffixes all get reported, so they need no place in it."""
-        sole = {column: f"IF(count(*) = 1, max({column}), NULL)" for column in _PLACE}
-        return self._write(suffixes.groupBy("prefix").agg(*named(copies="count(*)", **sole)))
-
-    def _merge(self, array: str, level: str) -> str:
-        """Store two arrays as one, by walking them in step."""
-        copies = "coalesce(new.copies, 0) + coalesce(old.copies, 0)"
-        sole = {c: f"IF({copies} = 1, coalesce(new.{c}, old.{c}), NULL)" for c in _PLACE}
-        pairs = self._in_step(array, level, "full")
-        return self._write(project(pairs, "prefix", copies=copies, **sole))
-
-    def _write(self, entries: DataFrame) -> str:
-        name = self._arrays.write(entries)
-        self._written.add(name)
-        return name
-
-    def _ties(self, suffixes: DataFrame, array: str) -> DataFrame:
-        """The ``suffixes`` that match within their own batch. A hash stands in for the prefix."""
-        tied = project(self._arrays.read(array).where("copies > 1"), key="xxhash64(prefix)")
-        keyed = project(suffixes, *_PLACE, key="xxhash64(prefix)")
-        return lookup(keyed, tied, "key", "semi").drop("key")
-
-    def _merge_scan(self, array: str, level: str) -> DataFrame:
-        """Walk two arrays in step, and report both sides of each match unless done before."""
-        sides = self._in_step(array, level, "inner").selectExpr("inline(array(new, old))")
-        return sides.where("copies = 1").drop("copies")
-
-    def _in_step(self, array: str, level: str, how: str) -> DataFrame:
-        """The ``new`` and the ``old`` entry for each prefix. Neither array is shuffled."""
-        entry = f"struct(copies, {', '.join(_PLACE)})"
-        new = project(self._arrays.read(array), "prefix", new=entry)
+    def _build(self, suffixes: DataFrame) -> DataFrame:
+        """Sort ``suffixes`` into an array; the row of ``rank`` 1 has its prefix's ``entry``.
+
+        Tied suffixes need no place in the entry, as each is listed in ``found`` of its own row.
+        Those that arrive without a prefix are spread by their place, and count for nothing.
+        """
+        place = ", ".join(_PLACE)
+        spread = extend(suffixes, prefix=f"coalesce(prefix, unhex(hex(xxhash64({place}))))")
+        ties = "PARTITION BY prefix ORDER BY copies DESC"
+        everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        counted = extend(
+            spread.repartition(self._arrays.buckets, "prefix"),
+            total=f"sum(copies) OVER ({ties} {everything})",
+            rank=f"row_number() OVER ({ties})",
+        )
+        own = f"struct({place})"
+        return project(
+            counted,
+            "prefix",
+            "rank",
+            entry=f"IF(rank = 1 AND total > 0, struct(total AS copies, {own} AS place), NULL)",
+            found=f"array(IF(copies = 0 OR copies = 1 AND total > 1, {own}, NULL))",
+        )
+
+    def _merge_scan(self, rows: DataFrame, level: str, how: str) -> DataFrame:
+        """Walk the ``old`` entries of a level in step, and add both sides of each new match."""
+        entry = f"struct(copies, struct({', '.join(_PLACE)}) AS place)"
         old = project(self._arrays.read(level), "prefix", old=entry)
-        return new.hint("merge").join(old, "prefix", how)
+        sides = "IF(entry.copies = 1, entry.place, NULL), IF(old.copies = 1, old.place, NULL)"
+        found = f"IF(entry IS NULL OR old IS NULL, found, concat(found, array({sides})))"
+        return extend(rows.join(old.hint("merge"), "prefix", how), found=found)
+
+    def _merge(self, rows: DataFrame, level: str) -> DataFrame:
+        """Merge-scan a level and take in its entries."""
+        both = "struct(entry.copies + old.copies AS copies, old.place)"
+        entry = f"""CASE WHEN rank > 1 THEN NULL
+            WHEN entry IS NULL OR old IS NULL THEN coalesce(entry, old) ELSE {both} END"""
+        return extend(self._merge_scan(rows, level, "full"), entry=entry)
+
+    def _write(self, rows: DataFrame) -> tuple[str, str]:
+        """Store the entries as an array and what was found beside it, and return both names."""
+        listed = rows.selectExpr("*", "posexplode(concat(array(entry.place), nvl(found, array())))")
+        sole = {name: f"IF(pos > 0 OR entry.copies = 1, col.{name}, NULL)" for name in _PLACE}
+        table = project(
+            listed.where("col IS NOT NULL"),
+            prefix="IF(pos = 0, prefix, NULL)",
+            copies="IF(pos = 0, entry.copies, NULL)",
+            **sole,
+        )
+        array, matches = self._arrays.write_split(table)
+        self._written.add(array)
+        return array, matches
 
     def _commit(self, levels: list[tuple[str, int]], matches: dict[str, str]) -> None:
         """Publish a new state, and remove the arrays this object wrote that were merged away."""
@@ -210,30 +228,35 @@ def _suffix_rows(
 def _settle(
     texts: Texts, owners: pa.RecordBatch, runs: np.ndarray, min_match: int, depth: int
 ) -> Iterator[pa.RecordBatch]:
-    """One suffix for each distinct passage of ``runs``, then the stretches of recurring passages.
+    """One entry for each prefix among ``runs``, then the matches that show among them alone.
 
-    Periodic text elects a suffix in every period, and would otherwise swamp the index.
+    Those have no prefix and no copies: one suffix for each distinct passage that ties, and the
+    stretches of recurring passages. Periodic text elects a suffix in every period, and would
+    otherwise swamp the index, as a common phrase would its bucket.
     """
-    starts, windows, suffixes = runs
-    kinds = texts.excerpts(starts, windows + min_match - 1).to_arrow().dictionary_encode().indices
-    _, firsts, copies = np.unique(kinds, return_index=True, return_counts=True)
 
-    def rows(
-        starts: np.ndarray, windows: np.ndarray, prefix: pa.Array, lead: pa.Array
-    ) -> pa.RecordBatch:
-        owner = texts.owners(starts)
+    def rows(starts: np.ndarray, windows: np.ndarray, **known: pa.Array) -> pa.RecordBatch:
+        owner, nulls = texts.owners(starts), pa.nulls(len(starts))
         columns = {
-            "prefix": prefix.cast(pa.binary()),
+            "prefix": known.get("prefix", nulls).cast(pa.binary()),
+            "copies": known.get("copies", np.zeros(len(starts), np.int64)),
             **{name: owners[name].take(owner) for name in OWNER},
             "start": (starts - texts.offsets[owner]).astype(np.int32),
             "windows": windows.astype(np.int32),
-            "lead": lead.cast(pa.int32()),
+            "lead": known.get("lead", nulls).cast(pa.int32()),
         }
         return pa.record_batch(columns)
 
-    prefixes = texts.grams(suffixes[firsts], depth).to_arrow()
-    yield rows(starts[firsts], windows[firsts], prefixes, pa.array((suffixes - starts)[firsts]))
-    starts, windows = runs[:2, copies[kinds] > 1]
+    prefixes = texts.grams(runs[2], depth).to_arrow().dictionary_encode()
+    _, firsts, ties = np.unique(prefixes.indices, return_index=True, return_counts=True)
+    starts, windows, suffixes = runs[:, firsts]
+    leads = pa.array(suffixes - starts)
+    yield rows(starts, windows, prefix=prefixes.dictionary, copies=pa.array(ties), lead=leads)
+
+    starts, windows, suffixes = tied = runs[:, ties[prefixes.indices] > 1]
+    kinds = texts.excerpts(starts, windows + min_match - 1).numbers()
+    _, firsts, copies = np.unique(kinds, return_index=True, return_counts=True)
+    yield rows(starts[firsts], windows[firsts], lead=pa.array((suffixes - starts)[firsts]))
+    starts, windows = tied[:2, copies[kinds] > 1]
     heads = np.flatnonzero(starts != np.append(-1, starts + windows)[:-1])
-    lengths = np.diff(offsets_of(windows)[np.append(heads, len(windows))])
-    yield rows(starts[heads], lengths, pa.nulls(len(heads)), pa.nulls(len(heads)))
+    yield rows(starts[heads], np.diff(offsets_of(windows)[np.append(heads, len(windows))]))

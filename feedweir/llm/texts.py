@@ -60,6 +60,10 @@ class Texts:
         rows = np.lib.stride_tricks.sliding_window_view(self.data, length)[starts]
         return Texts(rows.ravel(), np.arange(len(starts) + 1) * length)
 
+    def numbers(self) -> np.ndarray:
+        """A number below ``len(self)`` for each string, shared only by equal ones."""
+        return self.to_arrow().dictionary_encode().indices.to_numpy()
+
     def slices(self, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, Texts]]:
         """Runs of whole strings of at most ``max_bytes``, each with the number of its first."""
         first = 0

@@ -20,7 +20,8 @@ from feedweir.llm import reports
 from feedweir.llm.repeats import cut_repeats, remove_repeats
 from feedweir.llm.suffix_index import SuffixIndex, elect_suffixes
 from feedweir.llm.texts import Texts
-from tests.llm.samples import Row, bag, corpus, odd_rows, prose, sample_rows
+from tests.llm.samples import DOCUMENTS, Row, bag, corpus, odd_rows, prose, sample_rows
+from tests.support import frame
 
 
 def by_counting(records: list[Row], length: int) -> list[tuple]:
@@ -103,6 +104,34 @@ def test_crowded_groups_are_cut_finer_without_changing_the_result(spark, tmp_pat
     assert bag(cut_repeats(docs, index, group_passages=3)) == bag(by_counting(records, 40))
 
 
+def test_a_batch_costs_one_shuffle_and_one_write_however_many_levels_it_meets(spark, tmp_path):
+    index, context = SuffixIndex(spark, str(tmp_path), min_match=24, depth=10), spark.sparkContext
+    records = [(number, f"{prose(number, 30)} {prose(9, 9)}") for number in range(4)]
+    for number, text in records:
+        group = f"{tmp_path} {number}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            index.add(str(number), frame(spark, DOCUMENTS, [(number, text)]))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert len(context.statusTracker().getJobIdsForGroup(group)) == 2
+    assert bag(cut_repeats(corpus(spark, records), index)) == bag(by_counting(records, 24))
+
+
+def test_a_crowd_that_only_some_tasks_notice_loses_no_match(spark, tmp_path, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    pick, phrases = random.Random(1), [prose(seed, 12)[:26] for seed in range(3)]
+
+    def noise() -> str:
+        return "".join(pick.choices("abc", k=pick.randint(0, 20)))
+
+    records = [(n, noise() + pick.choice(phrases) + noise()) for n in range(1_500)]
+    docs = corpus(spark, records)
+    index = SuffixIndex(spark, str(tmp_path), min_match=40, depth=8)
+    index.add("all", docs)
+    assert bag(cut_repeats(docs, index)) == bag(by_counting(records, 40))
+
+
 def test_too_shallow_an_index_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="8 bytes"):
         SuffixIndex(spark, str(tmp_path), min_match=7)
